@@ -87,7 +87,10 @@ def text_between(text: ColumnOrName, opening: str, closing: str) -> Column:
 
 def single_line(text: ColumnOrName) -> Column:
     """Each carriage return, line feed and tab as one space, so that the text fits one tab-separated field."""
-    return F.translate(text, "\r\n\t", "   ")
+    # `replace` scans bytes, where `translate` would decode every character.
+    for separator in "\r\n\t":
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return text
 
 
 def _capitalized(text: Column) -> Column:

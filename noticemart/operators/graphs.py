@@ -1,10 +1,10 @@
-"""Exact graph algorithms as repeated joins. Every round is checkpointed to the shared folder."""
+"""Exact graph algorithms as repeated joins. The result of every step is written to the shared folder."""
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticemart.session import materialize
@@ -13,16 +13,19 @@ from noticemart.session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges (`a`, `b`) with a `component` that all its connected nodes share.
 
-    The graph is contracted round by round: each node merges into whichever of itself and its neighbours comes first
-    in a fresh pseudo-random order. In expectation at least a quarter of the nodes go each round, so even a long chain
-    takes a logarithmic number of rounds, each smaller than the last (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). A node's neighbours are only ever reduced by `min`, never gathered.
-    Nodes whose only edges lead to themselves are left out.
+    The graph is contracted step by step: each node merges into whichever of itself and its neighbours comes first in
+    some order. Under a fresh pseudo-random order, at least a quarter of the nodes go in expectation, so even a long
+    chain takes a logarithmic number of steps, each smaller than the last (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). Each order serves two steps: after the first, a hub carries the foremost label
+    of all its neighbours, and so in the second it absorbs them at once.
+
+    A node's neighbours are only ever reduced by `min`, never gathered. Nodes whose only edges lead to themselves are
+    left out.
     """
     edges = materialize(edges.select("a", "b").where(F.col("a") != F.col("b")))
     merges = []
-    for seed in count():
-        merges.append(materialize(_merge_targets(edges, seed)))
+    for step in count():
+        merges.append(materialize(_merge_targets(edges, seed=step // 2)))
         edges = materialize(_contracted(edges, merges[-1]))
         if edges.isEmpty():
             break
@@ -37,7 +40,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Give each `node` the `root` where following `target` from it ends; in a loop, the loop's least node.
 
     Every node has one row, every target is a node, and a node that ends a chain points at itself.
-    Each round doubles the stride, so a chain of n nodes takes about log2(n) rounds.
+    Each step doubles the stride, so a chain of n nodes takes about log2(n) steps.
     """
     strides = materialize(pointers.select("node", "target", F.col("node").alias("least")))
     reached_before = None
@@ -61,8 +64,10 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(end: str):
-        return F.xxhash64(end, F.lit(seed))
+    """The first order is that of the nodes themselves, which collapses a star around its least node in one step."""
+
+    def rank(end: str) -> Column:
+        return F.xxhash64(end, F.lit(seed)) if seed else F.col(end)
 
     first_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))

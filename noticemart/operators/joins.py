@@ -26,6 +26,15 @@ def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFr
     return grouped.drop("_spread", "_found")
 
 
+def regrouped(*join_keys: str) -> Column:
+    """The keys of a join as one struct, for grouping its result by them and more.
+
+    Grouping by the keys themselves would reuse the join's partitioning, and so keep a hot key in one task for both.
+    The struct gives the aggregate a shuffle of its own, of partial results, and leaves the join free to be split.
+    """
+    return F.struct(*join_keys)
+
+
 def restrict_to(rows: DataFrame, allowed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `allowed`, however often."""
     return rows.join(per_key(allowed, keys), list(keys), "left_semi").select(*rows.columns)

@@ -24,7 +24,7 @@ from noticemart.session import materialize
 OTHER = "Other"
 TOTAL = "Total"
 
-# Into how many parts a group is cut for the first round of ranking.
+# Into how many parts a group is cut for the preliminary ranking.
 RANKING_SHARDS = 64
 
 

@@ -1,5 +1,6 @@
 -- Rows, days and control total of each dashboard stage per tenant.
--- uses: match_daily, removal_daily, title_dashboard_daily, site_dashboard_daily, isp_daily, country_daily, removal_rate_violations
+-- uses: match_daily, removal_daily, title_dashboard_daily, site_dashboard_daily
+-- uses: isp_daily, country_daily, removal_rate_violations
 WITH stages AS (
     SELECT 'match_daily' AS stage, company_id, report_day, matched AS measure FROM match_daily
     UNION ALL SELECT 'removal_daily', company_id, report_day, removed FROM removal_daily

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticemart.functions.dates import business_day
@@ -69,7 +69,7 @@ def match_counts(sources: SourceTables, settings: Settings) -> DataFrame:
     on_file_host = F.col("channel") == FILE_HOST
     is_sized = F.col("is_whole") | on_file_host
 
-    def size(of):
+    def size(of: Column) -> Column:
         seconds = total("clip_duration", of & F.col("is_whole"))
         return F.when(on_file_host, total("file_bytes", of) / BYTES_PER_MIB).otherwise(seconds)
 
@@ -134,7 +134,16 @@ def claim_feed(sources: SourceTables, settings: Settings) -> DataFrame:
     return claims.groupBy(*CELL).agg(*totals(*CLAIM_MEASURES))
 
 
-def view_totals() -> list:
+def title_feeds(counts: DataFrame, sources: SourceTables, settings: Settings) -> dict[str, DataFrame]:
+    """The three feeds of the title mart by name, given the rows of `match_counts`."""
+    return {
+        "matches": match_feed(counts, sources.titles),
+        "views": view_feed(sources, settings),
+        "claims": claim_feed(sources, settings),
+    }
+
+
+def view_totals() -> list[Column]:
     return [total("view_count").alias("reported_views"), total("view_count", is_infringing()).alias("infringing_views")]
 
 

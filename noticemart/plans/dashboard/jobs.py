@@ -116,8 +116,8 @@ def country_daily(
 ) -> DataFrame:
     """Hosted copies and peers side by side per day, country and title."""
     run = Run.start(spark, data_dir, output_dir, settings)
-    titles = marts.title_cells(run, hosted.match_counts(run.sources, settings))
-    located = hosted.on_located_sites(titles, run.sources.sites)
+    feeds = hosted.title_feeds(hosted.match_counts(run.sources, settings), run.sources, settings)
+    located = hosted.on_located_sites(stack(feeds.values()), run.sources.sites)
     return run.publish(marts.COUNTRIES, peers.country_counts(located, peers.provider_counts(run.sources, settings)))
 
 

@@ -56,14 +56,10 @@ def title_cells(run: Run, match_counts: DataFrame, feeds: Sequence[str] = TITLE_
 
     When all feeds are recomputed no stored value is needed, and a cell that no feed has any more disappears.
     """
-    available = {
-        "matches": lambda: hosted.match_feed(match_counts, run.sources.titles),
-        "views": lambda: hosted.view_feed(run.sources, run.settings),
-        "claims": lambda: hosted.claim_feed(run.sources, run.settings),
-    }
+    available = hosted.title_feeds(match_counts, run.sources, run.settings)
     keeps_stored = set(feeds) != set(TITLE_FEEDS) and run.table(TITLES).exists()
     mart = run.read(TITLES) if keeps_stored else no_rows(run.spark, StructType.fromDDL(hosted.TITLE_MART_SCHEMA))
-    return hosted.merge_feeds(mart, (available[name]() for name in feeds))
+    return hosted.merge_feeds(mart, (available[name] for name in feeds))
 
 
 def refresh_titles(run: Run) -> DataFrame:

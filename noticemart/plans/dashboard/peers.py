@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noticemart.functions.dates import business_day
 from noticemart.functions.domain import alert_scheme_brand, canonical_title, is_home_peer
-from noticemart.functions.numbers import total
+from noticemart.functions.numbers import or_zero, total
 from noticemart.functions.text import fold
 from noticemart.operators.joins import per_key
 from noticemart.operators.reshape import align_measures
 from noticemart.operators.spines import each_value
-from noticemart.plans.dimensions import with_title
+from noticemart.plans.dimensions import title_columns
 from noticemart.plans.scope import of_tenants
 from noticemart.settings import Settings
 from noticemart.sources.tables import SourceTables
@@ -23,17 +23,22 @@ def provider_counts(sources: SourceTables, settings: Settings) -> DataFrame:
 
     `ips` counts sightings with an address, so a peer that returns counts again.
     """
-    labels = {"title": canonical_title(), "tier": F.lower("priority_type")}
-    events = with_title(_peer_events(sources.p2p_sightings, settings), sources.titles, **labels)
+    # Tiers are numbered per title because the greatest of a text would force a sort of all sightings.
+    tier_number = F.dense_rank().over(Window.partitionBy("title").orderBy("tier"))
+    named = title_columns(sources.titles, title=canonical_title(), tier=F.lower("priority_type"))
+    titles = named.withColumn("tier_number", tier_number)
     cell = ["company_id", "report_day", "title", "isp", "country", "is_home", "noticed"]
     counted = (
-        events.withColumn("is_home", is_home_peer(settings))
+        _peer_events(sources.p2p_sightings, settings)
+        .join(titles.drop("tier"), "title_id")
+        .withColumn("is_home", is_home_peer(settings))
         .groupBy(*cell)
         .agg(
-            F.max("tier").alias("tier"),
+            F.max("tier_number").alias("tier_number"),
             F.count("peer_ip_address").alias("ips"),
             F.count_distinct("torrent").alias("hashes"),
         )
+        .join(titles.drop("title_id").distinct(), ["title", "tier_number"])
     )
     is_cas = alert_scheme_brand("isp", settings).isNotNull()
     return counted.select(*cell, is_cas.alias("is_cas"), "tier", "ips", "hashes")
@@ -68,14 +73,17 @@ def provider_swarms(sources: SourceTables, settings: Settings) -> DataFrame:
 
 
 def country_counts(site_cells: DataFrame, providers: DataFrame) -> DataFrame:
-    """Hosted copies, claims included, beside the peers of providers outside the alert scheme, per country."""
+    """Hosted copies, claims included, beside the peers of providers outside the alert scheme, per country.
+
+    Everything is summed, so `site_cells` may hold a cell's feeds as separate rows.
+    """
     hosted = site_cells.select(
         "company_id",
         "report_day",
         F.col("host_country").alias("country"),
         "title",
-        (F.col("matched") + F.col("cms_count")).alias("matched"),
-        (F.col("infringing") + F.col("cms_count")).alias("infringing"),
+        (or_zero("matched") + or_zero("cms_count")).alias("matched"),
+        (or_zero("infringing") + or_zero("cms_count")).alias("infringing"),
     )
     cell = ["company_id", "report_day", "country", "title"]
     shared = providers.where(~F.col("is_cas")).select(

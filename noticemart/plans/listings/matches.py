@@ -24,7 +24,7 @@ from noticemart.functions.domain import (
 from noticemart.functions.formats import clock_time, zero_as_blank
 from noticemart.functions.numbers import BYTES_PER_MIB, rounded_ratio, wide
 from noticemart.functions.text import first_filled
-from noticemart.operators.joins import fan_out, per_key
+from noticemart.operators.joins import fan_out, per_key, regrouped
 from noticemart.operators.ranking import number_rows
 from noticemart.plans.dimensions import on_channels, on_tracking_list, with_site, with_title
 from noticemart.plans.scope import dated, of_tenants
@@ -114,12 +114,16 @@ def notice_histories(
     )
     match = ["match_id", "company_id"]
     issued = sources.notice_items.where(F.lower("notice_status").isin(*ISSUED_NOTICE_STATES) & F.col("created_at").isNotNull())
-    # Equal times travel as one row with a count, and are written out again only in the final text.
-    times = issued.join(listed, match, "left_semi").groupBy(*match, "created_at").count()
-    repeated = F.array_repeat(time_text(shifted("created_at", hour_offset)), F.col("count").cast("int"))
-    histories = times.groupBy(*match).agg(
-        F.array_join(F.sort_array(F.collect_list(F.array_join(repeated, ","))), ",").alias("notice_times")
+    # A match's times are ordered and joined up an hour at a time, so one task only strings the finished pieces together.
+    moments = (
+        issued.join(listed, match, "left_semi")
+        .groupBy(regrouped(*match).alias("match"), time_text(shifted("created_at", hour_offset)).alias("time"))
+        .count()
+        .withColumn("times", F.array_join(F.array_repeat("time", F.col("count").cast("int")), ","))
     )
+    in_order = F.array_join(F.sort_array(F.collect_list("times")), ",")
+    hours = moments.groupBy("match", F.substring_index("time", ":", 1)).agg(in_order.alias("times"))
+    histories = hours.groupBy("match").agg(in_order.alias("notice_times")).select("match.*", "notice_times")
     return listed.join(histories, match, "left")
 
 

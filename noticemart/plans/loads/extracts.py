@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from noticemart.functions.dates import business_day
 from noticemart.functions.numbers import or_zero
 from noticemart.operators.joins import exclude
-from noticemart.operators.spines import each_value
 from noticemart.periods import ALL_TIME, Period
 from noticemart.runs import Mart, Run
 from noticemart.session import materialize
@@ -73,19 +72,20 @@ def export_days(export: Export, matches: DataFrame, period: Period) -> DataFrame
     Returns the data lines of those days as read back, with every field as text.
     """
     names = matches.columns
-    day = F.coalesce(*(F.when(F.col("basis") == basis, business_day(time)) for basis, time in EXPORT_BASES.items()))
+    days = {basis: business_day(time) for basis, time in EXPORT_BASES.items()}
     if period != ALL_TIME:
         matches = matches.where(period.holds_time(F.col("created_at")) | period.holds_time(F.col("updated_at")))
-    rows = each_value(matches, "basis", list(EXPORT_BASES))
+    spelled = delimited.as_extract_text(matches.withColumns(days), names)
+    rows = spelled.unpivot(names, list(days), "basis", "export_day")
     if period != ALL_TIME:
-        rows = rows.where(period.holds_day(day))
-    dated = rows.withColumn("export_day", F.coalesce(day.cast("string"), F.lit(UNDATED)))
+        rows = rows.where(period.holds_day(F.col("export_day")))
+    dated = rows.withColumn("export_day", F.coalesce(F.col("export_day").cast("string"), F.lit(UNDATED)))
 
     def in_period(folder) -> bool:
         label = folder["export_day"]
         return period == ALL_TIME or (label != UNDATED and period.covers(Period.days(date.fromisoformat(label))))
 
-    export.write_delimited(delimited.as_extract_text(dated, names), ["basis", "export_day"], replacing=in_period)
+    export.write_delimited(dated, ["basis", "export_day"], replacing=in_period)
     lines = export.read_lines(in_period).where(F.col("line") != "\t".join(names))
     return lines.withColumn("fields", F.split("line", "\t")).select(
         *(F.regexp_extract("file", rf".*/{level}=([^/]+)/", 1).alias(level) for level in ("basis", "export_day")),

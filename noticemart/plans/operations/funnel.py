@@ -16,6 +16,7 @@ from noticemart.functions.domain import (
     is_infringing,
 )
 from noticemart.functions.numbers import total
+from noticemart.operators.joins import regrouped
 from noticemart.operators.reshape import align_measures, stack, tally_events
 from noticemart.plans.dimensions import on_channels
 from noticemart.plans.scope import dated, of_tenants
@@ -100,7 +101,5 @@ def _pointers(matches: DataFrame, sources: SourceTables, settings: Settings) ->
         "matched": F.when(is_link, F.least("matched", F.lit(1))).otherwise(F.col("matched")),
         "removed": F.least("removed", F.lit(1)),
     }
-    # Under another name the match is no longer the join's key, so the tally gets a shuffle of its own, of partial
-    # counts, and leaves the join free to split a match with very many pointers.
-    per_match = _tally(units.withColumn("target", F.struct("match_id")), ["target"], settings)
+    per_match = _tally(units.withColumn("target", regrouped("match_id")), ["target"], settings)
     return per_match.withColumns(once_per_match).drop("target")

@@ -21,9 +21,9 @@ def statement(name: str) -> str:
 
 
 def with_dependencies(text: str) -> str:
-    """Put the statements named in a `-- uses:` line in front of the text, as common table expressions."""
-    uses = _USES.search(text)
+    """Put the statements named in `-- uses:` lines in front of the text, as common table expressions."""
+    uses = [name for line in _USES.findall(text) for name in line.split(", ")]
     if not uses:
         return text
-    definitions = ",\n".join(f"{name} AS (\n{statement(name)})" for name in uses.group(1).split(", "))
+    definitions = ",\n".join(f"{name} AS (\n{statement(name)})" for name in uses)
     return f"WITH {definitions}\nSELECT * FROM (\n{text})\n"

@@ -16,6 +16,11 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression dominates the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no jars of their own, so generated code can be compiled once and shared, and there is a lot of it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # List a table's folders in a few tasks instead of one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
 }
 
@@ -48,6 +53,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, so that reuse neither recomputes them nor depends on an executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` once into the shared folder, so that reuse neither recomputes them nor depends on an executor.
+
+    The rows become a Parquet table that lasts until the application ends. Unlike `checkpoint()`, that lets later
+    steps prune columns and plan with the true size, where an inherited estimate would compound with every iteration.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticemart.functions.dates import ZERO_TIME, parse_date, parse_time, time_text
 from noticemart.functions.numbers import parse_whole_number
+from noticemart.functions.text import single_line
+from noticemart.operators.reshape import computed_once
 from noticemart.sources.inbox import data_lines
 
 NULL_TEXT = "NULL"
@@ -61,11 +61,9 @@ def parse_extracts(files: DataFrame, field_list: str, required: Sequence[str] =
     def says_null(name: str) -> Column:
         return raw[name].isin(NULL_TEXT, ZERO_TIME) if kinds[name] == "timestamp" else raw[name] == NULL_TEXT
 
-    typed = (
-        data_lines(files.select("file_path", "file_day", "body"))
-        .withColumn("_fields", F.split("line", "\t"))
-        .withColumns({name: F.when(~says_null(name), _FIELD_TYPES[kind][1](raw[name])) for name, kind in kinds.items()})
-    )
+    split = computed_once(data_lines(files.select("file_path", "file_day", "body")), {"_fields": F.split("line", "\t")})
+    values = {name: F.when(~says_null(name), _FIELD_TYPES[kind][1](raw[name])) for name, kind in kinds.items()}
+    typed = computed_once(split, values)
     field_count = F.size("_fields")
     reason = F.coalesce(
         F.when(field_count != len(kinds), F.format_string(f"%d fields instead of {len(kinds)}", field_count)),
@@ -107,7 +105,7 @@ def extracts_as_json(files: DataFrame) -> DataFrame:
 
     def is_shadowed(name: Column, position: Column) -> Column:
         repeats = F.array_contains(F.slice(names, position + 2, F.size(names)), name)
-        return reduce(or_, [repeats, name.isin(SOURCE_FILE_KEY, SOURCE_LINE_KEY), has_surplus & (name == SURPLUS_KEY)])
+        return repeats | name.isin(SOURCE_FILE_KEY, SOURCE_LINE_KEY) | (has_surplus & (name == SURPLUS_KEY))
 
     own = F.transform(names, lambda name, at: F.when(~is_shadowed(name, at), entry(name, F.get(fields, at))))
     added = F.array(
@@ -128,7 +126,8 @@ def as_extract_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     def spelled(name: str, spark_type: str) -> Column:
         if spark_type == "timestamp_ntz":
             return F.coalesce(time_text(name), F.lit(ZERO_TIME))
-        text = F.translate(name, "\r\n\t'", '   "') if spark_type == "string" else F.col(name).cast("string")
-        return F.coalesce(text, F.lit(NULL_TEXT))
+        if spark_type == "string":
+            return F.coalesce(F.replace(single_line(name), F.lit("'"), F.lit('"')), F.lit(NULL_TEXT))
+        return F.coalesce(F.col(name).cast("string"), F.lit(NULL_TEXT))
 
     return rows.withColumns({name: spelled(name, kind) for name, kind in rows.dtypes if name in names})

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemart.functions import ColumnOrName
+from noticemart.operators.reshape import computed_once
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -18,8 +19,7 @@ def with_document(rows: DataFrame, text: ColumnOrName, schema: str) -> DataFrame
     """
     envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(envelope, f"document {schema}, complete boolean", _STRICT_JSON)
-    # As a generator's output the document is parsed once, however many filters and fields use it.
-    opened = rows.withColumn("_envelope", F.explode(F.array(parsed)))
+    opened = computed_once(rows, {"_envelope": parsed})
     return opened.withColumn("document", F.when(F.col("_envelope.complete"), F.col("_envelope.document"))).drop("_envelope")
 
 
