@@ -97,7 +97,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--output-dir", required=True, help="folder of the stored tables, exports and logs")
     else:
         kind = _OPTION_KINDS[parameter.annotation.removesuffix(" | None")]
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **kind)
+        default = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+        command.add_argument(f"--{parameter.name.replace('_', '-')}", **kind, **default)
 
 
 def _add_settings(command: argparse.ArgumentParser) -> None:

@@ -79,9 +79,6 @@ class Period:
         ends = [day for day in (self.end, other.end) if day]
         return Period(max(starts, default=None), min(ends, default=None))
 
-    def overlaps(self, other: Period) -> bool:
-        return not self.intersect(other).is_empty
-
     def covers(self, other: Period) -> bool:
         return self.intersect(other) == other
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from noticemart.operators.reshape import stack
 from noticemart.plans.dashboard import hosted, marts, peers
-from noticemart.runs import Run, daily
+from noticemart.runs import Mart, Run, daily
 from noticemart.settings import DEFAULTS, Settings
 from noticemart.sources.tables import SourceTables, check_schemas
 
@@ -131,3 +131,9 @@ def title_views_daily(
 ) -> DataFrame:
     """Views on video sites per day, site and title id. Later runs restate only the last ten days."""
     return marts.restate_recent_views(Run.start(spark, data_dir, output_dir, settings))
+
+
+def mart_dimension_refresh(spark: SparkSession, data_dir: str, output_dir: str, mart: str) -> DataFrame:
+    """Refresh the site name, site type and tier that the named stored mart copied from the dimensions."""
+    run = Run.start(spark, data_dir, output_dir, DEFAULTS)
+    return marts.refresh_labels(run.table(Mart(mart)), run.sources.sites, run.sources.titles)

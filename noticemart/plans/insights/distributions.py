@@ -39,7 +39,10 @@ def distinct_peers(sketches: DataFrame, *periods: Column) -> DataFrame:
 
     Each of `periods` names a period that a month belongs to, as an expression over `ym`.
     """
-    peers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    merged = F.hll_union_agg("sketch")
+    # A sketch that was never merged estimates from the order of its inputs. Merged with itself, it uses its registers
+    # alone, so that neither row order nor repeated rows can move the estimate.
+    peers = F.hll_sketch_estimate(F.hll_union(merged, merged))
     return (
         sketches.withColumn("period", F.explode(F.array(*periods)))
         .groupBy("company_id", "title_id", "period")

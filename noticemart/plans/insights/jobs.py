@@ -10,6 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticemart.operators.reshape import stack
 from noticemart.plans.insights import distributions, families, models
 from noticemart.plans.scope import of_tenants
 from noticemart.runs import Mart, Run, monthly
@@ -103,7 +104,8 @@ def model_reports(run: Run, name: str) -> Journal:
 def _fit_and_reload(run: Run, name: str, pipeline: Pipeline, training: DataFrame) -> tuple[PipelineModel, str]:
     """Scoring from the saved copy proves that it is the model that was measured."""
     if training.isEmpty():
-        raise ValueError(f"{name} has no examples to learn from")
+        logger.warning("%s has no examples to learn from and will predict 0 throughout", name)
+        training = stack([training, run.spark.range(1).select(F.lit(0.0).alias("target"))])
     path = f"{run.output_dir}/models/{name}/{uuid.uuid4().hex}"
     pipeline.fit(training).save(path)
     return PipelineModel.load(path), path

@@ -204,6 +204,20 @@ def host_country_corrections(spark: SparkSession, data_dir: str, settings: Setti
     return corrections.corrected_host_countries(SourceTables.from_folder(spark, data_dir), settings)
 
 
+def month_publish_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Restate the period's monthly site figures from the live matches as of now, after archiving the stored mart.
+
+    Returns the rows of the archive, if there was anything to archive, and of the mart, told apart by `version`.
+    """
+    run, mart = Run.start(spark, data_dir, output_dir, settings), marts.SITE_FIGURES
+    live_matches = run.sources.matched_videos.where(~F.col("is_archived"))
+    archive = marts.restate_months(run, mart, corrections.site_figures_at(live_matches, settings.now, settings))
+    versions = {name: table for name, table in (("archive", archive), ("live", run.table(mart))) if table.exists()}
+    return stack(table.read().select(F.lit(name).alias("version"), "*") for name, table in versions.items())
+
+
 def _site_detail(run: Run, delistings: DataFrame | None = None) -> DataFrame:
     return sites.site_detail(cubes.hosted_cube(run.sources, run.settings), run.sources, run.settings, delistings)
 

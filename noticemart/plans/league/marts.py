@@ -1,4 +1,4 @@
-"""Publishing the league tables. Each function stores one report and returns the run's rows as read back."""
+"""Publishing the league tables. Each `publish` function stores one report and returns the run's rows as read back."""
 
 from __future__ import annotations
 
@@ -25,6 +25,7 @@ SITE_YEARS = monthly("site_league_yearly")
 TORRENT_YEARS = monthly("torrent_hosts_yearly")
 TITLE_YEARS = monthly("title_league_yearly")
 PROVIDER_YEARS = monthly("isp_league_yearly")
+SITE_FIGURES = monthly("site_figures_monthly")
 ADJUSTMENT_AUDIT = monthly("takedown_adjustment_audit")
 
 PUBLISHED = (
@@ -123,7 +124,8 @@ def apply_takedown_policy(run: Run, hosted_cube: DataFrame) -> DataFrame:
     return stored
 
 
-def restate_months(run: Run, mart: Mart, staging: DataFrame) -> DataFrame:
-    """Archive the whole stored mart under the run date, then replace the run's months by the staging rows."""
-    run.archive(mart, whole_table=True)
-    return run.publish(mart, staging)
+def restate_months(run: Run, mart: Mart, staging: DataFrame) -> StoredTable:
+    """Archive the whole stored mart under the run date, replace the run's months, and return the archive."""
+    archive = run.archive(mart, whole_table=True)
+    run.publish(mart, staging)
+    return archive

@@ -12,7 +12,6 @@ from noticemart.periods import Period, week_start
 from noticemart.plans.listings import matches, titles
 from noticemart.plans.scope import of_tenants
 from noticemart.runs import Mart, Run
-from noticemart.session import materialize
 from noticemart.settings import DEFAULTS, Settings
 from noticemart.sources.marts import BY_DAY
 

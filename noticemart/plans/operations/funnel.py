@@ -14,6 +14,8 @@ from noticemart.functions.domain import (
     STREAMING_CHANNELS,
     is_enforced,
     is_infringing,
+    is_noticed,
+    is_removed,
 )
 from noticemart.functions.numbers import total
 from noticemart.operators.joins import regrouped
@@ -40,6 +42,26 @@ def channel_funnel(sources: SourceTables, settings: Settings) -> DataFrame:
     return align_measures(parts, FUNNEL_KEY).where(in_period).select(*FUNNEL_KEY, *MEASURES)
 
 
+def torrent_link_funnel(sources: SourceTables, settings: Settings) -> DataFrame:
+    """The links to infringing torrents that were found each UTC day, and what has become of those links since.
+
+    `matched` counts the distinct matches they lead to; `noticed` and `removed` go by each link's own notices.
+    """
+    infringing = of_tenants(sources.matched_videos, settings).where(is_infringing())
+    torrents = on_channels(infringing, sources.sites, [P2P]).select(F.col("id").alias("match_id"), "company_id")
+    return (
+        dated(sources.link_urls, "created_at", settings.in_utc())
+        .join(torrents, ["match_id", "company_id"], "left_semi")
+        .groupBy("company_id", "report_day")
+        .agg(
+            F.count("*").alias("links"),
+            F.count_distinct(regrouped("match_id")).alias("matched"),
+            F.count_if(is_noticed()).alias("noticed"),
+            F.count_if(is_noticed() & is_removed()).alias("removed"),
+        )
+    )
+
+
 def _tally(units: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
     found = {"discovered": F.lit(1), "matched": is_infringing(), "noticed": is_enforced()}
     events = [(business_day("created_at"), found), (business_day("takeoff_time"), {"removed": F.lit(1)})]

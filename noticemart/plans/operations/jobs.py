@@ -1,4 +1,4 @@
-"""Entry points of the operations metrics. Only the funnel is per tenant; the others always cover all."""
+"""Entry points of the operations metrics. Only the funnels are per tenant; the others always cover all."""
 
 from __future__ import annotations
 
@@ -78,6 +78,14 @@ def channel_funnel_daily(
     return run.read(mart)
 
 
+def torrent_link_funnel_daily(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per tenant and day, the new links to infringing torrents and how many of them were noticed and removed."""
+    run = Run.start(spark, data_dir, output_dir, settings)
+    return run.publish(daily("torrent_link_funnel_daily"), funnel.torrent_link_funnel(run.sources, settings))
+
+
 def task_sla_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -11,7 +11,6 @@ from noticemart.functions import holds
 from noticemart.functions.dates import business_day, parse_time
 from noticemart.functions.domain import P2P
 from noticemart.functions.numbers import parse_whole_number, total
-from noticemart.operators.joins import per_key
 from noticemart.operators.reshape import stack
 from noticemart.operators.spines import each_value
 from noticemart.operators.windows import latest_per_key
@@ -71,7 +70,7 @@ def orphans(sources: SourceTables, settings: Settings) -> DataFrame:
         for target, names in FOREIGN_KEYS.items()
         for name in names
     )
-    present = per_key(stack(values(name, name).select(*lookup) for name in FOREIGN_KEYS), lookup, F.lit(True).alias("exists"))
+    present = stack(values(name, name).select(*lookup, F.lit(True).alias("exists")) for name in FOREIGN_KEYS).distinct()
     is_unset = F.col("value").isNull()
     is_orphan = ~is_unset & F.col("exists").isNull()
     return (

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from noticemart.operators.reshape import no_rows
 from noticemart.periods import ALL_TIME, Period
 from noticemart.plans.dashboard import marts as dashboard
 from noticemart.plans.quality import integrity, volumes
+from noticemart.plans.scope import tenants
 from noticemart.runs import Mart, Run, daily
 from noticemart.session import materialize
 from noticemart.settings import DEFAULTS, Settings
 from noticemart.sources.tables import SourceTables
 
+# The daily marts that are watched by default, each with the measure that is its volume.
+WATCHED_MARTS = {"match_daily": "infringing", "noticed_cube": "infringing", "p2p_cube": "ips"}
+
 
 def daily_report_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -24,6 +32,30 @@ def daily_report_monitor(
     return health
 
 
+def mart_health_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    measures: Mapping[str, str] = WATCHED_MARTS,
+) -> DataFrame:
+    """The same nightly checks on stored daily marts, to catch a job that did not run or stored too little.
+
+    `measures` names each mart with the column that is its volume. A mart that was never stored fails every check.
+    """
+    run, results = Run.start(spark, data_dir, output_dir, settings), daily("mart_health_monitor")
+    days = volumes.checked_days(settings)
+    with_baseline = run.during(days.with_days_before(volumes.BASELINE_DAYS))
+    nothing = no_rows(spark, StructType.fromDDL("company_id bigint, report_day date")), F.lit(0)
+    feeds = {
+        name: (with_baseline.read(daily(name)), F.col(measure)) if run.table(daily(name)).exists() else nothing
+        for name, measure in measures.items()
+    }
+    health = run.publish(results, volumes.daily_health(feeds, tenants(run.sources.titles, settings), days))
+    run.alert(results, volumes.failed_daily_checks(health), F.format_string("mart %s fails %s", "feed", "check_name"))
+    return health
+
+
 def periodic_report_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -79,7 +111,7 @@ def unsighted_torrents_monthly(spark: SparkSession, data_dir: str, settings: Set
     return integrity.unsighted_torrents(SourceTables.from_folder(spark, data_dir), settings)
 
 
-def _alert_for_run_date(run: Run, name: str, failures: DataFrame, message) -> None:
+def _alert_for_run_date(run: Run, name: str, failures: DataFrame, message: Column) -> None:
     run_date = run.settings.as_of
     dated = failures.withColumn("run_date", F.lit(run_date))
     run.during(Period.days(run_date)).alert(Mart(name, "run_date"), dated, message)

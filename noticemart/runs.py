@@ -17,21 +17,25 @@ from noticemart.session import scratch_folder
 from noticemart.settings import Settings
 from noticemart.sources.exports import Export
 from noticemart.sources.folders import Journal
-from noticemart.sources.marts import BY_MONTH, StoredTable
+from noticemart.sources.marts import BY_DAY, BY_MONTH, StoredTable
 from noticemart.sources.tables import SourceTables
 
 logger = logging.getLogger(__name__)
 
+# The Spark setting that divides new daily tables by day instead of by month. Once a day fills a file or more, it pays:
+# refreshing a day, or merging a late row, then rewrites that day alone.
+PARTITION_BY_DAY = "spark.noticemart.partitionByDay"
+
 RUN_LOG_SCHEMA = "job string, stage string, state string, row_count bigint, message string, logged_at timestamp"
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A stored table's name and the date column that divides it."""
+    """A stored table's name and the date column that divides it. Without a `grain`, `PARTITION_BY_DAY` decides."""
 
     name: str
     dated_by: str | None = None
-    grain: int = BY_MONTH
+    grain: int | None = None
 
 
 def daily(name: str) -> Mart:
@@ -39,7 +43,7 @@ def daily(name: str) -> Mart:
 
 
 def monthly(name: str) -> Mart:
-    return Mart(name, "ym")
+    return Mart(name, "ym", BY_MONTH)
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,9 @@ class Run:
         return replace(self, settings=self.settings.during(period))
 
     def table(self, mart: Mart, area: str = "tables") -> StoredTable:
-        return StoredTable(self.spark, f"{self.output_dir}/{area}/{mart.name}", mart.dated_by, mart.grain)
+        by_day = self.spark.conf.get(PARTITION_BY_DAY, "false").lower() == "true"
+        grain = mart.grain or (BY_DAY if by_day else BY_MONTH)
+        return StoredTable(self.spark, f"{self.output_dir}/{area}/{mart.name}", mart.dated_by, grain)
 
     def export(self, name: str) -> Export:
         return Export(self.spark, f"{self.output_dir}/exports/{name}")

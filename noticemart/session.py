@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from noticemart.sources.folders import Folder
+
 SESSION_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -41,26 +42,24 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="noticemart-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="noticemart-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/noticemart-{uuid.uuid4().hex}"
+    """A new folder inside the shared one, which lasts until the application ends."""
+    shared = shared_folder(spark)
+    return f"{shared}/{Folder(spark, shared).new_temporary_folder()}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that reuse neither recomputes them nor depends on an executor.
 
-    The rows become a Parquet table that lasts until the application ends. Unlike `checkpoint()`, that lets later
-    steps prune columns and plan with the true size, where an inherited estimate would compound with every iteration.
+    The rows become a Parquet table. Unlike `checkpoint()`, that lets later steps prune columns and plan with the true
+    size, where an inherited estimate would compound with every iteration.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
-    written = spark._jvm.org.apache.hadoop.fs.Path(path)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(path)

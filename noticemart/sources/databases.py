@@ -10,23 +10,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noticemart.sources.tables import SourceTables
-
 IDS_PER_TASK = 1_000_000
 
-# The indexed column by which each large source table is read in ranges.
-SPLIT_COLUMNS = {
-    "matched_videos": "id",
-    "file_items": "id",
-    "link_urls": "id",
-    "search_hits": "id",
-    "p2p_sightings": "id",
-    "query_tasks": "id",
-    "notice_items": "notice_id",
-    "view_history": "match_id",
-    "daily_views": "match_id",
-}
-
 
 @dataclass(frozen=True)
 class Database:
@@ -65,7 +50,3 @@ class Database:
         """Append to a table in batches. With `replace`, the table is truncated first and keeps its definition."""
         options = {**self.options(table), "numPartitions": str(self.max_connections), "truncate": "true"}
         rows.write.save(format="jdbc", mode="overwrite" if replace else "append", **options)
-
-    def source_tables(self, spark: SparkSession) -> SourceTables:
-        """The source tables, from like-named tables or views of this database."""
-        return SourceTables(lambda name: self.read(spark, name, SPLIT_COLUMNS.get(name)))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from noticemart.functions.dates import time_text
 from noticemart.functions.text import single_line
+from noticemart.operators.reshape import no_rows
 from noticemart.sources.versions import VersionedFolder
 
 # Plain tab-separated UTF-8 with a header in each file: nothing is quoted, escaped or trimmed.
@@ -71,11 +73,11 @@ class Export(VersionedFolder):
         """Every exported `line`, headers included, with the `file` it is in."""
         folders = self.locations(self._matching(self.current().partitions, only))
         if not folders:
-            return self.spark.range(0).select(F.lit("").alias("line"), F.lit("").alias("file"))
+            return no_rows(self.spark, StructType.fromDDL("line string, file string"))
         text = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
         return text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
 
-    def _replace(self, writer, split_by: Sequence[str], replacing: FolderFilter | None) -> None:
+    def _replace(self, writer: DataFrameWriter, split_by: Sequence[str], replacing: FolderFilter | None) -> None:
         base = self.current()
         self._publish(writer, split_by, base, self._matching(base.partitions, replacing), keep_beside=False)
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+_HIDDEN = (".", "_")
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job wrote the record that this one was about to write."""
@@ -26,7 +29,23 @@ class Folder:
         if not self._files.exists(self._root):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def new_temporary_folder(self) -> str:
+        """Make a subfolder under a name of its own, which is removed when the application ends, and return the name."""
+        name = f"noticemart-{uuid.uuid4().hex}"
+        folder = self._new_path(self._root, name)
+        self._files.mkdirs(folder)
+        self._files.deleteOnExit(folder)
+        return name
+
+    def empty_files(self) -> Iterator[tuple[str, int]]:
+        """The address and time of last change, in seconds since 1970, of each visible zero-byte file at any depth."""
+        files = self._files.listFiles(self._root, True)
+        while files.hasNext():
+            status = files.next()
+            if status.getLen() == 0 and not status.getPath().getName().startswith(_HIDDEN):
+                yield status.getPath().toString(), status.getModificationTime() // 1000
 
     def read_json(self, name: str) -> dict:
         stream = self._files.open(self._new_path(self._root, name))

@@ -6,22 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemart.functions.dates import day_from_epoch, parse_date
+from noticemart.sources.folders import Folder
 
 
 def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """The files under a folder in the shape of the inbox table.
 
     `file_day` is the last yyyy-MM-dd in a file's path, or else the UTC day on which the file was last changed.
-    Spark does not list files of zero bytes.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    named_day = parse_date(F.regexp_extract(path, r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
-    changed_day = day_from_epoch(F.unix_seconds("_metadata.file_modification_time"))
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        "_metadata.file_path", F.unix_seconds("_metadata.file_modification_time").alias("changed_at"), "value"
+    )
+    # Spark's readers pass over files of zero bytes, but an empty delivery is something to report.
+    if empty := list(Folder(spark, folder).empty_files()):
+        files = files.union(spark.createDataFrame([(*file, "") for file in empty], files.schema))
+    named_day = parse_date(F.regexp_extract("file_path", r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
     return files.select(
-        path.alias("file_path"),
+        "file_path",
         F.lit(kind).alias("file_kind"),
-        F.coalesce(named_day, changed_day).alias("file_day"),
+        F.coalesce(named_day, day_from_epoch("changed_at")).alias("file_day"),
         F.col("value").alias("body"),
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,13 @@ class StoredTable(VersionedFolder):
     """A table in which every change takes effect whole or not at all, and rewrites only the partitions it touches.
 
     `dated_by` names the date, timestamp or yyyy-MM column whose month (or day, with `grain=BY_DAY`) divides the table.
-    Partition names are all that ever reaches the coordinating process, and the calendar bounds their number.
+    A table that exists keeps the division it was created with. Only dates and partition names are ever collected,
+    and the calendar bounds their number.
     """
 
     def __init__(self, spark: SparkSession, path: str, dated_by: str | None = None, grain: int = BY_MONTH):
         super().__init__(spark, path)
-        self.dated_by = dated_by
-        self.grain = grain
+        self.dated_by, self.grain = self.current().notes.get("layout", (dated_by, grain))
 
     def read(self, period: Period = ALL_TIME) -> DataFrame:
         """The current rows. With a period, only its partitions are opened."""
@@ -61,12 +62,12 @@ class StoredTable(VersionedFolder):
         """
         base = self.current()
         touched = self._overlapping(base, period)
-        if where is None and period == ALL_TIME:
-            return self._write(rows, base, touched)
-        in_scope = self._in_period(rows, period) if where is None else self._in_period(rows, period) & where
-        shared = [name for name in touched if where is not None or self._is_cut(name, period)]
-        kept = [self._read(base, shared).where(~holds(in_scope))] if shared else []
-        return self._write(stack([rows.where(in_scope), *kept]), base, touched)
+        if where is not None or period != ALL_TIME:
+            in_scope = self._in_period(rows, period) if where is None else self._in_period(rows, period) & where
+            shared = [name for name in touched if where is not None or self._is_cut(name, period)]
+            kept = [self._read(base, shared).where(~holds(in_scope))] if shared else []
+            rows = stack([rows.where(in_scope), *kept])
+        self._write(rows, base, touched)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], defaults: Mapping[str, object] | None = None) -> None:
         """Insert new keys, and on stored keys overwrite the columns that `rows` has. Repeated keys are refused."""
@@ -75,12 +76,13 @@ class StoredTable(VersionedFolder):
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet. Stored rows win, and no file is rewritten."""
         base = self.current()
-        if base.partitions:
-            partitions = base.partitions
-            if self.dated_by in keys:
-                rows = materialize(rows)
-                partitions = self._partitions_of(rows)
-            rows = exclude(rows, self._read(base, partitions), keys)
+        if base.partitions and self.dated_by in keys:
+            rows = materialize(rows)
+            first, last = rows.agg(F.min(self.dated_by), F.max(self.dated_by)).first()
+            nearby = self._read(base, self._partitions_of(rows)).where(F.col(self.dated_by).between(first, last))
+            rows = rows.join(nearby.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
+        elif base.partitions:
+            rows = exclude(rows, self._read(base, base.partitions), keys)
         self._write(rows, base, ())
 
     def merge(
@@ -92,8 +94,6 @@ class StoredTable(VersionedFolder):
     ) -> None:
         """Rewrite the partitions that hold or receive a key of `rows` as `combine(their stored rows, rows)`."""
         base = self.current()
-        if not base.number:
-            return self._write(combine(no_rows(self.spark, rows.schema), rows), base, (), notes)
         touched = set(base.partitions)
         if self.dated_by and touched:
             rows = materialize(rows)
@@ -102,7 +102,8 @@ class StoredTable(VersionedFolder):
                 # A row may be moving to another partition, so look up where its key is now.
                 affected.append(restrict_to(self._read(base, touched), rows, keys).select(self.dated_by))
             touched = self._partitions_of(stack(affected))
-        return self._write(combine(self._read(base, touched), rows), base, touched, notes)
+        stored = self._read(base, touched) if base.number else no_rows(self.spark, rows.schema)
+        self._write(combine(stored, rows), base, touched, notes)
 
     def _read(self, version: Version, partitions: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(version.notes["schema"])
@@ -121,7 +122,7 @@ class StoredTable(VersionedFolder):
             # the files' statistics useful for reading single days.
             rows = rows.withColumn(_PARTITION, self._partition_value()).hint("rebalance", _PARTITION)
             rows = rows.sortWithinPartitions(_PARTITION, self.dated_by)
-        notes = {**(notes or {}), "schema": schema.toNullable().jsonValue()}
+        notes = {**(notes or {}), "schema": schema.toNullable().jsonValue(), "layout": (self.dated_by, self.grain)}
         self._publish(rows.write.format("parquet"), partition_by, base, replaced, notes)
 
     def _partition_value(self) -> Column:
@@ -130,7 +131,7 @@ class StoredTable(VersionedFolder):
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return {f"{_PARTITION}={value}" for (value,) in rows.select(self._partition_value()).distinct().collect()}
 
-    def _partition_on(self, day) -> str:
+    def _partition_on(self, day: date) -> str:
         return f"{_PARTITION}={day.isoformat()[: self.grain]}"
 
     def _overlapping(self, version: Version, period: Period) -> list[str]:

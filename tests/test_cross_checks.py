@@ -1,5 +1,7 @@
 """Every job that has a SQL statement must return exactly what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from noticemart.cli import JOBS
@@ -9,25 +11,29 @@ from tests.hostile_tables import HostileTables
 from tests.tables import TableFolder
 
 STATED_JOBS = [name for name in JOBS if name in statement_files()]
+TABLE_SETS = ["sample", *(pytest.param(name, marks=pytest.mark.thorough) for name in ("hostile", "empty"))]
 
 
 @pytest.fixture(scope="module")
-def hostile_dir(spark, tmp_path_factory) -> str:
-    return HostileTables(seed=1).write(TableFolder(tmp_path_factory.mktemp("hostile")))
-
+def comparisons(request, spark, sample_dir, tmp_path_factory):
+    """The pending row count of each selected case. A small job leaves most cores idle, so several run at once."""
+    folders = {
+        "sample": sample_dir,
+        "hostile": HostileTables(seed=1).write(TableFolder(tmp_path_factory.mktemp("hostile"))),
+        "empty": TableFolder(tmp_path_factory.mktemp("empty")).path,
+    }
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_agrees_with_its_sql_on_the_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, sample_dir), statement(name), sample_dir) > 0
+    def compare(name: str, table_set: str) -> int:
+        return assert_matches_sql(JOBS[name](spark, folders[table_set]), statement(name), folders[table_set])
 
-
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_agrees_with_its_sql_on_hostile_tables(spark, hostile_dir, name):
-    assert_matches_sql(JOBS[name](spark, hostile_dir), statement(name), hostile_dir)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["table_set"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.thorough
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_agrees_with_its_sql_on_empty_tables(spark, tables, name):
-    assert_matches_sql(JOBS[name](spark, tables.path), statement(name), tables.path)
+@pytest.mark.parametrize("table_set", TABLE_SETS)
+def test_job_agrees_with_its_sql(comparisons, table_set, name):
+    compared_rows = comparisons[name, table_set].result()
+    assert compared_rows > 0 or table_set == "empty"

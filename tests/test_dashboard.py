@@ -7,8 +7,7 @@ import pytest
 
 from noticemart import Period, Settings
 from noticemart.plans.dashboard import jobs, marts, peers
-from noticemart.runs import Mart, Run
-from noticemart.settings import DEFAULTS
+from noticemart.runs import PARTITION_BY_DAY, Mart
 from noticemart.sources.tables import SchemaError
 from tests.tables import FILE_HOST_SITE, HYBRID_SITE, SITES, TITLES, frame, rows_of
 
@@ -35,11 +34,14 @@ def test_file_hosts_and_file_sets_count_their_files(spark, tables):
     ]
 
 
-def test_a_run_replaces_only_its_own_tenants_and_days(spark, tables, output_dir, run):
+@pytest.mark.parametrize(("by_day", "partitions"), [("false", 1), ("true", 2)])
+def test_a_run_replaces_only_its_own_tenants_and_days(spark, configure, tables, output_dir, run, by_day, partitions):
+    configure({PARTITION_BY_DAY: by_day})
     other_tenant = {**FOUND, "company_id": 8, "title_id": 2}
     matches = [FOUND, {**FOUND, "created_at": "2016-03-02 12:00"}, other_tenant]
     tables.set_with_dimensions(matched_videos=matches, titles=[*TITLES, {"id": 2, "company_id": 8}])
     jobs.match_daily(spark, tables.path, output_dir)
+    configure({PARTITION_BY_DAY: "false"})
     narrowed = Settings(tenants=(7,), period=Period.days(date(2016, 3, 1)))
     jobs.match_daily(spark, tables.set(matched_videos=matches * 2), output_dir, narrowed)
     assert rows_of(run.read(marts.MATCHES), "company_id", "report_day", "matched") == [
@@ -47,6 +49,7 @@ def test_a_run_replaces_only_its_own_tenants_and_days(spark, tables, output_dir,
         (7, "2016-03-02", 1),
         (8, "2016-03-01", 1),
     ]
+    assert len(run.table(marts.MATCHES).locations()) == partitions
 
 
 def test_removals_continue_from_the_last_stored_day(spark, tables, output_dir):

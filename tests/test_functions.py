@@ -3,7 +3,6 @@ from fractions import Fraction
 from math import floor
 
 import pytest
-from pyspark.sql import functions as F
 
 from noticemart.functions import dates, domain, formats, numbers, text
 from noticemart.settings import DEFAULTS

@@ -78,6 +78,12 @@ def test_earlier_months_of_peers_come_from_their_stored_sketches(spark, tables,
     assert dict(rows_of(estimates, "period", "peers")) == pytest.approx(expected, rel=0.05)
 
 
+def test_order_and_repeats_of_sightings_do_not_move_the_peer_estimate(spark, tables):
+    sightings = [{"created_at": "2016-03-15", "peer_ip_address": f"2001:db8::{peer:x}"} for peer in range(20_000)]
+    once = rows_of(jobs.approx_distinct_peers(spark, tables.set(p2p_sightings=sightings)), "peers")
+    assert rows_of(jobs.approx_distinct_peers(spark, tables.add(p2p_sightings=sightings[::-1])), "peers") == once
+
+
 def test_percentiles_lie_at_their_positions(spark, data_dir):
     exact = query(
         data_dir,
@@ -171,3 +177,12 @@ def test_later_outcomes_and_odd_rows_do_not_disturb_removal_chances(spark, table
     first = chances(True)
     assert first == pytest.approx(chances(False))
     assert first[0] > 0.7 and first[1] < 0.3 and all(0 < first[n] < 1 for n in (2, 3))
+
+
+def test_models_without_history_predict_zero(spark, tables):
+    tables.set(
+        matched_videos=[{"id": 1, "first_send_notice_date": "2016-03-01"}],
+        daily_views=[{"match_id": 1, "report_at": "2016-03-01"}],
+    )
+    assert rows_of(jobs.view_estimate_model(spark, tables.path), "predicted") == [(0.0,)]
+    assert rows_of(jobs.removal_likelihood_model(spark, tables.path), "probability") == [(0.0,)]

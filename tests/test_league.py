@@ -3,9 +3,8 @@ from datetime import date
 import pytest
 
 from noticemart import Period, Settings
-from noticemart.plans.league import jobs, marts, providers
-from noticemart.runs import Run, monthly
-from noticemart.settings import DEFAULTS
+from noticemart.plans.league import jobs, marts, providers, sites
+from noticemart.runs import monthly
 from tests.tables import ENGINE_SITE, TORRENT_SITE, frame, rows_of
 
 APRIL = {"first_send_notice_date": "2016-04-10"}
@@ -44,7 +43,7 @@ def test_delistings_are_estimated_unless_the_engine_states_them(spark, tables, t
 def test_the_takedown_policy_marks_substitutes_and_applies_once(spark, tables, run, claims, takedowns, substituted):
     columns = "company_id int, ym string, channel string, place int, site string, site_id int, infringing int, takedowns int"
     league = frame(spark, columns, (7, "2016-05", "ugc", 1, "a", 1, 100, 90), (7, "2016-05", "ugc", 2, "b", 2, 5, 6))
-    run.publish(marts.SITE_LEAGUE, marts.sites.unadjusted(league))
+    run.publish(marts.SITE_LEAGUE, sites.unadjusted(league))
     cube = frame(spark, "company_id int, report_day date, site_id int, cms_count int", (7, "2016-05-03", 1, claims))
     for _ in range(2):
         adjusted = marts.apply_takedown_policy(run, cube)

@@ -8,8 +8,7 @@ import pytest
 
 from noticemart import Period, Settings
 from noticemart.plans.loads import extracts, history, jobs, mirror
-from noticemart.runs import Mart, Run, daily, monthly
-from noticemart.settings import DEFAULTS
+from noticemart.runs import Mart, daily, monthly
 from noticemart.sources.marts import StoredTable
 from tests.exported import exported_files, exported_records
 from tests.tables import TableFolder, extract, landed, rows_of

@@ -2,13 +2,10 @@
 
 from datetime import date, timedelta
 
-import pytest
-
 from noticemart import Period, Settings
 from noticemart.plans.quality import jobs
-from noticemart.runs import Mart, Run
-from noticemart.settings import DEFAULTS
-from tests.tables import TORRENT_SITE, landed, rows_of
+from noticemart.runs import Mart, daily
+from tests.tables import TORRENT_SITE, frame, landed, rows_of
 
 
 def test_a_day_must_reach_fifteen_percent_of_the_twenty_before(spark, tables, output_dir, run):
@@ -75,3 +72,14 @@ def test_a_sighting_without_a_hash_leaves_absence_open(spark, tables):
     sightings = [{**seen, "title_id": 1, "protocol_hash": "A"}, {**seen, "title_id": 2}]
     counted = jobs.unsighted_torrents_monthly(spark, tables.set_with_dimensions(matched_videos=torrents, p2p_sightings=sightings))
     assert rows_of(counted, "title_id", "torrents", "unsighted", "surely_unsighted") == [(1, 2, 1, 1), (2, 2, 2, 0)]
+
+
+def test_a_mart_that_missed_a_day_or_was_never_stored_is_named(spark, tables, output_dir, run):
+    day = date(2016, 3, 21)
+    stored = [(7, day - timedelta(days=back), 10) for back in range(21)]
+    for name, rows in (("complete", stored), ("behind", stored[1:])):
+        run.publish(daily(name), frame(spark, "company_id bigint, report_day date, n bigint", *rows))
+    watched = dict.fromkeys(["complete", "behind", "absent"], "n")
+    jobs.mart_health_monitor(spark, tables.set_with_dimensions(), output_dir, Settings(period=Period.days(day)), watched)
+    alerts = run.alerts(Mart("mart_health_monitor")).where("check_name = 'has_rows'")
+    assert rows_of(alerts, "alert") == [("mart absent fails has_rows",), ("mart behind fails has_rows",)]

@@ -2,15 +2,12 @@
 
 from datetime import date, datetime, timedelta
 
-import pytest
-
 from noticemart import Period, Settings
 from noticemart.plans.compliance import jobs as compliance
 from noticemart.plans.listings import jobs as listings
 from noticemart.plans.notices import jobs as notices
 from noticemart.plans.operations import jobs as operations
-from noticemart.runs import Run, monthly
-from noticemart.settings import DEFAULTS
+from noticemart.runs import monthly
 from tests.exported import exported_records
 from tests.tables import LINK_SITE, SITES, TITLES, TORRENT_SITE, rows_of
 

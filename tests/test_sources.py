@@ -37,8 +37,10 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
 def test_a_folder_reads_like_the_inbox(spark, tmp_path):
     (tmp_path / "2016-02-29").mkdir()
     (tmp_path / "2016-02-29" / "a.txt").write_bytes("é\r\n\nlast".encode())
-    lines = inbox.lines(inbox.read_folder(spark, str(tmp_path), "note"))
-    assert rows_of(lines, "file_kind", "file_day", "line_no", "line") == [
+    (tmp_path / "2016-03-01.txt").touch()
+    files = inbox.read_folder(spark, str(tmp_path), "note")
+    assert rows_of(files.where("body = ''"), "file_day") == [("2016-03-01",)]
+    assert rows_of(inbox.lines(files), "file_kind", "file_day", "line_no", "line") == [
         ("note", "2016-02-29", 1, "é\r"),
         ("note", "2016-02-29", 3, "last"),
     ]
