@@ -32,7 +32,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for earlier in reversed(merges):
         later = labels.toDF("component", "_final")
-        labels = earlier.join(later, "component", "left").select("node", F.coalesce("_final", "component").alias("component"))
+        labels = earlier.join(later, "component", "left").select(
+            "node", F.coalesce("_final", "component").alias("component")
+        )
     return labels
 
 

@@ -24,7 +24,8 @@ def with_unique_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     complete = reduce(and_, (F.col(key).isNotNull() for key in keys))
     numbered = rows.withColumn("_copy", F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0))))
     complaint = F.concat(F.lit(f"key ({', '.join(keys)}) is repeated or null: "), F.struct(*keys).cast("string"))
-    return numbered.where(F.when(complete & (F.col("_copy") == 1), True).otherwise(F.raise_error(complaint))).drop("_copy")
+    is_only_copy = F.when(complete & (F.col("_copy") == 1), True).otherwise(F.raise_error(complaint))
+    return numbered.where(is_only_copy).drop("_copy")
 
 
 def upsert(
@@ -36,7 +37,8 @@ def upsert(
     and a value that neither side supplies comes from `defaults`. The source's keys must be unique.
     """
     types = {field.name: field.dataType for field in (*source.schema, *target.schema)}
-    joined = _packed(target, keys, "_old").join(_packed(with_unique_keys(source, keys), keys, "_new"), list(keys), "full")
+    old, new = _packed(target, keys, "_old"), _packed(with_unique_keys(source, keys), keys, "_new")
+    joined = old.join(new, list(keys), "full")
 
     def merged(name: str) -> Column:
         value = F.lit((defaults or {}).get(name)).cast(types[name])
@@ -74,7 +76,8 @@ def past_marks(source: DataFrame, marks: DataFrame, per: str, inclusive: bool =
     known = marks.take(MAX_LITERAL_MARKS + 1)
     if len(known) > MAX_LITERAL_MARKS:
         joined = source.join(per_key(marks, [per], F.first(F.struct(*types)).alias("_marks")), per, "left")
-        return joined.where(reduce(or_, (is_past(name, F.col("_marks")[name]) for name in types))).select(*source.columns)
+        is_new = reduce(or_, (is_past(name, F.col("_marks")[name]) for name in types))
+        return joined.where(is_new).select(*source.columns)
 
     def is_past_any(row: Mapping) -> Column:
         texts = {name: None if row.get(name) is None else str(row[name]) for name in types}
@@ -90,5 +93,5 @@ def apply_overrides(rows: DataFrame, rules: DataFrame, key: str, order: Sequence
 
 
 def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The keys and a struct of the whole row, which after an outer join tells an absent row from null values."""
+    """The keys and a struct of the rest, which after an outer join tells an absent row from null values."""
     return rows.select(*keys, F.struct(*(column for column in rows.columns if column not in keys)).alias(name))

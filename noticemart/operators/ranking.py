@@ -135,7 +135,9 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
     A range sort spreads each group over as many slices as it needs. Only the slices' row counts pass through a
     window, which gives each slice the number it starts from.
     """
-    position = {"_group": F.struct(*group), "_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    position = {
+        "_group": F.struct(*group), "_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()
+    }
     sliced = materialize(rows.orderBy(*group, *order).withColumns(position))
     slices = per_key(sliced, ["_group", "_slice"], F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     rows_before = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_slice")) - F.col("_rows")

@@ -61,7 +61,8 @@ def tally_events(
 def with_subtotal(rows: DataFrame, keys: Sequence[str], over: str, label: str, *aggregates: Column) -> DataFrame:
     """Aggregate by `keys` and `over`, and by `keys` alone. `over` becomes text and reads `label` on the latter rows."""
     grouped = rows.groupingSets([[*keys, over], [*keys]], *keys, over).agg(F.grouping(over).alias("_all"), *aggregates)
-    return grouped.withColumn(over, F.when(F.col("_all") == 1, label).otherwise(F.col(over).cast("string"))).drop("_all")
+    member = F.when(F.col("_all") == 1, label).otherwise(F.col(over).cast("string"))
+    return grouped.withColumn(over, member).drop("_all")
 
 
 def day_sheet(

@@ -12,5 +12,6 @@ SELECT company_id, ym, cohort, channel, site, country, title_id, (takeoff_time I
        coalesce(view_count, 0) AS views, coalesce(clip_duration, 0) AS size
 FROM members WHERE ym IS NOT NULL AND channel <> 'cyberlocker'
 UNION ALL
-SELECT company_id, ym, cohort, channel, site, country, title_id, (f.takeoff_time IS NOT NULL)::INT, 0, coalesce(file_size, 0)
+SELECT company_id, ym, cohort, channel, site, country, title_id, (f.takeoff_time IS NOT NULL)::INT, 0,
+       coalesce(file_size, 0)
 FROM members JOIN file_items f USING (file_id) WHERE ym IS NOT NULL AND channel = 'cyberlocker'

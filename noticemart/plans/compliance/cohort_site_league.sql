@@ -2,7 +2,8 @@
 -- uses: cohort_copies
 WITH ranked AS (
     SELECT company_id, ym, cohort, channel,
-           row_number() OVER (PARTITION BY company_id, ym, cohort, channel ORDER BY count(*) DESC, site, country)::INT AS place,
+           row_number() OVER (PARTITION BY company_id, ym, cohort, channel ORDER BY count(*) DESC, site, country)::INT
+               AS place,
            site, country, count(*) AS matched, sum(COLUMNS(['removed', 'views', 'size']))::BIGINT
     FROM cohort_copies GROUP BY company_id, ym, cohort, channel, site, country
 )

@@ -62,14 +62,16 @@ def site_compliance(sources: SourceTables, settings: Settings) -> DataFrame:
     )
     named = with_site(label_months(counted), sources.sites, site=site_alias(), host_country=F.col("country_name"))
     return named.select(
-        *("company_id", "ym", "site_id", "long_clip", "channel", "site", "host_country"),
-        *("reported", "removed", "removed_one_notice", "removed_many_notices", "views"),
+        "company_id", "ym", "site_id", "long_clip", "channel", "site", "host_country",
+        "reported", "removed", "removed_one_notice", "removed_many_notices", "views",
     )
 
 
 def title_compliance(sources: SourceTables, settings: Settings) -> DataFrame:
     """The same clips per content type and title. Only films and series go under their alias."""
-    clips = _with_views_gained(_tracked_clips(sources, settings), ["title_id", "content_type", "long_clip"], sources, settings)
+    clips = _with_views_gained(
+        _tracked_clips(sources, settings), ["title_id", "content_type", "long_clip"], sources, settings
+    )
     names = {"alias": canonical_title(), "name": own_title(), "tier": F.lower("priority_type")}
     content_type = lower_or_unknown("content_type")
     by_title_id = clips.groupBy("company_id", "month", content_type.alias("content_type"), "title_id", "long_clip").agg(
@@ -96,7 +98,9 @@ def removal_latency(sources: SourceTables, settings: Settings) -> DataFrame:
 
 def active_titles_to_date(sources: SourceTables, settings: Settings) -> DataFrame:
     """At the close of each month, the year's reported and removed clips of each title that is active then."""
-    snapshots = _year_to_date(streamed_infringements(sources, _since_january(settings)), ["channel", "title_id"], settings)
+    snapshots = _year_to_date(
+        streamed_infringements(sources, _since_january(settings)), ["channel", "title_id"], settings
+    )
     titled = with_title(snapshots, sources.titles, *_TRACKING_COLUMNS, title=canonical_title())
     counted = (
         titled.where(_is_active_at_close(settings))
@@ -110,9 +114,9 @@ def long_clips_to_date(sources: SourceTables, settings: Settings) -> DataFrame:
     """At the close of each month, the year's long clips by notice month (`data_ym`), site and title."""
     clips = streamed_infringements(sources, _since_january(settings)).where(is_over_ten_minutes())
     titled = with_title(clips, sources.titles, title=canonical_title())
-    return label_months(_year_to_date(titled, ["site_id", "title", "channel"], settings)).select(
-        "company_id", "ym", month_label("notice_month").alias("data_ym"), "site_id", "title", "channel", "reported", "removed"
-    )
+    snapshots = label_months(_year_to_date(titled, ["site_id", "title", "channel"], settings))
+    data_ym = month_label("notice_month").alias("data_ym")
+    return snapshots.select("company_id", "ym", data_ym, "site_id", "title", "channel", "reported", "removed")
 
 
 def long_clip_titles(sources: SourceTables, settings: Settings) -> DataFrame:
@@ -130,11 +134,11 @@ def long_clip_titles(sources: SourceTables, settings: Settings) -> DataFrame:
 def focus_sites(sources: SourceTables, settings: Settings) -> DataFrame:
     """Reported clips, their removals and their views on the closely watched sites."""
     clips = with_site(_infringements(sources, settings), sources.sites.where(F.col("is_focus")), site=site_name())
-    return label_months(
-        clips.groupBy("company_id", "month", "site_id", lower_or_unknown("content_type").alias("content_type"), "site").agg(
-            F.count("*").alias("reported"), F.count_if("is_removed").alias("removed"), total("view_count").alias("views")
-        )
+    content_type = lower_or_unknown("content_type").alias("content_type")
+    counted = clips.groupBy("company_id", "month", "site_id", content_type, "site").agg(
+        F.count("*").alias("reported"), F.count_if("is_removed").alias("removed"), total("view_count").alias("views")
     )
+    return label_months(counted)
 
 
 def view_growth(view_history: DataFrame, settings: Settings) -> DataFrame:
@@ -209,7 +213,9 @@ def _year_to_date(clips: DataFrame, keys: list[str], settings: Settings) -> Data
         counted.withColumn("month", F.explode(F.sequence("notice_month", december, interval(1, "month"))))
         .where(settings.closed_months().holds_day(F.col("month")))
         .groupBy("company_id", "month", "notice_month", *keys)
-        .agg(total("count").alias("reported"), total("count", F.col("removal_month") <= F.col("month")).alias("removed"))
+        .agg(
+            total("count").alias("reported"), total("count", F.col("removal_month") <= F.col("month")).alias("removed")
+        )
     )
 
 

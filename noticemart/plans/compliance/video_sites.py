@@ -41,7 +41,9 @@ def headline(sources: SourceTables, settings: Settings, opening_views: int) -> D
         )
     )
     sheet = zero_fill(each_month(tenants(sources.titles, settings), months), counted, ["company_id", "month"])
-    return label_months(sheet.withColumn("total_views", running_total("total_views", ["company_id"], "month", opening_views)))
+    return label_months(
+        sheet.withColumn("total_views", running_total("total_views", ["company_id"], "month", opening_views))
+    )
 
 
 def response_times(sources: SourceTables, settings: Settings) -> DataFrame:
@@ -56,7 +58,7 @@ def top_tier_titles(sources: SourceTables, settings: Settings) -> DataFrame:
     months = settings.closed_months()
     listed = title_columns(
         of_tenants(sources.titles, settings),
-        *("company_id", "tracking_setting_id", "start_at"),
+        "company_id", "tracking_setting_id", "start_at",
         title=own_title(),
         meta_type=lower_or_unknown("meta_type"),
         tier=F.lower("priority_type"),

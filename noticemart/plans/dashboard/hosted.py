@@ -198,7 +198,11 @@ def with_traffic_rank(cells: DataFrame, sites: DataFrame, stored: DataFrame | No
 def views_by_title_id(daily_views: DataFrame, sites: DataFrame, settings: Settings) -> DataFrame:
     """Daily views of matched clips per video site and title id."""
     views = delivered_views(daily_views, settings).where(F.col("match_id").isNotNull() & F.col("title_id").isNotNull())
-    return on_channels(views, sites, [UGC]).groupBy("company_id", "report_day", "site_id", "title_id").agg(*view_totals())
+    return (
+        on_channels(views, sites, [UGC])
+        .groupBy("company_id", "report_day", "site_id", "title_id")
+        .agg(*view_totals())
+    )
 
 
 def duration_histogram(matches: DataFrame, settings: Settings) -> DataFrame:

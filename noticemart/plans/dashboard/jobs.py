@@ -38,7 +38,9 @@ def daily_dashboard_run(
     run = Run.start(spark, data_dir, output_dir, settings)
     run.execute("daily_dashboard_run", {mart.name: refresh for mart, refresh, _ in DASHBOARD_STAGES})
     stored = stack(
-        run.read(mart).select(F.lit(mart.name).alias("stage"), "company_id", "report_day", F.col(measure).alias("total"))
+        run.read(mart).select(
+            F.lit(mart.name).alias("stage"), "company_id", "report_day", F.col(measure).alias("total")
+        )
         for mart, _, measure in DASHBOARD_STAGES
     )
     return stored.groupBy("stage", "company_id").agg(

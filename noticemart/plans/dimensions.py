@@ -31,7 +31,9 @@ def with_site(facts: DataFrame, sites: DataFrame, *kept: str, how: str = "inner"
     return facts.join(site_columns(sites, *kept, **derived), "site_id", how)
 
 
-def on_channels(facts: DataFrame, sites: DataFrame, channels: Sequence[str], *kept: str, **derived: Column) -> DataFrame:
+def on_channels(
+    facts: DataFrame, sites: DataFrame, channels: Sequence[str], *kept: str, **derived: Column
+) -> DataFrame:
     """The facts on sites of the given channels, with their `channel`."""
     return with_site(facts, sites.where(site_channel().isin(*channels)), *kept, channel=site_channel(), **derived)
 

@@ -53,12 +53,15 @@ def distinct_peers(sketches: DataFrame, *periods: Column) -> DataFrame:
 def removal_percentiles(sources: SourceTables, settings: Settings) -> DataFrame:
     """Median and tail seconds from first notice to removal, per hosting site and for each channel as a whole."""
     removed = sources.matched_videos.where(is_infringing() & is_removed_after_notice())
-    latencies = on_channels(dated(removed, "first_send_notice_date", settings), sources.sites, HOSTING_CHANNELS).select(
-        "channel", F.col("site_id").alias("site"), seconds_between("first_send_notice_date", "takeoff_time").alias("latency")
-    )
+    hosted = on_channels(dated(removed, "first_send_notice_date", settings), sources.sites, HOSTING_CHANNELS)
+    latency = seconds_between("first_send_notice_date", "takeoff_time")
+    latencies = hosted.select("channel", F.col("site_id").alias("site"), latency.alias("latency"))
     percentiles = F.percentile_approx("latency", list(PERCENTILES.values()), PERCENTILE_ACCURACY).alias("percentiles")
     summary = with_subtotal(latencies, ["channel"], "site", "all", F.count("*").alias("removed"), percentiles)
-    return summary.withColumns({name: F.col("percentiles")[at] for at, name in enumerate(PERCENTILES)}).drop("percentiles")
+    return (
+        summary.withColumns({name: F.col("percentiles")[at] for at, name in enumerate(PERCENTILES)})
+        .drop("percentiles")
+    )
 
 
 def heavy_swarms(sightings: DataFrame, settings: Settings) -> DataFrame:
@@ -67,6 +70,11 @@ def heavy_swarms(sightings: DataFrame, settings: Settings) -> DataFrame:
     Partial aggregation shrinks a heavy torrent to one row per task, so exact counts are as cheap as a sketch.
     """
     known = dated(sightings.where(F.col("protocol_hash").isNotNull()), "created_at", settings.by_month())
-    swarms = known.groupBy("month", F.lower("protocol_hash").alias("protocol_hash")).agg(F.count("*").alias("sightings"))
+    swarms = (
+        known.groupBy("month", F.lower("protocol_hash").alias("protocol_hash"))
+        .agg(F.count("*").alias("sightings"))
+    )
     months = swarms.groupBy("month").agg(total("sightings").alias("month_sightings"))
-    return label_months(swarms.join(months, "month").where(F.col("sightings") * 100 >= F.col("month_sightings") * HEAVY_PERCENT))
+    return label_months(
+        swarms.join(months, "month").where(F.col("sightings") * 100 >= F.col("month_sightings") * HEAVY_PERCENT)
+    )

@@ -25,7 +25,10 @@ def clusters(sources: SourceTables, settings: Settings) -> DataFrame:
     A trait is a file set, a clip key on one site, or a linking page. A cluster is named by its least match id.
     """
     matches = of_tenants(sources.matched_videos, settings).withColumnRenamed("id", "match_id")
-    components = connected_components(_shared_trait_edges(matches, sources.link_urls)).withColumnRenamed("node", "match_id")
+    components = (
+        connected_components(_shared_trait_edges(matches, sources.link_urls))
+        .withColumnRenamed("node", "match_id")
+    )
     online = holds(is_infringing() & ~is_removed()).cast("bigint").alias("online")
     members = materialize(matches.select("match_id", "company_id", online).join(components, "match_id", "left"))
     # Most matches are alone, and go around the join that hands the others their cluster's figures.
@@ -55,11 +58,19 @@ def title_families(sources: SourceTables, settings: Settings) -> DataFrame:
     node, target = F.struct("company_id", "name"), F.struct("company_id", F.coalesce("alias", "name").alias("name"))
     roots = follow_pointers(aliases.select(node.alias("node"), target.alias("target")))
     canonical = roots.select("node.*", F.col("root.name").alias("canonical"))
-    infringing = sources.matched_videos.where(is_infringing()).groupBy("title_id").agg(F.count("*").alias("own_infringing"))
+    infringing = (
+        sources.matched_videos.where(is_infringing())
+        .groupBy("title_id")
+        .agg(F.count("*").alias("own_infringing"))
+    )
     titles = materialize(zero_fill(named.join(canonical, ["company_id", "name"]), infringing, ["title_id"]))
     family = ["company_id", "canonical"]
-    families = titles.groupBy(*family).agg(F.count("*").alias("family_titles"), total("own_infringing").alias("family_infringing"))
-    return titles.join(families, family).select("title_id", *family, "own_infringing", "family_titles", "family_infringing")
+    families = titles.groupBy(*family).agg(
+        F.count("*").alias("family_titles"), total("own_infringing").alias("family_infringing")
+    )
+    return titles.join(families, family).select(
+        "title_id", *family, "own_infringing", "family_titles", "family_infringing"
+    )
 
 
 def _shared_trait_edges(matches: DataFrame, link_urls: DataFrame) -> DataFrame:
@@ -67,15 +78,25 @@ def _shared_trait_edges(matches: DataFrame, link_urls: DataFrame) -> DataFrame:
     links = link_urls.where(F.col("link_url") != "").join(matches, ["match_id", "company_id"], "left_semi")
 
     def trait(rows: DataFrame, kind: str, number, text) -> DataFrame:
-        return rows.select("match_id", "company_id", F.lit(kind).alias("kind"), number.alias("number"), text.alias("text"))
+        return rows.select(
+            "match_id", "company_id", F.lit(kind).alias("kind"), number.alias("number"), text.alias("text")
+        )
 
     traits = stack(
         [
             trait(matches.where(F.col("file_id") > 0), "files", F.col("file_id"), F.lit("")),
-            trait(matches.where(F.col("key_id") != "").dropna(subset="site_id"), "clip", F.col("site_id"), F.lower("key_id")),
+            trait(
+                matches.where(F.col("key_id") != "").dropna(subset="site_id"),
+                "clip",
+                F.col("site_id"),
+                F.lower("key_id"),
+            ),
             trait(links, "page", F.lit(0), F.col("link_url")),
         ]
     )
     key = ["company_id", "kind", "number", "text"]
-    shared = per_key(traits, key, F.min("match_id").alias("b"), F.max("match_id").alias("last")).where(F.col("b") < F.col("last"))
+    shared = (
+        per_key(traits, key, F.min("match_id").alias("b"), F.max("match_id").alias("last"))
+        .where(F.col("b") < F.col("last"))
+    )
     return traits.join(shared, key).select(F.col("match_id").alias("a"), "b")

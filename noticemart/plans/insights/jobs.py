@@ -33,7 +33,9 @@ def approx_distinct_peers(
     """
     run = Run.start(spark, data_dir, output_dir, settings)
     run.publish(PEER_SKETCHES, distributions.peer_sketches(run.sources.p2p_sightings, settings))
-    return distributions.distinct_peers(of_tenants(run.table(PEER_SKETCHES).read(), settings), F.col("ym"), F.lit("all"))
+    return distributions.distinct_peers(
+        of_tenants(run.table(PEER_SKETCHES).read(), settings), F.col("ym"), F.lit("all")
+    )
 
 
 def approx_removal_percentiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -92,7 +94,9 @@ def removal_likelihood_model(
     model, path = _fit_and_reload(run, "removal_likelihood_model", models.removal_pipeline(max(count, 1)), training)
     held_out = examples.where(F.col("notice_day") >= scored_from)
     scored = run.publish(Mart("removal_likelihoods"), models.score_removals(model, held_out))
-    _report(run, "removal_likelihood_model", {"model": path, "training_examples": count, **models.removal_quality(scored)})
+    _report(
+        run, "removal_likelihood_model", {"model": path, "training_examples": count, **models.removal_quality(scored)}
+    )
     return scored
 
 

@@ -29,8 +29,8 @@ from noticemart.sources.tables import SourceTables
 OUTCOME_DAYS = 7
 
 VIEW_FEATURES = (
-    *("views", "views_missing", "usual_views", "usual_views_missing", "usual_views_instead", "age", "age_instead"),
-    *("counter", "length", "site", "channel"),
+    "views", "views_missing", "usual_views", "usual_views_missing", "usual_views_instead", "age", "age_instead",
+    "counter", "length", "site", "channel",
 )
 REMOVAL_FEATURES = ("site", "channel", "host_country", "is_focus", "tier", "is_single_file", "notice_delay")
 
@@ -50,7 +50,9 @@ def view_examples(sources: SourceTables) -> DataFrame:
         .agg(F.max("estimated_viewcount").alias("label"), _log(F.max("view_count")).alias("views"))
         .withColumn("usual_views", F.avg("views").over(Window.partitionBy("match_id")))
     )
-    matches = with_site(sources.matched_videos.withColumnRenamed("id", "match_id"), sources.sites, how="left", channel=site_channel())
+    matches = with_site(
+        sources.matched_videos.withColumnRenamed("id", "match_id"), sources.sites, how="left", channel=site_channel()
+    )
     views_missing = F.col("views").isNull().cast("double")
     age = or_zero(_log(F.datediff("report_at", business_day("created_at"))))
     return days.join(matches, "match_id").select(
@@ -79,7 +81,9 @@ def view_examples(sources: SourceTables) -> DataFrame:
 def view_pipeline() -> Pipeline:
     """Ridge regression of ln(1 + views). Solving the normal equations takes a single pass over the examples."""
     hasher = FeatureHasher(inputCols=list(VIEW_FEATURES), outputCol="features", numFeatures=1024)
-    return Pipeline(stages=[hasher, LinearRegression(labelCol="target", regParam=0.02, solver="normal", aggregationDepth=3)])
+    return Pipeline(
+        stages=[hasher, LinearRegression(labelCol="target", regParam=0.02, solver="normal", aggregationDepth=3)]
+    )
 
 
 def score_views(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -131,13 +135,20 @@ def removal_pipeline(training_examples: int) -> Pipeline:
     """Logistic regression with a unit Gaussian prior, which draws a site with few notices toward its channel."""
     hasher = FeatureHasher(inputCols=list(REMOVAL_FEATURES), outputCol="features", numFeatures=1 << 14)
     classifier = LogisticRegression(
-        labelCol="target", regParam=1 / training_examples, standardization=False, maxIter=30, tol=1e-4, aggregationDepth=3
+        labelCol="target",
+        regParam=1 / training_examples,
+        standardization=False,
+        maxIter=30,
+        tol=1e-4,
+        aggregationDepth=3,
     )
     return Pipeline(stages=[hasher, classifier])
 
 
 def score_removals(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    return model.transform(examples).select("match_id", "removed_in_7d", vector_to_array("probability")[1].alias("probability"))
+    return model.transform(examples).select(
+        "match_id", "removed_in_7d", vector_to_array("probability")[1].alias("probability")
+    )
 
 
 def removal_quality(scored: DataFrame) -> dict[str, float | None]:

@@ -6,11 +6,13 @@ WITH RECURSIVE aliases AS (
 ), reaches(company_id, name, reached) AS (
     SELECT company_id, name, alias FROM aliases
     UNION
-    SELECT r.company_id, r.name, a.alias FROM reaches r JOIN aliases a ON a.company_id = r.company_id AND a.name = r.reached
+    SELECT r.company_id, r.name, a.alias FROM reaches r
+    JOIN aliases a ON a.company_id = r.company_id AND a.name = r.reached
 ), ends AS (
     SELECT company_id, name, min(reached) AS canonical FROM reaches r
     WHERE NOT EXISTS (SELECT 1 FROM aliases a WHERE a.company_id = r.company_id AND a.name = r.reached)
-       OR EXISTS (SELECT 1 FROM reaches l WHERE l.company_id = r.company_id AND l.name = r.reached AND l.reached = r.reached)
+       OR EXISTS (SELECT 1 FROM reaches l WHERE l.company_id = r.company_id AND l.name = r.reached
+           AND l.reached = r.reached)
     GROUP BY ALL
 ), resolved AS (
     SELECT t.id AS title_id, t.company_id, coalesce(e.canonical, own_title) AS canonical,

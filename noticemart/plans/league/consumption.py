@@ -42,7 +42,9 @@ def consumption_detail(sources: SourceTables, peer_cube: DataFrame, settings: Se
         F.when(F.col("channel") == UGC, cubes.reported_views()).alias("reported_views"),
         cubes.estimated_consumption(settings).alias("estimated"),
     )
-    shared = cubes.by_month(peer_cube).withColumns({"channel": F.lit(P2P), "estimated": peer_downloads("ips", settings)})
+    shared = cubes.by_month(peer_cube).withColumns(
+        {"channel": F.lit(P2P), "estimated": peer_downloads("ips", settings)}
+    )
     detail = align_measures([hosted, shared.select(*key, "estimated")], key)
     return detail.withColumn("estimated", F.col("estimated").cast(ESTIMATE))
 

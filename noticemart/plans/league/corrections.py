@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from noticemart.functions.dates import timestamp
@@ -50,6 +50,6 @@ def corrected_host_countries(sources: SourceTables, settings: Settings) -> DataF
     )
 
 
-def _by_site_and_month(matches: DataFrame, settings: Settings):
+def _by_site_and_month(matches: DataFrame, settings: Settings) -> GroupedData:
     noticed = dated(matches.where(is_infringing()), "first_send_notice_date", settings.by_month())
     return noticed.groupBy("company_id", "month", "site_id")

@@ -70,7 +70,9 @@ def noticed_peers(sightings: DataFrame, settings: Settings) -> DataFrame:
 
 def peer_cube(sources: SourceTables, settings: Settings) -> DataFrame:
     """Noticed peers and the downloads they stand for. No sighting is lost for lack of a title or a provider."""
-    peers = with_title(noticed_peers(sources.p2p_sightings, settings), sources.titles, how="left", title=canonical_title())
+    peers = with_title(
+        noticed_peers(sources.p2p_sightings, settings), sources.titles, how="left", title=canonical_title()
+    )
     cell = ["company_id", "report_day", "title", "isp", "country", "is_home"]
     counted = peers.fillna({"title": UNKNOWN}).groupBy(*cell).agg(F.count("*").alias("ips"))
     return counted.select(
@@ -98,7 +100,11 @@ def reported_views() -> Column:
 def estimated_consumption(settings: Settings) -> Column:
     """A cube row's streams or, on a file host, its downloads."""
     downloads = file_host_downloads("report_day", "reported_views", "estimated", settings)
-    return F.when(F.col("channel") == FILE_HOST, downloads).otherwise(F.col("estimated") + reported_views()).cast(ESTIMATE)
+    return (
+        F.when(F.col("channel") == FILE_HOST, downloads)
+        .otherwise(F.col("estimated") + reported_views())
+        .cast(ESTIMATE)
+    )
 
 
 def _unless_file_host(value: Column) -> Column:

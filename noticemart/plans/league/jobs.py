@@ -16,8 +16,7 @@ from noticemart.sources.marts import BY_DAY
 from noticemart.sources.tables import SourceTables, check_schemas
 
 CLOSE_SOURCES = (
-    *("matched_videos", "file_items", "daily_views", "link_urls", "search_hits", "p2p_sightings"),
-    *("sites", "titles"),
+    "matched_videos", "file_items", "daily_views", "link_urls", "search_hits", "p2p_sightings", "sites", "titles"
 )
 
 
@@ -85,7 +84,9 @@ def site_league_monthly(
     """
     run = Run.start(spark, data_dir, output_dir, settings.by_month())
     delistings = spark.read.parquet(delistings_path) if delistings_path else None
-    run.execute("site_league_monthly", {"publish": lambda _: marts.publish_site_league(run, _site_detail(run, delistings))})
+    run.execute(
+        "site_league_monthly", {"publish": lambda _: marts.publish_site_league(run, _site_detail(run, delistings))}
+    )
     return run.read(marts.SITE_LEAGUE).where(~marts.is_torrent_channel()).select(*sites.LEAGUE_COLUMNS)
 
 

@@ -29,13 +29,13 @@ SITE_FIGURES = monthly("site_figures_monthly")
 ADJUSTMENT_AUDIT = monthly("takedown_adjustment_audit")
 
 PUBLISHED = (
-    *(SITE_LEAGUE, PROVIDER_LEAGUE, TITLE_LEAGUE, TOP_CONSUMPTION, SUMMARY),
-    *(SITE_YEARS, TORRENT_YEARS, TITLE_YEARS, PROVIDER_YEARS),
+    SITE_LEAGUE, PROVIDER_LEAGUE, TITLE_LEAGUE, TOP_CONSUMPTION, SUMMARY,
+    SITE_YEARS, TORRENT_YEARS, TITLE_YEARS, PROVIDER_YEARS,
 )
 
 ADJUSTMENT_COLUMNS = (
-    *("company_id", "ym", "channel", "place", "site", "infringing"),
-    *("raw_takedowns", "claims", "takedowns", "substituted", "capped"),
+    "company_id", "ym", "channel", "place", "site", "infringing",
+    "raw_takedowns", "claims", "takedowns", "substituted", "capped",
 )
 
 
@@ -86,11 +86,15 @@ def publish_provider_league(run: Run, detail: DataFrame) -> DataFrame:
 def publish_provider_years(run: Run, detail: DataFrame) -> DataFrame:
     """`detail` must cover all months of the run's years. A published Total that it contradicts raises an alert."""
     years = over_its_years(run)
-    run.table(PROVIDER_LEAGUE).insert_missing(providers.monthly_league(detail, run.settings), ["company_id", "ym", "panel"])
+    run.table(PROVIDER_LEAGUE).insert_missing(
+        providers.monthly_league(detail, run.settings), ["company_id", "ym", "panel"]
+    )
     published = years.read(PROVIDER_LEAGUE)
     complaint = F.format_string("panel %s was published with %d peers but now has %d", "panel", "published", "counted")
     years.alert(PROVIDER_LEAGUE, providers.outdated_totals(detail, published), complaint)
-    return run.publish(PROVIDER_YEARS, providers.yearly_league(detail, published, run.settings, year_ends(run.settings)))
+    return run.publish(
+        PROVIDER_YEARS, providers.yearly_league(detail, published, run.settings, year_ends(run.settings))
+    )
 
 
 def publish_title_league(run: Run, detail: DataFrame) -> DataFrame:

@@ -37,7 +37,9 @@ def panel_detail(peers: DataFrame, settings: Settings) -> DataFrame:
     by_country = entry(F.lit("country"), F.col("country"), F.lit(BLANK))
     by_name = entry(F.when(is_home, "home").otherwise("abroad"), F.col("isp"), F.col("country"))
     by_provider = F.when(brand.isNull(), by_name).when(is_home, entry(F.lit("brand"), brand, F.lit(BLANK)))
-    entries = providers.select("company_id", "month", "ips", F.inline(F.array_compact(F.array(by_country, by_provider))))
+    entries = providers.select(
+        "company_id", "month", "ips", F.inline(F.array_compact(F.array(by_country, by_provider)))
+    )
     return entries.groupBy(*PANEL_MONTH, "label", "country").agg(*totals("ips"))
 
 
@@ -48,7 +50,9 @@ def monthly_league(detail: DataFrame, settings: Settings) -> DataFrame:
 def yearly_league(detail: DataFrame, monthly: DataFrame, settings: Settings, ending_in: Period) -> DataFrame:
     """The panels over twelve months, ranked afresh from all entries, with Total taken from the `monthly` leagues."""
     league = _ranked(trailing_years(detail, [*PANEL_MONTH, "label", "country"], ["ips"], ending_in))
-    return _presented(tied_to_monthly_totals(league, _totals_of(monthly), PANEL_MONTH, ["ips"], PLACES, ending_in), settings)
+    return _presented(
+        tied_to_monthly_totals(league, _totals_of(monthly), PANEL_MONTH, ["ips"], PLACES, ending_in), settings
+    )
 
 
 def outdated_totals(detail: DataFrame, monthly: DataFrame) -> DataFrame:

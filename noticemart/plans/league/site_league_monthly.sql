@@ -20,7 +20,8 @@ WITH top_ten AS (
     WHERE create_date IN (SELECT max(create_date) FROM rank_entries GROUP BY strftime(create_date, '%Y-%m'))
     QUALIFY row_number() OVER (PARTITION BY site_id, create_date ORDER BY position DESC) = 1
 )
-SELECT l.*, coalesce(nullif(s.country_name, ''), '-') AS host_country, if(r.site_rank > 0, r.site_rank, NULL) AS site_rank,
+SELECT l.*, coalesce(nullif(s.country_name, ''), '-') AS host_country,
+       if(r.site_rank > 0, r.site_rank, NULL) AS site_rank,
        coalesce(nullif(r.top_country, ''), '-') AS top_country
 FROM league l
 LEFT JOIN sites s ON s.id = l.site_id

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noticemart.functions import holds
 from noticemart.functions.domain import (
     FILE_HOST,
     HOSTING_CHANNELS,
@@ -16,7 +17,6 @@ from noticemart.functions.domain import (
     minutes_to_removal,
     site_name,
 )
-from noticemart.functions import holds
 from noticemart.functions.formats import BLANK
 from noticemart.functions.numbers import ESTIMATE, or_zero, rounded_ratio, total, totals, wide
 from noticemart.functions.text import first_filled, fold
@@ -41,9 +41,9 @@ CHANNEL_MONTH = ("company_id", "month", "channel")
 MEASURES = ("infringing", "views", "estimated", "duration", "takedowns", "takedown_minutes")
 YEARLY_MEASURES = ("infringing", "views", "estimated", "takedowns", "takedown_minutes")
 LEAGUE_COLUMNS = (
-    *("company_id", "ym", "channel", "place", "site", "site_id"),
+    "company_id", "ym", "channel", "place", "site", "site_id",
     *MEASURES,
-    *("host_country", "site_rank", "top_country"),
+    "host_country", "site_rank", "top_country",
 )
 
 # The percentage of infringements shown as taken down when claims would push the figure above all of them.
@@ -118,7 +118,9 @@ def search_engines(sources: SourceTables, settings: Settings) -> DataFrame:
 
     An address is hit many times, so its delistings are estimated from the share of hits that were removed.
     """
-    results = with_title(search_results(sources, settings.by_month()), sources.titles, how="left", title=fold("meta_title"))
+    results = with_title(
+        search_results(sources, settings.by_month()), sources.titles, how="left", title=fold("meta_title")
+    )
     counted = results.groupBy(*SITE_MONTH).agg(
         F.count("*").alias("hits"),
         F.count_if(is_removed()).alias("removed_hits"),
@@ -163,7 +165,9 @@ def yearly_league(detail: DataFrame, monthly: DataFrame, sites: DataFrame, endin
     years = trailing_years(detail, [*CHANNEL_MONTH, "site_id"], YEARLY_MEASURES, ending_in)
     monthly_totals = with_month(monthly.where(F.col("place") == TOTAL_PLACE))
     league = _ranked(years, sites, YEARLY_MEASURES)
-    return label_months(tied_to_monthly_totals(league, monthly_totals, CHANNEL_MONTH, YEARLY_MEASURES, PLACES, ending_in))
+    return label_months(
+        tied_to_monthly_totals(league, monthly_totals, CHANNEL_MONTH, YEARLY_MEASURES, PLACES, ending_in)
+    )
 
 
 def unadjusted(league: DataFrame) -> DataFrame:
@@ -184,19 +188,28 @@ def adjust_takedowns(published: DataFrame, cube: DataFrame, settings: Settings)
     claims = F.when(applies, or_zero("cms_count")).otherwise(0)
     infringing, with_claims = F.col("infringing"), F.col("raw_takedowns") + claims
     substituted = applies & (with_claims > infringing)
-    proposed = F.when(substituted, rounded_ratio(wide(infringing) * SUBSTITUTE_PERCENT, F.lit(100))).otherwise(with_claims)
+    proposed = (
+        F.when(substituted, rounded_ratio(wide(infringing) * SUBSTITUTE_PERCENT, F.lit(100)))
+        .otherwise(with_claims)
+    )
     outcome = {
         "claims": claims,
         "takedowns": F.least(proposed, infringing),
         "substituted": substituted,
         "capped": proposed > infringing,
     }
-    return published.join(label_months(claimed), ["company_id", "ym"], "left").withColumns(outcome).select(*published.columns)
+    return (
+        published.join(label_months(claimed), ["company_id", "ym"], "left")
+        .withColumns(outcome)
+        .select(*published.columns)
+    )
 
 
 def takedown_totals(weight: Column) -> list[Column]:
     """The weighted number of removed matches, and their minutes from first notice to removal."""
-    return [total(weight, is_removed()).alias("takedowns"), total(weight * minutes_to_removal()).alias("takedown_minutes")]
+    return [
+        total(weight, is_removed()).alias("takedowns"), total(weight * minutes_to_removal()).alias("takedown_minutes")
+    ]
 
 
 def _enforced(sources: SourceTables, settings: Settings) -> DataFrame:
@@ -205,4 +218,6 @@ def _enforced(sources: SourceTables, settings: Settings) -> DataFrame:
 
 def _ranked(detail: DataFrame, sites: DataFrame, measures: tuple[str, ...]) -> DataFrame:
     named = with_site(detail, sites, site=site_name())
-    return top_other_total(named, CHANNEL_MONTH, ["site", "site_id"], measures, PLACES, F.col("site").isin(*RESERVED_NAMES))
+    return top_other_total(
+        named, CHANNEL_MONTH, ["site", "site_id"], measures, PLACES, F.col("site").isin(*RESERVED_NAMES)
+    )

@@ -5,11 +5,14 @@ WITH days AS (
            estimated + reported_views + cms_views AS estimated
     FROM noticed_cube WHERE channel <> 'cyberlocker'
     UNION ALL
-    SELECT company_id, report_day, channel, title, infringing, if(report_day < DATE '2015-11-01', 5 * reported_views, estimated)
+    SELECT company_id, report_day, channel, title, infringing,
+           if(report_day < DATE '2015-11-01', 5 * reported_views, estimated)
     FROM noticed_cube WHERE channel = 'cyberlocker'
     UNION ALL SELECT company_id, report_day, 'p2p_all', title, ips, ips * 0.8 FROM p2p_cube
-    UNION ALL SELECT company_id, report_day, 'p2p_abroad', title, ips, ips * 0.8 FROM p2p_cube WHERE NOT is_cas AND NOT is_home
-    UNION ALL SELECT company_id, report_day, 'p2p_home', title, ips, ips * 0.8 FROM p2p_cube WHERE NOT is_cas AND is_home
+    UNION ALL SELECT company_id, report_day, 'p2p_abroad', title, ips, ips * 0.8 FROM p2p_cube
+    WHERE NOT is_cas AND NOT is_home
+    UNION ALL SELECT company_id, report_day, 'p2p_home', title, ips, ips * 0.8 FROM p2p_cube
+    WHERE NOT is_cas AND is_home
     UNION ALL SELECT company_id, report_day, 'p2p_cas', title, ips, ips * 0.8 FROM p2p_cube WHERE is_cas AND is_home
 ), periods AS (
     SELECT *, strftime(report_day, '%Y-%m') AS ym, 1 AS months FROM days
@@ -24,7 +27,8 @@ WITH days AS (
 ), league AS (
     SELECT * FROM ranked WHERE place <= 5
     UNION ALL
-    SELECT months, company_id, ym, segment, 6, 'Other', sum(if(place > 5, infringing, 0)), sum(if(place > 5, estimated, 0))
+    SELECT months, company_id, ym, segment, 6, 'Other', sum(if(place > 5, infringing, 0)),
+           sum(if(place > 5, estimated, 0))
     FROM ranked GROUP BY months, company_id, ym, segment
     UNION ALL
     SELECT months, company_id, ym, segment, 7, 'Total', sum(infringing), sum(estimated)

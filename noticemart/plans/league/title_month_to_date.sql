@@ -21,4 +21,5 @@ UNION ALL
 SELECT company_id, ym, segment, 'Other', sum(if(place > 5, infringing, 0))::BIGINT, sum(if(place > 5, views, 0))::BIGINT
 FROM ranked GROUP BY company_id, ym, segment
 UNION ALL
-SELECT company_id, ym, segment, 'Total', sum(infringing)::BIGINT, sum(views)::BIGINT FROM ranked GROUP BY company_id, ym, segment
+SELECT company_id, ym, segment, 'Total', sum(infringing)::BIGINT, sum(views)::BIGINT FROM ranked
+GROUP BY company_id, ym, segment

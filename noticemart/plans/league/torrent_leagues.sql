@@ -9,7 +9,8 @@ WITH offers AS (
     UNION ALL SELECT offers.* REPLACE (year_end AS ym), 12 FROM offers JOIN year_windows USING (ym)
 ), top_ten AS (
     SELECT months, company_id, ym,
-           row_number() OVER (PARTITION BY months, company_id, ym ORDER BY count(DISTINCT torrent) DESC, host)::INT AS place,
+           row_number() OVER (PARTITION BY months, company_id, ym ORDER BY count(DISTINCT torrent) DESC, host)::INT
+               AS place,
            host, count(DISTINCT torrent) AS hashes, count(takeoff_time) AS takedowns,
            coalesce(sum(removal_minutes), 0)::BIGINT AS takedown_minutes
     FROM periods GROUP BY months, company_id, ym, host QUALIFY place <= 10

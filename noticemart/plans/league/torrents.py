@@ -42,7 +42,11 @@ def as_site_league(hosts: DataFrame) -> DataFrame:
         **dict.fromkeys(("site_id", "site_rank"), F.lit(None).cast("bigint")),
         **dict.fromkeys(("host_country", "top_country"), F.lit(BLANK)),
     }
-    return hosts.withColumnsRenamed({"host": "site", "hashes": "infringing"}).withColumns(absent).select(*LEAGUE_COLUMNS)
+    return (
+        hosts.withColumnsRenamed({"host": "site", "hashes": "infringing"})
+        .withColumns(absent)
+        .select(*LEAGUE_COLUMNS)
+    )
 
 
 def from_site_league(torrent_channel: DataFrame) -> DataFrame:

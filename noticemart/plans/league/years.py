@@ -44,4 +44,6 @@ def tied_to_monthly_totals(
     ending_in: Period,
 ) -> DataFrame:
     """Make each Total of a twelve-month league the sum of the monthly Totals that its readers already know."""
-    return with_supplied_totals(league, trailing_years(monthly_totals, group, measures, ending_in), group, measures, places)
+    return with_supplied_totals(
+        league, trailing_years(monthly_totals, group, measures, ending_in), group, measures, places
+    )

@@ -1,6 +1,7 @@
 -- The distinct addresses of matches and their files.
 WITH stated AS (
-    SELECT *, CASE WHEN hide_flag = 2 THEN 'infringing' WHEN hide_flag IN (23, 63) THEN 'monitored' ELSE 'other' END AS match_state
+    SELECT *, CASE WHEN hide_flag = 2 THEN 'infringing' WHEN hide_flag IN (23, 63) THEN 'monitored' ELSE 'other' END
+        AS match_state
     FROM matched_videos
 ), entries AS (
     SELECT site_id, clip_url, title_id, match_state FROM stated

@@ -7,5 +7,6 @@ SELECT id AS match_id, link_url, company_id, created_at::DATE AS report_day, cha
        100 * matched_video_duration / nullif(clip_duration, 0) AS video_percent,
        100 * matched_audio_duration / nullif(clip_duration, 0) AS audio_percent,
        if(clip_duration >= 0,
-          printf('%02d:%02d:%02d', clip_duration // 3600, clip_duration % 3600 // 60, clip_duration % 60), NULL) AS clip_time
+          printf('%02d:%02d:%02d', clip_duration // 3600, clip_duration % 3600 // 60, clip_duration % 60),
+          NULL) AS clip_time
 FROM linked_matches WHERE channel = 'ugc' OR channel = 'hybrid' AND is_poster_whitelist_filtered = 'false'

@@ -104,7 +104,9 @@ def tracked_title_snapshots(
     """How many titles are in each tracking state, and for how many days, on the first of each month."""
     run = Run.start(spark, data_dir, output_dir, settings)
     since_first_month = Period.days(settings.history_start + timedelta(days=1), settings.as_of)
-    snapshots = titles.tracking_snapshots(of_tenants(run.sources.titles, settings), settings.period.intersect(since_first_month))
+    snapshots = titles.tracking_snapshots(
+        of_tenants(run.sources.titles, settings), settings.period.intersect(since_first_month)
+    )
     return run.publish(Mart("tracked_title_snapshots", "as_of", BY_DAY), snapshots)
 
 
@@ -131,7 +133,9 @@ def weekly_audit_report(
     tiers = titles.series_tiers(of_tenants(run.sources.titles, settings), weeks)
     run.table(SERIES_TIERS).insert_missing(tiers, titles.TITLE_WEEK)
     history = run.during(weeks.with_days_before(7)).read(SERIES_TIERS)
-    audit = run.publish(Mart("weekly_audit_report", "week_start"), titles.series_audit(run.sources, history, run.settings))
+    audit = run.publish(
+        Mart("weekly_audit_report", "week_start"), titles.series_audit(run.sources, history, run.settings)
+    )
     run.export_per_tenant("weekly_audit_report", audit, order_by=["week_start", "title", "title_id"])
     return audit
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
@@ -41,7 +42,7 @@ def hosted_matches(sources: SourceTables, settings: Settings, tracking_list: str
     """Matches on streaming sites, once per linking page. Only video sites show whitelisted posters."""
     listed = _listed(sources, settings, tracking_list, STREAMING_CHANNELS)
     described = listed.where((F.col("channel") == UGC) | is_not_whitelisted()).select(
-        *("match_id", "company_id", "report_day", "channel", "site_id", "title_id"),
+        "match_id", "company_id", "report_day", "channel", "site_id", "title_id",
         first_filled("clip_url", "download_url").alias("hosting_url"),
         "status",
         match_type().alias("match_type"),
@@ -59,7 +60,10 @@ def file_host_addresses(sources: SourceTables, settings: Settings, tracking_list
     """Infringing matches on file hosts, once per linking page and distinct file address."""
     listed = _listed(sources, settings, tracking_list, [FILE_HOST]).where(is_infringing() & is_not_whitelisted())
     details = ["company_id", "site_id", "report_day", "title", "clip_title", "size_mib", "status"]
-    described = listed.withColumn("size_mib", F.col("clip_size") / BYTES_PER_MIB).select("match_id", "file_id", *details)
+    described = (
+        listed.withColumn("size_mib", F.col("clip_size") / BYTES_PER_MIB)
+        .select("match_id", "file_id", *details)
+    )
     files = sources.file_items.select("file_id", F.coalesce("clip_url", F.lit(NO_URL)).alias("hosting_url")).distinct()
     addresses = _per_link(described, sources.link_urls).join(files, "file_id")
     return addresses.select("match_id", "link_url", "hosting_url", *details)
@@ -77,7 +81,7 @@ def torrent_matches(sources: SourceTables, settings: Settings, tracking_list: st
     )
     listed = _listed(sources, settings, tracking_list, [P2P]).where(is_not_whitelisted())
     described = listed.select(
-        *("match_id", "company_id", "report_day", "title"),
+        "match_id", "company_id", "report_day", "title",
         F.col("clip_url").alias("source_url"),
         F.col("view_count").alias("infringers"),
         "status",
@@ -113,8 +117,10 @@ def notice_histories(
         shifted("takeoff_time", hour_offset).alias("removed_at"),
     )
     match = ["match_id", "company_id"]
-    issued = sources.notice_items.where(F.lower("notice_status").isin(*ISSUED_NOTICE_STATES) & F.col("created_at").isNotNull())
-    # A match's times are ordered and joined up an hour at a time, so one task only strings the finished pieces together.
+    issued = sources.notice_items.where(
+        F.lower("notice_status").isin(*ISSUED_NOTICE_STATES) & F.col("created_at").isNotNull()
+    )
+    # A match's times are joined up hour by hour, so that one task only has to string the pieces together.
     moments = (
         issued.join(listed, match, "left_semi")
         .groupBy(regrouped(*match).alias("match"), time_text(shifted("created_at", hour_offset)).alias("time"))
@@ -140,7 +146,7 @@ def open_torrent_links(sources: SourceTables, settings: Settings) -> DataFrame:
             F.col("id").alias("link_id"),
             "company_id",
             week_of("report_day").alias("week_start"),
-            *("title", "linking_site", "link_url"),
+            "title", "linking_site", "link_url",
         )
     )
     order = [F.lower("title"), F.lower("linking_site"), "link_url", "link_id"]
@@ -151,7 +157,11 @@ def open_torrent_links(sources: SourceTables, settings: Settings) -> DataFrame:
 def clip_catalogue(sources: SourceTables, settings: Settings) -> DataFrame:
     """Each distinct address of a match or of one of its files, with its site, title id and the match's state."""
     state = F.when(is_infringing(), "infringing").when(is_monitored(), "monitored").otherwise("other")
-    matches = of_tenants(sources.matched_videos, settings).where(F.col("title_id").isNotNull()).withColumn("match_state", state)
+    matches = (
+        of_tenants(sources.matched_videos, settings)
+        .where(F.col("title_id").isNotNull())
+        .withColumn("match_state", state)
+    )
     entry = ["site_id", "clip_url", "title_id", "match_state"]
     # Both sides are made distinct first, so a file set shared by many like matches is expanded once.
     file_sets = matches.select("file_id", "site_id", "title_id", "match_state").distinct()
@@ -160,7 +170,7 @@ def clip_catalogue(sources: SourceTables, settings: Settings) -> DataFrame:
     return with_site(entries, sources.sites, "website_name", "website_domain", "website_type")
 
 
-def _listed(sources: SourceTables, settings: Settings, tracking_list: str, channels) -> DataFrame:
+def _listed(sources: SourceTables, settings: Settings, tracking_list: str, channels: Sequence[str]) -> DataFrame:
     matches = of_tenants(sources.matched_videos, settings).withColumnRenamed("id", "match_id")
     on_sites = on_channels(matches, sources.sites, channels, site=first_filled("display_name", "website_name"))
     titled = with_title(on_sites, on_tracking_list(sources.titles, tracking_list), title=F.col("meta_title"))
@@ -169,6 +179,9 @@ def _listed(sources: SourceTables, settings: Settings, tracking_list: str, chann
 
 def _per_link(matches: DataFrame, link_urls: DataFrame) -> DataFrame:
     """Each match once per distinct `link_url` that its own tenant recorded, or once with `NO_URL`."""
-    links = link_urls.select("match_id", "company_id", F.coalesce("link_url", F.lit(NO_URL)).alias("link_url")).distinct()
+    links = (
+        link_urls.select("match_id", "company_id", F.coalesce("link_url", F.lit(NO_URL)).alias("link_url"))
+        .distinct()
+    )
     linked = fan_out(matches, links, ["match_id", "company_id"]).fillna({"link_url": NO_URL})
     return linked.select("match_id", "link_url", *matches.drop("match_id").columns)

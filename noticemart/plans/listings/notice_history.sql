@@ -2,7 +2,8 @@
 -- uses: described_matches
 SELECT id AS match_id, company_id, meta_title AS title, clip_url, view_count, status,
        sign(matched_video_duration) * sign(clip_duration)
-           * ((200 * abs(matched_video_duration) + abs(clip_duration)) // nullif(2 * abs(clip_duration), 0)) AS video_percent,
+           * ((200 * abs(matched_video_duration) + abs(clip_duration)) // nullif(2 * abs(clip_duration), 0))
+               AS video_percent,
        created_at - INTERVAL 5 HOUR AS found_at, last_send_notice_date - INTERVAL 5 HOUR AS last_notice_at,
        takeoff_time - INTERVAL 5 HOUR AS removed_at,
        (SELECT string_agg(strftime(i.created_at - INTERVAL 5 HOUR, '%Y-%m-%d %H:%M:%S'), ',' ORDER BY i.created_at)

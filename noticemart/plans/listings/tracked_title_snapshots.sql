@@ -1,6 +1,7 @@
 -- The title catalogue by tracking state on the first of each month.
 SELECT company_id, taken_at::DATE AS as_of, rtrim(lower(coalesce(t.meta_type, 'unknown')), ' ') AS meta_type,
-       rtrim(lower(coalesce(meta_title, 'unknown')), ' ') AS title, rtrim(lower(coalesce(priority_type, 'unknown')), ' ') AS tier,
+       rtrim(lower(coalesce(meta_title, 'unknown')), ' ') AS title,
+       rtrim(lower(coalesce(priority_type, 'unknown')), ' ') AS tier,
        CASE WHEN is_valid = 'delete' THEN 'Deleted'
             WHEN tracking_setting_id = 0 OR stop_at + INTERVAL 1 DAY <= taken_at THEN 'Inactive'
             WHEN start_at > taken_at THEN 'Requested' ELSE 'Active' END AS status,

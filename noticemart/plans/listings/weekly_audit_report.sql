@@ -11,9 +11,11 @@ WITH weeks AS (
 ), audited AS (
     SELECT t.company_id, monday::DATE AS week_start, t.id AS title_id, meta_title AS title,
            earlier.status AS previous_status, later.status,
-           if(monday = DATE '2015-03-02' OR created_at >= monday, NULL, rtrim(lower(coalesce(priority_type, 'unknown')), ' '))
+           if(monday = DATE '2015-03-02'
+               OR created_at >= monday, NULL, rtrim(lower(coalesce(priority_type, 'unknown')), ' '))
                AS previous_tier,
-           rtrim(lower(coalesce(priority_type, 'unknown')), ' ') AS tier, coalesce(created_at >= monday, false) AS is_new,
+           rtrim(lower(coalesce(priority_type, 'unknown')), ' ') AS tier,
+           coalesce(created_at >= monday, false) AS is_new,
            earlier.status <> later.status AS status_changed, false AS tier_changed
     FROM titles t
     JOIN weeks ON created_at IS NULL OR created_at < next_monday

@@ -3,7 +3,8 @@
 WITH documents AS (
     SELECT TRY_CAST(line AS JSON) AS d FROM inbox_lines WHERE file_kind = 'estimate_documents'
 ), typed AS (
-    SELECT try_strptime(d ->> 'report_at', '%Y-%m-%d')::DATE AS report_day, TRY_CAST(d ->> 'match_id' AS BIGINT) AS match_id,
+    SELECT try_strptime(d ->> 'report_at', '%Y-%m-%d')::DATE AS report_day,
+           TRY_CAST(d ->> 'match_id' AS BIGINT) AS match_id,
            TRY_CAST(d ->> 'title_id' AS BIGINT) AS title_id, TRY_CAST(d ->> 'site_id' AS BIGINT) AS site_id,
            lower(d ->> 'website_type') AS channel, TRY_CAST(d ->> 'estimated_viewcount' AS DECIMAL(28, 8)) AS estimate
     FROM documents

@@ -25,7 +25,7 @@ class VerificationError(RuntimeError):
 
 
 def copy_history(
-    sightings: DataFrame, history: StoredTable, manifest: StoredTable, hour_offset: int, rows_per_step: int = ROWS_PER_STEP
+    sightings: DataFrame, history: StoredTable, manifest: StoredTable, hour_offset: int, rows_per_step: int
 ) -> None:
     """Copy every id range that the manifest does not list with its present number of source rows.
 
@@ -33,7 +33,9 @@ def copy_history(
     back and verified before its ranges enter the manifest. Only ids that are not stored yet are appended, so a step
     that was cut short is safe to repeat.
     """
-    census = sightings.groupBy(_range_start()).agg(F.count("*").alias("source_rows"), F.count_distinct("id").alias("source_ids"))
+    census = sightings.groupBy(_range_start()).agg(
+        F.count("*").alias("source_rows"), F.count_distinct("id").alias("source_ids")
+    )
     if manifest.exists():
         census = census.join(manifest.read(), ["range_start", "source_rows"], "left_anti")
     pending = materialize(census)
@@ -73,5 +75,7 @@ def _verified(ranges: DataFrame, stored: DataFrame) -> DataFrame:
     compared = materialize(ranges.join(read_back, "range_start", "left"))
     wrong = compared.where(~F.col("stored_rows").eqNullSafe(F.col("source_ids"))).first()
     if wrong:
-        raise VerificationError(f"range {wrong.range_start} has {wrong.source_ids} ids but {wrong.stored_rows} stored rows")
+        raise VerificationError(
+            f"range {wrong.range_start} has {wrong.source_ids} ids but {wrong.stored_rows} stored rows"
+        )
     return compared.drop("source_ids")

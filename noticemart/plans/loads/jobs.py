@@ -36,7 +36,8 @@ def match_extract_load(
     run = Run.start(spark, data_dir, output_dir, DEFAULTS)
     extracts.load_extracts(run, _landed(run, extracts.EXTRACT_KIND, folder), field_list, replace)
     stored = stack(
-        run.read(mart).withColumn("accepted", F.lit(mart == extracts.LOADED)) for mart in (extracts.LOADED, extracts.QUARANTINE)
+        run.read(mart).withColumn("accepted", F.lit(mart == extracts.LOADED))
+        for mart in (extracts.LOADED, extracts.QUARANTINE)
     )
     return stored.select("file_path", "line_no", "accepted", *delimited.parse_field_list(field_list))
 
@@ -103,8 +104,12 @@ def warehouse_daily_export(
     run = Run.start(spark, data_dir, output_dir, settings)
     matches, export = run.sources.matched_videos.drop("torrent_urls"), run.export("matches_daily")
     written = extracts.export_days(export, matches, settings.period)
-    run.export("matches_daily/schema").write_lines(spark.range(0, 1, 1, 1).select(F.lit(delimited.field_list_of(matches))))
-    return written.select("basis", F.col("id").cast("bigint"), "export_day", "clip_title", "notes", "view_count", "takeoff_time")
+    run.export("matches_daily/schema").write_lines(
+        spark.range(0, 1, 1, 1).select(F.lit(delimited.field_list_of(matches)))
+    )
+    return written.select(
+        "basis", F.col("id").cast("bigint"), "export_day", "clip_title", "notes", "view_count", "takeoff_time"
+    )
 
 
 def dimension_sync(

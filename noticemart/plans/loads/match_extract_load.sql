@@ -6,7 +6,8 @@ WITH judged AS (
            AND list_bool_and([x = 'NULL' OR regexp_full_match(x, '-?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL
                               FOR x IN list_select(fields, [1, 2, 3, 4, 5, 6, 9, 10, 11])])
            AND list_bool_and([x IN ('NULL', '0000-00-00 00:00:00')
-                              OR coalesce(strftime(try_strptime(x, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = x, false)
+                              OR coalesce(strftime(try_strptime(x, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = x,
+                                  false)
                               FOR x IN list_select(fields, [7, 8, 13, 14])]) AS accepted
     FROM inbox_lines WHERE file_kind = 'match_extract' AND line_no > 1 AND line <> ''
 ), typed AS (
@@ -14,8 +15,11 @@ WITH judged AS (
            [try_strptime(x, '%Y-%m-%d %H:%M:%S') FOR x IN texts] AS times
     FROM judged
 )
-SELECT file_path, line_no, accepted, numbers[1] AS id, numbers[2] AS company_id, numbers[3] AS title_id, numbers[4] AS site_id,
-       numbers[5] AS view_count, numbers[6] AS count_send_notice, times[7] AS first_send_notice_date, times[8] AS takeoff_time,
-       numbers[9] AS hide_flag, numbers[10] AS clip_duration, numbers[11] AS file_id, nullif(texts[12], 'NULL') AS clip_title,
+SELECT file_path, line_no, accepted, numbers[1] AS id, numbers[2] AS company_id, numbers[3] AS title_id,
+       numbers[4] AS site_id,
+       numbers[5] AS view_count, numbers[6] AS count_send_notice, times[7] AS first_send_notice_date,
+       times[8] AS takeoff_time,
+       numbers[9] AS hide_flag, numbers[10] AS clip_duration, numbers[11] AS file_id,
+       nullif(texts[12], 'NULL') AS clip_title,
        times[13] AS created_at, times[14] AS updated_at
 FROM typed

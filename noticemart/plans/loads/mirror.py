@@ -16,8 +16,8 @@ from noticemart.sources.marts import StoredTable
 
 MIRROR = Mart("match_mirror", "created_at")
 MIRROR_FIELDS = (
-    *("company_id", "title_id", "site_id", "hide_flag", "view_count", "count_send_notice"),
-    *("first_send_notice_date", "takeoff_time", "created_at", "updated_at"),
+    "company_id", "title_id", "site_id", "hide_flag", "view_count", "count_send_notice",
+    "first_send_notice_date", "takeoff_time", "created_at", "updated_at",
 )
 
 # Of two extracted states of a match, the one that is greater by these columns is the newer.
@@ -39,7 +39,10 @@ def pending_changes(stored: DataFrame, matches: DataFrame, since: date) -> DataF
     marks = stored.groupBy("company_id").agg(*(F.max(time).alias(time) for time in ("created_at", "updated_at")))
     live = matches.where(~F.col("is_archived") & Period(since).holds_time(F.col("created_at")))
     pulled = past_marks(live, marks, "company_id")
-    upserts = pulled.join(stored.select("id", F.lit("updated").alias("action")), "id", "left").fillna({"action": "inserted"})
+    upserts = (
+        pulled.join(stored.select("id", F.lit("updated").alias("action")), "id", "left")
+        .fillna({"action": "inserted"})
+    )
     gone = stored.join(matches, ["id", "company_id"], "left_anti").join(pulled, "id", "left_anti")
     columns = ["id", "action", *MIRROR_FIELDS]
     return upserts.select(*columns).unionByName(gone.withColumn("action", F.lit("deleted")).select(*columns))

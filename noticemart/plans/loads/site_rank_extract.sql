@@ -10,6 +10,7 @@ SELECT file_path, file_day, domain,
        if(domain LIKE '%.%.%', split_part(domain, '.', 2) || '.' || split_part(domain, '.', 3), domain) AS short_domain,
        coalesce(TRY_CAST(regexp_replace(rank_text, '[^0-9]', '', 'g') AS BIGINT), 0) AS site_rank,
        if(country_text IS NULL, 'unknown', array_to_string(
-           [upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(country_text, '\pL+|\PL+')], '')) AS top_country,
+           [upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(country_text, '\pL+|\PL+')],
+           '')) AS top_country,
        trim(host_text, ' ') AS host_country, day(file_day + 1) = 1 AS is_month_end
 FROM found

@@ -22,7 +22,9 @@ def ticket_rows(files: DataFrame) -> DataFrame:
     filled = F.array_remove(F.split(F.replace("body", F.lit("\r")), "\n"), "")
     values = F.transform(filled, lambda line: F.trim(F.substring_index(line, ",", 1)))
     texts = {name: F.get("values", position) for position, name in enumerate(VALUE_NAMES, start=1)}
-    counts_fit = reduce(and_, (text.rlike(r"\A[0-9]{1,18}\z") for name, text in texts.items() if name not in TEXT_VALUES))
+    counts_fit = reduce(
+        and_, (text.rlike(r"\A[0-9]{1,18}\z") for name, text in texts.items() if name not in TEXT_VALUES)
+    )
     status = (
         F.when(F.size("values") == 0, "empty")
         .when(F.size("values") <= len(VALUE_NAMES), "short")

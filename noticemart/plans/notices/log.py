@@ -49,7 +49,9 @@ def day_sheets(log: DataFrame, sites: DataFrame) -> DataFrame:
     is_masked = ~F.col("is_total") & (F.col("report_day") < F.col("listed_from"))
     cells = {name: F.when(is_masked, NOT_LISTED_YET).otherwise(F.col(name).cast("string")) for name in DAILY_METRICS}
     rows = summed.withColumns({"month": month_of("report_day"), "site": F.coalesce("site", F.lit("total"))})
-    sheets = label_months(day_sheet(rows, ["company_id", "month", "site", "is_total"], F.dayofmonth("report_day"), cells))
+    sheets = label_months(
+        day_sheet(rows, ["company_id", "month", "site", "is_total"], F.dayofmonth("report_day"), cells)
+    )
     leading = ["company_id", "ym", "metric", "site", "is_total"]
     return sheets.select(*leading, *sheets.drop(*leading).columns)
 
@@ -74,8 +76,8 @@ def scorecard(sources: SourceTables, settings: Settings) -> DataFrame:
         _notice_activity(matches, sources.notice_items, key, ["match_id"], settings),
     ]
     return label_months(align_measures(parts, key)).select(
-        *("company_id", "site_id", "ym", "first_noticed", "hours_to_notice", "hours_to_removal"),
-        *(*MAIL_STAGES, "removed", "not_removed"),
+        "company_id", "site_id", "ym", "first_noticed", "hours_to_notice", "hours_to_removal",
+        *MAIL_STAGES, "removed", "not_removed",
         or_zero(F.try_divide(100.0 * F.col("removed"), "not_removed")).alias("removed_vs_active"),
     )
 

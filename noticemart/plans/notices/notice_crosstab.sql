@@ -10,9 +10,11 @@ WITH counts AS (
            if(report_day < min(listed_from), '/', sum(amount)::TEXT) AS cell
     FROM counts GROUP BY company_id, report_day, metric, site
     UNION ALL
-    SELECT company_id, report_day, metric, 'total', true, sum(amount)::TEXT FROM counts GROUP BY company_id, report_day, metric
+    SELECT company_id, report_day, metric, 'total', true, sum(amount)::TEXT FROM counts
+    GROUP BY company_id, report_day, metric
 ), labelled AS (
-    SELECT company_id, strftime(report_day, '%Y-%m') AS ym, metric, site, is_total, strftime(report_day, 'd%d') AS heading, cell
+    SELECT company_id, strftime(report_day, '%Y-%m') AS ym, metric, site, is_total,
+           strftime(report_day, 'd%d') AS heading, cell
     FROM cells
 )
 SELECT * FROM labelled PIVOT (max(cell) FOR heading IN (

@@ -4,7 +4,8 @@ WITH expected AS (
     SELECT company_id, s.id AS site_id, ym
     FROM (SELECT DISTINCT company_id FROM titles), sites s, closed_months WHERE listed_from IS NOT NULL
 ), speed AS (
-    SELECT company_id, site_id, strftime(first_send_notice_date - INTERVAL 8 HOUR, '%Y-%m') AS ym, count(*) AS first_noticed,
+    SELECT company_id, site_id, strftime(first_send_notice_date - INTERVAL 8 HOUR, '%Y-%m') AS ym,
+           count(*) AS first_noticed,
            avg(coalesce(epoch(first_send_notice_date - created_at), 0) / 3600) AS hours_to_notice,
            avg(epoch(takeoff_time - first_send_notice_date) / 3600) AS hours_to_removal
     FROM matched_videos GROUP BY ALL

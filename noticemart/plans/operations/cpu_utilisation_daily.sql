@@ -11,7 +11,8 @@ WITH series AS (
 ), placements AS (
     SELECT DISTINCT file_day AS report_day, 'ip-' || replace(fields[6], '.', '-') AS endpoint,
            CASE WHEN fields[5] LIKE '%INDEX%' THEN 'INDEX'
-                WHEN fields[5] LIKE '%Harvest%' AND fields[5] LIKE '%Crawler%' THEN 'Harvest' ELSE fields[5] END AS service
+                WHEN fields[5] LIKE '%Harvest%' AND fields[5] LIKE '%Crawler%' THEN 'Harvest' ELSE fields[5] END
+                    AS service
     FROM inbox_lines WHERE file_kind = 'inventory' AND len(fields) = 9
 )
 SELECT 'host' AS level, report_day, endpoint AS name, count(*) AS samples, avg(coalesce(busy, 0)) AS mean_busy

@@ -15,8 +15,8 @@ from noticemart.sources.documents import with_document
 from noticemart.sources.inbox import of_kind, tab_records
 
 INVENTORY_FIELDS = (
-    *("region", "zone", "machine_id", "machine_type", "service"),
-    *("inner_address", "outer_address", "first_date", "second_date"),
+    "region", "zone", "machine_id", "machine_type", "service",
+    "inner_address", "outer_address", "first_date", "second_date",
 )
 
 # Products in matching order: (text in the service's name, product).
@@ -36,7 +36,9 @@ CORES = {
     "10xlarge": 40,
 }
 
-PAYLOAD_SCHEMA = "array<struct<endpoint: string, counter: string, Values: array<struct<timestamp: bigint, value: double>>>>"
+PAYLOAD_SCHEMA = """array<struct<
+    endpoint: string, counter: string, Values: array<struct<timestamp: bigint, value: double>>
+>>"""
 BUSY_COUNTER = "cpu.busy"
 
 # How monitoring pages mark alerts, and the heading after which they list something else.

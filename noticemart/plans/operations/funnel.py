@@ -37,7 +37,11 @@ def channel_funnel(sources: SourceTables, settings: Settings) -> DataFrame:
     """
     settings = settings.in_utc()
     matches = of_tenants(sources.matched_videos, settings)
-    parts = [*_whole_matches(matches, sources, settings), *_files(matches, sources, settings), _pointers(matches, sources, settings)]
+    parts = [
+        *_whole_matches(matches, sources, settings),
+        *_files(matches, sources, settings),
+        _pointers(matches, sources, settings),
+    ]
     in_period = settings.period.holds_day(F.col("report_day"))
     return align_measures(parts, FUNNEL_KEY).where(in_period).select(*FUNNEL_KEY, *MEASURES)
 

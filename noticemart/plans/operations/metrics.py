@@ -36,9 +36,9 @@ WINDOW_DAYS = 7
 LOW_COMPLIANCE_PERCENT = 80
 
 VOLUMES = (
-    *("ugc_matches", "hybrid_matches", "file_matches", "hosting_matches", "link_matches", "search_matches"),
-    *("p2p_ips", "focus_infringing"),
-    *("ugc_notices", "hybrid_notices", "file_notices", "hosting_notices", "link_notices", "search_notices"),
+    "ugc_matches", "hybrid_matches", "file_matches", "hosting_matches", "link_matches", "search_matches",
+    "p2p_ips", "focus_infringing",
+    "ugc_notices", "hybrid_notices", "file_notices", "hosting_notices", "link_notices", "search_notices",
     "p2p_notices",
 )
 
@@ -127,7 +127,9 @@ def rolling_compliance(sources: SourceTables, days: Period) -> DataFrame:
         for channel in HOSTING_CHANNELS
         for name, value in counts.items()
     )
-    return align_measures([calendar(cohorts.sparkSession, days), windows.select("report_day", *by_channel)], ["report_day"])
+    return align_measures(
+        [calendar(cohorts.sparkSession, days), windows.select("report_day", *by_channel)], ["report_day"]
+    )
 
 
 def compliance_rates(metrics: DataFrame) -> DataFrame:
@@ -148,7 +150,9 @@ def metric_sheets(metrics: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """For each run date, the formatted metrics of the 31 days before it, oldest first."""
     shown = metrics.withColumn("run_date", F.explode(F.lit(list(run_dates)).cast("array<date>")))
     day_number = len(SHEET_DAYS) + 1 - F.datediff("run_date", "report_day")
-    return day_sheet(shown.where(day_number.between(1, len(SHEET_DAYS))), ["run_date"], day_number, _sheet_cells(), BLANK)
+    return day_sheet(
+        shown.where(day_number.between(1, len(SHEET_DAYS))), ["run_date"], day_number, _sheet_cells(), BLANK
+    )
 
 
 def sheet_lines(sheets: DataFrame, targets: Mapping[str, str] | None = None) -> DataFrame:

@@ -16,12 +16,15 @@ WITH sited AS (
     UNION ALL SELECT 'peer', created_at FROM p2p_sightings
     UNION ALL SELECT 'peer notice', first_notice_send_time FROM p2p_sightings
 )
-SELECT report_day, count(*) FILTER (kind = 'ugc found') AS ugc_matches, count(*) FILTER (kind = 'hybrid found') AS hybrid_matches,
+SELECT report_day, count(*) FILTER (kind = 'ugc found') AS ugc_matches,
+       count(*) FILTER (kind = 'hybrid found') AS hybrid_matches,
        count(*) FILTER (kind = 'file') AS file_matches, ugc_matches + hybrid_matches + file_matches AS hosting_matches,
        count(*) FILTER (kind = 'link') AS link_matches, count(*) FILTER (kind = 'hit') AS search_matches,
        count(*) FILTER (kind = 'peer') AS p2p_ips, count(*) FILTER (kind = 'focus') AS focus_infringing,
-       count(*) FILTER (kind = 'ugc noticed') AS ugc_notices, count(*) FILTER (kind = 'hybrid noticed') AS hybrid_notices,
-       count(*) FILTER (kind = 'cyberlocker noticed') AS file_notices, ugc_notices + hybrid_notices + file_notices AS hosting_notices,
+       count(*) FILTER (kind = 'ugc noticed') AS ugc_notices,
+       count(*) FILTER (kind = 'hybrid noticed') AS hybrid_notices,
+       count(*) FILTER (kind = 'cyberlocker noticed') AS file_notices,
+       ugc_notices + hybrid_notices + file_notices AS hosting_notices,
        count(*) FILTER (kind = 'link notice') AS link_notices, count(*) FILTER (kind = 'hit notice') AS search_notices,
        count(*) FILTER (kind = 'peer notice') AS p2p_notices
 FROM closed_days LEFT JOIN events ON happened_at::DATE = report_day

@@ -4,7 +4,8 @@ WITH units AS (
     SELECT channel, first_send_notice_date::DATE AS start_day, first_send_notice_date, takeoff_time
     FROM matched_videos m JOIN named_sites s ON s.id = m.site_id WHERE channel IN ('ugc', 'hybrid')
     UNION ALL
-    SELECT 'cyberlocker', created_at::DATE, first_send_notice_date, f.takeoff_time FROM matched_videos JOIN file_items f USING (file_id)
+    SELECT 'cyberlocker', created_at::DATE, first_send_notice_date, f.takeoff_time FROM matched_videos
+    JOIN file_items f USING (file_id)
 ), windows AS (
     SELECT report_day, channel, coalesce(takeoff_time::DATE BETWEEN report_day - 6 AND report_day, false) AS is_removed,
            if(is_removed, date_sub('second', first_send_notice_date, takeoff_time), 0) AS taken

@@ -32,7 +32,10 @@ def service_levels(tasks: DataFrame, settings: Settings) -> DataFrame:
     submitted, finished = F.count("*"), F.count_if(status.isin(SUCCEEDED, FAILED))
     first_attempt = F.col("query_count") == 1
     response = total(seconds_between("created_at", "end_query_time"), first_attempt)
-    is_overdue = status.isin(*OPEN_STATES) & (F.col("created_at") < timestamp(settings.now - timedelta(seconds=OVERDUE_SECONDS)))
+    is_overdue = (
+        status.isin(*OPEN_STATES)
+        & (F.col("created_at") < timestamp(settings.now - timedelta(seconds=OVERDUE_SECONDS)))
+    )
     ended_late = F.col("end_query_time") > F.col("created_at") + interval(OVERDUE_SECONDS, "second")
     return (
         _by_day(tasks, "created_at", settings.period)
@@ -83,7 +86,11 @@ def throughput(tasks: DataFrame, matches: DataFrame, settings: Settings) -> Data
         querying.alias("query_seconds"),
         F.try_divide(media, querying).alias("speed"),
     )
-    found = _by_day(matches, "created_at", settings.period).groupBy("report_day").agg(F.count("*").alias("matches_found"))
+    found = (
+        _by_day(matches, "created_at", settings.period)
+        .groupBy("report_day")
+        .agg(F.count("*").alias("matches_found"))
+    )
     return zero_fill(speeds, found, ["report_day"])
 
 

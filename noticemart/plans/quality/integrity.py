@@ -43,7 +43,9 @@ def freshness(sources: SourceTables, settings: Settings) -> DataFrame:
     feeds = {name: dated(getattr(sources, name), "created_at", closed) for name in TIMESTAMPED_FEEDS}
     feeds["daily_views"] = delivered_views(sources.daily_views, closed)
     key = ["company_id", "table_name"]
-    days = stack(rows.select("company_id", F.lit(name).alias("table_name"), "report_day") for name, rows in feeds.items())
+    days = stack(
+        rows.select("company_id", F.lit(name).alias("table_name"), "report_day") for name, rows in feeds.items()
+    )
     return (
         each_value(tenants(sources.titles, settings), "table_name", list(feeds))
         .join(days.groupBy(*key).agg(F.max("report_day").alias("last_day")), key, "left")
@@ -62,7 +64,9 @@ def orphans(sources: SourceTables, settings: Settings) -> DataFrame:
     def values(name: str, target: str) -> DataFrame:
         table, column = name.split(".")
         value = F.nullif(F.col(column), F.lit(0)) if name in ZERO_IS_UNSET else F.col(column)
-        return getattr(sources, table).withColumns({"reference_name": F.lit(name), "target": F.lit(target), "value": value})
+        return getattr(sources, table).withColumns(
+            {"reference_name": F.lit(name), "target": F.lit(target), "value": value}
+        )
 
     lookup, key = ["target", "value"], ["reference_name", "company_id"]
     pointing = stack(

@@ -4,7 +4,8 @@ WITH torrents AS (
     FROM matched_videos m JOIN sites s ON s.id = m.site_id AND lower(website_type) = 'p2p'
     WHERE title_id IS NOT NULL AND key_id IS NOT NULL AND created_at IS NOT NULL
 ), sighted AS (
-    SELECT DISTINCT company_id, title_id, strftime(created_at, '%Y-%m') AS ym, lower(protocol_hash) AS torrent FROM p2p_sightings
+    SELECT DISTINCT company_id, title_id, strftime(created_at, '%Y-%m') AS ym, lower(protocol_hash) AS torrent
+    FROM p2p_sightings
 ), judged AS (
     SELECT *, torrent IN (SELECT s.torrent FROM sighted s
                           WHERE s.company_id = t.company_id AND s.title_id = t.title_id AND s.ym = t.ym) AS is_sighted

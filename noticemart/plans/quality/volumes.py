@@ -77,7 +77,11 @@ def source_feed_health(sources: SourceTables, settings: Settings) -> DataFrame:
 
 def failed_daily_checks(health: DataFrame) -> DataFrame:
     """One row per failed `check_name` of `daily_health`."""
-    return health.unpivot(list(FEED_DAY), list(DAILY_CHECKS), "check_name", "passed").where(~F.col("passed")).drop("passed")
+    return (
+        health.unpivot(list(FEED_DAY), list(DAILY_CHECKS), "check_name", "passed")
+        .where(~F.col("passed"))
+        .drop("passed")
+    )
 
 
 def periodic_levels(sources: SourceTables, settings: Settings) -> DataFrame:
@@ -89,20 +93,25 @@ def periodic_levels(sources: SourceTables, settings: Settings) -> DataFrame:
     start = F.col("period_start")
 
     def series(expected: DataFrame, period: Period, period_start: Column, number: Column, earlier: int) -> DataFrame:
-        noticed = dated(sources.matched_videos.where(is_infringing()), "first_send_notice_date", settings.during(period))
+        noticed = dated(
+            sources.matched_videos.where(is_infringing()), "first_send_notice_date", settings.during(period)
+        )
         counted = (
             on_channels(noticed, sources.sites, HOSTING_CHANNELS)
             .groupBy("company_id", "channel", period_start.alias("period_start"))
             .agg(F.count("*").alias("reported"), F.count_if(is_removed()).alias("removed"))
         )
-        before = {f"{name}_before": trailing_sum(name, channels.columns, number, earlier) for name in ("reported", "removed")}
+        before = {
+            f"{name}_before": trailing_sum(name, channels.columns, number, earlier) for name in ("reported", "removed")
+        }
         return zero_fill(expected, counted, [*channels.columns, "period_start"]).withColumns(before)
 
     def checked(rows: DataFrame, period: Period, checks: Sequence[Column]) -> DataFrame:
         return rows.where(period.holds_day(start)).select("company_id", "channel", F.inline(F.array(*checks)))
 
     with_weeks, with_months = weeks.with_days_before(7 * BASELINE_WEEKS), months.with_months_before(BASELINE_MONTHS)
-    every_week, every_month = each_week(channels, with_weeks, "period_start"), each_month(channels, with_months, "period_start")
+    every_week = each_week(channels, with_weeks, "period_start")
+    every_month = each_month(channels, with_months, "period_start")
     weekly = series(every_week, with_weeks, week_of("report_day"), F.unix_date(start), 7 * BASELINE_WEEKS)
     monthly = series(every_month, with_months, F.col("month"), month_number(start), BASELINE_MONTHS)
     weekly_checks = [_volume_check("weekly_volume", BASELINE_WEEKS, WEEKLY_FLOOR)]

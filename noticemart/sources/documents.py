@@ -19,8 +19,8 @@ def with_document(rows: DataFrame, text: ColumnOrName, schema: str) -> DataFrame
     """
     envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(envelope, f"document {schema}, complete boolean", _STRICT_JSON)
-    opened = computed_once(rows, {"_envelope": parsed})
-    return opened.withColumn("document", F.when(F.col("_envelope.complete"), F.col("_envelope.document"))).drop("_envelope")
+    document = F.when(F.col("_envelope.complete"), F.col("_envelope.document"))
+    return computed_once(rows, {"_envelope": parsed}).withColumn("document", document).drop("_envelope")
 
 
 def json_text(value: Column) -> Column:

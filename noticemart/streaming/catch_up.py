@@ -42,6 +42,8 @@ def once_per_batch(table: StoredTable, batch_id: int, change: Callable[[dict], N
     """
     last = table.current().notes.get(_LAST_BATCH, -1)
     if last > batch_id:
-        raise RuntimeError(f"{table.path} is at batch {last} but the stream at {batch_id}: its progress folder was lost")
+        raise RuntimeError(
+            f"{table.path} is at batch {last} but the stream at {batch_id}: its progress folder was lost"
+        )
     if last < batch_id:
         change({_LAST_BATCH: batch_id})

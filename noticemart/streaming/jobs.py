@@ -93,7 +93,9 @@ def stream_views_daily(
         .groupBy(*key)
         .agg(F.count("*").alias("deliveries"), *view_totals())
     )
-    catch_up(totals, _progress_dir(run, SITE_VIEWS), lambda changed, _: table.upsert(changed, key), output_mode="update")
+    catch_up(
+        totals, _progress_dir(run, SITE_VIEWS), lambda changed, _: table.upsert(changed, key), output_mode="update"
+    )
     return table.read()
 
 
@@ -117,11 +119,16 @@ def stream_peer_counts(
         distinct = materialize(sightings.distinct())
         ledger.insert_missing(distinct, ["report_day", "id"])
         days = [day for (day,) in distinct.select("report_day").distinct().collect()]
-        changed = ledger.read(Period.days(min(days), max(days)) if days else ALL_TIME).where(F.col("report_day").isin(days))
-        counts.upsert(changed.groupBy(*key).agg(F.count("*").alias("sightings"), F.count_if("noticed").alias("noticed")), key)
+        changed = (
+            ledger.read(Period.days(min(days), max(days)) if days else ALL_TIME)
+            .where(F.col("report_day").isin(days))
+        )
+        counts.upsert(
+            changed.groupBy(*key).agg(F.count("*").alias("sightings"), F.count_if("noticed").alias("noticed")), key
+        )
 
     sightings = dated(arrivals(spark, data_dir, "p2p_sightings", files_per_batch), "created_at", settings).select(
-        *("id", "company_id", "report_day"),
+        "id", "company_id", "report_day",
         fold_or_unknown("country_name").alias("country"),
         F.col("first_notice_send_time").isNotNull().alias("noticed"),
     )

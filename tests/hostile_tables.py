@@ -14,7 +14,9 @@ from decimal import Decimal
 from tests.tables import TableFolder
 
 COMPANIES = [7, 7, 7, 8, 9]
-NAMES = ["Alba", "alba ", "ALBA", "Éclair", "éclair  ", "星河", "😀 tv", "～", "unknown", "Other", "TOTAL", "", " ", "o'neil-x"]
+NAMES = [
+    "Alba", "alba ", "ALBA", "Éclair", "éclair  ", "星河", "😀 tv", "～", "unknown", "Other", "TOTAL", "", " ", "o'neil-x"
+]
 COUNTRIES = ["ATLANTIS", "atlantis ", "D'OR-ÉTÉ", "MU, REPUBLIC OF", "", "UNKNOWN", *(f"LAND {n}" for n in range(9))]
 CHANNELS = ["ugc", "UGC", "ugc", "hybrid", "Hybrid", "cyberlocker", "Cyberlocker", "p2p", "P2P", "searchEngine", "ugc "]
 URLS = ["", "None", "http://a.test/1", "http://A.test/1", "tab\there", *(f"http://b.test/{n}" for n in range(400))]
@@ -70,7 +72,9 @@ class HostileTables:
         return datetime.fromisoformat(self.one(*DAYS)) + edge
 
     def after(self, moment: datetime) -> datetime | None:
-        gap = timedelta(days=self.one(0, 0, 0, 1, 3, 5, 7, 40), seconds=self.one(-3601, -80, -1, 0, 0, 30, 80, 10800, 10801))
+        gap = timedelta(
+            days=self.one(0, 0, 0, 1, 3, 5, 7, 40), seconds=self.one(-3601, -80, -1, 0, 0, 30, 80, 10800, 10801)
+        )
         return self.maybe(moment + gap, moment + gap, None)
 
     def count(self):
@@ -96,7 +100,9 @@ class HostileTables:
 
     def site(self, n: int) -> dict:
         def rank():
-            return {"create_date": self.maybe(self.day()), "site_rank": self.count(), "top_country": self.maybe(*COUNTRIES)}
+            return {
+                "create_date": self.maybe(self.day()), "site_rank": self.count(), "top_country": self.maybe(*COUNTRIES)
+            }
 
         return {
             "website_name": self.one(*filter(None, NAMES), *[f"site{n}"] * 9),
@@ -125,7 +131,9 @@ class HostileTables:
             "stop_at": self.maybe(self.moment(), None),
             "created_at": self.maybe(self.moment()),
             "tracking_lists": self.some(lambda: self.one("daily", "series", "Daily")),
-            "instances": self.some(lambda: {"instance_duration": self.count(), "created_at": self.maybe(self.moment())}),
+            "instances": self.some(
+                lambda: {"instance_duration": self.count(), "created_at": self.maybe(self.moment())}
+            ),
         }
 
     def match(self, n: int) -> dict:
@@ -219,7 +227,9 @@ class HostileTables:
             "report_at": day,
             "hide_flag": self.maybe(2, 2, 0),
             "estimated_viewcount": self.maybe(Decimal("-1.5"), Decimal("0.00000001"), Decimal("1234.56789012")),
-            "loaded_at": datetime.fromisoformat(str(day)) + timedelta(days=self.one(-1, 1, 11), seconds=self.one(-1, 0)),
+            "loaded_at": datetime.fromisoformat(str(day)) + timedelta(
+                days=self.one(-1, 1, 11), seconds=self.one(-1, 0)
+            ),
         }
 
     def task(self, _: int) -> dict:
@@ -233,7 +243,9 @@ class HostileTables:
             "created_at": self.maybe(created),
             "end_query_time": self.after(created),
             "fetch_time": self.after(created),
-            "task_results": self.some(lambda: {"content_type": self.maybe("tv", "Movie", "x"), "created_at": self.after(created)}),
+            "task_results": self.some(
+                lambda: {"content_type": self.maybe("tv", "Movie", "x"), "created_at": self.after(created)}
+            ),
         }
 
     def file(self, n: int) -> dict:
@@ -263,8 +275,12 @@ class HostileTables:
             return self.one("NULL", "", "+1", " 1", "1.0", "٣", "9223372036854775808", "-007", *[str(value)] * 200)
 
         key = self.random.randrange(60) * 50
-        fields = [*map(number, (key, self.owner(key), 1, 1, self.random.randrange(99), 1)), self.time_text(), self.time_text()]
-        fields += [*map(number, (2, 30, 0)), self.one(*NAMES, "NULL", '"q\\', "a\tb"), self.time_text(), self.time_text()]
+        fields = [
+            *map(number, (key, self.owner(key), 1, 1, self.random.randrange(99), 1)), self.time_text(), self.time_text()
+        ]
+        fields += [
+            *map(number, (2, 30, 0)), self.one(*NAMES, "NULL", '"q\\', "a\tb"), self.time_text(), self.time_text()
+        ]
         return "\t".join(fields[: self.one(5, *[14] * 15)]) + self.one("\r", *[""] * 20)
 
     def estimate_line(self) -> str:
@@ -283,14 +299,20 @@ class HostileTables:
     def rank_line(self) -> str:
         return self.one(
             *("<h1> WWW.a.Test </h1>", "<h1>a.test\n</h1>", "<h1></h1>", "<h1>open"),
-            *('<strong class="rank">1,2\n3</strong>', f'<strong class="rank">{"9" * 20}</strong>', '<strong class="rank">'),
+            *(
+                '<strong class="rank">1,2\n3</strong>',
+                f'<strong class="rank">{"9" * 20}</strong>',
+                '<strong class="rank">',
+            ),
             *('{title:"côte d\'OR-été 2x: 5%"}', '{title:":', '<span class="host"> Mu </span>', "filler"),
         )
 
     def inventory_line(self) -> str:
         size = self.one("a.large", "a.10xlarge", "a.Large", "a", "a.nano.x", "")
         service = self.one("SCANX", "x-SCAN-INDEX", "recover", "Crawler Harvest", "Harvest", "")
-        fields = ["r", "z", self.one("m1", "m2", "M1", ""), size, service, self.one("10.0.0.1", "10.0.0.2"), "", "d", "d"]
+        fields = [
+            "r", "z", self.one("m1", "m2", "M1", ""), size, service, self.one("10.0.0.1", "10.0.0.2"), "", "d", "d"
+        ]
         return "\t".join(fields[: self.one(8, 9, 9, 9)])
 
     def payload(self) -> str:
@@ -300,7 +322,11 @@ class HostileTables:
 
         def series():
             host = self.maybe("ip-10-0-0-1", "ip-10-0-0-2", "other")
-            return {"endpoint": host, "counter": self.maybe("cpu.busy", "cpu.busy", "cpu.idle"), "Values": self.some(reading, 9)}
+            return {
+                "endpoint": host,
+                "counter": self.maybe("cpu.busy", "cpu.busy", "cpu.idle"),
+                "Values": self.some(reading, 9),
+            }
 
         text = json.dumps(self.some(series))
         return self.one(text, text, text, text[:-2], text + "]")

@@ -22,7 +22,9 @@ SITES = [
     {"id": site_id, "website_name": f"{kind}.test", "website_type": kind, "country_name": "ATLANTIS"}
     for site_id, kind in enumerate(["UGC", "hybrid", "Cyberlocker", "p2p", "linkingsite", "searchEngine"], start=1)
 ]
-TITLES = [{"id": 1, "meta_title": "Moon Harbour", "meta_type": "TV", "priority_type": "Tier 1", "tracking_setting_id": 5}]
+TITLES = [
+    {"id": 1, "meta_title": "Moon Harbour", "meta_type": "TV", "priority_type": "Tier 1", "tracking_setting_id": 5}
+]
 
 # What a row holds in the columns that it does not mention, where the table has them. Other columns are null.
 USUAL_VALUES = {
@@ -39,7 +41,9 @@ USUAL_VALUES = {
     "loaded_at": "2016-03-02",
 }
 
-_FROM_TEXT = {pa.timestamp("us"): datetime.fromisoformat, pa.date32(): date.fromisoformat, pa.decimal128(28, 8): Decimal}
+_FROM_TEXT = {
+    pa.timestamp("us"): datetime.fromisoformat, pa.date32(): date.fromisoformat, pa.decimal128(28, 8): Decimal
+}
 
 
 @cache

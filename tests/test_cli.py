@@ -46,4 +46,6 @@ def test_a_job_runs_from_the_command_line(spark, tables, output_dir, capsys):
     tables.set_with_dimensions(matched_videos=[{"created_at": "2016-03-01 07:30"}])
     cli.main(["match_daily", "--data-dir", tables.path, "--output-dir", output_dir, "--hour-offset", "-7"])
     assert "2016-03-01" in capsys.readouterr().out
-    assert rows_of(Run.start(spark, tables.path, output_dir, Settings()).read(MATCHES), "report_day") == [("2016-03-01",)]
+    assert rows_of(
+        Run.start(spark, tables.path, output_dir, Settings()).read(MATCHES), "report_day"
+    ) == [("2016-03-01",)]

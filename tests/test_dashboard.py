@@ -57,7 +57,9 @@ def test_removals_continue_from_the_last_stored_day(spark, tables, output_dir):
     tables.set_with_dimensions(matched_videos=[{**NOTICED, "takeoff_time": time} for time in times])
     jobs.removal_daily(spark, tables.path, output_dir)
     later = ["2016-03-02 13:00", "2016-03-02 13:00", "2016-03-03 13:00"]
-    mart = jobs.removal_daily(spark, tables.set(matched_videos=[{**NOTICED, "takeoff_time": time} for time in later]), output_dir)
+    mart = jobs.removal_daily(
+        spark, tables.set(matched_videos=[{**NOTICED, "takeoff_time": time} for time in later]), output_dir
+    )
     assert rows_of(mart, "takeoff_day", "removed", "removal_minutes") == [
         ("2016-03-01", 1, 1),
         ("2016-03-02", 2, 2880),
@@ -79,13 +81,18 @@ def test_title_feeds_merge_in_any_order_and_keep_each_others_columns(spark, tabl
 
 def test_stored_ranks_change_only_on_newer_or_unranked_cells(spark, tables, output_dir):
     def sites(snapshot: date, *ranks: int) -> list[dict]:
-        return [{**site, "ranks": [{"create_date": snapshot, "site_rank": rank}]} for site, rank in zip(SITES, ranks, strict=False)]
+        return [
+            {**site, "ranks": [{"create_date": snapshot, "site_rank": rank}]}
+            for site, rank in zip(SITES, ranks, strict=False)
+        ]
 
     matches = [FOUND, {**FOUND, "created_at": "2016-03-20 12:00"}, {**FOUND, "site_id": HYBRID_SITE}]
     tables.set_with_dimensions(matched_videos=matches, sites=sites(date(2016, 2, 29), 10, 0))
     jobs.site_dashboard_daily(spark, tables.path, output_dir)
     mart = jobs.site_dashboard_daily(spark, tables.set(sites=sites(date(2016, 3, 15), 11, 22)), output_dir)
-    assert rows_of(mart, "site_id", "report_day", "site_rank") == [(1, "2016-03-01", 10), (1, "2016-03-20", 11), (2, "2016-03-01", 22)]
+    assert rows_of(mart, "site_id", "report_day", "site_rank") == [
+        (1, "2016-03-01", 10), (1, "2016-03-20", 11), (2, "2016-03-01", 22)
+    ]
 
 
 def test_late_views_restate_only_the_last_ten_days(spark, tables, output_dir, run):
@@ -100,7 +107,13 @@ def test_late_views_restate_only_the_last_ten_days(spark, tables, output_dir, ru
 
 def test_labels_are_refreshed_only_from_a_dimension_with_unique_ids(spark, run):
     mart = run.table(Mart("labelled"))
-    mart.overwrite(frame(spark, "site_id int, title_id int, site_name string, website_type string, tier string", (1, 9, "a", "b", "c")))
+    mart.overwrite(
+        frame(
+            spark,
+            "site_id int, title_id int, site_name string, website_type string, tier string",
+            (1, 9, "a", "b", "c"),
+        )
+    )
     sites = frame(spark, "id int, display_name string, website_type string", (1, None, "UGC "), (2, "x", "x"))
     titles = frame(spark, "id int, priority_type string", (1, "tier 1"))
     assert rows_of(marts.refresh_labels(mart, sites, titles)) == [(1, 9, None, "UGC ", "c")]
@@ -135,7 +148,8 @@ def test_a_stopped_refresh_resumes_at_the_failed_stage(spark, tables, output_dir
         **{"removal_daily": 1, "isp_daily": 1, "removal_rate_violations": 2},
     }
     assert run.table(marts.SITES).current().number == 1
-    assert rows_of(run.run_log().where("stage = 'isp_daily' AND state <> 'started'"), "state", "row_count", "message") == [
+    outcomes = run.run_log().where("stage = 'isp_daily' AND state <> 'started'")
+    assert rows_of(outcomes, "state", "row_count", "message") == [
         ("failed", None, "cluster lost"),
         ("finished", 1, None),
     ]

@@ -45,7 +45,14 @@ def test_domains_lose_suffixes_in_one_pass(check):
 
 
 def test_text_between_uses_the_first_opening(check):
-    check("x string", text.text_between("x", "{(", ")"), ("a){(b\nc) {(d)", "b\nc"), ("{()", ""), ("{(b", None), ("b)", None))
+    check(
+        "x string",
+        text.text_between("x", "{(", ")"),
+        ("a){(b\nc) {(d)", "b\nc"),
+        ("{()", ""),
+        ("{(b", None),
+        ("b)", None),
+    )
 
 
 def test_elapsed_time_is_truncated_toward_zero(check):
@@ -60,7 +67,9 @@ def test_times_do_not_depend_on_the_session_zone(configure, check):
     check("x string", dates.time_text(dates.parse_time("x")), (skipped_hour, skipped_hour))
     check("x timestamp_ntz", dates.epoch_seconds("x"), (skipped_hour, 1457836200))
     check("x timestamp_ntz", dates.business_day("x", -8), ("2016-03-13 08:00", date(2016, 3, 13)))
-    check("x bigint", dates.day_from_epoch("x"), (1457836200, date(2016, 3, 13)), (-1, date(1969, 12, 31)), (2**62, None))
+    check(
+        "x bigint", dates.day_from_epoch("x"), (1457836200, date(2016, 3, 13)), (-1, date(1969, 12, 31)), (2**62, None)
+    )
 
 
 def test_only_real_times_and_whole_numbers_parse(check):
@@ -68,7 +77,9 @@ def test_only_real_times_and_whole_numbers_parse(check):
     leap_day = ("2016-02-29 23:59:59", datetime(2016, 2, 29, 23, 59, 59))
     check("x string", dates.parse_time("x"), leap_day, *((value, None) for value in unfit))
     unfit = ["", "+1", " 1", "1\r", "1.0", "٣", str(2**63)]
-    check("x string", numbers.parse_whole_number("x"), (str(-(2**63)), -(2**63)), ("007", 7), *((x, None) for x in unfit))
+    check(
+        "x string", numbers.parse_whole_number("x"), (str(-(2**63)), -(2**63)), ("007", 7), *((x, None) for x in unfit)
+    )
 
 
 def test_rounded_ratio_is_exact(check):
@@ -87,14 +98,17 @@ def test_an_edge_belongs_to_the_higher_bucket(spark):
 
 def test_display_formats(check):
     check("x bigint", formats.thousands("x"), (1234567, "1,234,567"), (-1000, "-1,000"), (0, "0"), (None, None))
-    check("a int, b int", formats.percentage("a", "b"), (3, 40, "7.50%"), (1, 800, "0.13%"), (0, 5, "0.00%"), (0, 0, None))
+    check(
+        "a int, b int", formats.percentage("a", "b"), (3, 40, "7.50%"), (1, 800, "0.13%"), (0, 5, "0.00%"), (0, 0, None)
+    )
     check("x bigint", formats.clock_time("x"), (59, "00:00:59"), (360_061, "100:01:01"), (-1, None), (None, None))
     check("x bigint", formats.zero_as_blank("x"), (0, "-"), (12, "12"))
 
 
 def test_match_status_is_the_first_stage_that_applies(check):
     check(
-        "takeoff_time timestamp_ntz, count_send_notice int, is_in_takedown_queue string, is_content_rule_applied string",
+        "takeoff_time timestamp_ntz, count_send_notice int, "
+        "is_in_takedown_queue string, is_content_rule_applied string",
         domain.match_status(),
         ("2016-01-01", 0, "false", "true", "Removed"),
         (None, 0, "false", "true", "Active"),
@@ -119,4 +133,10 @@ def test_a_title_stays_active_for_a_day_after_its_stop(check):
 
 
 def test_the_first_listed_brand_wins(check):
-    check("x string", domain.alert_scheme_brand("x", DEFAULTS), ("m&q halvix", "halvix"), ("a brumera", "quillex"), ("a", None))
+    check(
+        "x string",
+        domain.alert_scheme_brand("x", DEFAULTS),
+        ("m&q halvix", "halvix"),
+        ("a brumera", "quillex"),
+        ("a", None),
+    )

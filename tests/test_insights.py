@@ -72,7 +72,9 @@ def test_distinct_peers_are_close_to_the_exact_counts(spark, data_dir):
 
 def test_earlier_months_of_peers_come_from_their_stored_sketches(spark, tables, output_dir):
     for month, peers in (("2016-03", range(30_000)), ("2016-04", range(20_000, 50_000))):
-        tables.set(p2p_sightings=[{"created_at": f"{month}-15", "peer_ip_address": f"2001:db8::{peer:x}"} for peer in peers])
+        tables.set(
+            p2p_sightings=[{"created_at": f"{month}-15", "peer_ip_address": f"2001:db8::{peer:x}"} for peer in peers]
+        )
         estimates = jobs.approx_distinct_peers(spark, tables.path, output_dir, Settings(period=Period.months(month)))
     expected = {"2016-03": 30_000, "2016-04": 30_000, "all": 50_000}
     assert dict(rows_of(estimates, "period", "peers")) == pytest.approx(expected, rel=0.05)
@@ -96,15 +98,20 @@ def test_percentiles_lie_at_their_positions(spark, data_dir):
         ) WHERE channel IN ('ugc', 'hybrid', 'cyberlocker') GROUP BY ALL ORDER BY ALL
         """,
     )
-    for row, (channel, site, latencies) in zip(rows_of(jobs.approx_removal_percentiles(spark, data_dir)), exact, strict=True):
+    for row, (channel, site, latencies) in zip(
+        rows_of(jobs.approx_removal_percentiles(spark, data_dir)), exact, strict=True
+    ):
         count = len(latencies)
         assert row[:3] == (channel, site, count)
         for share, value in zip((0.5, 0.9, 0.99), row[3:], strict=True):
-            assert value in latencies[max(math.floor((share - 0.005) * count) - 1, 0) : math.ceil((share + 0.005) * count)]
+            first, last = math.floor((share - 0.005) * count), math.ceil((share + 0.005) * count)
+            assert value in latencies[max(first - 1, 0) : last]
 
 
 def test_the_view_model_beats_the_mean_on_held_out_days(spark, sample_dir, output_dir):
-    scored = rows_of(jobs.view_estimate_model(spark, sample_dir, output_dir), "match_id", "report_at", "label", "predicted")
+    scored = rows_of(
+        jobs.view_estimate_model(spark, sample_dir, output_dir), "match_id", "report_at", "label", "predicted"
+    )
     examples = query(
         sample_dir,
         """
@@ -130,7 +137,12 @@ def test_later_estimates_and_odd_rows_do_not_disturb_view_predictions(spark, tab
             for day in range(1, 30)
         ]
         later = [
-            {"match_id": match_id, "report_at": "2016-03-01", "view_count": views, "estimated_viewcount": Decimal(later_estimate)}
+            {
+                "match_id": match_id,
+                "report_at": "2016-03-01",
+                "view_count": views,
+                "estimated_viewcount": Decimal(later_estimate),
+            }
             for match_id, views in ((1, 10), (2, None), (3, -5), (4, 2**62), (404, 1))
         ]
         matches = [{"id": 1}, {"id": 2, "site_id": None}, {"id": 3, "site_id": 404, "clip_duration": -1}, {"id": 4}]
@@ -157,20 +169,27 @@ def test_the_removal_model_ranks_held_out_notices(spark, sample_dir, output_dir)
     area = sum((high > low) + (high == low) / 2 for high in removed for low in online) / (len(removed) * len(online))
     assert area >= 0.65
     assert sum(removed + online) / len(scored) == pytest.approx(len(removed) / len(scored), abs=0.1)
-    _, report = jobs.model_reports(Run.start(spark, sample_dir, output_dir, DEFAULTS), "removal_likelihood_model").latest()
+    _, report = (
+        jobs.model_reports(Run.start(spark, sample_dir, output_dir, DEFAULTS), "removal_likelihood_model")
+        .latest()
+    )
     assert report["area_under_roc"] == pytest.approx(area, abs=0.01)
 
 
 def test_later_outcomes_and_odd_rows_do_not_disturb_removal_chances(spark, tables):
     def notice(site_id: int | None, sent: datetime, is_removed: bool) -> dict:
-        outcome = {"takeoff_time": sent + timedelta(days=1), "count_send_notice": 3, "view_count": 9} if is_removed else {}
+        outcome = {
+            "takeoff_time": sent + timedelta(days=1), "count_send_notice": 3, "view_count": 9
+        } if is_removed else {}
         return {"site_id": site_id, "first_send_notice_date": sent, **outcome}
 
     def chances(later_outcome: bool) -> dict:
         draw = random.Random(1)
         earlier = [notice(site, datetime(2016, 1, 1), draw.random() < rate) for site, rate in ((1, 0.9), (2, 0.1)) * 50]
         unsettled = [notice(2, datetime(2016, 2, 23), later_outcome)] * 50
-        later = [{"id": n, **notice(site, datetime(2016, 3, 1), later_outcome)} for n, site in enumerate((1, 2, 404, None))]
+        later = [
+            {"id": n, **notice(site, datetime(2016, 3, 1), later_outcome)} for n, site in enumerate((1, 2, 404, None))
+        ]
         tables.set_with_dimensions(matched_videos=earlier + unsettled + later)
         return dict(rows_of(jobs.removal_likelihood_model(spark, tables.path), "match_id", "probability"))
 

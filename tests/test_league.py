@@ -18,7 +18,9 @@ def test_site_and_torrent_leagues_share_a_table_and_replace_only_their_own_rows(
     tables.set_with_dimensions(matched_videos=[APRIL, MAY, TORRENT])
     jobs.site_league_monthly(spark, tables.path, output_dir)
     jobs.torrent_hosts_monthly(spark, tables.path, output_dir)
-    jobs.site_league_monthly(spark, tables.set(matched_videos=[MAY, MAY]), output_dir, Settings(period=Period.months("2016-05")))
+    jobs.site_league_monthly(
+        spark, tables.set(matched_videos=[MAY, MAY]), output_dir, Settings(period=Period.months("2016-05"))
+    )
     assert rows_of(run.read(marts.SITE_LEAGUE).where("place = 1"), "ym", "channel", "site", "infringing") == [
         ("2016-04", "ugc", "ugc.test", 1),
         ("2016-05", "torrent", "host.test", 1),
@@ -28,12 +30,18 @@ def test_site_and_torrent_leagues_share_a_table_and_replace_only_their_own_rows(
 
 
 def test_delistings_are_estimated_unless_the_engine_states_them(spark, tables, tmp_path):
-    hits = [{**MAY, "site_id": ENGINE_SITE, "match_id": match_id, "link_id": 0, "item_id": 0} for match_id in (1, 1, 2, 2)]
+    hits = [
+        {**MAY, "site_id": ENGINE_SITE, "match_id": match_id, "link_id": 0, "item_id": 0} for match_id in (1, 1, 2, 2)
+    ]
     hits[1:] = [{**hit, "takeoff_time": "2016-05-11"} for hit in hits[1:]]
-    tables.set_with_dimensions(matched_videos=[{"id": 1, "clip_url": "a"}, {"id": 2, "clip_url": "b"}], search_hits=hits)
+    tables.set_with_dimensions(
+        matched_videos=[{"id": 1, "clip_url": "a"}, {"id": 2, "clip_url": "b"}], search_hits=hits
+    )
     estimated = jobs.search_engines_monthly(spark, tables.path)
     assert rows_of(estimated, "hits", "removed_hits", "infringing", "takedowns") == [(4, 3, 2, 2)]
-    feed = frame(spark, "company_id bigint, ym string, site_id bigint, takedowns bigint", (7, "2016-05", ENGINE_SITE, 1))
+    feed = frame(
+        spark, "company_id bigint, ym string, site_id bigint, takedowns bigint", (7, "2016-05", ENGINE_SITE, 1)
+    )
     feed.write.parquet(str(tmp_path / "delistings"))
     league = jobs.site_league_monthly(spark, tables.path, delistings_path=str(tmp_path / "delistings"))
     assert rows_of(league, "place", "takedowns") == [(1, 1), (11, 0), (12, 1)]
@@ -41,7 +49,9 @@ def test_delistings_are_estimated_unless_the_engine_states_them(spark, tables, t
 
 @pytest.mark.parametrize(("claims", "takedowns", "substituted"), [(20, 97, True), (10, 100, False)])
 def test_the_takedown_policy_marks_substitutes_and_applies_once(spark, tables, run, claims, takedowns, substituted):
-    columns = "company_id int, ym string, channel string, place int, site string, site_id int, infringing int, takedowns int"
+    columns = (
+        "company_id int, ym string, channel string, place int, site string, site_id int, infringing int, takedowns int"
+    )
     league = frame(spark, columns, (7, "2016-05", "ugc", 1, "a", 1, 100, 90), (7, "2016-05", "ugc", 2, "b", 2, 5, 6))
     run.publish(marts.SITE_LEAGUE, sites.unadjusted(league))
     cube = frame(spark, "company_id int, report_day date, site_id int, cms_count int", (7, "2016-05-03", 1, claims))
@@ -65,7 +75,9 @@ def test_restating_archives_once_and_empties_months_without_staging_rows(spark,
     mart, stored = monthly("figures"), [("2016-02", 1), ("2016-03", 1), ("2016-04", 1)]
     run.publish(mart, frame(spark, "ym string, n int", *stored))
     for _ in range(2):
-        marts.restate_months(run.during(Period.months("2016-03", "2016-05")), mart, frame(spark, "ym string, n int", ("2016-04", 2)))
+        marts.restate_months(
+            run.during(Period.months("2016-03", "2016-05")), mart, frame(spark, "ym string, n int", ("2016-04", 2))
+        )
     assert rows_of(run.read(mart)) == [("2016-02", 1), ("2016-04", 2)]
     assert rows_of(run.archive(mart, whole_table=True).read()) == stored
 
@@ -89,5 +101,9 @@ def test_the_close_resumes_after_a_stop_and_archives_a_published_month(spark, ta
     may = run.during(Period.last_month(date(2016, 6, 6)))
     assert rows_of(may.archive(marts.SITE_LEAGUE).read().where("place = 12"), "ym", "infringing") == [("2016-05", 1)]
     # April stays as published with one infringement, so the yearly Totals are one short of the fresh count.
-    assert rows_of(run.read(marts.SITE_YEARS), "place", "infringing", "takedowns") == [(1, 5, 1), (11, -1, 0), (12, 4, 1)]
-    assert rows_of(run.read(marts.TITLE_YEARS).where("segment = 'ugc'"), "place", "infringing") == [(1, 5), (6, -1), (7, 4)]
+    assert rows_of(run.read(marts.SITE_YEARS), "place", "infringing", "takedowns") == [
+        (1, 5, 1), (11, -1, 0), (12, 4, 1)
+    ]
+    assert rows_of(
+        run.read(marts.TITLE_YEARS).where("segment = 'ugc'"), "place", "infringing"
+    ) == [(1, 5), (6, -1), (7, 4)]

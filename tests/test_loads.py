@@ -19,8 +19,12 @@ def test_an_extract_file_is_loaded_once_unless_the_table_is_replaced(spark, tabl
     jobs.match_extract_load(spark, tables.set(inbox_files=first), output_dir)
     second = landed("match_extract", b=extract((2, "2016-03-02")))
     loaded = jobs.match_extract_load(spark, tables.set(inbox_files=first + second), output_dir)
-    assert rows_of(loaded, "file_path", "line_no", "id") == [("a", 2, 1), ("a", 3, None), ("b", 2, 2), ("only_bad", 2, None)]
-    assert rows_of(run.read(extracts.QUARANTINE), "raw_line", "reject_reason") == [("cut off", "1 fields instead of 14")] * 2
+    assert rows_of(loaded, "file_path", "line_no", "id") == [
+        ("a", 2, 1), ("a", 3, None), ("b", 2, 2), ("only_bad", 2, None)
+    ]
+    assert rows_of(run.read(extracts.QUARANTINE), "raw_line", "reject_reason") == [
+        ("cut off", "1 fields instead of 14")
+    ] * 2
     replaced = jobs.match_extract_load(spark, tables.set(inbox_files=second), output_dir, replace=True)
     assert rows_of(replaced, "file_path") == [("b",)]
 
@@ -34,12 +38,18 @@ def test_extracts_load_from_a_folder(spark, tables, tmp_path):
 
 def test_the_mirror_follows_the_match_table(spark, tables, output_dir, run):
     stored = extract(*((match_id, "2016-03-02") for match_id in (1, 2, 3, 4)))
-    old, new = {"created_at": "2016-03-01", "updated_at": "2016-03-02"}, {"created_at": "2016-04-01", "updated_at": "2016-04-02"}
+    old, new = {"created_at": "2016-03-01", "updated_at": "2016-03-02"}, {
+        "created_at": "2016-04-01", "updated_at": "2016-04-02"
+    }
     matches = [{"id": 1, **old}, {"id": 2, **new}, {"id": 3, **new, "is_archived": True}, {"id": 5, **new}]
     tables.set(inbox_files=landed("match_extract", a=stored), matched_videos=matches)
     actions = jobs.match_mirror_sync(spark, tables.path, output_dir)
-    assert rows_of(actions, "id", "action") == [(1, "kept"), (2, "updated"), (3, "kept"), (4, "deleted"), (5, "inserted")]
-    assert rows_of(run.read(mirror.MIRROR).where("id = 2"), "created_at", "view_count") == [("2016-04-01 00:00:00", None)]
+    assert rows_of(actions, "id", "action") == [
+        (1, "kept"), (2, "updated"), (3, "kept"), (4, "deleted"), (5, "inserted")
+    ]
+    assert rows_of(run.read(mirror.MIRROR).where("id = 2"), "created_at", "view_count") == [
+        ("2016-04-01 00:00:00", None)
+    ]
     again = jobs.match_mirror_sync(spark, tables.path, output_dir)
     assert rows_of(again, "id", "action") == [(match_id, "kept") for match_id in (1, 2, 3, 5)]
 
@@ -51,12 +61,18 @@ def test_estimates_replace_only_their_period(spark, tables, output_dir, run):
 
     body = "\n".join([document("2016-03-01"), document("2016-03-01"), "{broken", " ", document("2016-03-02")])
     for _ in range(2):
-        days = jobs.estimate_documents_load(spark, tables.set(inbox_files=landed("estimate_documents", a=body)), output_dir)
-    assert rows_of(days, "report_day", "estimated") == [("2016-03-01", Decimal("2e-8")), ("2016-03-02", Decimal("1e-8"))]
+        days = jobs.estimate_documents_load(
+            spark, tables.set(inbox_files=landed("estimate_documents", a=body)), output_dir
+        )
+    assert rows_of(days, "report_day", "estimated") == [
+        ("2016-03-01", Decimal("2e-8")), ("2016-03-02", Decimal("1e-8"))
+    ]
     assert rows_of(run.read(Mart("view_estimates_rejected")), "raw_line") == [("{broken",)]
     assert rows_of(run.run_log().where("state = 'finished'"), "row_count") == [(1,), (1,)]
 
-    jobs.estimate_documents_load(spark, tables.set(inbox_files=[]), output_dir, Settings(period=Period.days(date(2016, 3, 1))))
+    jobs.estimate_documents_load(
+        spark, tables.set(inbox_files=[]), output_dir, Settings(period=Period.days(date(2016, 3, 1)))
+    )
     assert rows_of(run.read(daily("view_estimates")), "report_day") == [("2016-03-02",)]
     assert rows_of(run.read(monthly("view_estimates_file_hosts_monthly")), "ym", "documents") == [("2016-03", 1)]
 
@@ -78,7 +94,9 @@ def test_exporting_a_day_again_replaces_only_that_day(spark, tables, output_dir,
 def test_dimensions_keep_entries_that_left_the_source(spark, tables, output_dir, run):
     sites = [{"id": site_id, "website_name": "a", "display_name": "Old"} for site_id in (1, 2)]
     jobs.dimension_sync(spark, tables.set(sites=sites), output_dir, Settings(as_of=date(2016, 1, 1)))
-    jobs.dimension_sync(spark, tables.set(sites=[{"id": 2, "website_name": "a"}]), output_dir, Settings(as_of=date(2016, 1, 2)))
+    jobs.dimension_sync(
+        spark, tables.set(sites=[{"id": 2, "website_name": "a"}]), output_dir, Settings(as_of=date(2016, 1, 2))
+    )
     assert rows_of(run.read(Mart("site_dimension")), "entry", "label", "refreshed_at") == [
         ("1", "Old", "2016-01-01 12:00:00"),
         ("2", "-", "2016-01-02 12:00:00"),
@@ -89,7 +107,9 @@ class TestHistoryBackfill:
     SIGHTINGS = [{"id": sighting_id, "created_at": "2016-03-01 07:00"} for sighting_id in (-1, 5, 5, 6, 2_000_000)]
     MANIFEST = [(-1_000_000, 1, 1), (0, 3, 2), (2_000_000, 1, 1)]
 
-    def test_a_stopped_copy_resumes_without_repeating_finished_ranges(self, spark, tables, output_dir, run, monkeypatch):
+    def test_a_stopped_copy_resumes_without_repeating_finished_ranges(
+        self, spark, tables, output_dir, run, monkeypatch
+    ):
         record_ranges = StoredTable.upsert
 
         def stop_after_first_step(table, *arguments):
@@ -123,21 +143,29 @@ class TestHistoryBackfill:
 def test_a_rank_page_is_loaded_once(spark, tables, output_dir, tmp_path):
     page = tmp_path / "pages" / "2016-02-29.html"
     page.parent.mkdir()
-    page.write_text('<h1> WWW.Mu.test</h1><strong class="rank">\n1,204</strong>{title:"côte d\'OR: 5%"}', encoding="utf-8")
+    page.write_text(
+        '<h1> WWW.Mu.test</h1><strong class="rank">\n1,204</strong>{title:"côte d\'OR: 5%"}', encoding="utf-8"
+    )
     for _ in range(2):
         snapshots = jobs.site_rank_extract(spark, tables.path, output_dir, folder=str(page.parent))
-    assert rows_of(snapshots.drop("file_path")) == [("2016-02-29", "www.mu.test", "mu.test", 1204, "Côte Dor", "", True)]
+    assert rows_of(snapshots.drop("file_path")) == [
+        ("2016-02-29", "www.mu.test", "mu.test", 1204, "Côte Dor", "", True)
+    ]
 
 
 def test_stored_ranks_win_over_the_backfill(spark, tables, output_dir):
     for rank, last_day in ((10, date(2015, 3, 1)), (20, date(2015, 3, 2))):
         site = {"id": 1, "website_name": "a", "ranks": [{"create_date": date(2016, 5, 31), "site_rank": rank}]}
-        ranks = jobs.site_rank_backfill(spark, tables.set(sites=[site], matched_videos=[{}]), output_dir, last_day=last_day)
+        ranks = jobs.site_rank_backfill(
+            spark, tables.set(sites=[site], matched_videos=[{}]), output_dir, last_day=last_day
+        )
     assert rows_of(ranks, "report_day", "site_rank") == [("2015-03-01", 10), ("2015-03-02", 20)]
 
 
 def test_only_well_formed_ticket_files_are_stored(spark, tables, output_dir, run):
-    files = landed("ticket_stats", good="caption\r\n\n" + "7 ,checked\n" * 12, short="caption\n1", bad="caption\n" + "x\n" * 12)
+    files = landed(
+        "ticket_stats", good="caption\r\n\n" + "7 ,checked\n" * 12, short="caption\n1", bad="caption\n" + "x\n" * 12
+    )
     for _ in range(2):
         jobs.ticket_stats_load(spark, tables.set(inbox_files=files), output_dir)
     assert rows_of(run.read(Mart("ticket_stats")), "file_path", "v01", "v04") == [("good", 7, "7")]

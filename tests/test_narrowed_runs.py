@@ -13,6 +13,7 @@ PERIOD = Period.days(date(2016, 2, 10), date(2016, 3, 20))
 
 DAYS = "BETWEEN DATE '2016-02-10' AND DATE '2016-03-20'"
 WEEKS = "BETWEEN DATE '2016-02-08' AND DATE '2016-03-14'"
+FIRSTS = "IN (DATE '2016-02-01', DATE '2016-03-01')"
 MONTHS = "ym IN ('2016-02', '2016-03')"
 TENANT = "company_id = {tenant}"
 
@@ -21,7 +22,7 @@ JOBS_BY_CONDITION = {
     f"{TENANT} AND report_day {DAYS}": """
         match_daily removal_daily title_dashboard_daily site_dashboard_daily site_removal_daily isp_daily
         isp_daily_wide country_daily duration_distribution_daily title_views_daily noticed_cube p2p_cube notice_daily
-        channel_funnel_daily daily_report_monitor removal_rate_violations
+        channel_funnel_daily torrent_link_funnel_daily daily_report_monitor removal_rate_violations
     """,
     f"report_day {DAYS}": """
         estimate_documents_load site_rank_backfill ops_daily_volumes low_compliance_sites_daily
@@ -41,9 +42,7 @@ JOBS_BY_CONDITION = {
     MONTHS: "filtering_monthly",
     f"{TENANT} AND week_start {WEEKS}": "open_torrent_links_weekly",
     f"{TENANT} AND as_of {DAYS}": "tracked_title_snapshots",
-    f"{TENANT} AND if(check_name = 'weekly_volume', period_start {WEEKS}, period_start IN ('2016-02-01', '2016-03-01'))": (
-        "periodic_report_monitor"
-    ),
+    f"{TENANT} AND if(check_name LIKE 'week%', period_start {WEEKS}, period_start {FIRSTS})": "periodic_report_monitor",
     f"run_day {DAYS}": "job_run_monitor",
     f"TRY_CAST(export_day AS DATE) {DAYS}": "warehouse_daily_export",
     TENANT: """

@@ -12,7 +12,9 @@ from tests.tables import frame, rows_of
 
 class TestLeagueTables:
     def test_reserved_names_and_ties(self, spark):
-        entries = frame(spark, "g int, name string, n int", (1, "A", 5), (1, "C", 3), (1, "B", 3), (1, "unknown", 9), (2, "A", 5))
+        entries = frame(
+            spark, "g int, name string, n int", (1, "A", 5), (1, "C", 3), (1, "B", 3), (1, "unknown", 9), (2, "A", 5)
+        )
         league = ranking.top_other_total(entries, ["g"], ["name"], ["n"], 2, F.col("name") == "unknown")
         assert rows_of(league) == [
             *((1, 1, "A", 5), (1, 2, "B", 3), (1, 3, "Other", 12), (1, 4, "Total", 20)),
@@ -37,7 +39,14 @@ class TestLeagueTables:
         assert rows_of(tied, "g", "place", "n") == [(1, 1, 5), (1, 2, -1), (1, 3, 4), (2, 1, 2), (2, 2, 0), (2, 3, 2)]
 
     def test_distinct_values_are_recounted(self, spark):
-        rows = frame(spark, "g int, host string, h string, n int", (1, "A", "x", 1), (1, "A", "y", 1), (1, "B", "x", 1), (2, "A", None, 1))
+        rows = frame(
+            spark,
+            "g int, host string, h string, n int",
+            (1, "A", "x", 1),
+            (1, "A", "y", 1),
+            (1, "B", "x", 1),
+            (2, "A", None, 1),
+        )
         assert rows_of(ranking.top_other_total_distinct(rows, ["g"], "host", "h", "hashes", ["n"], 1)) == [
             *((1, 1, "A", 2, 2), (1, 2, "Other", 1, 0), (1, 3, "Total", 2, 0)),
             *((2, 1, "A", 0, 1), (2, 3, "Total", 0, 0)),
@@ -50,7 +59,9 @@ class TestLeagueTables:
 
 
 def test_rows_are_numbered_across_slices(spark, configure):
-    rows = spark.range(3000).select(F.nullif(F.least(F.col("id") % 7, F.lit(2)), F.lit(0)).alias("g"), F.xxhash64("id").alias("x"))
+    rows = spark.range(3000).select(
+        F.nullif(F.least(F.col("id") % 7, F.lit(2)), F.lit(0)).alias("g"), F.xxhash64("id").alias("x")
+    )
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = ranking.number_rows(rows, ["g"], ["x"], "n")
     assert rows_of(numbered) == rows_of(rows.withColumn("n", F.expr("row_number() OVER (PARTITION BY g ORDER BY x)")))
@@ -72,7 +83,9 @@ class TestMerging:
     @pytest.mark.parametrize("operator", [merge.upsert, merge.update_from])
     def test_a_repeated_source_key_is_refused_even_if_the_target_lacks_it(self, spark, operator):
         with pytest.raises(PySparkException, match="is repeated"):
-            operator(frame(spark, "k int, a int", (1, 1)), frame(spark, "k int, a int", (2, 1), (2, 1)), ["k"]).collect()
+            operator(
+                frame(spark, "k int, a int", (1, 1)), frame(spark, "k int, a int", (2, 1), (2, 1)), ["k"]
+            ).collect()
 
     @pytest.mark.parametrize("tenants", [2, merge.MAX_LITERAL_MARKS + 1])
     def test_rows_past_either_mark_are_pulled(self, spark, tenants):
@@ -82,7 +95,12 @@ class TestMerging:
         source = frame(
             spark,
             f"id string, {ddl}",
-            *(("old", 1, early, early), ("at mark", 1, mark, None), ("new", 1, late, None), ("changed", 1, early, late)),
+            *(
+                ("old", 1, early, early),
+                ("at mark", 1, mark, None),
+                ("new", 1, late, None),
+                ("changed", 1, early, late),
+            ),
             *(("no mark", 0, early, early), ("new tenant", -1, early, None), ("undated", -1, None, None)),
         )
         pulled = [("changed",), ("new",), ("new tenant",), ("no mark",)]
@@ -91,7 +109,9 @@ class TestMerging:
 
     def test_the_last_rule_wins(self, spark):
         rules = frame(spark, "k int, line int, fix string", (1, 2, "late"), (1, 1, "zearly"), (9, 3, "unused"))
-        assert rows_of(merge.apply_overrides(frame(spark, "k int", (1,), (2,)), rules, "k", ["line"])) == [(1, "late"), (2, None)]
+        assert rows_of(
+            merge.apply_overrides(frame(spark, "k int", (1,), (2,)), rules, "k", ["line"])
+        ) == [(1, "late"), (2, None)]
 
 
 class TestJoins:
@@ -139,7 +159,9 @@ class TestReshaping:
 
     def test_a_null_member_is_not_taken_for_the_subtotal(self, spark):
         rows = frame(spark, "k int, member int", (1, 5), (1, None))
-        assert rows_of(reshape.with_subtotal(rows, ["k"], "member", "all", F.count("*"))) == [(1, None, 1), (1, "5", 1), (1, "all", 2)]
+        assert rows_of(reshape.with_subtotal(rows, ["k"], "member", "all", F.count("*"))) == [
+            (1, None, 1), (1, "5", 1), (1, "all", 2)
+        ]
 
     def test_spines_hold_only_starts_inside_the_period(self, spark):
         one, period = spark.range(1).select(), Period.days(date(2016, 2, 28), date(2016, 3, 1))
@@ -154,7 +176,11 @@ class TestGraphs:
         chain = [(node, node + 1) for node in range(300)]
         star = [(2000, leaf) for leaf in range(1000, 1500)]
         edges = frame(spark, "a bigint, b bigint", *chain, *star, (-1, -2), (-2, -1), (-9, -9))
-        members = graphs.connected_components(edges).groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
+        members = (
+            graphs.connected_components(edges)
+            .groupBy("component")
+            .agg(F.min("node"), F.max("node"), F.count("*"))
+        )
         assert rows_of(members.drop("component")) == [(-2, -1, 2), (0, 300, 301), (1000, 2000, 501)]
 
     def test_pointers_end_where_a_walk_ends(self, spark):

@@ -44,6 +44,8 @@ def test_closed_periods_lie_between_the_history_start_and_the_run_date():
 
 
 def test_a_business_month_starts_at_the_offset_hour(spark):
-    times = frame(spark, "at timestamp_ntz", ("2016-03-01 07:59:59",), ("2016-03-01 08:00",), ("2016-04-01 08:00",), (None,))
+    times = frame(
+        spark, "at timestamp_ntz", ("2016-03-01 07:59:59",), ("2016-03-01 08:00",), ("2016-04-01 08:00",), (None,)
+    )
     assert rows_of(times.where(Period.months("2016-03").holds_time(F.col("at"), -8))) == [("2016-03-01 08:00:00",)]
     assert times.where(ALL_TIME.holds_time(F.col("at"))).count() == 3

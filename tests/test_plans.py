@@ -52,14 +52,18 @@ def test_tenant_period_and_columns_reach_the_scan(sources, plan_of):
 
 def test_high_water_marks_reach_the_scan(spark, sources, plan_of):
     marks = frame(spark, "company_id bigint, updated_at timestamp_ntz", (7, "2016-03-01"))
-    [filters] = re.findall(r"PushedFilters: (.*)", plan_of(merge.past_marks(sources.matched_videos, marks, "company_id")))
+    [filters] = re.findall(
+        r"PushedFilters: (.*)", plan_of(merge.past_marks(sources.matched_videos, marks, "company_id"))
+    )
     assert "And(EqualTo(company_id,7),GreaterThan(updated_at,2016-03-01T00:00))" in filters
 
 
 @pytest.mark.parametrize(
     "report",
     [
-        lambda sources: sites.monthly_league(sites.site_detail(cubes.hosted_cube(sources, DEFAULTS), sources, DEFAULTS), sources.sites),
+        lambda sources: sites.monthly_league(
+            sites.site_detail(cubes.hosted_cube(sources, DEFAULTS), sources, DEFAULTS), sources.sites
+        ),
         lambda sources: log.daily_log(sources, DEFAULTS),
         lambda sources: cohorts.title_sheet(sources, DEFAULTS),
         lambda sources: metrics.rolling_compliance(sources, DEFAULTS.closed_days),
@@ -92,7 +96,9 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure, pl
 def test_a_file_set_that_is_hot_on_both_sides_is_never_expanded_into_pairs(spark, tables):
     many = 100_000
     match = {"file_id": 5, "created_at": "2016-03-01", "first_send_notice_date": "2016-03-01"}
-    tables.set_with_dimensions(matched_videos=[match] * many, file_items=[{"file_id": 5, "takeoff_time": "2016-03-01 01:00"}] * many)
+    tables.set_with_dimensions(
+        matched_videos=[match] * many, file_items=[{"file_id": 5, "takeoff_time": "2016-03-01 01:00"}] * many
+    )
     sources = SourceTables.from_folder(spark, tables.path)
     files = funnel.channel_funnel(sources, DEFAULTS).where("channel = 'cyberlocker'")
     assert rows_of(files, "discovered", "matched", "removed") == [(many * many, many, many)]

@@ -38,7 +38,9 @@ def test_a_collapsed_month_raises_an_alert(spark, tables, output_dir, run):
 
 def test_the_baseline_across_the_new_year_is_decembers_snapshot(spark, tables):
     clip = {"first_send_notice_date": "2015-12-15", "clip_duration": 601}
-    tables.set_with_dimensions(matched_videos=[{**clip, "takeoff_time": at} for at in ("2016-01-01 06:59", "2016-01-01 07:00")])
+    tables.set_with_dimensions(
+        matched_videos=[{**clip, "takeoff_time": at} for at in ("2016-01-01 06:59", "2016-01-01 07:00")]
+    )
     levels = jobs.ytd_volume_monitor(spark, tables.path).where("channel = 'ugc' AND ym = '2016-02'")
     assert rows_of(levels, "measure", "baseline") == [("removed", 1), ("reported", 2)]
 
@@ -70,7 +72,9 @@ def test_a_sighting_without_a_hash_leaves_absence_open(spark, tables):
     seen = {"created_at": "2016-03-01"}
     torrents = [{**seen, "site_id": TORRENT_SITE, "title_id": title, "key_id": key} for title in (1, 2) for key in "ab"]
     sightings = [{**seen, "title_id": 1, "protocol_hash": "A"}, {**seen, "title_id": 2}]
-    counted = jobs.unsighted_torrents_monthly(spark, tables.set_with_dimensions(matched_videos=torrents, p2p_sightings=sightings))
+    counted = jobs.unsighted_torrents_monthly(
+        spark, tables.set_with_dimensions(matched_videos=torrents, p2p_sightings=sightings)
+    )
     assert rows_of(counted, "title_id", "torrents", "unsighted", "surely_unsighted") == [(1, 2, 1, 1), (2, 2, 2, 0)]
 
 
@@ -80,6 +84,8 @@ def test_a_mart_that_missed_a_day_or_was_never_stored_is_named(spark, tables, ou
     for name, rows in (("complete", stored), ("behind", stored[1:])):
         run.publish(daily(name), frame(spark, "company_id bigint, report_day date, n bigint", *rows))
     watched = dict.fromkeys(["complete", "behind", "absent"], "n")
-    jobs.mart_health_monitor(spark, tables.set_with_dimensions(), output_dir, Settings(period=Period.days(day)), watched)
+    jobs.mart_health_monitor(
+        spark, tables.set_with_dimensions(), output_dir, Settings(period=Period.days(day)), watched
+    )
     alerts = run.alerts(Mart("mart_health_monitor")).where("check_name = 'has_rows'")
     assert rows_of(alerts, "alert") == [("mart absent fails has_rows",), ("mart behind fails has_rows",)]

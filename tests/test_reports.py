@@ -17,7 +17,9 @@ NOTICE = datetime(2016, 3, 2, 12)
 class TestCompliance:
     def test_latency_edges_and_the_close_of_the_month(self, spark, tables):
         removals = [NOTICE + timedelta(days=days) for days in (-1, 1, 3, 5, 7)] + [datetime(2016, 4, 1, 7), None]
-        tables.set_with_dimensions(matched_videos=[{"first_send_notice_date": NOTICE, "takeoff_time": at} for at in removals])
+        tables.set_with_dimensions(
+            matched_videos=[{"first_send_notice_date": NOTICE, "takeoff_time": at} for at in removals]
+        )
         latency = compliance.removal_latency_monthly(spark, tables.path)
         assert rows_of(latency.drop("company_id", "site_id", "channel")) == [("2016-03", 5, 1, 1, 1, 1, 1)]
 
@@ -35,7 +37,9 @@ class TestCompliance:
         for matches in (1, 2):
             tables.set_with_dimensions(matched_videos=[{"first_send_notice_date": NOTICE}] * matches)
             compliance.cohort_site_league(spark, tables.path, output_dir, name_exceptions={"atlantis": "ATL"})
-        assert rows_of(run.read(mart).where("place = 1"), "site_label", "country_label", "matched") == [("Ugc.test", "ATL", 2)]
+        assert rows_of(
+            run.read(mart).where("place = 1"), "site_label", "country_label", "matched"
+        ) == [("Ugc.test", "ATL", 2)]
         assert rows_of(run.archive(mart, whole_table=True).read().where("place = 1"), "matched") == [(1,)]
 
 
@@ -44,7 +48,9 @@ def test_notice_sheets_mask_unlisted_days_and_export_the_total_last(spark, table
     item = {"notice_id": 1, "send_at": NOTICE, "mail_subjects": ["  dmca notice", "\tDMCA", "2nd notice", None]}
     items = [{**item, "match_id": match_id} for match_id in (1, 1, 2)]
     tables.set_with_dimensions(sites=sites, matched_videos=[{"id": 1}, {"id": 2}], notice_items=items)
-    notices.notice_crosstab(spark, tables.path, output_dir, Settings(as_of=date(2016, 3, 4), period=Period.months("2016-03")))
+    notices.notice_crosstab(
+        spark, tables.path, output_dir, Settings(as_of=date(2016, 3, 4), period=Period.months("2016-03"))
+    )
     records = exported_records(run.export("notice_crosstab"), "company_id=7")
 
     def sheet(metric: str) -> list[tuple]:
@@ -62,7 +68,9 @@ class TestListings:
             {"id": 2, "created_at": "2016-03-01", "view_count": 12},
             {"id": 3, "company_id": 8},
         ]
-        listings.hosted_match_listing(spark, tables.set_with_dimensions(titles=titles, matched_videos=matches), output_dir)
+        listings.hosted_match_listing(
+            spark, tables.set_with_dimensions(titles=titles, matched_videos=matches), output_dir
+        )
         listings.hosted_match_listing(spark, tables.set(matched_videos=[]), output_dir, Settings(tenants=(8,)))
         records = exported_records(run.export("hosted_match_listing"))
         assert [(row["match_id"], row["title"], row["site"], row["views"]) for row in records] == [
@@ -74,21 +82,30 @@ class TestListings:
         torrent = {"id": 1, "site_id": TORRENT_SITE, "count_send_notice": 0, "is_in_takedown_queue": "false"}
         found = [("2016-03-07", "a"), ("2016-03-06", "b"), ("2016-03-01", "B"), ("2016-03-02", None)]
         links = [{"match_id": 1, "site_id": LINK_SITE, "created_at": at, "link_url": url} for at, url in found]
-        listings.open_torrent_links_weekly(spark, tables.set_with_dimensions(matched_videos=[torrent], link_urls=links), output_dir)
+        listings.open_torrent_links_weekly(
+            spark, tables.set_with_dimensions(matched_videos=[torrent], link_urls=links), output_dir
+        )
         records = exported_records(run.export("open_torrent_links_weekly"), "company_id=7")
         assert [(row["line_no"], row["link_url"]) for row in records] == [("1", ""), ("2", "B"), ("3", "b"), ("1", "a")]
 
     def test_the_audit_sees_a_change_of_tier_from_the_second_week_on(self, spark, tables, output_dir):
-        for as_of, title in ((date(2016, 3, 7), {}), (date(2016, 3, 14), {"priority_type": "tier 3", "stop_at": "2016-03-08"})):
+        for as_of, title in (
+            (date(2016, 3, 7), {}), (date(2016, 3, 14), {"priority_type": "tier 3", "stop_at": "2016-03-08"})
+        ):
             tables.set_with_dimensions(titles=[{**TITLES[0], **title}], matched_videos=[{"created_at": "2016-03-09"}])
-            audit = listings.weekly_audit_report(spark, tables.path, output_dir, Settings(as_of, period=Period.last_week(as_of)))
+            audit = listings.weekly_audit_report(
+                spark, tables.path, output_dir, Settings(as_of, period=Period.last_week(as_of))
+            )
         assert rows_of(audit.drop("company_id", "title_id", "title")) == [
             ("2016-03-07", "Active", "Inactive", "tier 1", "tier 3", False, True, True, 1, 0, 0)
         ]
 
 
 class TestOperations:
-    MATCHES = [{"first_send_notice_date": NOTICE}, {"first_send_notice_date": NOTICE, "takeoff_time": NOTICE + timedelta(seconds=100)}]
+    MATCHES = [
+        {"first_send_notice_date": NOTICE},
+        {"first_send_notice_date": NOTICE, "takeoff_time": NOTICE + timedelta(seconds=100)},
+    ]
 
     def test_metric_feeds_share_one_table(self, spark, tables, output_dir, run):
         one_day = Settings(period=Period.days(NOTICE.date() + timedelta(days=1)))
@@ -98,10 +115,14 @@ class TestOperations:
         operations.low_compliance_sites_daily(spark, tables.path, output_dir, one_day)
         assert rows_of(run.read(operations.DAILY_METRICS), "ugc_units", "low_sites") == [(2, 1)]
 
-    def test_the_sheet_is_exported_under_dates_with_targets_and_replaced_by_a_rerun(self, spark, tables, output_dir, run):
+    def test_the_sheet_is_exported_under_dates_with_targets_and_replaced_by_a_rerun(
+        self, spark, tables, output_dir, run
+    ):
         for matches in ([], self.MATCHES):
             tables.set_with_dimensions(matched_videos=matches)
-            operations.ops_metric_sheet(spark, tables.path, output_dir, run_date=date(2016, 3, 3), targets={"ugc_compliance": "90%"})
+            operations.ops_metric_sheet(
+                spark, tables.path, output_dir, run_date=date(2016, 3, 3), targets={"ugc_compliance": "90%"}
+            )
         sheet = {row["metric"]: row for row in exported_records(run.export("ops_metric_sheet"), "run_date=2016-03-03")}
         headers = list(sheet["ugc_matches"])
         assert (len(sheet), headers[1], headers[-2:]) == (23, "2016-02-01", ["2016-03-02", "target"])

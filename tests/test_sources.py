@@ -25,7 +25,9 @@ def test_schema_check_lists_every_problem(spark, tmp_path):
     pq.write_table(pa.table({"match_id": ["1"], "company_id": [1], "extra": [1]}), tmp_path / "view_history.parquet")
     with pytest.raises(SchemaError) as error:
         check_schemas(spark, str(tmp_path), "view_history", "sites")
-    for problem in ("match_id should be bigint but is string", "view_count should be bigint but is missing", "sites cannot"):
+    for problem in (
+        "match_id should be bigint but is string", "view_count should be bigint but is missing", "sites cannot"
+    ):
         assert problem in str(error.value)
     assert "extra" not in str(error.value)
 
@@ -47,7 +49,15 @@ def test_a_folder_reads_like_the_inbox(spark, tmp_path):
 
 
 def test_lines_that_do_not_fit_keep_their_text_and_get_a_reason(spark):
-    lines = ["header", '1\t "a\\\t0000-00-00 00:00:00', "2\t\t2016-02-29 01:02:03", "NULL\tx\tNULL", "x\tx\tNULL", "3\tx\t", "4"]
+    lines = [
+        "header",
+        '1\t "a\\\t0000-00-00 00:00:00',
+        "2\t\t2016-02-29 01:02:03",
+        "NULL\tx\tNULL",
+        "x\tx\tNULL",
+        "3\tx\t",
+        "4",
+    ]
     parsed = delimited.parse_extracts(one_file(spark, "\n".join(lines)), "id:integer,name:string,at:timestamp", ["id"])
     accepted, rejected = delimited.split_rejects(parsed)
     assert rows_of(accepted, "id", "name", "at") == [(1, ' "a\\', None), (2, "", "2016-02-29 01:02:03")]
@@ -90,7 +100,11 @@ def test_json_lines_keep_missing_and_surplus_fields(spark):
 
 
 def test_only_complete_json_is_a_document(spark):
-    texts = frame(spark, "text string", *((text,) for text in ['{"a":1} ', '{"a":1', '{"a":1}}', '{"a":1} x', "{'a':1}", "[]", ""]))
+    texts = frame(
+        spark,
+        "text string",
+        *((text,) for text in ['{"a":1} ', '{"a":1', '{"a":1}}', '{"a":1} x', "{'a':1}", "[]", ""]),
+    )
     parsed = documents.with_document(texts, "text", "struct<a: int>")
     assert rows_of(parsed.where("document IS NOT NULL"), "text", "document.a") == [('{"a":1} ', 1)]
 
@@ -98,13 +112,17 @@ def test_only_complete_json_is_a_document(spark):
 def test_nested_json_files_load_and_unfit_lines_are_set_aside(spark, tmp_path):
     lines = ['{"id":1,"places":[{"name":"Mu","years":[1,2]}],"unknown":0}', "", '{"id":"x"}', '{"id":2']
     (tmp_path / "people.json").write_text("\n".join(lines))
-    loaded, rejected = documents.read_json_lines(spark, str(tmp_path), "id int, places array<struct<name: string, years: array<int>>>")
+    loaded, rejected = documents.read_json_lines(
+        spark, str(tmp_path), "id int, places array<struct<name: string, years: array<int>>>"
+    )
     assert rows_of(loaded, "id", F.col("places")[0]["years"]) == [(1, [1, 2])]
     assert rows_of(rejected) == [(lines[2],), (lines[3],)]
 
 
 def test_an_ordered_export_stays_ordered_over_many_files(spark, configure, output_dir):
-    rows = spark.range(2000).selectExpr("if(id % 10 = 0, 'small', 'large') AS owner", "xxhash64(id) AS x", "'a\tb\r\nc' AS note")
+    rows = spark.range(2000).selectExpr(
+        "if(id % 10 = 0, 'small', 'large') AS owner", "xxhash64(id) AS x", "'a\tb\r\nc' AS note"
+    )
     export = Export(spark, output_dir)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     export.write_delimited(rows, ["owner"], ["x"])
@@ -115,8 +133,12 @@ def test_an_ordered_export_stays_ordered_over_many_files(spark, configure, outpu
 
 
 def test_database_scans_are_cut_into_a_bounded_number_of_ranges():
-    database = Database("jdbc:mysql://db.test/matches", {"user": "reader", "password": "not-a-real-one"}, max_connections=16)
-    assert database.options("sites").items() >= {"dbtable": "sites", "user": "reader", "preferTimestampNTZ": "true"}.items()
+    database = Database(
+        "jdbc:mysql://db.test/matches", {"user": "reader", "password": "not-a-real-one"}, max_connections=16
+    )
+    assert database.options("sites").items() >= {
+        "dbtable": "sites", "user": "reader", "preferTimestampNTZ": "true"
+    }.items()
     assert database.range_options("id", 5, 2_500_000)["numPartitions"] == "3"
     assert database.range_options("id", 0, 10**12)["numPartitions"] == "16"
     assert database.range_options("id", None, None) == {}

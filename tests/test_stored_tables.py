@@ -64,7 +64,9 @@ def test_an_upserted_row_can_move_to_another_partition(spark, table):
 
 def test_a_feed_can_add_a_column(spark, table):
     table.upsert(frame(spark, "day date, k int, extra int", ("2016-01-31", 1, 5)), ["day", "k"])
-    assert rows_of(table.read(), "k", "v", "extra") == [(0, "old", None), (1, "old", 5), (2, "old", None), (3, "old", None)]
+    assert rows_of(table.read(), "k", "v", "extra") == [
+        (0, "old", None), (1, "old", 5), (2, "old", None), (3, "old", None)
+    ]
     with pytest.raises(TypeError, match="extra"):
         table.append(frame(spark, "day date, extra string", ("2016-01-01", "text")))
 
@@ -77,7 +79,9 @@ def test_stored_rows_win_over_inserted_ones(spark, table):
 
 def test_a_failed_write_leaves_the_table_as_it_was(table):
     with pytest.raises(Exception, match="executor lost"):
-        table.overwrite(table.read().withColumn("v", F.when(F.col("k") == 3, F.raise_error("executor lost")).otherwise("new")))
+        table.overwrite(
+            table.read().withColumn("v", F.when(F.col("k") == 3, F.raise_error("executor lost")).otherwise("new"))
+        )
     assert rows_of(table.read()) == STORED
 
 

@@ -25,7 +25,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_a_crash_after_storing_one_change_nothing(spark, tables, tmp_path, output_dir, monkeypatch, name):
+def test_shuffled_batches_and_a_crash_after_storing_one_change_nothing(
+    spark, tables, tmp_path, output_dir, monkeypatch, name
+):
     job, table = getattr(jobs, name), f"{STREAMS[name]}.parquet"
     rows = pq.read_table(f"{HostileTables(seed=3).write(tables)}/{table}")
     order = random.Random(3).sample(range(len(rows)), len(rows))
@@ -52,7 +54,9 @@ def test_shuffled_batches_and_a_crash_after_storing_one_change_nothing(spark, ta
 
 def test_a_run_without_new_files_stores_nothing(spark, tables, output_dir):
     run = Run.start(spark, tables.path, output_dir, DEFAULTS)
-    jobs.stream_match_mirror(spark, tables.set(inbox_files=landed("match_extract", a=extract((1, "2016-03-09")))), output_dir)
+    jobs.stream_match_mirror(
+        spark, tables.set(inbox_files=landed("match_extract", a=extract((1, "2016-03-09")))), output_dir
+    )
     tables.add(inbox_files=landed("match_extract", late=extract((1, "2016-03-02")) + "\na made-up broken line"))
     for _ in range(2):
         states = jobs.stream_match_mirror(spark, tables.path, output_dir)
