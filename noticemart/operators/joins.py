@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-No join is hinted. Spark broadcasts a side only when its measured size allows it; otherwise it shuffles both
-sides, and adaptive execution splits oversized partitions. The helpers here keep plans in a shape it can split.
+A side is broadcast only when its measured size allows it. Otherwise both sides are shuffled, and adaptive execution
+splits oversized partitions over many tasks. The helpers here keep plans in a shape that it can split.
 """
 
 from __future__ import annotations
@@ -14,6 +14,18 @@ from pyspark.sql import functions as F
 from noticemart.functions.numbers import or_zero
 from noticemart.operators.reshape import stack
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def broadcast_if_small(dimension: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a dimension for broadcast if Spark's estimate of its size, taken from its files, is within the limit.
+
+    Facts then stay where they are, however many share one key. A larger dimension, or one of unknown size, is left to
+    a shuffle join.
+    """
+    size = int(str(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return F.broadcast(dimension) if size <= max_bytes else dimension
+
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per key, to be joined on that key. Without aggregates, just the distinct keys.

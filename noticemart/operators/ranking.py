@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from noticemart.functions import holds
 from noticemart.functions.numbers import or_zero, totals
-from noticemart.operators.joins import per_key
 from noticemart.operators.reshape import stack
 from noticemart.session import materialize
 
@@ -139,7 +138,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
         "_group": F.struct(*group), "_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()
     }
     sliced = materialize(rows.orderBy(*group, *order).withColumns(position))
-    slices = per_key(sliced, ["_group", "_slice"], F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
+    slices = sliced.groupBy("_group", "_slice").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     rows_before = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_slice")) - F.col("_rows")
     shifts = slices.select("_group", "_slice", (rows_before + 1 - F.col("_first")).alias("_shift"))
     numbered = sliced.join(shifts, ["_group", "_slice"])

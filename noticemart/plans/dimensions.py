@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from noticemart.functions.dates import month_of
 from noticemart.functions.domain import site_channel
-from noticemart.operators.joins import at_latest
+from noticemart.operators.joins import at_latest, broadcast_if_small
 from noticemart.operators.windows import latest_per_key
 
 
@@ -28,7 +28,7 @@ def title_columns(titles: DataFrame, *kept: str, **derived: Column) -> DataFrame
 
 def with_site(facts: DataFrame, sites: DataFrame, *kept: str, how: str = "inner", **derived: Column) -> DataFrame:
     """Add columns of each fact's site. By default, facts without a site drop out."""
-    return facts.join(site_columns(sites, *kept, **derived), "site_id", how)
+    return facts.join(broadcast_if_small(site_columns(sites, *kept, **derived)), "site_id", how)
 
 
 def on_channels(
@@ -40,12 +40,13 @@ def on_channels(
 
 def with_title(facts: DataFrame, titles: DataFrame, *kept: str, how: str = "inner", **derived: Column) -> DataFrame:
     """Add columns of each fact's title, whoever owns it. By default, facts without a title drop out."""
-    return facts.join(title_columns(titles, *kept, **derived), "title_id", how)
+    return facts.join(broadcast_if_small(title_columns(titles, *kept, **derived)), "title_id", how)
 
 
 def with_own_title(facts: DataFrame, titles: DataFrame, *kept: str, **derived: Column) -> DataFrame:
     """The facts whose title belongs to their own tenant, with columns of that title."""
-    return facts.join(title_columns(titles, "company_id", *kept, **derived), ["company_id", "title_id"])
+    owned = title_columns(titles, "company_id", *kept, **derived)
+    return facts.join(broadcast_if_small(owned), ["company_id", "title_id"])
 
 
 def on_tracking_list(titles: DataFrame, name: str) -> DataFrame:

@@ -85,7 +85,7 @@ def export_days(export: Export, matches: DataFrame, period: Period) -> DataFrame
         label = folder["export_day"]
         return period == ALL_TIME or (label != UNDATED and period.covers(Period.days(date.fromisoformat(label))))
 
-    export.write_delimited(dated, ["basis", "export_day"], replacing=in_period)
+    export.write_extracts(dated, ["basis", "export_day"], replacing=in_period)
     lines = export.read_lines(in_period).where(F.col("line") != "\t".join(names))
     return lines.withColumn("fields", F.split("line", "\t")).select(
         *(F.regexp_extract("file", rf".*/{level}=([^/]+)/", 1).alias(level) for level in ("basis", "export_day")),

@@ -92,13 +92,11 @@ class Run:
         self._replace(self.table(mart), mart, rows, where)
         return self.read(mart) if where is None else self.read(mart).where(where)
 
-    def export_per_tenant(
-        self, name: str, rows: DataFrame, order_by: Sequence[str], columns: Sequence[str] | None = None
-    ) -> None:
+    def export_per_tenant(self, name: str, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Replace the delimited export of each of the run's tenants, one folder each."""
         chosen = self.settings.tenants
         replacing = None if chosen is None else lambda folder: int(folder["company_id"]) in chosen
-        self.export(name).write_delimited(rows, ["company_id"], order_by, columns, replacing)
+        self.export(name).write_delimited(rows, ["company_id"], order_by, replacing)
 
     def alert(self, mart: Mart, failures: DataFrame, message: Column) -> None:
         """Record the failures of a check with an `alert` text each, in place of those an earlier run found."""

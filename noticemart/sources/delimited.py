@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,32 +54,31 @@ def parse_extracts(files: DataFrame, field_list: str, required: Sequence[str] =
     """Type the data lines of tab-separated files. Quotes and backslashes are ordinary, and nothing is trimmed.
 
     Returns every line with its `file_path`, `file_day`, `line_no`, the typed fields and a `reject_reason`, which is
-    null for a line that fits. A rejected line keeps its `raw_line` and has null fields.
+    null for a line that fits. A rejected line keeps its `raw_line`.
     """
     kinds = parse_field_list(field_list)
-    raw = {name: F.get("_fields", position) for position, name in enumerate(kinds)}
-
-    def says_null(name: str) -> Column:
-        return raw[name].isin(NULL_TEXT, ZERO_TIME) if kinds[name] == "timestamp" else raw[name] == NULL_TEXT
-
-    split = computed_once(data_lines(files.select("file_path", "file_day", "body")), {"_fields": F.split("line", "\t")})
-    values = {name: F.when(~says_null(name), _FIELD_TYPES[kind][1](raw[name])) for name, kind in kinds.items()}
-    typed = computed_once(split, values)
+    texts = {name: F.col(f"_text_{name}") for name in kinds}
+
+    def text_unless_null(position: int, kind: str) -> Column:
+        field = F.get("_fields", position)
+        return F.when(~field.isin([NULL_TEXT, ZERO_TIME] if kind == "timestamp" else [NULL_TEXT]), field)
+
+    # Three small steps generate code that the JVM will compile; one large expression would be left to its interpreter.
+    steps = [
+        {"_fields": F.split("line", "\t")},
+        {f"_text_{name}": text_unless_null(position, kinds[name]) for position, name in enumerate(kinds)},
+        {name: _FIELD_TYPES[kind][1](texts[name]) for name, kind in kinds.items()},
+    ]
+    typed = reduce(computed_once, steps, data_lines(files.select("file_path", "file_day", "body")))
     field_count = F.size("_fields")
-    reason = F.coalesce(
-        F.when(field_count != len(kinds), F.format_string(f"%d fields instead of {len(kinds)}", field_count)),
-        *(F.when(F.col(name).isNull() & ~says_null(name), f"{name} is no {kind}") for name, kind in kinds.items()),
-        *(F.when(F.col(name).isNull(), f"{name} is null") for name in required),
-    )
-    fits = F.col("reject_reason").isNull()
-    return typed.withColumn("reject_reason", reason).select(
-        "file_path",
-        "file_day",
-        "line_no",
-        *(F.when(fits, F.col(name)).alias(name) for name in kinds),
-        "reject_reason",
-        F.when(~fits, F.col("line")).alias("raw_line"),
-    )
+    reason = F.when(field_count != len(kinds), F.concat(field_count, F.lit(f" fields instead of {len(kinds)}")))
+    for name, kind in kinds.items():
+        reason = reason.when(F.col(name).isNull() & texts[name].isNotNull(), f"{name} is no {kind}")
+    for name in required:
+        reason = reason.when(F.col(name).isNull(), f"{name} is null")
+    raw_line = F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("raw_line")
+    judged = computed_once(typed, {"reject_reason": reason})
+    return judged.select("file_path", "file_day", "line_no", *kinds, "reject_reason", raw_line)
 
 
 def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,29 +91,30 @@ def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def extracts_as_json(files: DataFrame) -> DataFrame:
     """One JSON object per data line, from the names in its own file's header to the untouched text of its fields.
 
-    A name without a field gets JSON null, and surplus fields are listed under `SURPLUS_KEY`. Where a name repeats,
-    the last wins. Two more keys name the source file and line.
+    A name without a field gets JSON null, and surplus fields are listed under `SURPLUS_KEY`. Two more keys name the
+    source file and line. A name that one of these keys or a later column also has is followed by a tab and its
+    position, which no other name can contain.
     """
-    named = files.select("file_path", F.substring_index("body", "\n", 1).alias("header"), "body")
-    split = data_lines(named).withColumns({"names": F.split("header", "\t"), "fields": F.split("line", "\t")})
-    names, fields = F.col("names"), F.col("fields")
-
-    def entry(key: Column, value: Column) -> Column:
-        return F.struct(key.alias("key"), value.cast("variant").alias("value"))
-
-    has_surplus = F.size(fields) > F.size(names)
-
-    def is_shadowed(name: Column, position: Column) -> Column:
-        repeats = F.array_contains(F.slice(names, position + 2, F.size(names)), name)
-        return repeats | name.isin(SOURCE_FILE_KEY, SOURCE_LINE_KEY) | (has_surplus & (name == SURPLUS_KEY))
-
-    own = F.transform(names, lambda name, at: F.when(~is_shadowed(name, at), entry(name, F.get(fields, at))))
-    added = F.array(
-        F.when(has_surplus, entry(F.lit(SURPLUS_KEY), F.slice(fields, F.size(names) + 1, F.size(fields)))),
-        entry(F.lit(SOURCE_FILE_KEY), F.col("file_path")),
-        entry(F.lit(SOURCE_LINE_KEY), F.col("line_no").cast("string")),
+    header = F.col("header")
+
+    def unique(name: Column, position: Column) -> Column:
+        repeats = F.array_contains(F.slice(header, position + 2, F.size(header)), name)
+        is_taken = repeats | name.isin(SOURCE_FILE_KEY, SOURCE_LINE_KEY, SURPLUS_KEY)
+        return F.when(is_taken, F.concat_ws("\t", name, position + 1)).otherwise(name)
+
+    headed = files.withColumn("header", F.split(F.substring_index("body", "\n", 1), "\t"))
+    named = headed.select("file_path", F.transform(header, unique).alias("names"), "body")
+    split = computed_once(data_lines(named), {"fields": F.split("line", "\t")})
+    width, fields = F.size("names"), F.col("fields")
+    padded = F.slice(F.concat(fields, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
+    keys = F.concat("names", F.lit([SOURCE_FILE_KEY, SOURCE_LINE_KEY]))
+    values = F.concat(padded, F.array("file_path", F.col("line_no").cast("string")))
+    surplus = F.slice(fields, width + 1, F.size(fields)).cast("variant")
+    with_surplus = F.map_from_arrays(
+        F.array_append(keys, SURPLUS_KEY), F.concat(values.cast("array<variant>"), F.array(surplus))
     )
-    return split.select(F.to_json(F.map_from_entries(F.array_compact(F.concat(own, added)))).alias("json"))
+    json = F.when(F.size(fields) > width, F.to_json(with_surplus)).otherwise(F.to_json(F.map_from_arrays(keys, values)))
+    return split.select(json.alias("json"))
 
 
 def as_extract_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -37,7 +37,6 @@ class Export(VersionedFolder):
         rows: DataFrame,
         split_by: Sequence[str] = (),
         order_by: Sequence[str] = (),
-        columns: Sequence[str] | None = None,
         replacing: FolderFilter | None = None,
     ) -> None:
         """Write tab-separated text. Tabs and line breaks in a value become spaces, so a row is always one line.
@@ -46,20 +45,22 @@ class Export(VersionedFolder):
             split_by: columns whose values name one folder each, instead of appearing in the files.
             order_by: the order of the rows when a folder's files are read in name order. A large folder is
                 spread over many files and tasks.
-            columns: the columns to show; by default all but `split_by`.
             replacing: given a folder's values, whether this export covers it; by default it covers all.
                 A covered folder for which there are no new rows disappears.
         """
         if order_by:
             rows = rows.orderBy(*split_by, *order_by)
-        elif split_by:
-            rows = rows.hint("rebalance", *split_by)
-        shown = columns or [name for name in rows.columns if name not in split_by]
+        shown = [name for name in rows.columns if name not in split_by]
         as_text = {"string": single_line, "timestamp_ntz": time_text}
         types = dict(rows.dtypes)
         lines = rows.select(*split_by, *(as_text.get(types[name], F.col)(name).alias(name) for name in shown))
         self._replace(lines.write.format("csv").options(**_PLAIN_TEXT), split_by, replacing)
 
+    def write_extracts(self, fields: DataFrame, split_by: Sequence[str], replacing: FolderFilter) -> None:
+        """Like `write_delimited`, in no order, for bulk text that is already free of tabs and line breaks."""
+        balanced = fields.hint("rebalance", *split_by)
+        self._replace(balanced.write.format("csv").options(**_PLAIN_TEXT), split_by, replacing)
+
     def write_lines(self, lines: DataFrame) -> None:
         """Replace the export by the values of a single text column, one per line."""
         self._replace(lines.write.format("text").option("lineSep", "\n"), (), None)

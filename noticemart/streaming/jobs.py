@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from noticemart.functions.text import fold_or_unknown
 from noticemart.operators.windows import latest_per_key
-from noticemart.periods import ALL_TIME, Period
+from noticemart.periods import Period
 from noticemart.plans.dashboard.hosted import view_totals
 from noticemart.plans.loads.extracts import EXTRACT_KIND, parse_match_extracts
 from noticemart.plans.loads.mirror import MIRROR_FIELDS, STATE_ORDER
@@ -108,24 +108,24 @@ def stream_peer_counts(
 ) -> DataFrame:
     """Distinct and noticed peer sightings per day and country. A sighting that is delivered again counts once.
 
-    Each batch adds its unseen ids to a stored ledger and recounts its days from there. Copies of a sighting share its
-    day, so only the ledger's months that the batch touches are searched.
+    Each batch adds its unseen sightings to a stored ledger, and upserts its days as recounted from there. Copies of a
+    sighting share its day, so only those days of the ledger are searched.
     """
     run = Run.start(spark, data_dir, output_dir, settings)
     ledger, counts = run.table(SEEN_SIGHTINGS), run.table(PEER_COUNTS)
     key = ["company_id", "report_day", "country"]
 
     def store(sightings: DataFrame, _: int) -> None:
-        distinct = materialize(sightings.distinct())
-        ledger.insert_missing(distinct, ["report_day", "id"])
-        days = [day for (day,) in distinct.select("report_day").distinct().collect()]
-        changed = (
-            ledger.read(Period.days(min(days), max(days)) if days else ALL_TIME)
-            .where(F.col("report_day").isin(days))
-        )
-        counts.upsert(
-            changed.groupBy(*key).agg(F.count("*").alias("sightings"), F.count_if("noticed").alias("noticed")), key
-        )
+        days = [day for (day,) in sightings.select("report_day").distinct().collect()]
+        span = Period.days(min(days, default=settings.as_of), max(days, default=settings.as_of))
+        on_those_days = F.col("report_day").isin(days)
+        unseen = sightings.distinct()
+        if ledger.exists():
+            unseen = unseen.join(ledger.read(span).where(on_those_days), sightings.columns, "left_anti")
+        ledger.append(unseen)
+        seen = ledger.read(span).where(on_those_days)
+        recounted = seen.groupBy(*key).agg(F.count("*").alias("sightings"), F.count_if("noticed").alias("noticed"))
+        counts.replace(recounted, span, on_those_days)
 
     sightings = dated(arrivals(spark, data_dir, "p2p_sightings", files_per_batch), "created_at", settings).select(
         "id", "company_id", "report_day",

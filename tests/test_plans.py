@@ -75,6 +75,13 @@ def test_zero_filled_and_windowed_reports_need_no_cross_join_and_no_python(sourc
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan_of(report(sources)))
 
 
+def test_a_dimension_is_broadcast_only_within_the_size_limit(configure, sources, plan_of):
+    configure(AS_IF_LARGE)
+    matches, site_table = sources.matched_videos, sources.sites
+    assert "BroadcastHashJoin" in plan_of(matches.join(joins.broadcast_if_small(site_table), "id"))
+    assert "BroadcastHashJoin" not in plan_of(matches.join(joins.broadcast_if_small(site_table, max_bytes=100), "id"))
+
+
 @pytest.mark.parametrize(
     "join",
     [

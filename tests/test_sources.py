@@ -93,9 +93,9 @@ def test_json_lines_keep_missing_and_surplus_fields(spark):
     converted = delimited.extracts_as_json(one_file(spark, 'a\tb\ta\n1\tNULL\t"é😀\n\n2\n3\t\tz\tx\t'))
     objects = sorted((json.loads(line) for (line,) in converted.collect()), key=lambda item: item["_source_line"])
     assert objects == [
-        {"a": '"é😀', "b": "NULL", "_source_file": "f", "_source_line": "2"},
-        {"a": None, "b": None, "_source_file": "f", "_source_line": "4"},
-        {"a": "z", "b": "", "null": ["x", ""], "_source_file": "f", "_source_line": "5"},
+        {"a\t1": "1", "a": '"é😀', "b": "NULL", "_source_file": "f", "_source_line": "2"},
+        {"a\t1": "2", "a": None, "b": None, "_source_file": "f", "_source_line": "4"},
+        {"a\t1": "3", "a": "z", "b": "", "null": ["x", ""], "_source_file": "f", "_source_line": "5"},
     ]
 
 
