@@ -53,13 +53,13 @@ def _arrow_schema(ddl: str) -> pa.Schema:
 
 def arrow_table(ddl: str, rows: Iterable[Mapping]) -> pa.Table:
     """Times, dates and decimals may be given as text."""
-    schema = _arrow_schema(ddl)
+    schema, rows = _arrow_schema(ddl), list(rows)
 
-    def value(row: Mapping, field: pa.Field):
-        given = row.get(field.name)
-        return _FROM_TEXT[field.type](given) if isinstance(given, str) and field.type in _FROM_TEXT else given
+    def values(field: pa.Field) -> list:
+        name, from_text = field.name, _FROM_TEXT.get(field.type, str)
+        return [from_text(given) if isinstance(given := row.get(name), str) else given for row in rows]
 
-    return pa.Table.from_pylist([{field.name: value(row, field) for field in schema} for row in rows], schema)
+    return pa.Table.from_pydict({field.name: values(field) for field in schema}, schema)
 
 
 def frame(spark: SparkSession, ddl: str, *rows: tuple) -> DataFrame:

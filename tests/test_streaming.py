@@ -16,19 +16,30 @@ from tests.comparison import assert_matches_sql
 from tests.hostile_tables import HostileTables
 from tests.tables import extract, landed, rows_of
 
+# Each stream with the table it reads and the marts it writes, in order.
 STREAMS = {
-    "stream_match_mirror": "inbox_files",
-    "stream_view_ingest": "daily_views",
-    "stream_views_daily": "daily_views",
-    "stream_peer_counts": "p2p_sightings",
+    "stream_match_mirror": ("inbox_files", [jobs.REJECTED_STATES, jobs.MATCH_STATES]),
+    "stream_view_ingest": ("daily_views", [jobs.LATEST_VIEWS]),
+    "stream_views_daily": ("daily_views", [jobs.SITE_VIEWS]),
+    "stream_peer_counts": ("p2p_sightings", [jobs.SEEN_SIGHTINGS, jobs.PEER_COUNTS]),
 }
 
 
+def crash_after_changing(mart: Mart):
+    publish = StoredTable._publish
+
+    def publish_and_crash(table, *arguments):
+        publish(table, *arguments)
+        if table.path.endswith(mart.name):
+            raise ConnectionError("cluster lost")
+
+    return publish_and_crash
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_a_crash_after_storing_one_change_nothing(
-    spark, tables, tmp_path, output_dir, monkeypatch, name
-):
-    job, table = getattr(jobs, name), f"{STREAMS[name]}.parquet"
+def test_shuffled_batches_and_crashes_change_nothing(spark, tables, tmp_path, output_dir, monkeypatch, name):
+    source, written = STREAMS[name]
+    job, table = getattr(jobs, name), f"{source}.parquet"
     rows = pq.read_table(f"{HostileTables(seed=3).write(tables)}/{table}")
     order = random.Random(3).sample(range(len(rows)), len(rows))
     landing = tmp_path / "landing"
@@ -37,16 +48,11 @@ def test_shuffled_batches_and_a_crash_after_storing_one_change_nothing(
     def deliver(part: int) -> None:
         pq.write_table(rows.take(order[part::3]), landing / table / f"{part}.parquet")
 
-    merge = StoredTable.merge
-
-    def merge_and_crash(*arguments):
-        merge(*arguments)
-        raise ConnectionError("cluster lost")
-
     deliver(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cluster lost"):
-        patch.setattr(StoredTable, "merge", merge_and_crash)
-        job(spark, str(landing), output_dir)
+    for mart in written:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cluster lost"):
+            patch.setattr(StoredTable, "_publish", crash_after_changing(mart))
+            job(spark, str(landing), output_dir)
     deliver(1)
     deliver(2)
     assert_matches_sql(job(spark, str(landing), output_dir, files_per_batch=1), statement(name), tables.path)
