@@ -9,7 +9,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from noticemart.operators.joins import per_key
+from noticemart.operators.joins import broadcast_if_small, per_key
 from noticemart.operators.windows import latest_per_key
 
 # Up to this many high-water marks become a filter on the scan; more are joined.
@@ -53,7 +53,7 @@ def upsert(
 
 def update_from(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Overwrite the source's columns on the target rows that share its key, nulls included. No row is added."""
-    joined = target.join(_packed(with_unique_keys(source, keys), keys, "_new"), list(keys), "left")
+    joined = target.join(broadcast_if_small(_packed(with_unique_keys(source, keys), keys, "_new")), list(keys), "left")
     new = F.col("_new")
     updates = {
         name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in source.columns if name not in keys

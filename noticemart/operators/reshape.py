@@ -16,7 +16,8 @@ SHEET_DAYS = tuple(f"d{day:02d}" for day in range(1, 32))
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).where(F.lit(False)).select(*columns)
 
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -23,7 +23,7 @@ from noticemart.functions.domain import (
 )
 from noticemart.functions.numbers import BYTES_PER_MIB, bucket_counts, or_zero, total, totals
 from noticemart.functions.text import UNKNOWN, first_filled, fold
-from noticemart.operators.joins import zero_fill
+from noticemart.operators.joins import broadcast_if_small, zero_fill
 from noticemart.operators.merge import upsert
 from noticemart.periods import Period
 from noticemart.plans.dimensions import latest_ranks, on_channels, with_own_title, with_site
@@ -181,7 +181,7 @@ def with_traffic_rank(cells: DataFrame, sites: DataFrame, stored: DataFrame | No
     the snapshot or has no rank yet.
     """
     newest = latest_ranks(sites)
-    ranked = cells.join(newest, "site_id", "left").withColumns(
+    ranked = cells.join(broadcast_if_small(newest), "site_id", "left").withColumns(
         {"site_rank": or_zero("site_rank"), "top_country": first_filled("top_country", F.lit(UNKNOWN))}
     )
     if stored is not None:

@@ -37,18 +37,16 @@ def refresh_matches(run: Run) -> DataFrame:
 
 
 def refresh_removals(run: Run) -> DataFrame:
-    """Recompute the found days of the run's period or, without a period, carry on from the last stored removal day.
+    """Carry a stored mart on from its last removal day, and recompute the found days of the run's period if it has one.
 
-    Each tenant's last stored day is computed again and upserted, so nothing is doubled or missed at the seam.
+    Carrying on comes first and covers every found day, because recomputing a period moves the last removal day too.
     """
-    matches, table = run.sources.matched_videos, run.table(REMOVALS)
-    if run.settings.period != ALL_TIME or not table.exists():
-        return run.publish(REMOVALS, hosted.removal_counts(matches, run.sources, run.settings))
-    last_day_start = shifted(F.max("takeoff_day").cast("timestamp_ntz"), -run.settings.hour_offset)
-    marks = run.read(REMOVALS).groupBy("company_id").agg(last_day_start.alias("takeoff_time"))
-    recent = past_marks(matches, marks, "company_id", inclusive=True)
-    table.upsert(hosted.removal_counts(recent, run.sources, run.settings), [*hosted.CELL, "takeoff_day"])
-    return run.read(REMOVALS)
+    is_stored = run.table(REMOVALS).exists()
+    if is_stored:
+        _continue_removals(run.during(ALL_TIME))
+    if is_stored and run.settings.period == ALL_TIME:
+        return run.read(REMOVALS)
+    return run.publish(REMOVALS, hosted.removal_counts(run.sources.matched_videos, run.sources, run.settings))
 
 
 def title_cells(run: Run, match_counts: DataFrame, feeds: Sequence[str] = TITLE_FEEDS) -> DataFrame:
@@ -126,3 +124,11 @@ def refresh_labels(mart: StoredTable, sites: DataFrame, titles: DataFrame) -> Da
     title_labels = title_columns(titles, tier=F.col("priority_type"))
     mart.overwrite(update_from(update_from(mart.read(), site_labels, ["site_id"]), title_labels, ["title_id"]))
     return mart.read()
+
+
+def _continue_removals(run: Run) -> None:
+    """Each tenant's last stored removal day is computed again and upserted, so nothing is doubled or missed."""
+    last_day_start = shifted(F.max("takeoff_day").cast("timestamp_ntz"), -run.settings.hour_offset)
+    marks = run.read(REMOVALS).groupBy("company_id").agg(last_day_start.alias("takeoff_time"))
+    recent = past_marks(run.sources.matched_videos, marks, "company_id", inclusive=True)
+    run.table(REMOVALS).upsert(hosted.removal_counts(recent, run.sources, run.settings), [*hosted.CELL, "takeoff_day"])

@@ -9,7 +9,7 @@ from noticemart.functions.dates import business_day
 from noticemart.functions.domain import alert_scheme_brand, canonical_title, is_home_peer
 from noticemart.functions.numbers import or_zero, total
 from noticemart.functions.text import fold
-from noticemart.operators.joins import per_key
+from noticemart.operators.joins import broadcast_if_small, per_key
 from noticemart.operators.reshape import align_measures
 from noticemart.operators.spines import each_value
 from noticemart.plans.dimensions import title_columns
@@ -30,7 +30,7 @@ def provider_counts(sources: SourceTables, settings: Settings) -> DataFrame:
     cell = ["company_id", "report_day", "title", "isp", "country", "is_home", "noticed"]
     counted = (
         _peer_events(sources.p2p_sightings, settings)
-        .join(titles.drop("tier"), "title_id")
+        .join(broadcast_if_small(titles.drop("tier")), "title_id")
         .withColumn("is_home", is_home_peer(settings))
         .groupBy(*cell)
         .agg(
@@ -38,7 +38,7 @@ def provider_counts(sources: SourceTables, settings: Settings) -> DataFrame:
             F.count("peer_ip_address").alias("ips"),
             F.count_distinct("torrent").alias("hashes"),
         )
-        .join(titles.drop("title_id").distinct(), ["title", "tier_number"])
+        .join(broadcast_if_small(titles.drop("title_id").distinct()), ["title", "tier_number"])
     )
     is_cas = alert_scheme_brand("isp", settings).isNotNull()
     return counted.select(*cell, is_cas.alias("is_cas"), "tier", "ips", "hashes")

@@ -74,7 +74,7 @@ def heavy_swarms(sightings: DataFrame, settings: Settings) -> DataFrame:
         known.groupBy("month", F.lower("protocol_hash").alias("protocol_hash"))
         .agg(F.count("*").alias("sightings"))
     )
-    months = swarms.groupBy("month").agg(total("sightings").alias("month_sightings"))
-    return label_months(
-        swarms.join(months, "month").where(F.col("sightings") * 100 >= F.col("month_sightings") * HEAVY_PERCENT)
-    )
+    # One row per month, so the calendar bounds this broadcast.
+    months = F.broadcast(swarms.groupBy("month").agg(total("sightings").alias("month_sightings")))
+    is_heavy = F.col("sightings") * 100 >= F.col("month_sightings") * HEAVY_PERCENT
+    return label_months(swarms.join(months, "month").where(is_heavy))

@@ -65,8 +65,8 @@ def title_families(sources: SourceTables, settings: Settings) -> DataFrame:
     )
     titles = materialize(zero_fill(named.join(canonical, ["company_id", "name"]), infringing, ["title_id"]))
     family = ["company_id", "canonical"]
-    families = titles.groupBy(*family).agg(
-        F.count("*").alias("family_titles"), total("own_infringing").alias("family_infringing")
+    families = per_key(
+        titles, family, F.count("*").alias("family_titles"), total("own_infringing").alias("family_infringing")
     )
     return titles.join(families, family).select(
         "title_id", *family, "own_infringing", "family_titles", "family_infringing"

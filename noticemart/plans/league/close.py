@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,83 +18,143 @@ from noticemart.runs import Mart, Run
 Stage = Callable[[Run], DataFrame]
 
 
-def stages(adjust_takedowns: bool) -> dict[str, Stage]:
-    """The archive first, then cubes and detail for twelve months, then the reports of the month being closed."""
-    groundwork = {
-        marts.HOSTED_CUBE: lambda run: cubes.hosted_cube(run.sources, run.settings),
-        marts.PEER_CUBE: lambda run: cubes.peer_cube(run.sources, run.settings),
-        marts.SITE_DETAIL: lambda run: sites.site_detail(run.read(marts.HOSTED_CUBE), run.sources, run.settings),
-        marts.PANEL_DETAIL: lambda run: providers.panel_detail(run.read(marts.PEER_CUBE), run.settings),
-        marts.TITLE_DETAIL: lambda run: titles.title_detail(
-            run.read(marts.HOSTED_CUBE), run.read(marts.PEER_CUBE), run.settings
-        ),
-        marts.CONSUMPTION_DETAIL: lambda run: consumption.consumption_detail(
-            run.sources, run.read(marts.PEER_CUBE), run.settings
-        ),
-    }
-    reports = {
-        "site_league_monthly": _report(marts.publish_site_league, marts.SITE_DETAIL),
-        "torrent_hosts_monthly": marts.publish_torrent_hosts,
-        "isp_league_monthly": _report(marts.publish_provider_league, marts.PANEL_DETAIL),
-        "title_league_monthly": _report(marts.publish_title_league, marts.TITLE_DETAIL),
-        "top_consumption": _yearly_report(marts.publish_top_consumption, marts.CONSUMPTION_DETAIL),
-        "estimated_summary_monthly": _report(marts.publish_summary, marts.CONSUMPTION_DETAIL),
-        "site_league_yearly": _yearly_report(marts.publish_site_years, marts.SITE_DETAIL),
-        "torrent_hosts_yearly": marts.publish_torrent_years,
-        "title_league_yearly": _yearly_report(marts.publish_title_years, marts.TITLE_DETAIL),
-        "isp_league_yearly": _yearly_report(marts.publish_provider_years, marts.PANEL_DETAIL),
-    }
-    if adjust_takedowns:
-        reports["takedown_adjustment"] = _report(marts.apply_takedown_policy, marts.HOSTED_CUBE)
-    return {"archive": _archive, **{mart.name: _groundwork(mart, plan) for mart, plan in groundwork.items()}, **reports}
-
-
-def control_totals(run: Run, adjust_takedowns: bool) -> DataFrame:
-    """Per report and tenant, the published rows of the month and the sum of their leading measure."""
-    site_league, is_torrent = run.read(marts.SITE_LEAGUE), marts.is_torrent_channel()
-    published = {
-        "site_league_monthly": (site_league.where(~is_torrent), "infringing"),
-        "torrent_hosts_monthly": (site_league.where(is_torrent), "infringing"),
-        "isp_league_monthly": (run.read(marts.PROVIDER_LEAGUE), "ips"),
-        "title_league_monthly": (run.read(marts.TITLE_LEAGUE), "infringing"),
-        "top_consumption": (run.read(marts.TOP_CONSUMPTION), "consumption"),
-        "estimated_summary_monthly": (run.read(marts.SUMMARY), "estimated"),
-        "site_league_yearly": (run.read(marts.SITE_YEARS), "infringing"),
-        "torrent_hosts_yearly": (run.read(marts.TORRENT_YEARS), "hashes"),
-        "title_league_yearly": (run.read(marts.TITLE_YEARS), "infringing"),
-        "isp_league_yearly": (run.read(marts.PROVIDER_YEARS), "ips"),
-    }
-    if adjust_takedowns:
-        published["takedown_adjustment"] = (site_league.where(~is_torrent), "takedowns")
-    measured = stack(
-        rows.select(F.lit(report).alias("report"), "company_id", F.col(measure).cast(ESTIMATE).alias("total"))
-        for report, (rows, measure) in published.items()
-    )
-    return measured.groupBy("report", "company_id").agg(
-        F.count("*").alias("row_count"), F.sum("total").cast("double").alias("total")
-    )
+@dataclass(frozen=True)
+class Report:
+    """How a report is published and read back, and the measure that its control total sums."""
+
+    name: str
+    publish: Stage
+    read: Stage
+    measure: str
 
 
 def _with_earlier_months(run: Run) -> Run:
     return run.during(years_ending_in(run.settings.period))
 
 
-def _archive(run: Run) -> DataFrame:
-    copies = [run.archive(mart) for mart in marts.PUBLISHED]
-    return stack([run.spark.range(0).select(), *(copy.read().select() for copy in copies if copy.exists())])
+def _from_month(detail: Mart, publish: Callable[[Run, DataFrame], DataFrame]) -> Stage:
+    return lambda run: publish(run, run.read(detail))
+
 
+def _from_year(detail: Mart, publish: Callable[[Run, DataFrame], DataFrame]) -> Stage:
+    return lambda run: publish(run, _with_earlier_months(run).read(detail))
 
-def _groundwork(mart: Mart, plan: Stage) -> Stage:
-    def store(run: Run) -> DataFrame:
-        widened = _with_earlier_months(run)
-        return widened.publish(mart, plan(widened))
 
-    return store
+def _stored(mart: Mart) -> Stage:
+    return lambda run: run.read(mart)
+
+
+# The cubes and the detail, which are rebuilt for the month and the eleven before it.
+GROUNDWORK: dict[Mart, Stage] = {
+    marts.HOSTED_CUBE: lambda run: cubes.hosted_cube(run.sources, run.settings),
+    marts.PEER_CUBE: lambda run: cubes.peer_cube(run.sources, run.settings),
+    marts.SITE_DETAIL: lambda run: sites.site_detail(run.read(marts.HOSTED_CUBE), run.sources, run.settings),
+    marts.PANEL_DETAIL: lambda run: providers.panel_detail(run.read(marts.PEER_CUBE), run.settings),
+    marts.TITLE_DETAIL: lambda run: titles.title_detail(
+        run.read(marts.HOSTED_CUBE), run.read(marts.PEER_CUBE), run.settings
+    ),
+    marts.CONSUMPTION_DETAIL: lambda run: consumption.consumption_detail(
+        run.sources, run.read(marts.PEER_CUBE), run.settings
+    ),
+}
+
+REPORTS = (
+    Report(
+        "site_league_monthly",
+        publish=_from_month(marts.SITE_DETAIL, marts.publish_site_league),
+        read=marts.published_site_league,
+        measure="infringing",
+    ),
+    Report(
+        "torrent_hosts_monthly",
+        publish=marts.publish_torrent_hosts,
+        read=marts.published_torrent_hosts,
+        measure="hashes",
+    ),
+    Report(
+        "isp_league_monthly",
+        publish=_from_month(marts.PANEL_DETAIL, marts.publish_provider_league),
+        read=_stored(marts.PROVIDER_LEAGUE),
+        measure="ips",
+    ),
+    Report(
+        "title_league_monthly",
+        publish=_from_month(marts.TITLE_DETAIL, marts.publish_title_league),
+        read=_stored(marts.TITLE_LEAGUE),
+        measure="infringing",
+    ),
+    Report(
+        "top_consumption",
+        publish=_from_year(marts.CONSUMPTION_DETAIL, marts.publish_top_consumption),
+        read=_stored(marts.TOP_CONSUMPTION),
+        measure="consumption",
+    ),
+    Report(
+        "estimated_summary_monthly",
+        publish=_from_month(marts.CONSUMPTION_DETAIL, marts.publish_summary),
+        read=_stored(marts.SUMMARY),
+        measure="estimated",
+    ),
+    Report(
+        "site_league_yearly",
+        publish=_from_year(marts.SITE_DETAIL, marts.publish_site_years),
+        read=_stored(marts.SITE_YEARS),
+        measure="infringing",
+    ),
+    Report(
+        "torrent_hosts_yearly",
+        publish=marts.publish_torrent_years,
+        read=_stored(marts.TORRENT_YEARS),
+        measure="hashes",
+    ),
+    Report(
+        "title_league_yearly",
+        publish=_from_year(marts.TITLE_DETAIL, marts.publish_title_years),
+        read=_stored(marts.TITLE_YEARS),
+        measure="infringing",
+    ),
+    Report(
+        "isp_league_yearly",
+        publish=_from_year(marts.PANEL_DETAIL, marts.publish_provider_years),
+        read=_stored(marts.PROVIDER_YEARS),
+        measure="ips",
+    ),
+)
+
+# Optional, and last because it changes the published site league.
+TAKEDOWN_POLICY = Report(
+    "takedown_adjustment",
+    publish=_from_month(marts.HOSTED_CUBE, marts.apply_takedown_policy),
+    read=marts.published_site_league,
+    measure="takedowns",
+)
+
+
+def stages(reports: Sequence[Report]) -> dict[str, Stage]:
+    """The archive first, then the groundwork, then the reports."""
+    groundwork = {mart.name: partial(_rebuild, mart) for mart in GROUNDWORK}
+    return {"archive": _archive, **groundwork, **{report.name: report.publish for report in reports}}
+
+
+def control_totals(run: Run, reports: Sequence[Report]) -> DataFrame:
+    """Per report and tenant, the published rows of the month and the sum of their measure."""
+    measured = stack(
+        report.read(run).select(
+            F.lit(report.name).alias("report"), "company_id", F.col(report.measure).cast(ESTIMATE).alias("total")
+        )
+        for report in reports
+    )
+    return measured.groupBy("report", "company_id").agg(
+        F.count("*").alias("row_count"), F.sum("total").cast("double").alias("total")
+    )
 
 
-def _report(publish: Callable[[Run, DataFrame], DataFrame], detail: Mart) -> Stage:
-    return lambda run: publish(run, run.read(detail))
+def _archive(run: Run) -> DataFrame:
+    """Returns one row, without columns, for each row in the archive."""
+    copies = [run.archive(mart) for mart in marts.PUBLISHED]
+    return stack([run.spark.range(0).select(), *(copy.read().select() for copy in copies if copy.exists())])
 
 
-def _yearly_report(publish: Callable[[Run, DataFrame], DataFrame], detail: Mart) -> Stage:
-    return lambda run: publish(run, _with_earlier_months(run).read(detail))
+def _rebuild(mart: Mart, run: Run) -> DataFrame:
+    widened = _with_earlier_months(run)
+    return widened.publish(mart, GROUNDWORK[mart](widened))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticemart.operators.reshape import stack
 from noticemart.periods import ALL_TIME, Period
 from noticemart.plans.league import close, consumption, corrections, cubes, marts, providers, sites, titles
 from noticemart.plans.league.years import years_ending_in
@@ -34,8 +35,9 @@ def monthly_close_run(
     check_schemas(spark, data_dir, *CLOSE_SOURCES)
     month = Period.last_month(settings.as_of) if settings.period == ALL_TIME else settings.period.whole_months()
     run = Run.start(spark, data_dir, output_dir, settings.during(month))
-    run.execute("monthly_close_run", close.stages(adjust_takedowns))
-    return close.control_totals(run, adjust_takedowns)
+    reports = (*close.REPORTS, close.TAKEDOWN_POLICY) if adjust_takedowns else close.REPORTS
+    run.execute("monthly_close_run", close.stages(reports))
+    return close.control_totals(run, reports)
 
 
 def noticed_cube(
@@ -87,7 +89,7 @@ def site_league_monthly(
     run.execute(
         "site_league_monthly", {"publish": lambda _: marts.publish_site_league(run, _site_detail(run, delistings))}
     )
-    return run.read(marts.SITE_LEAGUE).where(~marts.is_torrent_channel()).select(*sites.LEAGUE_COLUMNS)
+    return marts.published_site_league(run).select(*sites.LEAGUE_COLUMNS)
 
 
 def site_league_yearly(

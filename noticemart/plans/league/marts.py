@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from noticemart.plans.league import consumption, providers, sites, titles, torrents
 from noticemart.plans.league.years import year_ends, years_ending_in
 from noticemart.runs import Mart, Run, daily, monthly
+from noticemart.sources.marts import StoredTable
 
 HOSTED_CUBE = daily("noticed_cube")
 PEER_CUBE = daily("p2p_cube")
@@ -49,6 +50,14 @@ def over_its_years(run: Run) -> Run:
     return run.during(years_ending_in(year_ends(run.settings)))
 
 
+def published_site_league(run: Run) -> DataFrame:
+    return run.read(SITE_LEAGUE).where(~is_torrent_channel())
+
+
+def published_torrent_hosts(run: Run) -> DataFrame:
+    return torrents.from_site_league(run.read(SITE_LEAGUE).where(is_torrent_channel()))
+
+
 def publish_site_league(run: Run, detail: DataFrame) -> DataFrame:
     league = sites.unadjusted(sites.monthly_league(detail, run.sources.sites))
     return run.publish(SITE_LEAGUE, league, ~is_torrent_channel()).select(*sites.LEAGUE_COLUMNS)
@@ -58,7 +67,7 @@ def complete_site_league(run: Run, detail: DataFrame) -> DataFrame:
     """Publish the months of `detail` that are not published yet, and return the run's published rows."""
     league = sites.unadjusted(sites.monthly_league(detail, run.sources.sites))
     run.table(SITE_LEAGUE).insert_missing(league, ["company_id", "ym", "channel"])
-    return run.read(SITE_LEAGUE).where(~is_torrent_channel())
+    return published_site_league(run)
 
 
 def publish_site_years(run: Run, detail: DataFrame) -> DataFrame:
@@ -70,8 +79,8 @@ def publish_site_years(run: Run, detail: DataFrame) -> DataFrame:
 
 def publish_torrent_hosts(run: Run) -> DataFrame:
     hosts = torrents.monthly_hosts(run.sources.matched_videos, run.settings)
-    published = run.publish(SITE_LEAGUE, sites.unadjusted(torrents.as_site_league(hosts)), is_torrent_channel())
-    return torrents.from_site_league(published)
+    run.publish(SITE_LEAGUE, sites.unadjusted(torrents.as_site_league(hosts)), is_torrent_channel())
+    return published_torrent_hosts(run)
 
 
 def publish_torrent_years(run: Run) -> DataFrame:
@@ -120,7 +129,7 @@ def publish_summary(run: Run, detail: DataFrame) -> DataFrame:
 
 def apply_takedown_policy(run: Run, hosted_cube: DataFrame) -> DataFrame:
     """Adjust the takedowns of the published site league in place, and keep the changed rows for audit."""
-    published = run.read(SITE_LEAGUE).where(~is_torrent_channel())
+    published = published_site_league(run)
     adjusted = sites.adjust_takedowns(published, hosted_cube, run.settings)
     stored = run.publish(SITE_LEAGUE, adjusted, ~is_torrent_channel()).select(*ADJUSTMENT_COLUMNS)
     is_changed = (F.col("takedowns") != F.col("raw_takedowns")) | F.col("substituted") | F.col("capped")

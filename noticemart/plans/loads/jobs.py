@@ -49,7 +49,7 @@ def match_mirror_sync(
 
     A mirror that does not exist yet starts from the newest state of each match in the extracts.
     """
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     table = run.table(mirror.MIRROR)
     if not table.exists():
         accepted, _ = delimited.split_rejects(extracts.parse_match_extracts(_landed(run, extracts.EXTRACT_KIND)))
@@ -78,7 +78,7 @@ def estimate_documents_load(
 
     Rejected lines are quarantined, and the run log has their number. Returns the daily roll-up.
     """
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     parsed = materialize(estimates.parse_documents(_landed(run, "estimate_documents", folder)))
     valid, rejected = delimited.split_rejects(parsed)
 
@@ -101,7 +101,7 @@ def warehouse_daily_export(
 
     Returns each written line's id and the fields that sanitising affects most, as read back.
     """
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     matches, export = run.sources.matched_videos.drop("torrent_urls"), run.export("matches_daily")
     written = extracts.export_days(export, matches, settings.period)
     run.export("matches_daily/schema").write_lines(
@@ -116,7 +116,7 @@ def dimension_sync(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Refresh the site, title and country dimensions. Entries that left the source stay, with their old stamp."""
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     refreshed = []
     for name, entries in dimensions.DIMENSIONS.items():
         table = run.table(Mart(f"{name}_dimension"))
@@ -137,7 +137,7 @@ def p2p_history_backfill(
 
     `more_stores` are the Parquet paths of further shards or archives; one that is named twice is still read once.
     """
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     stores = dict.fromkeys(path.rstrip("/") for path in (table_path(data_dir, "p2p_sightings"), *more_stores))
     sightings = stack(spark.read.schema(SCHEMAS["p2p_sightings"]).parquet(path) for path in stores)
     manifest = run.table(history.MANIFEST)
@@ -164,7 +164,8 @@ def site_rank_backfill(
 ) -> DataFrame:
     """Give the rank history the newest snapshot's values on every site-day up to `last_day` that it lacks."""
     days = settings.period.intersect(Period.days(settings.history_start, last_day))
-    run, mart = Run.start(spark, data_dir, output_dir, settings.during(days)), daily("site_rank_history")
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants().during(days))
+    mart = daily("site_rank_history")
     run.table(mart).insert_missing(ranks.latest_rank_each_day(run.sources, days), ["site_id", "report_day"])
     return run.read(mart)
 
@@ -173,7 +174,8 @@ def ticket_stats_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Add each new, well-formed file of ticket statistics to the metric table, and raise an alert for the others."""
-    run, mart = Run.start(spark, data_dir, output_dir, DEFAULTS), Mart("ticket_stats")
+    run = Run.start(spark, data_dir, output_dir, DEFAULTS)
+    mart = Mart("ticket_stats")
     rows = materialize(tickets.ticket_rows(_landed(run, "ticket_stats", folder)))
     is_ok = F.col("status") == tickets.OK
     run.table(mart).insert_missing(rows.where(is_ok).drop("status"), ["file_path"])

@@ -11,7 +11,7 @@ from noticemart.functions.numbers import or_zero, totals
 from noticemart.operators.reshape import align_measures, day_sheet
 from noticemart.operators.spines import each_day, each_month
 from noticemart.plans.dimensions import site_columns, with_site
-from noticemart.plans.scope import dated, each_tenant, label_months, of_tenants, tenants
+from noticemart.plans.scope import dated, each_tenant, label_months, of_tenants
 from noticemart.settings import Settings
 from noticemart.sources.tables import SourceTables
 
@@ -29,11 +29,11 @@ def daily_log(sources: SourceTables, settings: Settings) -> DataFrame:
     matches = _listed_matches(sources, settings)
     noticed = dated(matches.where(is_infringing()), "first_send_notice_date", settings)
     parts = [
-        each_day(_tenant_sites(sources, settings), settings.period),
         noticed.select(*key, F.lit(1).alias("first_noticed")),
         _notice_activity(matches, sources.notice_items, key, ["match_id", "send_at"], settings),
     ]
-    return align_measures(parts, key).withColumn("total_mails", sum(F.col(stage) for stage in MAIL_STAGES))
+    days = each_day(_tenant_sites(sources, settings), settings.period)
+    return _summed_on(days, parts, key).withColumn("total_mails", sum(F.col(stage) for stage in MAIL_STAGES))
 
 
 def day_sheets(log: DataFrame, sites: DataFrame) -> DataFrame:
@@ -70,12 +70,9 @@ def scorecard(sources: SourceTables, settings: Settings) -> DataFrame:
             F.avg(_hours("first_send_notice_date", "takeoff_time")).alias("hours_to_removal"),
         )
     )
-    parts = [
-        each_month(_tenant_sites(sources, settings), settings.period),
-        speed,
-        _notice_activity(matches, sources.notice_items, key, ["match_id"], settings),
-    ]
-    return label_months(align_measures(parts, key)).select(
+    activity = _notice_activity(matches, sources.notice_items, key, ["match_id"], settings)
+    months = each_month(_tenant_sites(sources, settings), settings.period)
+    return label_months(_summed_on(months, [speed, activity], key)).select(
         "company_id", "site_id", "ym", "first_noticed", "hours_to_notice", "hours_to_removal",
         *MAIL_STAGES, "removed", "not_removed",
         or_zero(F.try_divide(100.0 * F.col("removed"), "not_removed")).alias("removed_vs_active"),
@@ -91,8 +88,13 @@ def _tenant_sites(sources: SourceTables, settings: Settings) -> DataFrame:
 
 
 def _listed_matches(sources: SourceTables, settings: Settings) -> DataFrame:
-    matches = with_site(of_tenants(sources.matched_videos, settings), _listed(sources.sites))
-    return matches.join(tenants(sources.titles, settings), "company_id", "left_semi")
+    return with_site(of_tenants(sources.matched_videos, settings), _listed(sources.sites))
+
+
+def _summed_on(expected: DataFrame, parts: list[DataFrame], key: list[str]) -> DataFrame:
+    """The parts' measures summed for exactly the expected keys, which leaves out companies that are no tenants."""
+    summed = align_measures([expected.withColumn("expected", F.lit(1)), *parts], key)
+    return summed.where(F.col("expected") > 0).drop("expected")
 
 
 def _notice_activity(

@@ -37,7 +37,7 @@ def ops_metric_sheet(
     """
     run_dates = [run_date] if run_date else _monthly_run_dates(settings)
     days = Period(min(run_dates), max(run_dates) + timedelta(days=1)).with_days_before(len(SHEET_DAYS))
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     feeds = (metrics.daily_volumes, metrics.low_compliance_sites, metrics.rolling_compliance)
     stored = _store_metrics(run, days.intersect(Period(end=max(run_dates))), *feeds)
     sheets = materialize(metrics.metric_sheets(stored, run_dates))
@@ -49,7 +49,7 @@ def ops_daily_volumes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Daily matches and notices in each channel, peer sightings and notices, and infringements on watched sites."""
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     return _store_metrics(run, settings.closed_days, metrics.daily_volumes)
 
 
@@ -57,7 +57,7 @@ def low_compliance_sites_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For each day, the number and share of sites that removed at most 80 percent of the week's infringements."""
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     return _store_metrics(run, settings.closed_days, metrics.low_compliance_sites)
 
 
@@ -65,7 +65,7 @@ def rolling_compliance_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For each day and hosting channel, the share removed within a seven-day window and the mean time it took."""
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     return metrics.compliance_rates(_store_metrics(run, settings.closed_days, metrics.rolling_compliance))
 
 
@@ -73,7 +73,8 @@ def channel_funnel_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per tenant, day and channel: what was discovered, found infringing, noticed and removed."""
-    run, mart = Run.start(spark, data_dir, output_dir, settings), daily("channel_funnel_daily")
+    run = Run.start(spark, data_dir, output_dir, settings)
+    mart = daily("channel_funnel_daily")
     run.table(mart).upsert(funnel.channel_funnel(run.sources, settings), funnel.FUNNEL_KEY)
     return run.read(mart)
 
@@ -90,7 +91,8 @@ def task_sla_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Service levels of the identification service per data centre, account and day, as first reported."""
-    run, mart = Run.start(spark, data_dir, output_dir, settings), daily("task_sla_daily")
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
+    mart = daily("task_sla_daily")
     run.table(mart).insert_missing(service.service_levels(run.sources.query_tasks, settings), service.SLA_KEY)
     return run.read(mart)
 
@@ -99,7 +101,7 @@ def filtering_monthly(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Upload-filtering queries and the television and film works they recognised, per month and platform."""
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     return run.publish(monthly("filtering_monthly"), service.upload_filtering(run.sources.query_tasks, settings))
 
 
@@ -107,7 +109,7 @@ def system_throughput_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Matches found per day, and seconds of media identified per second of query time."""
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     figures = service.throughput(run.sources.query_tasks, run.sources.matched_videos, settings)
     return run.publish(daily("system_throughput_daily"), figures)
 
@@ -116,7 +118,7 @@ def fleet_capacity_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Machines and processor cores per product and day, from the inventory files, which are stored parsed too."""
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     inventory = fleet.inventory_lines(run.sources.inbox_files, settings.period)
     machines = run.publish(daily("machine_inventory"), fleet.machines(inventory))
     return run.publish(daily("fleet_capacity_daily"), fleet.capacity(machines))
@@ -126,7 +128,7 @@ def cpu_utilisation_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Mean processor load per host and per service each day, from the monitoring payloads."""
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     inbox, period = run.sources.inbox_files, settings.period
     load = fleet.utilisation(fleet.load_samples(inbox, period), fleet.inventory_lines(inbox, period))
     return run.publish(daily("cpu_utilisation_daily"), load)
@@ -136,7 +138,7 @@ def alert_counts_daily(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Answered and unanswered alerts per day, counted on the stored monitoring pages."""
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     return run.publish(daily("alert_counts_daily"), fleet.alert_counts(run.sources.inbox_files, settings.period))
 
 

@@ -26,7 +26,8 @@ def daily_report_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The nightly check of each tenant's matches, peers and views: present, not all zero and not collapsed."""
-    run, mart = Run.start(spark, data_dir, output_dir, settings), daily("daily_report_monitor")
+    run = Run.start(spark, data_dir, output_dir, settings)
+    mart = daily("daily_report_monitor")
     health = run.publish(mart, volumes.source_feed_health(run.sources, settings))
     run.alert(mart, volumes.failed_daily_checks(health), F.format_string("feed %s fails %s", "feed", "check_name"))
     return health
@@ -43,7 +44,8 @@ def mart_health_monitor(
 
     `measures` names each mart with the column that is its volume. A mart that was never stored fails every check.
     """
-    run, results = Run.start(spark, data_dir, output_dir, settings), daily("mart_health_monitor")
+    run = Run.start(spark, data_dir, output_dir, settings)
+    results = daily("mart_health_monitor")
     days = volumes.checked_days(settings)
     with_baseline = run.during(days.with_days_before(volumes.BASELINE_DAYS))
     nothing = no_rows(spark, StructType.fromDDL("company_id bigint, report_day date")), F.lit(0)
@@ -87,7 +89,7 @@ def job_run_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each job's last run of each day according to the delivered run logs, and whether it reported errors."""
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     runs = materialize(integrity.newest_runs(run.sources.inbox_files, settings.period))
     message = F.format_string("%s failed with %d errors: %s", "job_name", "errors", "message")
     run.alert(Mart("job_run_monitor", "run_day"), runs.where(F.col("failed")), message)

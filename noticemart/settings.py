@@ -68,6 +68,12 @@ class Settings:
         available = Period(month_start(self.history_start, months_of_history), month_start(self.as_of))
         return self.period.whole_months().intersect(available)
 
+    def for_all_tenants(self) -> Settings:
+        """These settings, for a job that cannot be narrowed to some tenants and must not seem to be."""
+        if self.tenants is not None:
+            raise ValueError("this job always covers all tenants")
+        return self
+
     def during(self, period: Period) -> Settings:
         return replace(self, period=period)
 

@@ -18,7 +18,7 @@ from noticemart.plans.loads.mirror import MIRROR_FIELDS, STATE_ORDER
 from noticemart.plans.scope import dated
 from noticemart.runs import Mart, Run, daily
 from noticemart.session import materialize
-from noticemart.settings import DEFAULTS, Settings
+from noticemart.settings import DEFAULTS
 from noticemart.sources.delimited import split_rejects
 from noticemart.sources.inbox import of_kind
 from noticemart.streaming.catch_up import arrivals, catch_up, once_per_batch
@@ -103,14 +103,15 @@ def stream_peer_counts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = DEFAULTS,
     files_per_batch: int | None = None,
+    hour_offset: int = DEFAULTS.hour_offset,
 ) -> DataFrame:
     """Distinct and noticed peer sightings per day and country. A sighting that is delivered again counts once.
 
     Each batch adds its unseen sightings to a stored ledger, and upserts its days as recounted from there. Copies of a
     sighting share its day, so only those days of the ledger are searched.
     """
+    settings = DEFAULTS.at_offset(hour_offset)
     run = Run.start(spark, data_dir, output_dir, settings)
     ledger, counts = run.table(SEEN_SIGHTINGS), run.table(PEER_COUNTS)
     key = ["company_id", "report_day", "country"]

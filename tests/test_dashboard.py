@@ -67,6 +67,16 @@ def test_removals_continue_from_the_last_stored_day(spark, tables, output_dir):
     ]
 
 
+def test_a_run_for_one_day_also_picks_up_new_removals_of_older_matches(spark, tables, output_dir, run):
+    tables.set_with_dimensions(matched_videos=[{**NOTICED, "takeoff_time": "2016-03-02 13:00"}])
+    jobs.removal_daily(spark, tables.path, output_dir)
+    found_later = {"created_at": "2016-03-09 12:00", "first_send_notice_date": "2016-03-09 13:00"}
+    removed = [{**NOTICED, "takeoff_time": "2016-03-05 13:00"}, {**found_later, "takeoff_time": "2016-03-09 14:00"}]
+    one_day = Settings(period=Period.days(date(2016, 3, 9)))
+    jobs.removal_daily(spark, tables.add(matched_videos=removed), output_dir, one_day)
+    assert rows_of(run.read(marts.REMOVALS)) == rows_of(jobs.removal_daily(spark, tables.path))
+
+
 def test_title_feeds_merge_in_any_order_and_keep_each_others_columns(spark, tables, output_dir):
     views = [{"match_id": 1, "report_at": "2016-03-01", "view_count": 30}, {"report_at": "2016-03-02", "cms_count": 4}]
     tables.set_with_dimensions(matched_videos=[FOUND], daily_views=views)
@@ -122,6 +132,14 @@ def test_labels_are_refreshed_only_from_a_dimension_with_unique_ids(spark, run):
     assert rows_of(mart.read()) == [(1, 9, None, "UGC ", "c")]
 
 
+def test_a_mart_refreshed_by_name_keeps_its_partitions(spark, tables, output_dir, run):
+    columns = "report_day date, site_id bigint, title_id bigint, site_name string, website_type string, tier string"
+    run.publish(Mart("labelled", "report_day"), frame(spark, columns, ("2016-03-01", 404, 1, "old", "old", "old")))
+    refreshed = jobs.mart_dimension_refresh(spark, tables.set_with_dimensions(), output_dir, "labelled")
+    assert rows_of(refreshed, "site_name", "tier") == [("old", "Tier 1")]
+    assert list(run.table(Mart("labelled")).current().partitions) == ["part=2016-03"]
+
+
 def test_the_refresh_checks_schemas_before_it_writes(spark, tables, output_dir):
     pq.write_table(pa.table({"id": ["not a number"]}), f"{tables.path}/p2p_sightings.parquet/part-0.parquet")
     with pytest.raises(SchemaError):

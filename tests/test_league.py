@@ -82,6 +82,19 @@ def test_restating_archives_once_and_empties_months_without_staging_rows(spark,
     assert rows_of(run.archive(mart, whole_table=True).read()) == stored
 
 
+def test_restated_site_figures_leave_out_archived_matches(spark, tables, output_dir):
+    first = jobs.month_publish_snapshot(spark, tables.set(matched_videos=[APRIL, MAY, REMOVED_IN_MAY]), output_dir)
+    assert rows_of(first, "version", "ym", "reported") == [("live", "2016-04", 1), ("live", "2016-05", 2)]
+    tables.set(matched_videos=[{**MAY, "is_archived": True}, REMOVED_IN_MAY])
+    second = jobs.month_publish_snapshot(spark, tables.path, output_dir, Settings(period=Period.months("2016-05")))
+    assert rows_of(second, "version", "ym", "reported", "removed") == [
+        ("archive", "2016-04", 1, 0),
+        ("archive", "2016-05", 2, 1),
+        ("live", "2016-04", 1, 0),
+        ("live", "2016-05", 1, 1),
+    ]
+
+
 def test_the_close_resumes_after_a_stop_and_archives_a_published_month(spark, tables, output_dir, run, monkeypatch):
     jobs.site_league_monthly(spark, tables.set_with_dimensions(matched_videos=[APRIL, MAY]), output_dir)
     claim = {"report_at": "2016-05-03", "cms_count": 1}

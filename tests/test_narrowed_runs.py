@@ -61,6 +61,13 @@ ALWAYS_CHECKED = ("isp_league_yearly", "title_compliance_ytd", "ugc_summary_mont
 )
 def test_narrowed_run_gives_its_part_of_the_full_result(spark, sample_dir, name):
     [(tenant,)] = connect(sample_dir).sql("SELECT mode(company_id) FROM matched_videos").fetchall()
-    result = JOBS[name](spark, sample_dir, settings=Settings(period=PERIOD, tenants=(tenant,)))
+    tenants = (tenant,) if TENANT in CONDITIONS[name] else None
+    result = JOBS[name](spark, sample_dir, settings=Settings(period=PERIOD, tenants=tenants))
     expected = f"SELECT * FROM ({statement(name)}) WHERE {CONDITIONS[name].format(tenant=tenant)}"
     assert_matches_sql(result, expected, sample_dir)
+
+
+@pytest.mark.parametrize("name", [name for name, condition in CONDITIONS.items() if TENANT not in condition])
+def test_a_job_over_all_tenants_refuses_a_choice_of_them(spark, sample_dir, name):
+    with pytest.raises(ValueError, match="all tenants"):
+        JOBS[name](spark, sample_dir, settings=Settings(tenants=(7,)))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from noticemart import Period, Settings
-from noticemart.operators import joins, merge
+from noticemart.operators import joins, merge, reshape
 from noticemart.plans.compliance import cohorts
 from noticemart.plans.dashboard import hosted
 from noticemart.plans.league import cubes, sites
@@ -75,6 +75,11 @@ def test_zero_filled_and_windowed_reports_need_no_cross_join_and_no_python(sourc
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InPandas", plan_of(report(sources)))
 
 
+def test_an_upsert_into_nothing_needs_no_join(spark, plan_of):
+    rows = spark.range(5).selectExpr("id AS k", "id AS v")
+    assert "Join" not in plan_of(merge.upsert(reshape.no_rows(spark, rows.schema), rows, ["k"]))
+
+
 def test_a_dimension_is_broadcast_only_within_the_size_limit(configure, sources, plan_of):
     configure(AS_IF_LARGE)
     matches, site_table = sources.matched_videos, sources.sites
