@@ -3,7 +3,7 @@
 WITH claimed AS (
     SELECT company_id, strftime(report_day, '%Y-%m') AS ym, sum(cms_count)::BIGINT AS cms_count
     FROM noticed_cube WHERE site_id = 1 GROUP BY ALL
-), judged AS (
+), checked AS (
     SELECT *, coalesce(channel = 'ugc' AND (site_id = 1 OR place = 12), false) AS applies,
            if(applies, coalesce(cms_count, 0), 0) AS claims,
            applies AND takedowns + claims > infringing AS substituted,
@@ -12,4 +12,4 @@ WITH claimed AS (
 )
 SELECT company_id, ym, channel, place, site, infringing, takedowns AS raw_takedowns, claims,
        least(proposed, infringing) AS takedowns, substituted, proposed > infringing AS capped
-FROM judged
+FROM checked

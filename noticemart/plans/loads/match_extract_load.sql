@@ -1,6 +1,6 @@
 -- The data lines of the match extracts, typed where they fit.
 -- uses: inbox_lines
-WITH judged AS (
+WITH checked AS (
     SELECT file_path, line_no, fields,
            len(fields) = 14 AND fields[1] <> 'NULL' AND fields[2] <> 'NULL'
            AND list_bool_and([x = 'NULL' OR regexp_full_match(x, '-?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL
@@ -13,7 +13,7 @@ WITH judged AS (
 ), typed AS (
     SELECT *, if(accepted, fields, NULL) AS texts, [TRY_CAST(x AS BIGINT) FOR x IN texts] AS numbers,
            [try_strptime(x, '%Y-%m-%d %H:%M:%S') FOR x IN texts] AS times
-    FROM judged
+    FROM checked
 )
 SELECT file_path, line_no, accepted, numbers[1] AS id, numbers[2] AS company_id, numbers[3] AS title_id,
        numbers[4] AS site_id,

@@ -4,7 +4,7 @@ WITH split AS (
            [trim(split_part(line, ',', 1), ' ')
                FOR line IN string_split(replace(body, chr(13), ''), chr(10)) IF line <> ''] AS texts
     FROM inbox_files WHERE file_kind = 'ticket_stats'
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN len(texts) = 0 THEN 'empty' WHEN len(texts) < 13 THEN 'short'
                    WHEN list_bool_and([regexp_full_match(x, '[0-9]{1,18}')
                        FOR x IN texts[2:4] || texts[6:9] || texts[11:13]])
@@ -16,4 +16,4 @@ SELECT file_path, file_day AS report_day, status, v[1]::BIGINT AS v01, v[2]::BIG
        v[4] AS v04,
        v[5]::BIGINT AS v05, v[6]::BIGINT AS v06, v[7]::BIGINT AS v07, v[8]::BIGINT AS v08, v[9] AS v09,
        v[10]::BIGINT AS v10, v[11]::BIGINT AS v11, v[12]::BIGINT AS v12
-FROM judged
+FROM checked

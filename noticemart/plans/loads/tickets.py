@@ -35,5 +35,5 @@ def ticket_rows(files: DataFrame) -> DataFrame:
         F.when(F.col("status") == OK, text if name in TEXT_VALUES else text.try_cast("bigint")).alias(name)
         for name, text in texts.items()
     )
-    judged = files.withColumn("values", values).withColumn("status", status)
-    return judged.select("file_path", F.col("file_day").alias("report_day"), "status", *typed)
+    checked = files.withColumn("values", values).withColumn("status", status)
+    return checked.select("file_path", F.col("file_day").alias("report_day"), "status", *typed)

@@ -6,11 +6,11 @@ WITH torrents AS (
 ), sighted AS (
     SELECT DISTINCT company_id, title_id, strftime(created_at, '%Y-%m') AS ym, lower(protocol_hash) AS torrent
     FROM p2p_sightings
-), judged AS (
+), checked AS (
     SELECT *, torrent IN (SELECT s.torrent FROM sighted s
                           WHERE s.company_id = t.company_id AND s.title_id = t.title_id AND s.ym = t.ym) AS is_sighted
     FROM torrents t
 )
 SELECT company_id, title_id, ym, count(*) AS torrents, count(*) FILTER (is_sighted IS NOT TRUE) AS unsighted,
        count(*) FILTER (NOT is_sighted) AS surely_unsighted
-FROM judged GROUP BY ALL
+FROM checked GROUP BY ALL

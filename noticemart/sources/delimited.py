@@ -77,8 +77,8 @@ def parse_extracts(files: DataFrame, field_list: str, required: Sequence[str] =
     for name in required:
         reason = reason.when(F.col(name).isNull(), f"{name} is null")
     raw_line = F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("raw_line")
-    judged = computed_once(typed, {"reject_reason": reason})
-    return judged.select("file_path", "file_day", "line_no", *kinds, "reject_reason", raw_line)
+    checked = computed_once(typed, {"reject_reason": reason})
+    return checked.select("file_path", "file_day", "line_no", *kinds, "reject_reason", raw_line)
 
 
 def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:

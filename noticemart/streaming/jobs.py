@@ -1,7 +1,7 @@
 """Entry points of the streams. Each takes in what has arrived since its last run, stops, and returns its table.
 
-None uses a watermark, which would drop late rows depending on how they fall into batches. What must be remembered
-per match or sighting is kept in stored tables, where it is not limited by executor memory.
+None uses a watermark, which would drop late rows depending on how they fall into batches. Without one, Spark's own
+state could never be evicted, so what must be remembered is kept in stored tables, of which a batch opens only a part.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemart.functions.text import fold_or_unknown
+from noticemart.operators.reshape import align_measures
 from noticemart.operators.windows import latest_per_key
 from noticemart.periods import Period
 from noticemart.plans.dashboard.hosted import view_totals
@@ -67,12 +68,15 @@ def stream_view_ingest(
     run = Run.start(spark, data_dir, output_dir, DEFAULTS)
     table, key = run.table(LATEST_VIEWS), ["match_id", "report_at"]
 
-    def store(deliveries: DataFrame, _: int) -> None:
-        table.merge(deliveries, key, lambda stored, new: latest_per_key(stored.unionByName(new), key, DELIVERY_ORDER))
+    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(new), key, DELIVERY_ORDER)
 
-    views = arrivals(spark, data_dir, "daily_views", files_per_batch).where(F.col("match_id").isNotNull())
-    columns = [*key, "company_id", "title_id", "site_id", "hide_flag", "view_count", "loaded_at"]
-    catch_up(views.select(*columns), _progress_dir(run, LATEST_VIEWS), store)
+    deliveries = (
+        arrivals(spark, data_dir, "daily_views", files_per_batch)
+        .where(F.col("match_id").isNotNull())
+        .select(*key, "company_id", "title_id", "site_id", "hide_flag", "view_count", "loaded_at")
+    )
+    catch_up(deliveries, _progress_dir(run, LATEST_VIEWS), lambda batch, _: table.merge(batch, key, newest))
     return table.read()
 
 
@@ -81,21 +85,25 @@ def stream_views_daily(
 ) -> DataFrame:
     """Running view totals per site and day, over the deliveries that were loaded at most ten days late.
 
-    The stream's state is one small row per row of the mart, and each batch upserts the rows it changed.
+    Each batch is summed and then added, exactly once, to the stored totals of its days.
     """
     run = Run.start(spark, data_dir, output_dir, DEFAULTS)
     table, key = run.table(SITE_VIEWS), ["company_id", "site_id", "report_day"]
-    totals = (
+
+    def added(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return align_measures([stored, new], key)
+
+    def store(deliveries: DataFrame, batch_id: int) -> None:
+        sums = deliveries.groupBy(*key).agg(F.count("*").alias("deliveries"), *view_totals())
+        once_per_batch(table, batch_id, lambda notes: table.merge(sums, key, added, notes))
+
+    in_time = (
         arrivals(spark, data_dir, "daily_views", files_per_batch)
         .where(F.col("match_id").isNotNull() & F.col("site_id").isNotNull())
         .where(F.datediff(F.col("loaded_at").cast("date"), "report_at") <= MAX_DAYS_LATE)
-        .withColumnRenamed("report_at", "report_day")
-        .groupBy(*key)
-        .agg(F.count("*").alias("deliveries"), *view_totals())
-    )
-    catch_up(
-        totals, _progress_dir(run, SITE_VIEWS), lambda changed, _: table.upsert(changed, key), output_mode="update"
+        .select("company_id", "site_id", F.col("report_at").alias("report_day"), "hide_flag", "view_count")
     )
+    catch_up(in_time, _progress_dir(run, SITE_VIEWS), store)
     return table.read()
 
 
@@ -111,14 +119,13 @@ def stream_peer_counts(
     Each batch adds its unseen sightings to a stored ledger, and upserts its days as recounted from there. Copies of a
     sighting share its day, so only those days of the ledger are searched.
     """
-    settings = DEFAULTS.at_offset(hour_offset)
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, DEFAULTS.at_offset(hour_offset))
     ledger, counts = run.table(SEEN_SIGHTINGS), run.table(PEER_COUNTS)
     key = ["company_id", "report_day", "country"]
 
     def store(sightings: DataFrame, _: int) -> None:
         days = [day for (day,) in sightings.select("report_day").distinct().collect()]
-        span = Period.days(min(days, default=settings.as_of), max(days, default=settings.as_of))
+        span = Period.days(min(days), max(days)) if days else Period(run.settings.as_of, run.settings.as_of)
         on_those_days = F.col("report_day").isin(days)
         unseen = sightings.distinct()
         if ledger.exists():
@@ -128,8 +135,10 @@ def stream_peer_counts(
         recounted = seen.groupBy(*key).agg(F.count("*").alias("sightings"), F.count_if("noticed").alias("noticed"))
         counts.replace(recounted, span, on_those_days)
 
-    sightings = dated(arrivals(spark, data_dir, "p2p_sightings", files_per_batch), "created_at", settings).select(
-        "id", "company_id", "report_day",
+    sightings = dated(arrivals(spark, data_dir, "p2p_sightings", files_per_batch), "created_at", run.settings).select(
+        "id",
+        "company_id",
+        "report_day",
         fold_or_unknown("country_name").alias("country"),
         F.col("first_notice_send_time").isNotNull().alias("noticed"),
     )

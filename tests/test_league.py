@@ -95,6 +95,14 @@ def test_restated_site_figures_leave_out_archived_matches(spark, tables, output_
     ]
 
 
+@pytest.mark.thorough
+def test_a_month_without_a_year_of_history_closes_without_yearly_reports(spark, tables):
+    tables.set_with_dimensions(matched_videos=[{"first_send_notice_date": "2015-04-10"}])
+    april = Settings(period=Period.months("2015-04"), tenants=(7,))
+    summary = jobs.monthly_close_run(spark, tables.path, settings=april, adjust_takedowns=False)
+    assert rows_of(summary, "report", "total") == [("site_league_monthly", 2.0), ("title_league_monthly", 2.0)]
+
+
 def test_the_close_resumes_after_a_stop_and_archives_a_published_month(spark, tables, output_dir, run, monkeypatch):
     jobs.site_league_monthly(spark, tables.set_with_dimensions(matched_videos=[APRIL, MAY]), output_dir)
     claim = {"report_at": "2016-05-03", "cms_count": 1}

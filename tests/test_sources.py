@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -36,6 +37,12 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_folder_reads_like_the_inbox(spark, tmp_path):
     (tmp_path / "2016-02-29").mkdir()
     (tmp_path / "2016-02-29" / "a.txt").write_bytes("é\r\n\nlast".encode())

@@ -74,6 +74,7 @@ def test_a_feed_can_add_a_column(spark, table):
 def test_stored_rows_win_over_inserted_ones(spark, table):
     for _ in range(2):
         table.insert_missing(frame(spark, DDL, ("2016-02-01", 2, "new"), ("2016-02-01", 4, "new")), ["day", "k"])
+    table.insert_missing(frame(spark, DDL), ["day", "k"])
     assert rows_of(table.read().where("v = 'new'")) == [("2016-02-01", 4, "new")]
 
 
