@@ -1,6 +1,6 @@
 """The reports, one package per subject.
 
-In each package, `jobs` holds the entry points, which take `(spark, data_dir, output_dir, settings)` and store or
-export their results. The other modules are pure functions from DataFrames to DataFrames. A `.sql` file states the
-like-named result a second time, for DuckDB and the default settings; the tests compare the two.
+In each package, `jobs` holds the entry points. They take `(spark, data_dir)` and, if they store or export anything, an
+`output_dir`. The reports themselves are functions from DataFrames to DataFrames in the modules beside it. A `.sql` file
+states the like-named result a second time, for DuckDB and the default settings; the tests compare the two.
 """

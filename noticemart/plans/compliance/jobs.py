@@ -68,7 +68,7 @@ def focus_sites_monthly(
     return run.publish(monthly("focus_sites_monthly"), month_end.focus_sites(run.sources, settings))
 
 
-def view_growth_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def view_growth_monthly(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Views gained per match and month, from readings of its cumulative counter."""
     return month_end.view_growth(SourceTables.from_folder(spark, data_dir).view_history, settings)
 

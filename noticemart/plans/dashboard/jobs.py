@@ -123,7 +123,7 @@ def country_daily(
     return run.publish(marts.COUNTRIES, peers.country_counts(located, peers.provider_counts(run.sources, settings)))
 
 
-def duration_distribution_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def duration_distribution_daily(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Histograms of clip lengths and matched lengths per tenant and day."""
     return hosted.duration_histogram(SourceTables.from_folder(spark, data_dir).matched_videos, settings)
 

@@ -38,22 +38,22 @@ def approx_distinct_peers(
     )
 
 
-def approx_removal_percentiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_removal_percentiles(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The median, 90th and 99th percentile of the time to removal per site and channel, which a mean hides."""
     return distributions.removal_percentiles(SourceTables.from_folder(spark, data_dir), settings)
 
 
-def approx_heavy_swarms(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_heavy_swarms(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The torrents that draw at least one percent of a month's peer sightings."""
     return distributions.heavy_swarms(SourceTables.from_folder(spark, data_dir).p2p_sightings, settings)
 
 
-def repost_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def repost_clusters(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Clusters of copies that share linking pages, file sets or clip keys, so that they can be taken down together."""
     return families.clusters(SourceTables.from_folder(spark, data_dir), settings)
 
 
-def title_alias_closure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def title_alias_closure(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The final name of each title after following aliases to their end, and the infringements under that name."""
     return families.title_families(SourceTables.from_folder(spark, data_dir), settings)
 

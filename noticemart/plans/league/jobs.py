@@ -56,18 +56,18 @@ def p2p_cube(
     return run.publish(marts.PEER_CUBE, cubes.peer_cube(run.sources, settings))
 
 
-def hosting_sites_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def hosting_sites_monthly(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Infringements, views, estimated consumption, duration and takedowns of every hosting site per month."""
     sources = SourceTables.from_folder(spark, data_dir)
     return label_months(sites.hosting_sites(cubes.hosted_cube(sources, settings.by_month()), sources, settings))
 
 
-def linking_sites_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def linking_sites_monthly(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Links to noticed infringements per linking site and month, and how many led to a removal how fast."""
     return label_months(sites.linking_sites(SourceTables.from_folder(spark, data_dir), settings))
 
 
-def search_engines_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def search_engines_monthly(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Distinct infringing addresses and estimated delistings per search engine and month."""
     return label_months(sites.search_engines(SourceTables.from_folder(spark, data_dir), settings))
 
@@ -202,7 +202,7 @@ def file_host_estimates_monthly(
     return run.publish(monthly("file_host_estimates_monthly"), consumption.file_host_months(days, settings))
 
 
-def host_country_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def host_country_corrections(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Reported infringements per site and month, with host countries corrected by hand-made rules."""
     return corrections.corrected_host_countries(SourceTables.from_folder(spark, data_dir), settings)
 

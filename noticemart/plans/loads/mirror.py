@@ -43,7 +43,10 @@ def pending_changes(stored: DataFrame, matches: DataFrame, since: date) -> DataF
         pulled.join(stored.select("id", F.lit("updated").alias("action")), "id", "left")
         .fillna({"action": "inserted"})
     )
-    gone = stored.join(matches, ["id", "company_id"], "left_anti").join(pulled, "id", "left_anti")
+    # Only keys are shuffled to find the deleted matches, which are few; their rows are then fetched by id.
+    key = ["id", "company_id"]
+    gone_ids = materialize(stored.select(*key).join(matches, key, "left_anti").join(pulled, "id", "left_anti"))
+    gone = stored.join(gone_ids, "id", "left_semi")
     columns = ["id", "action", *MIRROR_FIELDS]
     return upserts.select(*columns).unionByName(gone.withColumn("action", F.lit("deleted")).select(*columns))
 

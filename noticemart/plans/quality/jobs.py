@@ -69,7 +69,7 @@ def periodic_report_monitor(
     return levels
 
 
-def ytd_volume_monitor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ytd_volume_monitor(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the newest month of each year-to-date snapshot against the three before it, across the new year too."""
     return volumes.year_to_date_levels(SourceTables.from_folder(spark, data_dir), settings)
 
@@ -103,12 +103,12 @@ def removal_rate_violations(
     return dashboard.check_removal_rates(Run.start(spark, data_dir, output_dir, settings))
 
 
-def orphan_reference_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def orphan_reference_audit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """How many rows the reports' joins lose unseen because their match, site, title or file set is gone."""
     return integrity.orphans(SourceTables.from_folder(spark, data_dir), settings)
 
 
-def unsighted_torrents_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unsighted_torrents_monthly(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Matched torrents on which no peer was seen, and how many of them no unnamed sighting could belong to."""
     return integrity.unsighted_torrents(SourceTables.from_folder(spark, data_dir), settings)
 

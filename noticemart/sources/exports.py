@@ -17,7 +17,9 @@ from noticemart.sources.versions import VersionedFolder
 _PLAIN_TEXT = {
     "sep": "\t",
     "header": "true",
-    "quote": "",
+    # The writer quotes a value that starts with one of these two characters, so they are ones that no value holds.
+    "quote": "\r",
+    "comment": "\n",
     "escapeQuotes": "false",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",

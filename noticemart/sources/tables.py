@@ -51,7 +51,12 @@ def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
             continue
         for field in StructType.fromDDL(SCHEMAS[name]):
             expected = field.dataType.simpleString()
-            if found.get(field.name) != expected:
+            if not _reads_as(found.get(field.name, ""), expected):
                 problems.append(f"{name}.{field.name} should be {expected} but is {found.get(field.name, 'missing')}")
     if problems:
         raise SchemaError("; ".join(problems))
+
+
+def _reads_as(found: str, expected: str) -> bool:
+    """A time that is stored with a zone reads as its UTC value, and a 32-bit number as a 64-bit one."""
+    return found.replace("_ntz", "") == expected.replace("_ntz", "") or (found, expected) == ("int", "bigint")

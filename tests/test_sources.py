@@ -13,7 +13,7 @@ from noticemart.session import materialize, shared_folder
 from noticemart.sources import delimited, documents, inbox
 from noticemart.sources.databases import Database
 from noticemart.sources.exports import Export
-from noticemart.sources.tables import SchemaError, check_schemas
+from noticemart.sources.tables import SchemaError, SourceTables, check_schemas
 from tests.exported import exported_files, exported_records
 from tests.tables import frame, rows_of
 
@@ -33,6 +33,14 @@ def test_schema_check_lists_every_problem(spark, tmp_path):
     assert "extra" not in str(error.value)
 
 
+def test_narrower_numbers_and_zoned_times_pass_the_schema_check_and_read_right(spark, tmp_path):
+    numbers = dict.fromkeys(["match_id", "company_id", "view_count"], pa.array([1], pa.int32()))
+    zoned = pa.array([datetime.fromisoformat("2016-03-01 09:00+09:00")])
+    pq.write_table(pa.table({**numbers, "created_at": zoned}), tmp_path / "view_history.parquet")
+    check_schemas(spark, str(tmp_path), "view_history")
+    assert rows_of(SourceTables.from_folder(spark, str(tmp_path)).view_history) == [(1, 1, "2016-03-01 00:00:00", 1)]
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
@@ -139,6 +147,13 @@ def test_an_ordered_export_stays_ordered_over_many_files(spark, configure, outpu
     assert {record["note"] for record in records} == {"a b  c"}
 
 
+def test_exported_text_is_never_quoted(spark, output_dir):
+    texts = ["#first", '"quoted"', " padded ", "back\\slash", "a,b", "\0nul"]
+    export = Export(spark, output_dir)
+    export.write_delimited(frame(spark, "text string, n int", *((text, 1) for text in texts)), order_by=["text"])
+    assert [record["text"] for record in exported_records(export)] == sorted(texts)
+
+
 def test_database_scans_are_cut_into_a_bounded_number_of_ranges():
     database = Database(
         "jdbc:mysql://db.test/matches", {"user": "reader", "password": "not-a-real-one"}, max_connections=16
