@@ -120,7 +120,7 @@ def country_daily(
     run = Run.start(spark, data_dir, output_dir, settings)
     feeds = hosted.title_feeds(hosted.match_counts(run.sources, settings), run.sources, settings)
     located = hosted.on_located_sites(stack(feeds.values()), run.sources.sites)
-    return run.publish(marts.COUNTRIES, peers.country_counts(located, peers.provider_counts(run.sources, settings)))
+    return run.publish(marts.COUNTRIES, peers.country_counts(located, peers.single_peers(run.sources, settings)))
 
 
 def duration_distribution_daily(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noticemart.functions.dates import business_day
@@ -12,7 +12,7 @@ from noticemart.functions.text import fold
 from noticemart.operators.joins import broadcast_if_small, per_key
 from noticemart.operators.reshape import align_measures
 from noticemart.operators.spines import each_value
-from noticemart.plans.dimensions import title_columns
+from noticemart.plans.dimensions import title_columns, with_title
 from noticemart.plans.scope import of_tenants
 from noticemart.settings import Settings
 from noticemart.sources.tables import SourceTables
@@ -40,8 +40,14 @@ def provider_counts(sources: SourceTables, settings: Settings) -> DataFrame:
         )
         .join(broadcast_if_small(titles.drop("title_id").distinct()), ["title", "tier_number"])
     )
-    is_cas = alert_scheme_brand("isp", settings).isNotNull()
-    return counted.select(*cell, is_cas.alias("is_cas"), "tier", "ips", "hashes")
+    return counted.select(*cell, _is_cas(settings).alias("is_cas"), "tier", "ips", "hashes")
+
+
+def single_peers(sources: SourceTables, settings: Settings) -> DataFrame:
+    """The peers of `provider_counts` one by one, for a report that sums `ips` and needs no figures per provider."""
+    events = with_title(_peer_events(sources.p2p_sightings, settings), sources.titles, title=canonical_title())
+    has_address = F.col("peer_ip_address").isNotNull()
+    return events.withColumns({"is_cas": _is_cas(settings), "ips": has_address.cast("bigint")})
 
 
 def provider_swarms(sources: SourceTables, settings: Settings) -> DataFrame:
@@ -75,7 +81,7 @@ def provider_swarms(sources: SourceTables, settings: Settings) -> DataFrame:
 def country_counts(site_cells: DataFrame, providers: DataFrame) -> DataFrame:
     """Hosted copies, claims included, beside the peers of providers outside the alert scheme, per country.
 
-    Everything is summed, so `site_cells` may hold a cell's feeds as separate rows.
+    Everything is summed, so `site_cells` may hold a cell's feeds as separate rows and `providers` single peers.
     """
     hosted = site_cells.select(
         "company_id",
@@ -94,6 +100,10 @@ def country_counts(site_cells: DataFrame, providers: DataFrame) -> DataFrame:
     return align_measures([hosted, shared], cell)
 
 
+def _is_cas(settings: Settings) -> Column:
+    return alert_scheme_brand("isp", settings).isNotNull()
+
+
 def _peer_events(sightings: DataFrame, settings: Settings) -> DataFrame:
     """Each sighting of a known provider once on the day it was seen, and again, as `noticed`, on its notice day."""
     seen_at, noticed_at = F.col("created_at"), F.col("first_notice_send_time")
