@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noticemart.session import materialize
+from noticemart.session import Materializer, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Materializer = materialize) -> DataFrame:
     """Label each `node` of the undirected edges (`a`, `b`) with a `component` that all its connected nodes share.
 
     The graph is contracted step by step: each node merges into whichever of itself and its neighbours comes first in
@@ -22,13 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node's neighbours are only ever reduced by `min`, never gathered. Nodes whose only edges lead to themselves are
     left out.
     """
-    edges = materialize(edges.select("a", "b").where(F.col("a") != F.col("b")))
+    edges = store(edges.select("a", "b").where(F.col("a") != F.col("b")))
     merges = []
-    for step in count():
-        merges.append(materialize(_merge_targets(edges, seed=step // 2)))
-        edges = materialize(_contracted(edges, merges[-1]))
-        if edges.isEmpty():
-            break
+    while not edges.isEmpty():
+        merges.append(store(_merge_targets(edges, seed=len(merges) // 2)))
+        edges = store(_contracted(edges, merges[-1]))
+    if not merges:
+        return edges.toDF("node", "component")
     labels = merges.pop()
     for earlier in reversed(merges):
         later = labels.toDF("component", "_final")

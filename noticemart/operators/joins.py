@@ -23,8 +23,12 @@ def broadcast_if_small(dimension: DataFrame, max_bytes: int = MAX_BROADCAST_BYTE
     Facts then stay where they are, however many share one key. A larger dimension, or one of unknown size, is left to
     a shuffle join.
     """
-    size = int(str(dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(dimension) if size <= max_bytes else dimension
+    return F.broadcast(dimension) if estimated_bytes(dimension) <= max_bytes else dimension
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of `rows`; a huge number where it has none."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +26,9 @@ SESSION_CONFIG = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.ui.enabled": "false",
 }
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Materializer = Callable[[DataFrame], DataFrame]
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -59,7 +64,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     The rows become a Parquet table. Unlike `checkpoint()`, that lets later steps prune columns and plan with the true
     size, where an inherited estimate would compound with every iteration.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_and_reread(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared one, which is removed when the block ends."""
+    shared = shared_folder(spark)
+    with Folder(spark, shared).temporary_folder() as name:
+        yield f"{shared}/{name}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Materializer]:
+    """Gives a function like `materialize`, whose tables are removed when the block ends."""
+    numbers = count()
+    with temporary_folder(spark) as folder:
+        yield lambda rows: write_and_reread(rows, f"{folder}/{next(numbers)}")
+
+
+def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    """Store `rows` as a new Parquet table."""
+    with freeing_shuffle_files(rows.sparkSession):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """A write in this block frees its shuffle files when it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,11 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The folder's path with its file system spelled out."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The sorted names of its entries, without hidden ones; none if the folder does not exist."""
         if not self._files.exists(self._root):
@@ -39,6 +45,26 @@ class Folder:
         self._files.deleteOnExit(folder)
         return name
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Like `new_temporary_folder`, but the subfolder is removed as soon as the block ends."""
+        name = self.new_temporary_folder()
+        try:
+            yield name
+        finally:
+            self._files.delete(self._new_path(self._root, name), True)
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Add a file that appears complete or not at all. An existing file is never replaced."""
+        draft, final = self._new_path(self._root, f".{uuid.uuid4().hex}"), self._new_path(self._root, name)
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise ConcurrentWriteError(f"{final.toString()} was written by another job")
+
     def empty_files(self) -> Iterator[tuple[str, int]]:
         """The address and time of last change, in seconds since 1970, of each visible zero-byte file at any depth."""
         files = self._files.listFiles(self._root, True)
@@ -55,15 +81,7 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, record: dict) -> None:
-        """Add a file that appears complete or not at all. An existing file is never replaced."""
-        draft, final = self._new_path(self._root, f".{uuid.uuid4().hex}"), self._new_path(self._root, name)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(json.dumps(record, default=str).encode())
-        finally:
-            stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise ConcurrentWriteError(f"{final.toString()} was written by another job")
+        self.create_file(name, json.dumps(record, default=str).encode())
 
 
 class Journal:
