@@ -7,11 +7,12 @@ first", 2001). The windows that are still open when the partitions end are merge
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cache, partial
-from itertools import batched, count
+from itertools import batched, count, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from noticemart.llm.batches import binary_array, for_python_tasks, offsets_of, ragged_bytes, slices
+from noticemart.llm.batches import for_python_tasks, ragged_bytes, slices
 from noticemart.llm.documents import text_or_empty
 from noticemart.session import materialize
 
@@ -32,6 +33,7 @@ ID_TYPE = np.dtype("<u4")
 PARTITIONS_PER_MERGE = 64
 _CACHED_WORDS = 1_000_000
 _LONGEST_CACHED_WORD = 32
+_MARKER = "^"
 _WINDOWS_PER_BATCH = 256
 _PIECES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
@@ -212,34 +214,49 @@ class _Encoder:
 
     def _encode_texts(self, texts: pa.Array) -> Iterable[np.ndarray]:
         tokenizer, _ = _load_tokenizer(self.tokenizer_file)
-        return (np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE) for text in texts.to_pylist())
+        return (_encode(tokenizer, text) for text in texts.to_pylist())
 
     def _encode_words(self, texts: pa.Array) -> Iterable[np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        data, offsets = ragged_bytes(self._ids_of(words.dictionary.to_pylist()).take(words.indices))
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        data, offsets = ragged_bytes(self._ids_of(distinct).take(words.indices))
         return np.split(data.view(ID_TYPE), offsets[split.offsets.to_numpy()[1:-1]] // ID_TYPE.itemsize)
 
     def _ids_of(self, words: list[str]) -> pa.Array:
         """The ids of each of the distinct `words`, as bytes."""
         tokenizer, known = _load_tokenizer(self.tokenizer_file)
         if len(known) > _CACHED_WORDS:
-            known.clear()
+            # Common words are met early, so it is the latest that make room.
+            for _ in range(len(known) // 4):
+                known.popitem()
         found = list(map(known.get, words))
-        for places in batched((place for place, ids in enumerate(found) if ids is None), 1024):
-            encoded = tokenizer.encode([words[at] for at in places], is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(places))
-            per_word = binary_array(np.array(encoded.ids, ID_TYPE), offsets_of(lengths) * ID_TYPE.itemsize)
-            for place, ids in zip(places, per_word.to_pylist()):
+        for places in batched([place for place, ids in enumerate(found) if ids is None], 256):
+            for place, ids in zip(places, _encode_each(tokenizer, [words[place] for place in places])):
                 found[place] = ids
                 if len(words[place]) <= _LONGEST_CACHED_WORD:
                     known[words[place]] = ids
         return pa.array(found, pa.large_binary())
 
 
+def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+def _encode_each(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """Encode many words in one call, with a marker around each; or one by one, if the marker's id is ambiguous."""
+    ids = _encode(tokenizer, f" {_MARKER} ".join(["", *words, ""]))
+    markers = (np.flatnonzero(ids == ids[:1]) * ID_TYPE.itemsize).tolist()
+    if len(markers) != len(words) + 1 or ids[0] != ids[-1]:
+        return [_encode(tokenizer, word).tobytes() for word in words]
+    data = ids.tobytes()
+    return [data[before + ID_TYPE.itemsize : after] for before, after in pairwise(markers)]
+
+
 @cache
 def _load_tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """A worker's tokenizer and its memory of encoded words."""
+    """A worker's tokenizer and its memory of encoded words. A task has one core, so the library starts no threads."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
