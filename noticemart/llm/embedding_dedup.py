@@ -57,7 +57,7 @@ class ProductCode:
         parts = 3 if size < 2**30 else 4
         # The chance that a filter which passes one vector also passes another at the threshold angle.
         both = 2 * NormalDist().cdf(NormalDist().inv_cdf(16 / size) * math.tan(math.acos(min_cosine) / 2))
-        return cls(math.ceil(size ** (1 / parts)), parts, min(512, math.ceil(7 / both**2)), seed)
+        return cls(math.ceil(size ** (1 / parts)), parts, min(512, math.ceil(0.8 * (parts / both) ** 2)), seed)
 
     def decode(self, vectors: pa.Array) -> pa.Array:
         """The ascending numbers of the filters that each vector passes."""
