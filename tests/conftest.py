@@ -11,8 +11,16 @@ from tests.tables import TableFolder
 
 @pytest.fixture(scope="session")
 def spark():
-    config = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", config)
+    config = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        # The tests run many tiny jobs, for which a small young generation and the quick compiler alone are fastest.
+        "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -Xms512m -Xmn256m -XX:TieredStopAtLevel=1 "
+        "-XX:ReservedCodeCacheSize=256m",
+        "spark.buffer.pageSize": "1m",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[4]", config)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -21,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The medium set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
