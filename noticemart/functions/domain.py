@@ -28,6 +28,9 @@ HOSTING_CHANNELS = (UGC, HYBRID, FILE_HOST)
 # Dashboard codes of the priority tiers.
 TIER_CODES = {"tier 1": "tier1", "tier 2": "tier2", "tier 3": "tier3"}
 
+# The states in which a notice counts as having gone out.
+ISSUED_NOTICE_STATES = ("sent", "saved", "removed", "submitted")
+
 ACTIVE = "Active"
 
 
@@ -48,6 +51,10 @@ def is_enforced() -> Column:
     return is_infringing() & is_noticed()
 
 
+def is_issued_notice() -> Column:
+    return F.lower("notice_status").isin(*ISSUED_NOTICE_STATES)
+
+
 def is_removed() -> Column:
     return F.col("takeoff_time").isNotNull()
 

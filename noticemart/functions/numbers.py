@@ -48,6 +48,12 @@ def parse_whole_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
 
 
+def parse_number(text: ColumnOrName, kind: str) -> Column:
+    """A number as JSON spells it, cast to the type `kind`. Anything else, or a number that does not fit, is null."""
+    text = column(text)
+    return F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"), text.try_cast(kind))
+
+
 def bucket_counts(value: ColumnOrName, upper_edges: Mapping[str, int | None]) -> Sequence[Column]:
     """One count per histogram bucket, given each bucket's name and exclusive upper edge in rising order.
 

@@ -54,8 +54,9 @@ def title_case(text: ColumnOrName) -> Column:
 
     Unlike `initcap`, a word also starts after a hyphen, an apostrophe or a digit.
     """
-    words = F.split(text, r"(?<!\p{L})(?=\p{L})")
-    return F.array_join(F.transform(words, _capitalized), "")
+    runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
+    cased = F.transform(runs, lambda run: F.when(run.rlike(r"\A\p{L}"), _capitalized(run)).otherwise(run))
+    return F.array_join(cased, "")
 
 
 def display_case(name: ColumnOrName, exceptions: Mapping[str, str]) -> Column:

@@ -9,11 +9,9 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from noticemart.operators.joins import broadcast_if_small, per_key
+from noticemart.operators.joins import broadcast_if_small
 from noticemart.operators.windows import latest_per_key
-
-# Up to this many high-water marks become a filter on the scan; more are joined.
-MAX_LITERAL_MARKS = 64
+from noticemart.session import materialize
 
 
 def with_unique_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,26 +63,28 @@ def past_marks(source: DataFrame, marks: DataFrame, per: str, inclusive: bool =
     """The source rows in which any time is after its high-water mark.
 
     `marks` has one row per value of `per`; its other columns are the marks of the like-named source columns.
-    A missing mark precedes all times, and a null time is past no mark. `inclusive` also takes the rows at a mark.
+    A missing mark precedes all times, also where `per` is null, and a null time is past no mark. `inclusive` also takes
+    the rows at a mark.
+
+    The lowest marks, and the range of the keys that lack one, become a filter on the scan. A join then applies each
+    key's own marks.
     """
-    types = {name: kind for name, kind in marks.dtypes if name != per}
+    types, key = {name: kind for name, kind in marks.dtypes if name != per}, F.col(per)
 
     def is_past(name: str, mark: Column) -> Column:
-        time = F.col(name)
-        return (time >= mark if inclusive else time > mark) | (mark.isNull() & time.isNotNull())
-
-    known = marks.take(MAX_LITERAL_MARKS + 1)
-    if len(known) > MAX_LITERAL_MARKS:
-        joined = source.join(per_key(marks, [per], F.first(F.struct(*types)).alias("_marks")), per, "left")
-        is_new = reduce(or_, (is_past(name, F.col("_marks")[name]) for name in types))
-        return joined.where(is_new).select(*source.columns)
-
-    def is_past_any(row: Mapping) -> Column:
-        texts = {name: None if row.get(name) is None else str(row[name]) for name in types}
-        return reduce(or_, (is_past(name, F.lit(texts[name]).cast(kind)) for name, kind in types.items()))
-
-    unmarked = ~F.col(per).isin([row[per] for row in known]) & is_past_any({})
-    return source.where(reduce(or_, ((F.col(per) == row[per]) & is_past_any(row.asDict()) for row in known), unmarked))
+        return F.col(name) >= mark if inclusive else F.col(name) > mark
+
+    known = materialize(source.select(per).distinct().join(marks, per, "left"))
+    unmarked = F.when(reduce(or_, (F.col(name).isNull() for name in types)), key)
+    bounds = [F.min(unmarked), F.max(unmarked), *(F.min(name).cast("string") for name in types)]
+    first, last, *lowest = known.agg(*bounds).first()
+    past_lowest = (is_past(name, F.lit(mark).cast(types[name])) for name, mark in zip(types, lowest, strict=True))
+    scanned = source.where(reduce(or_, past_lowest, key.isNull() | key.between(first, last)))
+
+    own = F.col("_marks")
+    joined = scanned.join(broadcast_if_small(known.select(per, F.struct(*types).alias("_marks"))), per, "left")
+    is_new = (is_past(name, own[name]) | (own[name].isNull() & F.col(name).isNotNull()) for name in types)
+    return joined.where(reduce(or_, is_new)).select(*source.columns)
 
 
 def apply_overrides(rows: DataFrame, rules: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -105,6 +105,11 @@ class Period:
             return self
         return Period(self.start and self.start - timedelta(days=days), self.end)
 
+    def month_starts(self) -> list[date]:
+        """The first day of each month that a closed period touches."""
+        months = (self.last_day.year - self.start.year) * 12 + self.last_day.month - self.start.month + 1
+        return [] if self.is_empty else [month_start(self.start, later) for later in range(months)]
+
     def holds_day(self, day: Column) -> Column:
         """Whether a date lies in the period. A null date never does."""
         return _between(day, *(F.lit(bound) if bound else None for bound in (self.start, self.end)))

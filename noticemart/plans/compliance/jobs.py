@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from noticemart.plans.compliance import cohorts, month_end, video_sites
 from noticemart.runs import Run, monthly
 from noticemart.settings import DEFAULTS, Settings
-from noticemart.sources.tables import SourceTables
+from noticemart.sources.tables import Sources, SourceTables
 
 
 def site_compliance_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per streaming site: clips reported, those removed by month end after one or more notices, and views gained."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -21,7 +21,7 @@ def site_compliance_monthly(
 
 
 def title_compliance_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per title: clips reported on streaming sites, those removed by month end, and views gained."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -29,7 +29,7 @@ def title_compliance_monthly(
 
 
 def removal_latency_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per streaming site, a histogram of the days from first notice to the removals made by month end."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -37,7 +37,7 @@ def removal_latency_monthly(
 
 
 def title_compliance_ytd(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each active title's reported and removed clips and compliance rate for the year so far, at every month end."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -45,7 +45,7 @@ def title_compliance_ytd(
 
 
 def site_title_compliance_ytd(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The year's clips over ten minutes by notice month, site and title, as they stood at every month end."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -53,7 +53,7 @@ def site_title_compliance_ytd(
 
 
 def long_clip_titles_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Infringing clips over ten minutes per active title and month, to see whether infringement is falling."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -61,21 +61,21 @@ def long_clip_titles_monthly(
 
 
 def focus_sites_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Reported clips, removals by month end and views on the closely watched sites, by content type."""
     run = Run.start(spark, data_dir, output_dir, settings)
     return run.publish(monthly("focus_sites_monthly"), month_end.focus_sites(run.sources, settings))
 
 
-def view_growth_monthly(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def view_growth_monthly(spark: SparkSession, data_dir: Sources, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Views gained per match and month, from readings of its cumulative counter."""
-    return month_end.view_growth(SourceTables.from_folder(spark, data_dir).view_history, settings)
+    return month_end.view_growth(SourceTables.of(spark, data_dir).view_history, settings)
 
 
 def cohort_site_league(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     name_exceptions: Mapping[str, str] = cohorts.NAME_EXCEPTIONS,
@@ -92,7 +92,7 @@ def cohort_site_league(
 
 
 def cohort_title_detail(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Enforced and monitored copies of every title per channel and month, zeros included."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -101,7 +101,7 @@ def cohort_title_detail(
 
 def ugc_summary_monthly(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     opening_views: int = 1_000_000,
@@ -115,7 +115,7 @@ def ugc_summary_monthly(
 
 
 def site_response_time_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Clips reported and removed per video site and month, and the mean hours that a removal took."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -123,7 +123,7 @@ def site_response_time_monthly(
 
 
 def tier_titles_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every first- and second-tier title per month with its tracking state and its clips on video sites."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -132,7 +132,7 @@ def tier_titles_monthly(
 
 def tier_series_monthly(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     season_suffix: str = video_sites.SEASON_SUFFIX,

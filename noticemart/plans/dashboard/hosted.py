@@ -25,6 +25,7 @@ from noticemart.functions.numbers import BYTES_PER_MIB, bucket_counts, or_zero,
 from noticemart.functions.text import UNKNOWN, first_filled, fold
 from noticemart.operators.joins import broadcast_if_small, zero_fill
 from noticemart.operators.merge import upsert
+from noticemart.operators.reshape import stack
 from noticemart.periods import Period
 from noticemart.plans.dimensions import latest_ranks, on_channels, with_own_title, with_site
 from noticemart.plans.scope import dated, delivered_views
@@ -143,6 +144,25 @@ def title_feeds(counts: DataFrame, sources: SourceTables, settings: Settings) ->
     }
 
 
+def title_events(counts: DataFrame, sources: SourceTables, settings: Settings) -> DataFrame:
+    """The unsummed rows of all three feeds, each with only its own measures. Views and claims share one scan."""
+    is_claim = F.col("match_id").isNull()
+    deliveries = _video_site_views(sources, settings).select(
+        *CELL,
+        F.when(~is_claim, F.col("view_count")).alias("reported_views"),
+        F.when(~is_claim & is_infringing(), F.col("view_count")).alias("infringing_views"),
+        *(F.when(is_claim, F.col(name)).alias(name) for name in CLAIM_MEASURES),
+    )
+    named = with_own_title(counts, sources.titles, title=canonical_title())
+    return stack([named.select(*CELL, "tier", *MATCH_MEASURES), deliveries])
+
+
+def all_feeds_merged(counts: DataFrame, sources: SourceTables, settings: Settings) -> DataFrame:
+    """What `merge_feeds` makes of all three feeds and an empty mart, in one aggregation."""
+    tier = F.coalesce(F.min("tier"), F.lit(UNKNOWN)).alias("tier")
+    return title_events(counts, sources, settings).groupBy(*CELL).agg(tier, *totals(*TITLE_MEASURES))
+
+
 def view_totals() -> list[Column]:
     return [total("view_count").alias("reported_views"), total("view_count", is_infringing()).alias("infringing_views")]
 
@@ -153,11 +173,14 @@ def merge_feeds(mart: DataFrame, feeds: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda merged, feed: upsert(merged, feed, CELL, absent), feeds, mart)
 
 
+def site_labels() -> dict[str, Column]:
+    """What the dashboard marts copy from a site, by the names of `SITE_LABELS`."""
+    return {"site": fold(site_alias()), "channel": site_channel(), "host_country": fold("country_name")}
+
+
 def on_located_sites(cells: DataFrame, sites: DataFrame) -> DataFrame:
     """The cells whose site has a host country, with `site`, `channel` and `host_country`."""
-    located = sites.where(F.col("country_name").isNotNull())
-    labels = {"site": fold(site_alias()), "channel": site_channel(), "host_country": fold("country_name")}
-    return with_site(cells.drop("channel"), located, **labels)
+    return with_site(cells.drop("channel"), sites.where(F.col("country_name").isNotNull()), **site_labels())
 
 
 def site_cells(title_cells: DataFrame, removals: DataFrame, sites: DataFrame) -> DataFrame:

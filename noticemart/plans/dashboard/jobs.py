@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticemart.operators.reshape import stack
-from noticemart.plans.dashboard import hosted, marts, peers
+from noticemart.plans.dashboard import chain, hosted, marts, peers
 from noticemart.runs import Mart, Run, daily
 from noticemart.settings import DEFAULTS, Settings
-from noticemart.sources.tables import SourceTables, check_schemas
+from noticemart.sources.tables import Sources, SourceTables, check_schemas
 
 DASHBOARD_SOURCES = ("matched_videos", "file_items", "sites", "titles", "daily_views", "p2p_sightings")
 
@@ -28,7 +28,7 @@ DASHBOARD_STAGES = (
 
 
 def daily_dashboard_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Refresh all dashboard marts from the source tables and check them; resume if the last run stopped.
 
@@ -51,15 +51,34 @@ def daily_dashboard_run(
     )
 
 
+def load_to_dashboard_run(
+    spark: SparkSession,
+    data_dir: Sources,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    sources: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load extracts, sync the mirror, dimensions and views, and build the hosting marts from what those stored.
+
+    `sources` names tables that lie outside `data_dir`, each with its Parquet folder or stored table. The loads always
+    cover everything; tenants and period narrow the marts. Resumes if the last run stopped. Returns the site dashboard.
+    """
+    tables = SourceTables.of(spark, data_dir).relocated(spark, sources or {})
+    check_schemas(spark, tables, *chain.SOURCES)
+    run = Run.start(spark, tables, output_dir, settings)
+    run.execute("load_to_dashboard_run", chain.STAGES)
+    return run.read(marts.SITES)
+
+
 def match_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Found and infringing copies and their sizes per day, site and title id, counting files on file hosts."""
     return marts.refresh_matches(Run.start(spark, data_dir, output_dir, settings))
 
 
 def removal_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Removals and the minutes they took after the first notice, per found day, removal day, site and title."""
     return marts.refresh_removals(Run.start(spark, data_dir, output_dir, settings))
@@ -67,7 +86,7 @@ def removal_daily(
 
 def title_dashboard_daily(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     feeds: Sequence[str] = marts.TITLE_FEEDS,
@@ -81,7 +100,7 @@ def title_dashboard_daily(
 
 
 def site_dashboard_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The title dashboard's cells with their removals and their site's name, host country and traffic rank."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -90,7 +109,7 @@ def site_dashboard_daily(
 
 
 def site_removal_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The site dashboard's removals by removal day, with each site's name and host country."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -99,14 +118,14 @@ def site_removal_daily(
 
 
 def isp_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Seen and noticed peers and their distinct torrents per day, title, provider and country."""
     return marts.refresh_providers(Run.start(spark, data_dir, output_dir, settings))
 
 
 def isp_daily_wide(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Peers, torrents, matches and their length per day, title id and provider, for all and for noticed peers."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -114,28 +133,45 @@ def isp_daily_wide(
 
 
 def country_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Hosted copies and peers side by side per day, country and title."""
     run = Run.start(spark, data_dir, output_dir, settings)
-    feeds = hosted.title_feeds(hosted.match_counts(run.sources, settings), run.sources, settings)
-    located = hosted.on_located_sites(stack(feeds.values()), run.sources.sites)
+    events = hosted.title_events(hosted.match_counts(run.sources, settings), run.sources, settings)
+    located = hosted.on_located_sites(events, run.sources.sites)
     return run.publish(marts.COUNTRIES, peers.country_counts(located, peers.single_peers(run.sources, settings)))
 
 
-def duration_distribution_daily(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def duration_distribution_daily(spark: SparkSession, data_dir: Sources, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Histograms of clip lengths and matched lengths per tenant and day."""
-    return hosted.duration_histogram(SourceTables.from_folder(spark, data_dir).matched_videos, settings)
+    return hosted.duration_histogram(SourceTables.of(spark, data_dir).matched_videos, settings)
 
 
 def title_views_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Views on video sites per day, site and title id. Later runs restate only the last ten days."""
     return marts.restate_recent_views(Run.start(spark, data_dir, output_dir, settings))
 
 
-def mart_dimension_refresh(spark: SparkSession, data_dir: str, output_dir: str, mart: str) -> DataFrame:
-    """Refresh the site name, site type and tier that the named stored mart copied from the dimensions."""
+def dashboard_label_refresh(spark: SparkSession, data_dir: Sources, output_dir: str) -> DataFrame:
+    """Carry renamed sites, changed channels and changed host countries into the stored dashboard marts.
+
+    Only `sites` is read, and no figure is recomputed. Returns the site dashboard.
+    """
+    run = Run.start(spark, data_dir, output_dir, DEFAULTS)
+    marts.refresh_dashboard_labels(run)
+    return run.read(marts.SITES)
+
+
+def mart_dimension_refresh(spark: SparkSession, data_dir: Sources, output_dir: str, mart: str) -> DataFrame:
+    """Refresh whichever site and title labels the named stored mart copied from the dimensions.
+
+    A dashboard mart gets them in the dashboard's spelling. Any other mart gets those of `site_name`, `website_type`
+    and `tier` that it has, as the dimensions spell them.
+    """
     run = Run.start(spark, data_dir, output_dir, DEFAULTS)
+    if daily(mart) in marts.LABELLED:
+        marts.refresh_dashboard_labels(run, [daily(mart)], with_tiers=True)
+        return run.read(daily(mart))
     return marts.refresh_labels(run.table(Mart(mart)), run.sources.sites, run.sources.titles)

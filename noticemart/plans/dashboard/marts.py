@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from noticemart.functions.dates import shifted
-from noticemart.operators.merge import past_marks, update_from
+from noticemart.functions.domain import tier_code
+from noticemart.operators.merge import past_marks, update_from, with_unique_keys
 from noticemart.operators.reshape import no_rows
 from noticemart.periods import ALL_TIME, Period
 from noticemart.plans.dashboard import hosted, peers
 from noticemart.plans.dimensions import site_columns, title_columns
 from noticemart.runs import Mart, Run, daily
+from noticemart.session import materialize
 from noticemart.sources.marts import StoredTable
 
 MATCHES = daily("match_daily")
@@ -28,6 +30,9 @@ COUNTRIES = daily("country_daily")
 VIOLATIONS = daily("removal_rate_violations")
 VIEWS = daily("title_views_daily")
 
+# The marts that copy labels from the site dimension.
+LABELLED = (MATCHES, REMOVALS, SITES, SITE_REMOVALS)
+
 TITLE_FEEDS = ("matches", "views", "claims")
 RESTATED_DAYS = 10
 
@@ -40,13 +45,15 @@ def refresh_removals(run: Run) -> DataFrame:
     """Carry a stored mart on from its last removal day, and recompute the found days of the run's period if it has one.
 
     Carrying on comes first and covers every found day, because recomputing a period moves the last removal day too.
+    A run without a period also builds the whole history of each tenant for which no earlier run has.
     """
-    is_stored = run.table(REMOVALS).exists()
-    if is_stored:
+    if run.table(REMOVALS).exists():
         _continue_removals(run.during(ALL_TIME))
-    if is_stored and run.settings.period == ALL_TIME:
-        return run.read(REMOVALS)
-    return run.publish(REMOVALS, hosted.removal_counts(run.sources.matched_videos, run.sources, run.settings))
+    removals = hosted.removal_counts(run.sources.matched_videos, run.sources, run.settings)
+    if run.settings.period != ALL_TIME:
+        return run.publish(REMOVALS, removals)
+    run.build_history(REMOVALS, removals)
+    return run.read(REMOVALS)
 
 
 def title_cells(run: Run, match_counts: DataFrame, feeds: Sequence[str] = TITLE_FEEDS) -> DataFrame:
@@ -54,9 +61,11 @@ def title_cells(run: Run, match_counts: DataFrame, feeds: Sequence[str] = TITLE_
 
     When all feeds are recomputed no stored value is needed, and a cell that no feed has any more disappears.
     """
+    if set(feeds) == set(TITLE_FEEDS):
+        return hosted.all_feeds_merged(match_counts, run.sources, run.settings)
     available = hosted.title_feeds(match_counts, run.sources, run.settings)
-    keeps_stored = set(feeds) != set(TITLE_FEEDS) and run.table(TITLES).exists()
-    mart = run.read(TITLES) if keeps_stored else no_rows(run.spark, StructType.fromDDL(hosted.TITLE_MART_SCHEMA))
+    nothing = no_rows(run.spark, StructType.fromDDL(hosted.TITLE_MART_SCHEMA))
+    mart = run.read(TITLES) if run.table(TITLES).exists() else nothing
     return hosted.merge_feeds(mart, (available[name] for name in feeds))
 
 
@@ -94,8 +103,8 @@ def check_removal_rates(run: Run) -> DataFrame:
 def restate_recent_views(run: Run, days: int = RESTATED_DAYS) -> DataFrame:
     """Pick up late view counts by recomputing the last delivered day and those just before it.
 
-    The recomputed rows are upserted with `restated` true, and earlier days stay as stored. A mart that does not exist
-    yet is built from all days first. An empty source raises an alert and changes nothing.
+    The recomputed rows are upserted with `restated` true, and earlier days stay as stored. A tenant that is new to
+    the mart gets all its days first. An empty source raises an alert and changes nothing.
     """
     views, sites, table = run.sources.daily_views, run.sources.sites, run.table(VIEWS)
 
@@ -103,29 +112,55 @@ def restate_recent_views(run: Run, days: int = RESTATED_DAYS) -> DataFrame:
         rows = hosted.views_by_title_id(views, sites, run.settings.during(period))
         return rows.withColumn("restated", F.lit(restated))
 
-    if not table.exists():
-        table.overwrite(recomputed(ALL_TIME, restated=False))
     (last_day,) = views.agg(F.max("report_at")).first()
     if last_day is None:
+        if not table.exists():
+            table.overwrite(recomputed(ALL_TIME, restated=False))
         run_date = run.spark.range(1).select(F.lit(run.settings.as_of).alias("run_date"))
         run.alert(Mart(VIEWS.name), run_date, F.lit("daily_views has no rows"))
     else:
+        run.build_history(VIEWS, recomputed(ALL_TIME, restated=False))
         recent = Period.days(last_day - timedelta(days=days - 1), last_day)
         table.upsert(recomputed(recent, restated=True), ["company_id", "report_day", "site_id", "title_id"])
     return run.read(VIEWS)
 
 
 def refresh_labels(mart: StoredTable, sites: DataFrame, titles: DataFrame) -> DataFrame:
-    """Overwrite a mart's copies of `site_name`, `website_type` and `tier` with the dimensions' present values.
-
-    No row is added or lost, a label whose site or title is gone stays, and a dimension whose id repeats is refused.
-    """
+    """Overwrite a mart's copies of `site_name`, `website_type` and `tier` with the dimensions' present values."""
     site_labels = site_columns(sites, "website_type", site_name=F.col("display_name"))
-    title_labels = title_columns(titles, tier=F.col("priority_type"))
-    mart.overwrite(update_from(update_from(mart.read(), site_labels, ["site_id"]), title_labels, ["title_id"]))
+    relabel([mart], {"site_id": site_labels, "title_id": title_columns(titles, tier=F.col("priority_type"))})
     return mart.read()
 
 
+def refresh_dashboard_labels(run: Run, marts: Sequence[Mart] = LABELLED, with_tiers: bool = False) -> None:
+    """Overwrite the site's name, channel and host country, and if asked the title's tier, in those marts that exist."""
+    dimensions = {"site_id": site_columns(run.sources.sites, **hosted.site_labels())}
+    if with_tiers:
+        dimensions["title_id"] = title_columns(run.sources.titles, tier=tier_code())
+    relabel([table for table in map(run.table, marts) if table.exists()], dimensions)
+
+
+def relabel(marts: Sequence[StoredTable], dimensions: Mapping[str, DataFrame]) -> None:
+    """Copy labels from dimensions, given by their keys, into each mart that has the key and some of those labels.
+
+    No row is added or lost, a label whose dimension row is gone stays, and only partitions with an outdated label are
+    rewritten. A dimension whose key repeats is refused before any mart changes.
+    """
+    checked = {key: materialize(with_unique_keys(labels, [key])) for key, labels in dimensions.items()}
+
+    def refreshed(rows: DataFrame) -> DataFrame:
+        for key, labels in checked.items():
+            shared = [name for name in labels.columns if name in rows.columns]
+            if key in shared and len(shared) > 1:
+                rows = update_from(rows, labels.select(*shared), [key])
+        return rows
+
+    for mart in marts:
+        stored = mart.read()
+        labels = F.struct(*(name for labels in checked.values() for name in labels.columns if name in stored.columns))
+        mart.rewrite(refreshed(stored.withColumn("_before", labels)).where(F.col("_before") != labels), refreshed)
+
+
 def _continue_removals(run: Run) -> None:
     """Each tenant's last stored removal day is computed again and upserted, so nothing is doubled or missed."""
     last_day_start = shifted(F.max("takeoff_day").cast("timestamp_ntz"), -run.settings.hour_offset)

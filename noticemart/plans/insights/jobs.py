@@ -10,14 +10,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemart.operators.reshape import stack
 from noticemart.plans.insights import distributions, families, models
 from noticemart.plans.scope import of_tenants
 from noticemart.runs import Mart, Run, monthly
 from noticemart.session import materialize
 from noticemart.settings import DEFAULTS, Settings
 from noticemart.sources.folders import Journal
-from noticemart.sources.tables import SourceTables
+from noticemart.sources.tables import Sources, SourceTables
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +24,7 @@ PEER_SKETCHES = monthly("peer_sketches_monthly")
 
 
 def approx_distinct_peers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Roughly how many different peers shared each title, per month and over all stored months.
 
@@ -38,28 +37,28 @@ def approx_distinct_peers(
     )
 
 
-def approx_removal_percentiles(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_removal_percentiles(spark: SparkSession, data_dir: Sources, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The median, 90th and 99th percentile of the time to removal per site and channel, which a mean hides."""
-    return distributions.removal_percentiles(SourceTables.from_folder(spark, data_dir), settings)
+    return distributions.removal_percentiles(SourceTables.of(spark, data_dir), settings)
 
 
-def approx_heavy_swarms(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_heavy_swarms(spark: SparkSession, data_dir: Sources, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The torrents that draw at least one percent of a month's peer sightings."""
-    return distributions.heavy_swarms(SourceTables.from_folder(spark, data_dir).p2p_sightings, settings)
+    return distributions.heavy_swarms(SourceTables.of(spark, data_dir).p2p_sightings, settings)
 
 
-def repost_clusters(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def repost_clusters(spark: SparkSession, data_dir: Sources, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Clusters of copies that share linking pages, file sets or clip keys, so that they can be taken down together."""
-    return families.clusters(SourceTables.from_folder(spark, data_dir), settings)
+    return families.clusters(SourceTables.of(spark, data_dir), settings)
 
 
-def title_alias_closure(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def title_alias_closure(spark: SparkSession, data_dir: Sources, *, settings: Settings = DEFAULTS) -> DataFrame:
     """The final name of each title after following aliases to their end, and the infringements under that name."""
-    return families.title_families(SourceTables.from_folder(spark, data_dir), settings)
+    return families.title_families(SourceTables.of(spark, data_dir), settings)
 
 
 def view_estimate_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scored_from: date = date(2016, 3, 1)
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, scored_from: date = date(2016, 3, 1)
 ) -> DataFrame:
     """Learn daily views from the estimates delivered before `scored_from`, and predict every match-day from then on.
 
@@ -69,15 +68,15 @@ def view_estimate_model(
     examples = materialize(models.view_examples(run.sources))
     is_scored = F.col("report_at") >= scored_from
     training = examples.where(~is_scored & F.col("target").isNotNull())
-    model, path = _fit_and_reload(run, "view_estimate_model", models.view_pipeline(), training)
+    model, origin = _fit_and_reload(run, "view_estimate_model", models.view_pipeline(), training)
     scored = run.publish(Mart("view_predictions"), models.score_views(model, examples.where(is_scored)))
-    _report(run, "view_estimate_model", {"model": path, **models.view_errors(scored, training)})
+    _report(run, "view_estimate_model", {**origin, **models.view_errors(scored, training)})
     return scored
 
 
 def removal_likelihood_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     scored_from: date = date(2016, 3, 1),
@@ -91,11 +90,11 @@ def removal_likelihood_model(
     examples = models.removal_examples(run.sources, settings.as_of)
     training = materialize(examples.where(F.col("notice_day") < scored_from - timedelta(days=models.OUTCOME_DAYS)))
     count = training.count()
-    model, path = _fit_and_reload(run, "removal_likelihood_model", models.removal_pipeline(max(count, 1)), training)
+    model, origin = _fit_and_reload(run, "removal_likelihood_model", models.removal_pipeline(max(count, 1)), training)
     held_out = examples.where(F.col("notice_day") >= scored_from)
     scored = run.publish(Mart("removal_likelihoods"), models.score_removals(model, held_out))
     _report(
-        run, "removal_likelihood_model", {"model": path, "training_examples": count, **models.removal_quality(scored)}
+        run, "removal_likelihood_model", {**origin, "training_examples": count, **models.removal_quality(scored)}
     )
     return scored
 
@@ -105,14 +104,19 @@ def model_reports(run: Run, name: str) -> Journal:
     return Journal(run.spark, f"{run.output_dir}/models/{name}/reports")
 
 
-def _fit_and_reload(run: Run, name: str, pipeline: Pipeline, training: DataFrame) -> tuple[PipelineModel, str]:
-    """Scoring from the saved copy proves that it is the model that was measured."""
-    if training.isEmpty():
-        logger.warning("%s has no examples to learn from and will predict 0 throughout", name)
-        training = stack([training, run.spark.range(1).select(F.lit(0.0).alias("target"))])
+def _fit_and_reload(run: Run, name: str, pipeline: Pipeline, training: DataFrame) -> tuple[PipelineModel | None, dict]:
+    """The saved copy of the model, which proves that it is the one measured, and where it is, for the report.
+
+    Without examples nothing is fitted or saved: the report names the constant fallback, and an alert is raised.
+    """
+    is_untrained = training.isEmpty()
+    failures = run.spark.range(int(is_untrained)).select(F.lit(name).alias("model"))
+    run.alert_on_run_date(name, failures, F.lit(f"no examples to learn from; predicting {models.FALLBACK} throughout"))
+    if is_untrained:
+        return None, {"model": None, "fallback": models.FALLBACK}
     path = f"{run.output_dir}/models/{name}/{uuid.uuid4().hex}"
     pipeline.fit(training).save(path)
-    return PipelineModel.load(path), path
+    return PipelineModel.load(path), {"model": path}
 
 
 def _report(run: Run, name: str, quality: dict) -> None:

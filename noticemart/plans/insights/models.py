@@ -28,6 +28,9 @@ from noticemart.sources.tables import SourceTables
 
 OUTCOME_DAYS = 7
 
+# What is predicted while there is nothing to learn from.
+FALLBACK = 0.0
+
 VIEW_FEATURES = (
     "views", "views_missing", "usual_views", "usual_views_missing", "usual_views_instead", "age", "age_instead",
     "counter", "length", "site", "channel",
@@ -86,9 +89,10 @@ def view_pipeline() -> Pipeline:
     )
 
 
-def score_views(model: PipelineModel, examples: DataFrame) -> DataFrame:
+def score_views(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
+    """Without a model, every prediction is the `FALLBACK`."""
     predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_VIEWS)))
-    return model.transform(examples).select("match_id", "report_at", "label", predicted.alias("predicted"))
+    return _scored(model, examples, "predicted", predicted).select("match_id", "report_at", "label", "predicted")
 
 
 def view_errors(scored: DataFrame, training: DataFrame) -> dict[str, float | None]:
@@ -145,10 +149,10 @@ def removal_pipeline(training_examples: int) -> Pipeline:
     return Pipeline(stages=[hasher, classifier])
 
 
-def score_removals(model: PipelineModel, examples: DataFrame) -> DataFrame:
-    return model.transform(examples).select(
-        "match_id", "removed_in_7d", vector_to_array("probability")[1].alias("probability")
-    )
+def score_removals(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
+    """Without a model, every probability is the `FALLBACK`."""
+    scored = _scored(model, examples, "probability", vector_to_array("probability")[1])
+    return scored.select("match_id", "removed_in_7d", "probability")
 
 
 def removal_quality(scored: DataFrame) -> dict[str, float | None]:
@@ -159,6 +163,12 @@ def removal_quality(scored: DataFrame) -> dict[str, float | None]:
     return {"area_under_roc": None if means.removed_share is None else evaluator.evaluate(outcomes), **means.asDict()}
 
 
+def _scored(model: PipelineModel | None, examples: DataFrame, name: str, score: Column) -> DataFrame:
+    if model is None:
+        return examples.withColumn(name, F.lit(FALLBACK))
+    return model.transform(examples).withColumn(name, score)
+
+
 def _log(value: ColumnOrName) -> Column:
     """ln(1 + value); null for a negative value."""
     return F.when(column(value) >= 0, F.log1p(value))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from noticemart.functions.numbers import ESTIMATE
 from noticemart.operators.reshape import stack
+from noticemart.periods import Period, month_start
 from noticemart.plans.league import consumption, cubes, marts, providers, sites, titles
 from noticemart.plans.league.years import years_ending_in
 from noticemart.runs import Mart, Run
@@ -44,11 +45,11 @@ def _stored(mart: Mart) -> Stage:
     return lambda run: run.read(mart)
 
 
-# The cubes and the detail, which are rebuilt for the month and the eleven before it.
+# The cubes and the detail, which the reports need for the month and the eleven before it.
 GROUNDWORK: dict[Mart, Stage] = {
     marts.HOSTED_CUBE: lambda run: cubes.hosted_cube(run.sources, run.settings),
     marts.PEER_CUBE: lambda run: cubes.peer_cube(run.sources, run.settings),
-    marts.SITE_DETAIL: lambda run: sites.site_detail(run.read(marts.HOSTED_CUBE), run.sources, run.settings),
+    marts.SITE_DETAIL: lambda run: sites.site_detail(run.sources, run.settings, run.read(marts.HOSTED_CUBE)),
     marts.PANEL_DETAIL: lambda run: providers.panel_detail(run.read(marts.PEER_CUBE), run.settings),
     marts.TITLE_DETAIL: lambda run: titles.title_detail(
         run.read(marts.HOSTED_CUBE), run.read(marts.PEER_CUBE), run.settings
@@ -130,10 +131,16 @@ TAKEDOWN_POLICY = Report(
 )
 
 
-def stages(reports: Sequence[Report]) -> dict[str, Stage]:
-    """The archive first, then the groundwork, then the reports."""
-    groundwork = {mart.name: partial(_rebuild, mart) for mart in GROUNDWORK}
-    return {"archive": _archive, **groundwork, **{report.name: report.publish for report in reports}}
+def stages(adjust_takedowns: bool, correct_countries: bool, rebuild_year: bool) -> dict[str, Stage]:
+    """The archive first, then the groundwork, then the reports, and last what changes published reports."""
+    build, suffix = (_rebuild_year, "_whole_year") if rebuild_year else (_build_missing, "")
+    groundwork = {f"{mart.name}{suffix}": partial(build, mart) for mart in GROUNDWORK}
+    ordered = {"archive": _archive, **groundwork, **{report.name: report.publish for report in REPORTS}}
+    if correct_countries:
+        ordered["league_country_corrections"] = marts.correct_host_countries
+    if adjust_takedowns:
+        ordered[TAKEDOWN_POLICY.name] = TAKEDOWN_POLICY.publish
+    return ordered
 
 
 def control_totals(run: Run, reports: Sequence[Report]) -> DataFrame:
@@ -155,6 +162,20 @@ def _archive(run: Run) -> DataFrame:
     return stack([run.spark.range(0).select(), *(copy.read().select() for copy in copies if copy.exists())])
 
 
-def _rebuild(mart: Mart, run: Run) -> DataFrame:
-    widened = _with_earlier_months(run)
-    return widened.publish(mart, GROUNDWORK[mart](widened))
+def _build_missing(mart: Mart, run: Run) -> DataFrame:
+    """Build the run's months, starting earlier if one of the eleven before them has not been built yet."""
+    months, year = run.settings.period, years_ending_in(run.settings.period)
+    earlier = Period(year.start, months.start).month_starts() if months.start else []
+    start = next((month for month in earlier if not run.has_built(mart, f"{month:%Y-%m}")), months.start)
+    return _build(mart, run.during(Period(start, months.end)))
+
+
+def _rebuild_year(mart: Mart, run: Run) -> DataFrame:
+    return _build(mart, _with_earlier_months(run))
+
+
+def _build(mart: Mart, run: Run) -> DataFrame:
+    """Only a month that had ended by the run date counts as built."""
+    ended = run.settings.period.intersect(Period(end=month_start(run.settings.as_of)))
+    built = [f"{month:%Y-%m}" for month in ended.month_starts()] if ended.start else []
+    return run.publish(mart, GROUNDWORK[mart](run), parts=built)

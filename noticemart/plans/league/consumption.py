@@ -35,12 +35,13 @@ def consumption_detail(sources: SourceTables, peer_cube: DataFrame, settings: Se
     """Monthly estimated consumption per channel and title, and the views that video sites reported.
 
     It is built from the delivered views and not from the hosted cube, whose rows also come from notices alone.
+    Views outside the hosting channels have a null `channel`. They add nothing, but give their month a league.
     """
     key = ["company_id", "month", "channel", "title"]
-    hosted = cubes.by_month(cubes.infringing_views(sources, settings.by_month())).select(
+    hosted = cubes.by_month(cubes.infringing_views(sources, settings.by_month(), anywhere=True)).select(
         *key,
         F.when(F.col("channel") == UGC, cubes.reported_views()).alias("reported_views"),
-        cubes.estimated_consumption(settings).alias("estimated"),
+        F.when(F.col("channel").isNotNull(), cubes.estimated_consumption(settings)).alias("estimated"),
     )
     shared = cubes.by_month(peer_cube).withColumns(
         {"channel": F.lit(P2P), "estimated": peer_downloads("ips", settings)}
@@ -50,7 +51,8 @@ def consumption_detail(sources: SourceTables, peer_cube: DataFrame, settings: Se
 
 
 def channel_summary(detail: DataFrame) -> DataFrame:
-    summary = detail.groupBy("company_id", "month", "channel").agg(*totals("reported_views", "estimated"))
+    on_a_channel = detail.where(F.col("channel").isNotNull())
+    summary = on_a_channel.groupBy("company_id", "month", "channel").agg(*totals("reported_views", "estimated"))
     return label_months(summary).withColumn("estimated", F.col("estimated").cast(ESTIMATE))
 
 

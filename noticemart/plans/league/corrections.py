@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, GroupedData
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from noticemart.functions.dates import timestamp
 from noticemart.functions.domain import is_infringing
 from noticemart.functions.formats import BLANK
-from noticemart.functions.text import fold
+from noticemart.functions.text import display_case, fold
+from noticemart.operators.joins import broadcast_if_small
 from noticemart.operators.merge import apply_overrides
 from noticemart.plans.dimensions import site_columns
 from noticemart.plans.scope import dated, label_months
@@ -27,8 +29,8 @@ def site_figures_at(matches: DataFrame, build_time: datetime, settings: Settings
     return label_months(_by_site_and_month(known, settings).agg(F.count("*").alias("reported"), removed))
 
 
-def corrected_host_countries(sources: SourceTables, settings: Settings) -> DataFrame:
-    """Reported infringements per site and month, with the host country as the last rule for the site's name has it.
+def ruled_countries(sources: SourceTables) -> DataFrame:
+    """Each `site_id` with its `source_country`, and the `country` that the last rule for its name gives, if any.
 
     Rules come in files of website name and country, and are ordered by file path and line.
     """
@@ -37,9 +39,30 @@ def corrected_host_countries(sources: SourceTables, settings: Settings) -> DataF
         fold("name").alias("name"), "file_path", "line_no", "country"
     )
     named = site_columns(sources.sites, name=fold("website_name"), source_country=F.col("country_name"))
-    countries = apply_overrides(named, rules, "name", ["file_path", "line_no"])
+    return apply_overrides(named, rules, "name", ["file_path", "line_no"]).drop("name")
+
+
+def corrected_league(published: DataFrame, countries: DataFrame, spellings: Sequence[str] = ()) -> DataFrame:
+    """A site league whose `host_country` follows `ruled_countries`, which marks it `corrected`, and the house spelling.
+
+    That is a capital and then small letters, except for the names in `spellings`. The country as first published stays
+    in `raw_host_country` and is all that the outcome depends on, so correcting again changes nothing.
+    """
+    raw = F.coalesce(*(name for name in ("raw_host_country", "host_country") if name in published.columns))
+    exceptions = {spelling.lower().rstrip(" "): spelling for spelling in spellings}
+    outcome = {
+        "host_country": display_case(F.coalesce("country", raw), exceptions),
+        "raw_host_country": raw,
+        "corrected": F.col("country").isNotNull(),
+    }
+    ruled = published.join(broadcast_if_small(countries.select("site_id", "country")), "site_id", "left")
+    return ruled.withColumns(outcome).select(*dict.fromkeys([*published.columns, *outcome]))
+
+
+def corrected_host_countries(sources: SourceTables, settings: Settings) -> DataFrame:
+    """Reported infringements per site and month, with the host country of `ruled_countries`."""
     reported = _by_site_and_month(sources.matched_videos, settings).agg(F.count("*").alias("reported"))
-    return label_months(reported).join(countries, "site_id").select(
+    return label_months(reported).join(ruled_countries(sources), "site_id").select(
         "company_id",
         "ym",
         "site_id",

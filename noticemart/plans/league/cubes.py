@@ -16,11 +16,12 @@ from noticemart.functions.domain import (
     is_home_peer,
     is_infringing,
     peer_downloads,
+    site_channel,
 )
 from noticemart.functions.numbers import ESTIMATE, or_zero
 from noticemart.functions.text import UNKNOWN, fold_or_unknown
 from noticemart.operators.reshape import align_measures
-from noticemart.plans.dimensions import on_channels, with_title
+from noticemart.plans.dimensions import on_channels, with_site, with_title
 from noticemart.plans.scope import dated, delivered_views
 from noticemart.plans.units import is_one_clip, with_units
 from noticemart.settings import Settings
@@ -43,10 +44,15 @@ def hosted_cube(sources: SourceTables, settings: Settings) -> DataFrame:
     return cube.withColumn("estimated", F.col("estimated").cast(ESTIMATE))
 
 
-def infringing_views(sources: SourceTables, settings: Settings) -> DataFrame:
-    """Each delivery of views, estimates or claims for an infringing copy, in the cube's terms."""
+def infringing_views(sources: SourceTables, settings: Settings, anywhere: bool = False) -> DataFrame:
+    """Each delivery of views, estimates or claims for an infringing copy on a hosting site, in the cube's terms.
+
+    `anywhere` keeps the deliveries for other and unknown sites too, with a null `channel`.
+    """
     delivered = delivered_views(sources.daily_views.where(is_infringing()), settings)
-    views = with_title(on_channels(delivered, sources.sites, HOSTING_CHANNELS), sources.titles, title=canonical_title())
+    hosts = sources.sites.where(site_channel().isin(*HOSTING_CHANNELS))
+    placed = with_site(delivered, hosts, how="left" if anywhere else "inner", channel=site_channel())
+    views = with_title(placed, sources.titles, title=canonical_title())
     return views.select(
         *HOSTED_CELL,
         or_zero("view_count").alias("reported_views"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from noticemart.runs import Mart, Run, daily, monthly
 from noticemart.session import materialize
 from noticemart.settings import DEFAULTS, Settings
 from noticemart.sources.marts import BY_DAY
-from noticemart.sources.tables import SourceTables, check_schemas
+from noticemart.sources.tables import Sources, SourceTables, check_schemas
 
 CLOSE_SOURCES = (
     "matched_videos", "file_items", "daily_views", "link_urls", "search_hits", "p2p_sightings", "sites", "titles"
@@ -23,25 +25,28 @@ CLOSE_SOURCES = (
 
 def monthly_close_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     adjust_takedowns: bool = True,
+    correct_countries: bool = False,
+    rebuild_year: bool = False,
 ) -> DataFrame:
     """Publish every league table for the month of the period, by default last month; resume if the last run stopped.
 
-    A month that is already published is archived first. Returns each report's row count and control total per tenant.
+    A month that is already published is archived first. Of the eleven months before it, those that an earlier close
+    built are reused unless `rebuild_year` is set. Returns each report's row count and control total per tenant.
     """
     check_schemas(spark, data_dir, *CLOSE_SOURCES)
     month = Period.last_month(settings.as_of) if settings.period == ALL_TIME else settings.period.whole_months()
     run = Run.start(spark, data_dir, output_dir, settings.during(month))
     reports = (*close.REPORTS, close.TAKEDOWN_POLICY) if adjust_takedowns else close.REPORTS
-    run.execute("monthly_close_run", close.stages(reports))
+    run.execute("monthly_close_run", close.stages(adjust_takedowns, correct_countries, rebuild_year))
     return close.control_totals(run, reports)
 
 
 def noticed_cube(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Noticed infringements, views, estimates and claims per day, hosting site and canonical title."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -49,32 +54,32 @@ def noticed_cube(
 
 
 def p2p_cube(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Noticed peers and their estimated downloads per day, canonical title and provider."""
     run = Run.start(spark, data_dir, output_dir, settings)
     return run.publish(marts.PEER_CUBE, cubes.peer_cube(run.sources, settings))
 
 
-def hosting_sites_monthly(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def hosting_sites_monthly(spark: SparkSession, data_dir: Sources, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Infringements, views, estimated consumption, duration and takedowns of every hosting site per month."""
-    sources = SourceTables.from_folder(spark, data_dir)
+    sources = sites.enforcement_extract(SourceTables.of(spark, data_dir), settings)
     return label_months(sites.hosting_sites(cubes.hosted_cube(sources, settings.by_month()), sources, settings))
 
 
-def linking_sites_monthly(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def linking_sites_monthly(spark: SparkSession, data_dir: Sources, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Links to noticed infringements per linking site and month, and how many led to a removal how fast."""
-    return label_months(sites.linking_sites(SourceTables.from_folder(spark, data_dir), settings))
+    return label_months(sites.linking_sites(SourceTables.of(spark, data_dir), settings))
 
 
-def search_engines_monthly(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def search_engines_monthly(spark: SparkSession, data_dir: Sources, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Distinct infringing addresses and estimated delistings per search engine and month."""
-    return label_months(sites.search_engines(SourceTables.from_folder(spark, data_dir), settings))
+    return label_months(sites.search_engines(SourceTables.of(spark, data_dir), settings))
 
 
 def site_league_monthly(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     delistings_path: str | None = None,
@@ -93,7 +98,7 @@ def site_league_monthly(
 
 
 def site_league_yearly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The site league over twelve months. Its totals are those of the monthly league, whose gaps it fills first."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -101,7 +106,7 @@ def site_league_yearly(
 
 
 def takedown_adjustment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add self-reported claims to the takedowns of the site league, and keep takedowns within infringements.
 
@@ -114,21 +119,21 @@ def takedown_adjustment(
 
 
 def torrent_hosts_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The ten hosts with most distinct torrents per month, published as the site league's torrent channel."""
     return marts.publish_torrent_hosts(Run.start(spark, data_dir, output_dir, settings))
 
 
 def torrent_hosts_yearly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The ten hosts with most distinct torrents over twelve months."""
     return marts.publish_torrent_years(Run.start(spark, data_dir, output_dir, settings))
 
 
 def isp_league_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The countries, foreign and home providers and alert-scheme brands with most noticed peers per month."""
     run = Run.start(spark, data_dir, output_dir, settings.by_month())
@@ -136,7 +141,7 @@ def isp_league_monthly(
 
 
 def isp_league_yearly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The provider leagues over twelve months, checked against the monthly ones, whose gaps it fills first."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -144,7 +149,7 @@ def isp_league_yearly(
 
 
 def title_league_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The five most infringed titles per month in three hosting channels and four peer segments."""
     run = Run.start(spark, data_dir, output_dir, settings.by_month())
@@ -152,7 +157,7 @@ def title_league_monthly(
 
 
 def title_league_yearly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The title league over twelve months, with totals from the site and provider leagues where these are published."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -160,7 +165,7 @@ def title_league_yearly(
 
 
 def title_month_to_date(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """An early look at each month on its 27th: every title's notices so far, per channel and peer segment."""
     run = Run.start(spark, data_dir, output_dir, settings.by_month())
@@ -168,7 +173,7 @@ def title_month_to_date(
 
 
 def search_month_to_date(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The search part of the early look: distinct addresses noticed so far per engine, and for all engines."""
     run = Run.start(spark, data_dir, output_dir, settings.by_month())
@@ -176,7 +181,7 @@ def search_month_to_date(
 
 
 def top_consumption(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The five most streamed titles with their downloads, for each month and each twelve months."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -185,7 +190,7 @@ def top_consumption(
 
 
 def estimated_summary_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The headline of the monthly report: estimated streams or downloads per channel."""
     run = Run.start(spark, data_dir, output_dir, settings.by_month())
@@ -193,7 +198,7 @@ def estimated_summary_monthly(
 
 
 def file_host_estimates_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """File-host downloads per month, site and title id, with twelve-month sums that span both ways of estimating."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -202,13 +207,27 @@ def file_host_estimates_monthly(
     return run.publish(monthly("file_host_estimates_monthly"), consumption.file_host_months(days, settings))
 
 
-def host_country_corrections(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def host_country_corrections(spark: SparkSession, data_dir: Sources, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Reported infringements per site and month, with host countries corrected by hand-made rules."""
-    return corrections.corrected_host_countries(SourceTables.from_folder(spark, data_dir), settings)
+    return corrections.corrected_host_countries(SourceTables.of(spark, data_dir), settings)
+
+
+def league_country_corrections(
+    spark: SparkSession,
+    data_dir: Sources,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    spellings: Sequence[str] = (),
+) -> DataFrame:
+    """Apply the hand-made host countries and the house spelling to the published monthly and yearly site leagues.
+
+    `spellings` lists the countries, such as USA, that are not spelled with just one capital.
+    """
+    return marts.correct_host_countries(Run.start(spark, data_dir, output_dir, settings.by_month()), spellings)
 
 
 def month_publish_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Restate the period's monthly site figures from the live matches as of now, after archiving the stored mart.
 
@@ -222,7 +241,7 @@ def month_publish_snapshot(
 
 
 def _site_detail(run: Run, delistings: DataFrame | None = None) -> DataFrame:
-    return sites.site_detail(cubes.hosted_cube(run.sources, run.settings), run.sources, run.settings, delistings)
+    return sites.site_detail(run.sources, run.settings, delistings=delistings)
 
 
 def _panel_detail(run: Run) -> DataFrame:

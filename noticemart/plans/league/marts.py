@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from noticemart.plans.league import consumption, providers, sites, titles, torrents
+from noticemart.operators.reshape import stack
+from noticemart.plans.league import consumption, corrections, providers, sites, titles, torrents
 from noticemart.plans.league.years import year_ends, years_ending_in
-from noticemart.runs import Mart, Run, daily, monthly
-from noticemart.sources.marts import StoredTable
+from noticemart.runs import Mart, Run, monthly
+from noticemart.session import materialize
+from noticemart.sources.marts import BY_MONTH, StoredTable
 
-HOSTED_CUBE = daily("noticed_cube")
-PEER_CUBE = daily("p2p_cube")
+HOSTED_CUBE = Mart("noticed_cube", "report_day", BY_MONTH)
+PEER_CUBE = Mart("p2p_cube", "report_day", BY_MONTH)
 SITE_DETAIL = Mart("site_detail_monthly", "month")
 PANEL_DETAIL = Mart("isp_detail_monthly", "month")
 TITLE_DETAIL = Mart("title_detail_monthly", "month")
@@ -38,6 +42,10 @@ ADJUSTMENT_COLUMNS = (
     "company_id", "ym", "channel", "place", "site", "infringing",
     "raw_takedowns", "claims", "takedowns", "substituted", "capped",
 )
+CORRECTION_COLUMNS = (
+    "league", "company_id", "ym", "channel", "place", "site", "site_id",
+    "infringing", "takedowns", "host_country", "corrected",
+)
 
 
 def is_torrent_channel() -> Column:
@@ -74,7 +82,8 @@ def publish_site_years(run: Run, detail: DataFrame) -> DataFrame:
     """`detail` must cover all months of the run's years."""
     published = complete_site_league(over_its_years(run), detail)
     unadjusted = published.withColumn("takedowns", F.col("raw_takedowns"))
-    return run.publish(SITE_YEARS, sites.yearly_league(detail, unadjusted, run.sources.sites, year_ends(run.settings)))
+    league = sites.yearly_league(detail, unadjusted, run.sources.sites, year_ends(run.settings))
+    return run.publish(SITE_YEARS, sites.with_host_country(league, run.sources.sites)).select(*league.columns)
 
 
 def publish_torrent_hosts(run: Run) -> DataFrame:
@@ -111,10 +120,10 @@ def publish_title_league(run: Run, detail: DataFrame) -> DataFrame:
 
 
 def publish_title_years(run: Run, detail: DataFrame) -> DataFrame:
-    """Totals come from the site and provider leagues, for the months that are published in the output folder."""
-    years, published = over_its_years(run), None
-    if run.table(SITE_LEAGUE).exists() and run.table(PROVIDER_LEAGUE).exists():
-        published = titles.published_totals(years.read(SITE_LEAGUE), years.read(PROVIDER_LEAGUE))
+    """Totals come from the site league and from the provider league, each for the months in which it is published."""
+    years = over_its_years(run)
+    leagues = {SITE_LEAGUE: titles.site_league_totals, PROVIDER_LEAGUE: titles.provider_league_totals}
+    published = [totals(years.read(mart)) for mart, totals in leagues.items() if run.table(mart).exists()]
     return run.publish(TITLE_YEARS, titles.yearly_league(detail, year_ends(run.settings), published))
 
 
@@ -127,6 +136,16 @@ def publish_summary(run: Run, detail: DataFrame) -> DataFrame:
     return run.publish(SUMMARY, consumption.channel_summary(detail))
 
 
+def correct_host_countries(run: Run, spellings: Sequence[str] = ()) -> DataFrame:
+    """Correct the published site leagues in place. Returns their rows for tracked sites' channels, by `league`."""
+    countries = materialize(corrections.ruled_countries(run.sources))
+    leagues = {"monthly": SITE_LEAGUE} | ({"yearly": SITE_YEARS} if run.table(SITE_YEARS).exists() else {})
+    for mart in leagues.values():
+        run.publish(mart, corrections.corrected_league(run.read(mart), countries, spellings))
+    corrected = stack(run.read(mart).withColumn("league", F.lit(name)) for name, mart in leagues.items())
+    return corrected.where(~is_torrent_channel()).select(*CORRECTION_COLUMNS)
+
+
 def apply_takedown_policy(run: Run, hosted_cube: DataFrame) -> DataFrame:
     """Adjust the takedowns of the published site league in place, and keep the changed rows for audit."""
     published = published_site_league(run)

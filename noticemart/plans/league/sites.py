@@ -20,7 +20,7 @@ from noticemart.functions.domain import (
 from noticemart.functions.formats import BLANK
 from noticemart.functions.numbers import ESTIMATE, or_zero, rounded_ratio, total, totals, wide
 from noticemart.functions.text import first_filled, fold
-from noticemart.operators.joins import zero_fill
+from noticemart.operators.joins import restrict_to, zero_fill
 from noticemart.operators.merge import update_from
 from noticemart.operators.ranking import top_other_total
 from noticemart.operators.reshape import stack
@@ -30,6 +30,7 @@ from noticemart.plans.league import cubes
 from noticemart.plans.league.years import RESERVED_NAMES, tied_to_monthly_totals, trailing_years
 from noticemart.plans.scope import dated, label_months, of_tenants, with_month
 from noticemart.plans.units import is_not_on_file_host, with_units
+from noticemart.session import materialize
 from noticemart.settings import Settings
 from noticemart.sources.tables import SourceTables
 
@@ -46,6 +47,11 @@ LEAGUE_COLUMNS = (
     "host_country", "site_rank", "top_country",
 )
 
+_ENFORCEMENT_FIELDS = (
+    "id", "company_id", "title_id", "site_id", "file_id", "hide_flag", "count_send_notice", "clip_duration",
+    "first_send_notice_date", "takeoff_time",
+)
+
 # The percentage of infringements shown as taken down when claims would push the figure above all of them.
 SUBSTITUTE_PERCENT = 97
 
@@ -129,19 +135,30 @@ def search_engines(sources: SourceTables, settings: Settings) -> DataFrame:
     return counted.withColumn("takedowns", rounded_ratio(wide("removed_hits") * F.col("infringing"), "hits"))
 
 
+def enforcement_extract(sources: SourceTables, settings: Settings) -> SourceTables:
+    """The sources with only the enforced matches of the run's months and their files, each computed once.
+
+    The hosted cube and the figures of hosting and linking sites read these several times, and need no other rows.
+    """
+    matches = materialize(_enforced(sources, settings).select(*_ENFORCEMENT_FIELDS))
+    files = restrict_to(sources.file_items.select("file_id", "file_size", "takeoff_time"), matches, ["file_id"])
+    return sources.with_tables(matched_videos=matches, file_items=materialize(files))
+
+
 def site_detail(
-    cube: DataFrame, sources: SourceTables, settings: Settings, delistings: DataFrame | None = None
+    sources: SourceTables, settings: Settings, cube: DataFrame | None = None, delistings: DataFrame | None = None
 ) -> DataFrame:
     """Every site of every channel with its six monthly measures, 0 where a channel lacks one.
 
-    `delistings` (company_id, ym, site_id, takedowns) are a search engine's own figures, which replace the estimate.
+    `cube` is the stored hosted cube, if there is one. `delistings` (company_id, ym, site_id, takedowns) are a search
+    engine's own figures, which replace the estimate.
     """
-    engines = search_engines(sources, settings)
+    engines, enforced = search_engines(sources, settings), enforcement_extract(sources, settings)
     if delistings is not None:
         engines = update_from(engines, with_month(delistings).select(*SITE_MONTH, "takedowns"), SITE_MONTH)
     channels = [
-        hosting_sites(cube, sources, settings),
-        linking_sites(sources, settings).withColumn("channel", F.lit(LINKING_SITE)),
+        hosting_sites(cubes.hosted_cube(enforced, settings) if cube is None else cube, enforced, settings),
+        linking_sites(enforced, settings).withColumn("channel", F.lit(LINKING_SITE)),
         engines.withColumn("channel", F.lit(SEARCH_ENGINE)),
     ]
     return stack(channels).select(*CHANNEL_MONTH, "site_id", *(or_zero(name).alias(name) for name in MEASURES))
@@ -149,10 +166,9 @@ def site_detail(
 
 def monthly_league(detail: DataFrame, sites: DataFrame) -> DataFrame:
     """The ten sites with most infringements per channel and month, with their host country and month-end rank."""
-    league = with_site(_ranked(detail, sites, MEASURES), sites, "country_name", how="left")
+    league = with_host_country(_ranked(detail, sites, MEASURES), sites)
     described = league.join(month_end_ranks(sites), ["site_id", "month"], "left").withColumns(
         {
-            "host_country": first_filled("country_name", F.lit(BLANK)),
             "site_rank": F.when(F.col("site_rank") > 0, F.col("site_rank")),
             "top_country": first_filled("top_country", F.lit(BLANK)),
         }
@@ -170,6 +186,11 @@ def yearly_league(detail: DataFrame, monthly: DataFrame, sites: DataFrame, endin
     )
 
 
+def with_host_country(league: DataFrame, sites: DataFrame) -> DataFrame:
+    located = with_site(league, sites, "country_name", how="left")
+    return located.select(*league.columns, first_filled("country_name", F.lit(BLANK)).alias("host_country"))
+
+
 def unadjusted(league: DataFrame) -> DataFrame:
     """League rows with the columns of `adjust_takedowns`, saying that no policy was applied."""
     flags = {"substituted": F.lit(False), "capped": F.lit(False)}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,22 +61,28 @@ def monthly_league(detail: DataFrame) -> DataFrame:
     return label_months(_ranked(detail))
 
 
-def yearly_league(detail: DataFrame, ending_in: Period, published: DataFrame | None = None) -> DataFrame:
+def yearly_league(detail: DataFrame, ending_in: Period, published: Sequence[DataFrame] = ()) -> DataFrame:
     """The league over twelve months, ranked afresh from all titles.
 
-    `published` holds monthly totals as made by `published_totals`. Where it has a month, that month's share of Total
+    `published` holds the monthly totals of other leagues. Where it has a month, that month's share of Total
     comes from there, so that this report agrees with what the site and provider reports said.
     """
     league = _ranked(trailing_years(detail, [*SEGMENT_MONTH, "title"], MEASURES, ending_in))
-    if published is not None:
-        monthly_totals = upsert(detail.groupBy(*SEGMENT_MONTH).agg(*totals(*MEASURES)), published, SEGMENT_MONTH)
+    if published:
+        counted = detail.groupBy(*SEGMENT_MONTH).agg(*totals(*MEASURES))
+        monthly_totals = upsert(counted, stack(published), SEGMENT_MONTH)
         league = tied_to_monthly_totals(league, monthly_totals, SEGMENT_MONTH, MEASURES, PLACES, ending_in)
     return label_months(league)
 
 
-def published_totals(site_league: DataFrame, provider_league: DataFrame) -> DataFrame:
-    """The Total rows of the monthly site and provider leagues, by title segment."""
+def site_league_totals(site_league: DataFrame) -> DataFrame:
+    """The Total rows of the monthly site league, by title segment."""
     hosted = site_league.where((F.col("place") == sites.TOTAL_PLACE) & F.col("channel").isin(*HOSTING_CHANNELS))
+    return with_month(hosted.withColumnRenamed("channel", "segment")).select(*SEGMENT_MONTH, *MEASURES)
+
+
+def provider_league_totals(provider_league: DataFrame) -> DataFrame:
+    """The Total rows of the monthly provider league, by title segment."""
     shared = provider_league.where(F.col("place") == providers.TOTAL_PLACE).withColumns(
         {
             "segment": mapped("panel", PANEL_SEGMENTS),
@@ -82,8 +90,7 @@ def published_totals(site_league: DataFrame, provider_league: DataFrame) -> Data
             "estimated": F.col("downloads").cast(ESTIMATE),
         }
     )
-    both = (hosted.withColumnRenamed("channel", "segment"), shared)
-    return stack(with_month(rows).select(*SEGMENT_MONTH, *MEASURES) for rows in both)
+    return with_month(shared).select(*SEGMENT_MONTH, *MEASURES)
 
 
 def month_to_date(sources: SourceTables, settings: Settings, run_day: int = EARLY_LOOK_DAY) -> DataFrame:

@@ -1,8 +1,13 @@
 -- The five most streamed titles of each month and trailing year, with Other and Total.
 -- uses: consumption_events, year_windows
-WITH periods AS (
-    SELECT *, 1 AS months FROM consumption_events
-    UNION ALL SELECT e.* REPLACE (year_end AS ym), 12 FROM consumption_events e JOIN year_windows USING (ym)
+WITH events AS (
+    SELECT * FROM consumption_events
+    UNION ALL  -- Any delivery for a known title gives its period a league, whatever the site.
+    SELECT company_id, strftime(report_at, '%Y-%m'), 'none', 'unknown', 0, 0
+    FROM daily_views WHERE hide_flag = 2 AND title_id IN (SELECT id FROM titles)
+), periods AS (
+    SELECT *, 1 AS months FROM events
+    UNION ALL SELECT e.* REPLACE (year_end AS ym), 12 FROM events e JOIN year_windows USING (ym)
 ), by_title AS (
     SELECT company_id, ym, months, title, sum(if(channel IN ('ugc', 'hybrid'), estimated, 0)) AS streams,
            sum(if(channel IN ('cyberlocker', 'p2p'), estimated, 0)) AS downloads

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from noticemart.functions.domain import is_enforced, is_removed, minutes_to_removal
 from noticemart.functions.formats import BLANK
-from noticemart.functions.numbers import ESTIMATE
+from noticemart.functions.numbers import ESTIMATE, totals
 from noticemart.functions.text import url_host
 from noticemart.operators.ranking import top_other_total_distinct
 from noticemart.operators.spines import into_month_windows
@@ -18,7 +18,8 @@ from noticemart.plans.scope import dated, label_months
 from noticemart.settings import Settings
 
 TORRENT_CHANNEL = "torrent"
-COLUMNS = ("company_id", "ym", "place", "host", "hashes", "takedowns", "takedown_minutes")
+MEASURES = ("takedowns", "takedown_minutes")
+COLUMNS = ("company_id", "ym", "place", "host", "hashes", *MEASURES)
 
 
 def monthly_hosts(matches: DataFrame, settings: Settings) -> DataFrame:
@@ -29,7 +30,8 @@ def monthly_hosts(matches: DataFrame, settings: Settings) -> DataFrame:
 def yearly_hosts(matches: DataFrame, settings: Settings, ending_in: Period) -> DataFrame:
     """The same over twelve months, in which a torrent counts once however many months it was noticed in."""
     offers = _offers(matches, settings.during(years_ending_in(ending_in)))
-    return _ranked(into_month_windows(offers, YEAR, ending_in))
+    monthly = offers.groupBy("company_id", "month", "host", "torrent").agg(*totals(*MEASURES))
+    return _ranked(into_month_windows(monthly, YEAR, ending_in))
 
 
 def as_site_league(hosts: DataFrame) -> DataFrame:
@@ -68,6 +70,5 @@ def _offers(matches: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _ranked(offers: DataFrame) -> DataFrame:
-    measures = ["takedowns", "takedown_minutes"]
-    league = top_other_total_distinct(offers, ["company_id", "month"], "host", "torrent", "hashes", measures, PLACES)
+    league = top_other_total_distinct(offers, ["company_id", "month"], "host", "torrent", "hashes", MEASURES, PLACES)
     return label_months(league)

@@ -14,13 +14,12 @@ from noticemart.plans.scope import of_tenants
 from noticemart.runs import Mart, Run
 from noticemart.settings import DEFAULTS, Settings
 from noticemart.sources.marts import BY_DAY
-
-SERIES_TIERS = Mart("series_tier_history", "week_start")
+from noticemart.sources.tables import Sources
 
 
 def hosted_match_listing(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     tracking_list: str = "daily",
@@ -29,40 +28,40 @@ def hosted_match_listing(
 
     The export also shows the title, the site's name and the views.
     """
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_time())
     listing = matches.hosted_matches(run.sources, settings, tracking_list)
     return _deliver(run, "hosted_match_listing", listing, ["match_id", "link_url"]).drop("title", "site", "views")
 
 
 def file_host_listing(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     tracking_list: str = "daily",
 ) -> DataFrame:
     """The addresses of the listed titles' infringing files on file hosts, with the pages that link to them."""
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_time())
     listing = matches.file_host_addresses(run.sources, settings, tracking_list)
     return _deliver(run, "file_host_listing", listing, ["match_id", "link_url", "hosting_url"])
 
 
 def p2p_match_listing(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     tracking_list: str = "daily",
 ) -> DataFrame:
     """The listed titles' matched torrents, with their linking pages and the countries of their peers."""
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_time())
     listing = matches.torrent_matches(run.sources, settings, tracking_list)
     return _deliver(run, "p2p_match_listing", listing, ["match_id", "link_url"])
 
 
 def notice_history(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     tracking_list: str = "series",
@@ -70,7 +69,7 @@ def notice_history(
     reader_hour_offset: int = -5,
 ) -> DataFrame:
     """Every match of the listed series on the main video site, with its status and the local times of its notices."""
-    run = Run.start(spark, data_dir, output_dir, settings.during(Period.days(settings.as_of)))
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_time().during(Period.days(settings.as_of)))
     listing = matches.notice_histories(run.sources, settings, tracking_list, since, reader_hour_offset)
     dated = listing.withColumn("run_date", F.lit(settings.as_of))
     stored = run.publish(Mart("notice_history", "run_date", BY_DAY), dated).drop("run_date")
@@ -79,7 +78,7 @@ def notice_history(
 
 
 def open_torrent_links_weekly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A numbered work list per week of the pages that link to infringing torrents nobody has acted on."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -89,17 +88,17 @@ def open_torrent_links_weekly(
 
 
 def clip_catalogue_listing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All crawled clip and file addresses without duplicates, with their site, title id and match state."""
-    run = Run.start(spark, data_dir, output_dir, settings)
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_time())
     catalogue = run.publish(Mart("clip_catalogue_listing"), matches.clip_catalogue(run.sources, settings))
     run.export("clip_catalogue_listing").write_delimited(catalogue)
     return catalogue
 
 
 def tracked_title_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many titles are in each tracking state, and for how many days, on the first of each month."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -111,7 +110,7 @@ def tracked_title_snapshots(
 
 
 def new_titles_weekly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each week's new titles with the length of each media instance, to compare with the title's own length."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -121,21 +120,15 @@ def new_titles_weekly(
 
 
 def weekly_audit_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A tenant's weekly audit of its active series: what was added, what changed state or tier, and enforcement.
 
-    Each tenant of the run gets its own audit and export. A week's tiers are recorded the first time it is audited,
-    so a change of tier shows once the job has run in two weeks against the same output folder.
+    Each tenant of the run gets its own audit and export. States and tiers are those saved in `title_history`.
     """
     weeks = settings.period.whole_weeks().intersect(Period(settings.history_start, week_start(settings.as_of)))
     run = Run.start(spark, data_dir, output_dir, settings.during(weeks))
-    tiers = titles.series_tiers(of_tenants(run.sources.titles, settings), weeks)
-    run.table(SERIES_TIERS).insert_missing(tiers, titles.TITLE_WEEK)
-    history = run.during(weeks.with_days_before(7)).read(SERIES_TIERS)
-    audit = run.publish(
-        Mart("weekly_audit_report", "week_start"), titles.series_audit(run.sources, history, run.settings)
-    )
+    audit = run.publish(Mart("weekly_audit_report", "week_start"), titles.series_audit(run.sources, run.settings))
     run.export_per_tenant("weekly_audit_report", audit, order_by=["week_start", "title", "title_id"])
     return audit
 

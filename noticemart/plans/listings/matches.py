@@ -16,6 +16,7 @@ from noticemart.functions.domain import (
     UGC,
     coverage_percent,
     is_infringing,
+    is_issued_notice,
     is_monitored,
     is_not_whitelisted,
     is_removed,
@@ -34,9 +35,6 @@ from noticemart.sources.tables import SourceTables
 
 NO_URL = "None"
 
-# The states in which a notice counts as having gone out.
-ISSUED_NOTICE_STATES = ("sent", "saved", "removed", "submitted")
-
 
 def hosted_matches(sources: SourceTables, settings: Settings, tracking_list: str) -> DataFrame:
     """Matches on streaming sites, once per linking page. Only video sites show whitelisted posters."""
@@ -118,7 +116,7 @@ def notice_histories(
     )
     match = ["match_id", "company_id"]
     issued = sources.notice_items.where(
-        F.lower("notice_status").isin(*ISSUED_NOTICE_STATES) & F.col("created_at").isNotNull()
+        is_issued_notice() & F.col("created_at").isNotNull()
     )
     # A match's times are joined up hour by hour, so that one task only has to string the pieces together.
     moments = (

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noticemart.functions import holds
@@ -13,13 +17,14 @@ from noticemart.functions.text import fold_or_unknown
 from noticemart.operators.joins import zero_fill
 from noticemart.operators.reshape import tally_events
 from noticemart.operators.spines import each_month, each_week
-from noticemart.periods import Period
+from noticemart.periods import Period, week_start
 from noticemart.plans.dimensions import title_columns
 from noticemart.plans.scope import dated, of_tenants
 from noticemart.settings import Settings
 from noticemart.sources.tables import SourceTables
 
 TITLE_WEEK = ("company_id", "week_start", "title_id")
+_SAVED_FIELDS = ("priority_type", "tracking_setting_id", "is_valid", "start_at", "stop_at")
 
 
 def tracking_snapshots(titles: DataFrame, first_days: Period) -> DataFrame:
@@ -58,45 +63,48 @@ def new_title_media(titles: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def series_tiers(titles: DataFrame, weeks: Period) -> DataFrame:
-    """Each series title with its present tier, once for each of the weeks by whose end it had been added."""
-    series = titles.where(F.lower("meta_type") == "tv")
-    tiers = title_columns(series, "company_id", "created_at", tier=fold_or_unknown("priority_type"))
-    added_later = business_day("created_at") >= F.date_add("week_start", 7)
-    return each_week(tiers, weeks).where(~holds(added_later)).select(*TITLE_WEEK, "tier")
-
-
-def series_audit(sources: SourceTables, tier_history: DataFrame, settings: Settings) -> DataFrame:
-    """The series that were active at the start or end of each week of the period, or that changed in it.
+def series_audit(sources: SourceTables, settings: Settings) -> DataFrame:
+    """The series that were active at the end of each week of the period, or that were added or changed in it.
 
-    `tier_history` is `series_tiers` as it was recorded week by week, from the week before the period on; the catalogue
-    itself knows only the present tier. The three counts are the infringements found, first noticed and removed in
-    the UTC week.
+    Before a title's first save its tier is not known: it is null, and so is `tier_changed`. The three counts are the
+    infringements found, first noticed and removed in the UTC week.
     """
-    earlier = tier_history.select(
-        "company_id", F.date_add("week_start", 7).alias("week_start"), "title_id", F.col("tier").alias("previous_tier")
-    )
-    tracking = ["meta_title", "created_at", "is_valid", "tracking_setting_id", "start_at", "stop_at"]
-    in_period = settings.period.holds_day(F.col("week_start"))
+    weeks, week = settings.period, F.col("week_start")
+    by_week, added_in = Window.partitionBy("title_id").orderBy(week), week_of(business_day("created_at"))
     audited = (
-        tier_history.where(in_period)
-        .join(earlier, list(TITLE_WEEK), "left")
-        .join(title_columns(sources.titles, *tracking), "title_id")
-        .select(
-            *TITLE_WEEK,
-            F.col("meta_title").alias("title"),
-            title_status(F.col("week_start").cast("timestamp_ntz")).alias("previous_status"),
-            title_status(F.date_add("week_start", 7).cast("timestamp_ntz")).alias("status"),
-            "previous_tier",
-            "tier",
-            holds(week_of(business_day("created_at")) == F.col("week_start")).alias("is_new"),
-        )
+        _weekly_states(sources, settings.during(weeks.with_days_before(7)))
+        .withColumns({f"previous_{name}": F.lag(name).over(by_week) for name in ("status", "tier")})
+        .where(weeks.holds_day(week) & ~holds(added_in > week))
+        .withColumn("is_new", holds(added_in == week))
+        .select(*TITLE_WEEK, "title", "previous_status", "status", "previous_tier", "tier", "is_new")
         .withColumn("status_changed", F.col("status") != F.col("previous_status"))
-        .withColumn("tier_changed", holds(F.col("tier") != F.col("previous_tier")))
+        .withColumn("tier_changed", F.col("tier") != F.col("previous_tier"))
         .where((F.col("status") == ACTIVE) | F.col("is_new") | F.col("status_changed") | F.col("tier_changed"))
     )
     times = {"found": "created_at", "noticed": "first_send_notice_date", "removed": "takeoff_time"}
     events = [(week_of(business_day(time)), {name: F.lit(1)}) for name, time in times.items()]
-    infringing = of_tenants(sources.matched_videos, settings).where(is_infringing())
-    activity = tally_events(infringing, ["company_id", "title_id"], "week_start", events).where(in_period)
-    return zero_fill(audited, activity, TITLE_WEEK)
+    in_period = reduce(or_, (weeks.holds_time(F.col(time)) for time in times.values()))
+    infringing = of_tenants(sources.matched_videos, settings).where(is_infringing() & in_period)
+    return zero_fill(audited, tally_events(infringing, ["company_id", "title_id"], "week_start", events), TITLE_WEEK)
+
+
+def _weekly_states(sources: SourceTables, settings: Settings) -> DataFrame:
+    """Each series' `status` and `tier` at the end of each week, by its last dated save; of equal times the later one.
+
+    Until there is a save, the catalogue's tracking period gives the status.
+    """
+    weeks, state = settings.period, F.struct(*_SAVED_FIELDS)
+    first_week = F.lit(week_start(weeks.start + timedelta(days=6)))
+    saved_in = F.greatest(week_of(business_day("changed_at")), first_week).alias("week_start")
+    saves = sources.title_history.where(Period(end=weeks.end).holds_time(F.col("changed_at")))
+    last_saves = saves.groupBy("title_id", saved_in).agg(F.max_by(state, F.struct("changed_at", "id")).alias("saved"))
+    series = of_tenants(sources.titles, settings).where(F.lower("meta_type") == "tv")
+    catalogue = title_columns(series, "company_id", "created_at", title=F.col("meta_title"), present=state)
+    return (
+        each_week(catalogue, weeks)
+        .join(last_saves, ["title_id", "week_start"], "left")
+        .withColumn("saved", F.last("saved", True).over(Window.partitionBy("title_id").orderBy("week_start")))
+        .withColumns({name: F.coalesce("saved", "present")[name] for name in _SAVED_FIELDS})
+        .withColumn("status", title_status(F.date_add("week_start", 7).cast("timestamp_ntz")))
+        .withColumn("tier", F.when(F.col("saved").isNotNull(), fold_or_unknown("priority_type")))
+    )

@@ -1,36 +1,59 @@
-"""The cleaned dimension tables that dashboards join to. Each has the columns entry, label, category and detail."""
+"""The cleaned dimension tables that dashboards join to.
+
+Each has the columns of `ENTRY`. Those of sites and titles also carry, unchanged, the fields that the dashboards use.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noticemart.functions.dates import timestamp
 from noticemart.functions.domain import site_channel, tier_code
 from noticemart.functions.formats import BLANK
 from noticemart.functions.text import clean_domain, first_filled, fold, title_case
+from noticemart.operators.reshape import stack
+from noticemart.runs import Mart, Run
 from noticemart.sources.tables import SourceTables
 
+ENTRY = ("entry", "label", "category", "detail")
+SITE_FIELDS = ("id", "website_name", "display_name", "map_name", "website_type", "country_name", "ranks")
+TITLE_FIELDS = ("id", "company_id", "meta_title", "map_title", "priority_type")
+
 
 def site_entries(sources: SourceTables) -> DataFrame:
     """Each site's display name, channel and domain."""
     label = first_filled("display_name", F.lit(BLANK))
-    return _entries(sources.sites, F.col("id"), label, site_channel(), clean_domain("website_domain"))
+    return _entries(sources.sites, SITE_FIELDS, F.col("id"), label, site_channel(), clean_domain("website_domain"))
 
 
 def title_entries(sources: SourceTables) -> DataFrame:
     """Each title's name, tier and type."""
-    return _entries(sources.titles, F.col("id"), F.col("meta_title"), tier_code(), F.col("meta_type"))
+    return _entries(sources.titles, TITLE_FIELDS, F.col("id"), F.col("meta_title"), tier_code(), F.col("meta_type"))
 
 
 def country_entries(sources: SourceTables) -> DataFrame:
     """Each country that hosts a site or a peer, in title case."""
     spellings = sources.sites.select("country_name").unionByName(sources.p2p_sightings.select("country_name"))
     names = spellings.dropna().select(fold("country_name").alias("name")).distinct()
-    return _entries(names, F.col("name"), title_case("name"), F.lit(None), F.lit(None))
+    return _entries(names, (), F.col("name"), title_case("name"), F.lit(None), F.lit(None))
 
 
 DIMENSIONS = {"site": site_entries, "title": title_entries, "country": country_entries}
 
 
-def _entries(rows: DataFrame, *values: Column) -> DataFrame:
-    return rows.select(*(value.cast("string") for value in values)).toDF("entry", "label", "category", "detail")
+def dimension(name: str) -> Mart:
+    return Mart(f"{name}_dimension")
+
+
+def synchronize(run: Run) -> DataFrame:
+    """Upsert every dimension with the time of the run, and return all their stored entries."""
+    for name, entries in DIMENSIONS.items():
+        stamped = entries(run.sources).withColumn("refreshed_at", timestamp(run.settings.now))
+        run.table(dimension(name)).upsert(stamped, ["entry"])
+    stored = {name: run.table(dimension(name)).read() for name in DIMENSIONS}
+    return stack(rows.select(F.lit(name).alias("dimension"), *ENTRY) for name, rows in stored.items())
+
+
+def _entries(rows: DataFrame, carried: tuple[str, ...], *values: Column) -> DataFrame:
+    return rows.select(*(value.cast("string").alias(name) for name, value in zip(ENTRY, values, strict=True)), *carried)

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from noticemart.functions.dates import month_label, parse_date
 from noticemart.functions.domain import FILE_HOST
-from noticemart.functions.numbers import ESTIMATE, parse_whole_number, total
+from noticemart.functions.numbers import ESTIMATE, parse_number, parse_whole_number, total
 from noticemart.sources.documents import json_text, with_document
-from noticemart.sources.inbox import lines
 
 # Numbers may come quoted, so each field is read as whatever JSON value it is and typed afterwards.
 DOCUMENT_SCHEMA = """struct<
@@ -17,22 +16,19 @@ DOCUMENT_SCHEMA = """struct<
     website_type: variant, report_at: variant, estimated_viewcount: variant
 >"""
 
-_NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
-
-def parse_documents(files: DataFrame) -> DataFrame:
+def parse_documents(lines: DataFrame) -> DataFrame:
     """Type each non-blank line, with the estimate rounded half up to eight places.
 
     A line that is broken or has a missing or unfit field gets a `reject_reason` and keeps its `raw_line`.
     """
-    filled = lines(files.select("file_path", "file_day", "body")).where(F.col("line").rlike(r"\S")).hint("rebalance")
+    filled = lines.where(F.col("line").rlike(r"\S")).hint("rebalance")
     document = F.col("document")
-    estimate = document["estimated_viewcount"].cast("string")
     fields = {
         **{name: parse_whole_number(document[name].cast("string")) for name in ("match_id", "title_id", "site_id")},
         "channel": F.lower(json_text(document["website_type"])),
         "report_day": parse_date(json_text(document["report_at"])),
-        "estimated": F.when(estimate.rlike(_NUMBER_PATTERN), estimate.try_cast(ESTIMATE)),
+        "estimated": parse_number(document["estimated_viewcount"].cast("string"), ESTIMATE),
     }
     unfit = (F.when(F.col(name).isNull(), f"{name} is missing or unfit") for name in fields)
     reason = F.coalesce(F.when(document.isNull(), "not a JSON object"), *unfit)

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from noticemart.functions.dates import business_day
 from noticemart.functions.numbers import or_zero
-from noticemart.operators.joins import exclude
 from noticemart.periods import ALL_TIME, Period
+from noticemart.plans.loads.files import FileLoad
 from noticemart.runs import Mart, Run
 from noticemart.session import materialize
 from noticemart.sources import delimited
 from noticemart.sources.exports import Export
+from noticemart.sources.inbox import FolderFiles, Landing
 
 EXTRACT_KIND = "match_extract"
 EXTRACT_FIELDS = (
@@ -23,42 +24,52 @@ EXTRACT_FIELDS = (
     "clip_title:string,created_at:timestamp,updated_at:timestamp"
 )
 
-LOADED = Mart("match_extracts", "file_day")
-QUARANTINE = Mart("match_extracts_rejected", "file_day")
+EXTRACTS = FileLoad.named("match_extracts")
+
+JSON_EXPORT = "match_extracts_json"
+# Where each exported object came from: its `part` and `position` in the export, its `file_path` and `line_no`.
+JSON_ORIGINS = Mart("match_extracts_json_origins")
+LINES_PER_PART = 1_000_000
 
 # The time by which each basis of the daily export dates a match.
 EXPORT_BASES = {"created": "created_at", "updated": "updated_at"}
 UNDATED = "undated"
 
 
-def parse_match_extracts(files: DataFrame, field_list: str = EXTRACT_FIELDS) -> DataFrame:
-    return delimited.parse_extracts(files, field_list, required=["id", "company_id"])
+def parse_match_extracts(lines: DataFrame, field_list: str = EXTRACT_FIELDS) -> DataFrame:
+    return delimited.parse_extracts(lines, field_list, required=["id", "company_id"])
 
 
-def load_extracts(run: Run, files: DataFrame, field_list: str, replace: bool) -> None:
-    """Store the lines that fit and quarantine the others. Unless `replace` is set, a file loaded before is skipped.
+def load_extracts(run: Run, landing: Landing, field_list: str = EXTRACT_FIELDS, replace: bool = False) -> DataFrame:
+    """Store the lines that fit and quarantine the others. Returns all the stored lines that fit."""
 
-    The quarantine is written first and skips known files itself, so a stop between the two writes loses nothing.
-    """
-    loaded, quarantine = run.table(LOADED), run.table(QUARANTINE)
-    if loaded.exists() and not replace:
-        files = exclude(files, loaded.read(), ["file_path"])
-    accepted, rejected = delimited.split_rejects(materialize(parse_match_extracts(files, field_list)))
-    if replace:
-        quarantine.overwrite(rejected)
-        loaded.overwrite(accepted)
-    else:
-        quarantine.insert_missing(rejected, ["file_path"])
-        loaded.append(accepted)
-
-
-def converted_lines(export: Export) -> DataFrame:
+    def parse(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return delimited.split_rejects(materialize(parse_match_extracts(landing.lines(files), field_list)))
+
+    EXTRACTS.execute(run, landing, parse, replace)
+    return run.table(EXTRACTS.loaded).read()
+
+
+def convert_to_json(run: Run, lines: DataFrame) -> None:
+    """Export each file's objects in order, a large file in several parts, and store where each came from."""
+    part = F.concat_ws("-", F.md5("file_path"), F.floor(F.col("line_no") / LINES_PER_PART))
+    objects = materialize(delimited.extracts_as_json(lines).withColumn("part", part))
+    run.export(JSON_EXPORT).write_pages(objects, "part", "line_no", "json", keep_others=False)
+    position = F.row_number().over(Window.partitionBy("part").orderBy("line_no")).alias("position")
+    run.publish(JSON_ORIGINS, objects.select("part", position, "file_path", "line_no"))
+
+
+def converted_lines(run: Run) -> DataFrame:
     """Read JSON lines back: where each came from, three of its values, and how far its line was from the header."""
     record = F.col("record")
-    records = export.read_lines().select(F.from_json("line", "map<string, string>").alias("record"))
-    return records.select(
-        record[delimited.SOURCE_FILE_KEY].alias("file_path"),
-        record[delimited.SOURCE_LINE_KEY].cast("int").alias("line_no"),
+    records = FolderFiles(run.spark, run.export(JSON_EXPORT).path).lines().select(
+        F.regexp_extract("file_path", ".*/part=([^/]+)/", 1).alias("part"),
+        F.col("line_no").alias("position"),
+        F.from_json("line", "map<string, string>").alias("record"),
+    )
+    return records.join(run.read(JSON_ORIGINS), ["part", "position"]).select(
+        "file_path",
+        "line_no",
         *(record[name].alias(name) for name in ("id", "clip_title", "updated_at")),
         F.size(F.filter(F.map_values(record), lambda value: value.isNull())).alias("missing_fields"),
         or_zero(F.json_array_length(record[delimited.SURPLUS_KEY])).alias("extra_fields"),
@@ -83,10 +94,11 @@ def export_days(export: Export, matches: DataFrame, period: Period) -> DataFrame
 
     def in_period(folder) -> bool:
         label = folder["export_day"]
-        return period == ALL_TIME or (label != UNDATED and period.covers(Period.days(date.fromisoformat(label))))
+        return label != UNDATED and period.covers(Period.days(date.fromisoformat(label)))
 
-    export.write_extracts(dated, ["basis", "export_day"], replacing=in_period)
-    lines = export.read_lines(in_period).where(F.col("line") != "\t".join(names))
+    covered = None if period == ALL_TIME else in_period
+    export.write_extracts(dated, ["basis", "export_day"], replacing=covered)
+    lines = export.read_lines(covered).where(F.col("line") != "\t".join(names))
     return lines.withColumn("fields", F.split("line", "\t")).select(
         *(F.regexp_extract("file", rf".*/{level}=([^/]+)/", 1).alias(level) for level in ("basis", "export_day")),
         *(F.col("fields")[position].alias(name) for position, name in enumerate(names)),

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticemart.functions.dates import business_day
+from noticemart.operators.windows import latest_per_key
 from noticemart.runs import Mart
-from noticemart.session import materialize
-from noticemart.sources.marts import StoredTable
+from noticemart.session import materialize, temporary_tables
+from noticemart.sources.marts import BY_MONTH, StoredTable
 
-HISTORY = Mart("p2p_history", "report_day")
+HISTORY = Mart("p2p_history", "report_day", BY_MONTH)
 MANIFEST = Mart("p2p_history_manifest")
 
 IDS_PER_RANGE = 1_000_000
-ROWS_PER_STEP = 5_000_000_000
-MAX_STEPS = 1000
+STEPS = 8
 
 
 class VerificationError(RuntimeError):
@@ -25,43 +23,42 @@ class VerificationError(RuntimeError):
 
 
 def copy_history(
-    sightings: DataFrame, history: StoredTable, manifest: StoredTable, hour_offset: int, rows_per_step: int
+    sightings: DataFrame, history: StoredTable, manifest: StoredTable, hour_offset: int, steps: int
 ) -> None:
     """Copy every id range that the manifest does not list with its present number of source rows.
 
-    Ranges are copied in steps of about `rows_per_step` rows. A step is one Spark job over all its ranges; it is read
-    back and verified before its ranges enter the manifest. Only ids that are not stored yet are appended, so a step
-    that was cut short is safe to repeat.
+    The stores are scanned once, into a staging table sorted by id. Its pending ranges are then published in up to
+    `steps` equal steps, each of which reads only its own ids, and is read back and verified before its ranges enter the
+    manifest. Only ids that are not stored yet are appended, so a step that was cut short is safe to repeat.
     """
-    census = sightings.groupBy(_range_start()).agg(
-        F.count("*").alias("source_rows"), F.count_distinct("id").alias("source_ids")
-    )
-    if manifest.exists():
-        census = census.join(manifest.read(), ["range_start", "source_rows"], "left_anti")
-    pending = materialize(census)
-    for first_id, last_id in _steps(pending, rows_per_step):
-        ranges = pending.where(F.col("range_start").between(first_id, last_id))
-        in_step = F.col("id").between(first_id, last_id)
-        rows = sightings.where(in_step).join(ranges, _range_start() == ranges["range_start"], "left_semi")
-        new = rows.dropDuplicates(["id"]).withColumn("report_day", business_day("created_at", hour_offset))
-        history.append(new.join(history.read().where(in_step), "id", "left_anti") if history.exists() else new)
-        manifest.upsert(_verified(ranges, history.read().where(in_step)), ["range_start"])
+    with temporary_tables(sightings.sparkSession) as store:
+        staged = store(latest_per_key(sightings, ["id"], [], copies=F.count("*")).sortWithinPartitions("id"))
+        census = staged.groupBy(_range_start()).agg(
+            F.sum("copies").alias("source_rows"), F.count("*").alias("source_ids")
+        )
+        if manifest.exists():
+            census = census.join(manifest.read(), ["range_start", "source_rows"], "left_anti")
+        pending = store(census)
+        for first_id, last_id in _steps(pending, steps):
+            ranges = pending.where(F.col("range_start").between(first_id, last_id))
+            in_step = F.col("id").between(first_id, last_id)
+            rows = staged.where(in_step).join(ranges, _range_start() == ranges["range_start"], "left_semi")
+            new = rows.drop("copies").withColumn("report_day", business_day("created_at", hour_offset))
+            history.append(new.join(history.read().where(in_step), "id", "left_anti") if history.exists() else new)
+            manifest.upsert(_verified(ranges, history.read().where(in_step)), ["range_start"])
 
 
 def _range_start() -> Column:
     return (F.col("id") - F.pmod("id", F.lit(IDS_PER_RANGE))).alias("range_start")
 
 
-def _steps(pending: DataFrame, rows_per_step: int) -> list[tuple[int, int]]:
+def _steps(pending: DataFrame, steps: int) -> list[tuple[int, int]]:
     """The first and last id of each step. An empty source still gets one step, which creates the empty tables."""
-    lowest, highest, rows = pending.agg(F.min("range_start"), F.max("range_start"), F.sum("source_rows")).first()
-    if rows is None:
+    shares = [(step + 1) / steps for step in range(steps)]
+    lowest, last_ranges = pending.agg(F.min("range_start"), F.percentile_approx("range_start", shares)).first()
+    if lowest is None:
         return [(0, -1)]
-    steps, last_ranges = min(ceil(rows / rows_per_step), MAX_STEPS), {highest}
-    if steps > 1:
-        shares = [step / steps for step in range(1, steps)]
-        last_ranges.update(pending.agg(F.percentile_approx("range_start", shares)).first()[0])
-    last_ids = [start + IDS_PER_RANGE - 1 for start in sorted(last_ranges)]
+    last_ids = [start + IDS_PER_RANGE - 1 for start in sorted(set(last_ranges))]
     return list(zip([lowest, *(last_id + 1 for last_id in last_ids)], last_ids, strict=False))
 
 

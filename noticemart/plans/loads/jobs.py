@@ -8,21 +8,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticemart.functions.dates import timestamp
 from noticemart.operators.reshape import stack
 from noticemart.periods import Period
-from noticemart.plans.loads import dimensions, estimates, extracts, history, mirror, ranks, tickets
+from noticemart.plans.loads import dimensions, estimates, extracts, history, mirror, payloads, ranks, tickets
+from noticemart.plans.loads.files import landed, new_files
 from noticemart.runs import Mart, Run, daily, monthly
 from noticemart.session import materialize
 from noticemart.settings import DEFAULTS, Settings
-from noticemart.sources import delimited, inbox
+from noticemart.sources import delimited
 from noticemart.sources.schemas import SCHEMAS
-from noticemart.sources.tables import table_path
+from noticemart.sources.tables import Sources
 
 
 def match_extract_load(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     folder: str | None = None,
     field_list: str = extracts.EXTRACT_FIELDS,
@@ -34,42 +34,53 @@ def match_extract_load(
     Returns every stored line and whether it was `accepted`.
     """
     run = Run.start(spark, data_dir, output_dir, DEFAULTS)
-    extracts.load_extracts(run, _landed(run, extracts.EXTRACT_KIND, folder), field_list, replace)
-    stored = stack(
-        run.read(mart).withColumn("accepted", F.lit(mart == extracts.LOADED))
-        for mart in (extracts.LOADED, extracts.QUARANTINE)
-    )
+    extracts.load_extracts(run, landed(run, extracts.EXTRACT_KIND, folder), field_list, replace)
+    tables = {True: extracts.EXTRACTS.loaded, False: extracts.EXTRACTS.quarantine}
+    stored = stack(run.read(mart).withColumn("accepted", F.lit(accepted)) for accepted, mart in tables.items())
     return stored.select("file_path", "line_no", "accepted", *delimited.parse_field_list(field_list))
 
 
 def match_mirror_sync(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bring the mirror of the match table up to date, and return each of its matches with the action taken.
 
     A mirror that does not exist yet starts from the newest state of each match in the extracts.
     """
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
-    table = run.table(mirror.MIRROR)
-    if not table.exists():
-        accepted, _ = delimited.split_rejects(extracts.parse_match_extracts(_landed(run, extracts.EXTRACT_KIND)))
-        table.overwrite(mirror.newest_states(accepted))
-    return mirror.synchronize(table, run.sources.matched_videos, settings.history_start)
+    accepted, _ = delimited.split_rejects(extracts.parse_match_extracts(landed(run, extracts.EXTRACT_KIND).lines()))
+    return mirror.synchronize(run.table(mirror.MIRROR), accepted, run.sources.matched_videos, settings.history_start)
 
 
 def extract_to_json(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Convert match extracts to JSON lines in which every value stays text, and report on the lines as read back."""
     run = Run.start(spark, data_dir, output_dir, DEFAULTS)
-    export = run.export("match_extracts_json")
-    export.write_lines(delimited.extracts_as_json(_landed(run, extracts.EXTRACT_KIND, folder)))
-    return extracts.converted_lines(export)
+    extracts.convert_to_json(run, landed(run, extracts.EXTRACT_KIND, folder).lines())
+    return extracts.converted_lines(run)
+
+
+def nested_payload_load(
+    spark: SparkSession,
+    data_dir: Sources,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    replace: bool = False,
+) -> DataFrame:
+    """Load JSON monitoring payloads into a table of nested records, and quarantine the files that do not fit.
+
+    Files are appended once each, or take the place of the table's content if `replace` is set.
+    Returns every stored sample, and whether its file was `accepted`.
+    """
+    run = Run.start(spark, data_dir, output_dir, DEFAULTS)
+    payloads.load_payloads(run, landed(run, payloads.PAYLOAD_KIND, folder), replace)
+    return payloads.stored_samples(run)
 
 
 def estimate_documents_load(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     folder: str | None = None,
@@ -79,7 +90,7 @@ def estimate_documents_load(
     Rejected lines are quarantined, and the run log has their number. Returns the daily roll-up.
     """
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
-    parsed = materialize(estimates.parse_documents(_landed(run, "estimate_documents", folder)))
+    parsed = materialize(estimates.parse_documents(landed(run, "estimate_documents", folder).lines()))
     valid, rejected = delimited.split_rejects(parsed)
 
     def quarantine(_: Run) -> DataFrame:
@@ -95,7 +106,7 @@ def estimate_documents_load(
 
 
 def warehouse_daily_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Export the matches created and those changed on each UTC day as sanitised extracts, with their field list.
 
@@ -104,7 +115,7 @@ def warehouse_daily_export(
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     matches, export = run.sources.matched_videos.drop("torrent_urls"), run.export("matches_daily")
     written = extracts.export_days(export, matches, settings.period)
-    run.export("matches_daily/schema").write_lines(
+    run.export("matches_daily_schema").write_lines(
         spark.range(0, 1, 1, 1).select(F.lit(delimited.field_list_of(matches)))
     )
     return written.select(
@@ -113,51 +124,47 @@ def warehouse_daily_export(
 
 
 def dimension_sync(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Refresh the site, title and country dimensions. Entries that left the source stay, with their old stamp."""
-    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
-    refreshed = []
-    for name, entries in dimensions.DIMENSIONS.items():
-        table = run.table(Mart(f"{name}_dimension"))
-        table.upsert(entries(run.sources).withColumn("refreshed_at", timestamp(settings.now)), ["entry"])
-        refreshed.append(table.read().drop("refreshed_at").select(F.lit(name).alias("dimension"), "*"))
-    return stack(refreshed)
+    return dimensions.synchronize(Run.start(spark, data_dir, output_dir, settings.for_all_tenants()))
 
 
 def p2p_history_backfill(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     more_stores: Sequence[str] = (),
-    rows_per_step: int = history.ROWS_PER_STEP,
+    steps: int = history.STEPS,
 ) -> DataFrame:
     """Copy all peer sightings, once each, into a history table by month, and return the manifest of id ranges.
 
     `more_stores` are the Parquet paths of further shards or archives; one that is named twice is still read once.
+    Progress is recorded after each of `steps` equal parts of the ranges, and a stopped copy resumes from there.
     """
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
-    stores = dict.fromkeys(path.rstrip("/") for path in (table_path(data_dir, "p2p_sightings"), *more_stores))
-    sightings = stack(spark.read.schema(SCHEMAS["p2p_sightings"]).parquet(path) for path in stores)
+    others = sorted({path.rstrip("/") for path in more_stores} - {run.sources.files.get("p2p_sightings")})
+    stores = (spark.read.schema(SCHEMAS["p2p_sightings"]).parquet(path) for path in others)
+    sightings = stack([run.sources.p2p_sightings, *stores])
     manifest = run.table(history.MANIFEST)
-    history.copy_history(sightings, run.table(history.HISTORY), manifest, settings.hour_offset, rows_per_step)
+    history.copy_history(sightings, run.table(history.HISTORY), manifest, settings.hour_offset, steps)
     return manifest.read()
 
 
 def site_rank_extract(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Add the traffic rank and countries on each new rank page to the table of rank snapshots."""
     run = Run.start(spark, data_dir, output_dir, DEFAULTS)
-    table = run.table(Mart("site_rank_snapshots", "file_day"))
-    table.insert_missing(ranks.page_facts(_landed(run, "rank_page", folder)), ["file_path"])
+    table, pages = run.table(Mart("site_rank_snapshots", "file_day")), landed(run, "rank_page", folder)
+    table.append(ranks.page_facts(pages.whole(new_files(pages, table))))
     return table.read()
 
 
 def site_rank_backfill(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     last_day: date = date(2016, 5, 24),
@@ -171,18 +178,14 @@ def site_rank_backfill(
 
 
 def ticket_stats_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Add each new, well-formed file of ticket statistics to the metric table, and raise an alert for the others."""
     run = Run.start(spark, data_dir, output_dir, DEFAULTS)
-    mart = Mart("ticket_stats")
-    rows = materialize(tickets.ticket_rows(_landed(run, "ticket_stats", folder)))
+    rows = materialize(tickets.ticket_rows(landed(run, "ticket_stats", folder).whole()))
     is_ok = F.col("status") == tickets.OK
-    run.table(mart).insert_missing(rows.where(is_ok).drop("status"), ["file_path"])
+    run.table(tickets.TICKETS).insert_missing(rows.where(is_ok).drop("status"), ["file_path"])
     unfit = rows.where(~is_ok).select("file_path", "report_day", "status")
-    run.alert(mart, unfit, F.format_string("%s is %s", "file_path", "status"))
+    message = F.format_string("%s is %s", "file_path", "status")
+    run.alert_about(tickets.TICKETS, rows.select("file_path"), unfit, message)
     return rows
-
-
-def _landed(run: Run, kind: str, folder: str | None = None) -> DataFrame:
-    return inbox.read_folder(run.spark, folder, kind) if folder else inbox.of_kind(run.sources.inbox_files, kind)

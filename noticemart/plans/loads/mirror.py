@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noticemart.operators.joins import broadcast_if_small
 from noticemart.operators.merge import past_marks
+from noticemart.operators.reshape import stack
 from noticemart.operators.windows import latest_per_key
 from noticemart.periods import Period
 from noticemart.runs import Mart
@@ -15,10 +17,12 @@ from noticemart.session import materialize
 from noticemart.sources.marts import StoredTable
 
 MIRROR = Mart("match_mirror", "created_at")
-MIRROR_FIELDS = (
+STATE_FIELDS = (
     "company_id", "title_id", "site_id", "hide_flag", "view_count", "count_send_notice",
     "first_send_notice_date", "takeoff_time", "created_at", "updated_at",
 )
+# With these two, the mirror has all that the daily dashboard needs of a match.
+MIRROR_FIELDS = (*STATE_FIELDS, "file_id", "clip_duration")
 
 # Of two extracted states of a match, the one that is greater by these columns is the newer.
 STATE_ORDER = ("updated_at", "file_path", "line_no")
@@ -31,37 +35,39 @@ def newest_states(extract_rows: DataFrame) -> DataFrame:
 
 
 def pending_changes(stored: DataFrame, matches: DataFrame, since: date) -> DataFrame:
-    """The rows to be "inserted", "updated" or "deleted" (`action`) to bring the stored rows up to date.
+    """The ids to be "inserted", "updated" or "deleted" (`action`), each with its `new` row and its `stored_at` date.
 
     Live matches created from `since` on are pulled if they were created or updated after the latest such time that
     is stored for their tenant. A stored match is deleted once neither the live nor the archive store has it.
+    Of the stored rows and the matches that did not change, only the keys are shuffled.
     """
     marks = stored.groupBy("company_id").agg(*(F.max(time).alias(time) for time in ("created_at", "updated_at")))
     live = matches.where(~F.col("is_archived") & Period(since).holds_time(F.col("created_at")))
-    pulled = past_marks(live, marks, "company_id")
-    upserts = (
-        pulled.join(stored.select("id", F.lit("updated").alias("action")), "id", "left")
-        .fillna({"action": "inserted"})
+    pulled = past_marks(live, marks, "company_id").select("id", F.struct(*MIRROR_FIELDS).alias("new"))
+    keys = stored.select("id", "company_id", F.col("created_at").alias("stored_at"), F.lit(True).alias("is_stored"))
+    holders = matches.select("id", F.col("company_id").alias("holder"))
+    action = (
+        F.when(F.col("is_stored").isNull(), "inserted")
+        .when(F.col("new").isNotNull(), "updated")
+        .when(~F.col("holder").eqNullSafe(F.col("company_id")), "deleted")
     )
-    # Only keys are shuffled to find the deleted matches, which are few; their rows are then fetched by id.
-    key = ["id", "company_id"]
-    gone_ids = materialize(stored.select(*key).join(matches, key, "left_anti").join(pulled, "id", "left_anti"))
-    gone = stored.join(gone_ids, "id", "left_semi")
-    columns = ["id", "action", *MIRROR_FIELDS]
-    return upserts.select(*columns).unionByName(gone.withColumn("action", F.lit("deleted")).select(*columns))
+    compared = keys.join(holders, "id", "left").join(pulled, "id", "full")
+    return compared.select("id", action.alias("action"), "stored_at", "new").where(F.col("action").isNotNull())
 
 
-def synchronize(mirror: StoredTable, matches: DataFrame, since: date) -> DataFrame:
-    """Apply the pending changes in one step, rewriting only the months they touch.
+def synchronize(mirror: StoredTable, extract_rows: DataFrame, matches: DataFrame, since: date) -> DataFrame:
+    """Apply the pending changes in one step, rewriting only the partitions that a changed match leaves or enters.
 
-    Returns those changes, and the untouched rows with the action "kept".
+    A mirror that does not exist yet starts from `extract_rows`. Returns each match that was stored or has changed, with
+    its `action`; the untouched ones are "kept".
     """
+    if not mirror.exists():
+        mirror.overwrite(newest_states(extract_rows))
     before = mirror.read()
     changes = materialize(pending_changes(before, matches, since))
-
-    def apply(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        upserts = changed.where(F.col("action") != "deleted").drop("action")
-        return stored.join(changed, "id", "left_anti").unionByName(upserts)
-
-    mirror.merge(changes, ["id"], apply)
-    return changes.unionByName(before.join(changes, "id", "left_anti").withColumn("action", F.lit("kept")))
+    upserts = changes.where(F.col("action") != "deleted").select("id", "action", "new.*")
+    actions = broadcast_if_small(changes.select("id", "action"))
+    dates = upserts.select("created_at").union(changes.where(F.col("action") != "inserted").select("stored_at"))
+    mirror.rewrite(dates, lambda stored: stack([stored.join(actions, "id", "left_anti"), upserts.drop("action")]))
+    others = before.join(actions, "id", "left").fillna({"action": "kept"}).where(F.col("action") != "updated")
+    return stack([upserts, others]).select("id", "action", *STATE_FIELDS)

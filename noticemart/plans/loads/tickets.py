@@ -8,6 +8,10 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noticemart.runs import Mart
+
+TICKETS = Mart("ticket_stats")
+
 VALUE_NAMES = tuple(f"v{position:02d}" for position in range(1, 13))
 # These two are durations in words; the others are counts.
 TEXT_VALUES = ("v04", "v09")

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from noticemart.plans.notices import log
-from noticemart.runs import Run, daily, monthly
+from noticemart.plans.notices import backlog, log
+from noticemart.runs import Mart, Run, daily, monthly
 from noticemart.settings import DEFAULTS, Settings
+from noticemart.sources.marts import BY_DAY
+from noticemart.sources.tables import Sources
 
 DAILY_LOG = daily("notice_daily")
 
 
 def notice_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """First notices, removals and mails by escalation stage per listed site and day, quiet days included."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -21,7 +23,7 @@ def notice_daily(
 
 
 def notice_crosstab(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The daily log as monthly site-by-day sheets, one per metric, exported for each tenant with the total last."""
     run = Run.start(spark, data_dir, output_dir, settings.by_month())
@@ -32,8 +34,17 @@ def notice_crosstab(
 
 
 def notice_scorecard_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per listed site and month: hours to notice and to removal, mails by stage, and removed against still active."""
     run = Run.start(spark, data_dir, output_dir, settings)
     return run.publish(monthly("notice_scorecard_monthly"), log.scorecard(run.sources, settings))
+
+
+def takedown_backlog_weekly(
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per Friday and site, the noticed infringements that are still online, with their views, notices and age."""
+    run = Run.start(spark, data_dir, output_dir, settings)
+    mart = Mart("takedown_backlog_weekly", "audit_date", BY_DAY)
+    return run.publish(mart, backlog.weekly_backlog(run.sources, settings))

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from noticemart.operators.reshape import SHEET_DAYS
 from noticemart.periods import Period, month_start
-from noticemart.plans.operations import fleet, funnel, metrics, service
+from noticemart.plans.loads.jobs import ticket_stats_load
+from noticemart.plans.operations import executive, fleet, funnel, metrics, service
 from noticemart.runs import Mart, Run, daily, monthly
 from noticemart.session import materialize
 from noticemart.settings import DEFAULTS, Settings
-from noticemart.sources.tables import SourceTables
+from noticemart.sources.tables import Sources, SourceTables
 
 # One row per day, so the table is too small to divide.
 DAILY_METRICS = Mart("ops_daily_metrics")
@@ -24,7 +25,7 @@ DAILY_METRICS = Mart("ops_daily_metrics")
 
 def ops_metric_sheet(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     settings: Settings = DEFAULTS,
     run_date: date | None = None,
@@ -46,7 +47,7 @@ def ops_metric_sheet(
 
 
 def ops_daily_volumes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Daily matches and notices in each channel, peer sightings and notices, and infringements on watched sites."""
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
@@ -54,7 +55,7 @@ def ops_daily_volumes(
 
 
 def low_compliance_sites_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For each day, the number and share of sites that removed at most 80 percent of the week's infringements."""
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
@@ -62,7 +63,7 @@ def low_compliance_sites_daily(
 
 
 def rolling_compliance_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """For each day and hosting channel, the share removed within a seven-day window and the mean time it took."""
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
@@ -70,7 +71,7 @@ def rolling_compliance_daily(
 
 
 def channel_funnel_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per tenant, day and channel: what was discovered, found infringing, noticed and removed."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -80,7 +81,7 @@ def channel_funnel_daily(
 
 
 def torrent_link_funnel_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per tenant and day, the new links to infringing torrents and how many of them were noticed and removed."""
     run = Run.start(spark, data_dir, output_dir, settings)
@@ -88,7 +89,7 @@ def torrent_link_funnel_daily(
 
 
 def task_sla_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Service levels of the identification service per data centre, account and day, as first reported."""
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
@@ -98,7 +99,7 @@ def task_sla_daily(
 
 
 def filtering_monthly(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Upload-filtering queries and the television and film works they recognised, per month and platform."""
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
@@ -106,40 +107,55 @@ def filtering_monthly(
 
 
 def system_throughput_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Matches found per day, and seconds of media identified per second of query time."""
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     figures = service.throughput(run.sources.query_tasks, run.sources.matched_videos, settings)
-    return run.publish(daily("system_throughput_daily"), figures)
+    return run.publish(executive.THROUGHPUT, figures)
 
 
 def fleet_capacity_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Machines and processor cores per product and day, from the inventory files, which are stored parsed too."""
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     inventory = fleet.inventory_lines(run.sources.inbox_files, settings.period)
     machines = run.publish(daily("machine_inventory"), fleet.machines(inventory))
-    return run.publish(daily("fleet_capacity_daily"), fleet.capacity(machines))
+    return run.publish(executive.CAPACITY, fleet.capacity(machines))
 
 
 def cpu_utilisation_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Mean processor load per host and per service each day, from the monitoring payloads."""
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
     inbox, period = run.sources.inbox_files, settings.period
     load = fleet.utilisation(fleet.load_samples(inbox, period), fleet.inventory_lines(inbox, period))
-    return run.publish(daily("cpu_utilisation_daily"), load)
+    return run.publish(executive.UTILISATION, load)
 
 
 def alert_counts_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Answered and unanswered alerts per day, counted on the stored monitoring pages."""
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
-    return run.publish(daily("alert_counts_daily"), fleet.alert_counts(run.sources.inbox_files, settings.period))
+    return run.publish(executive.ALERT_COUNTS, fleet.alert_counts(run.sources.inbox_files, settings.period))
+
+
+def executive_dashboard_run(
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the ticket, throughput, fleet, processor and alert metrics, and give each day's headline figures.
+
+    A table that lacks the day before the run date raises an alert. Resumes if the last run stopped.
+    """
+    run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
+    stages = {ticket_stats_load.__name__: lambda _: ticket_stats_load(spark, run.sources, run.output_dir)}
+    for job in (system_throughput_daily, fleet_capacity_daily, cpu_utilisation_daily, alert_counts_daily):
+        stages[job.__name__] = lambda _, job=job: job(spark, run.sources, run.output_dir, settings)
+    run.execute("executive_dashboard_run", {**stages, "verification": executive.verify})
+    return executive.headlines(run, settings.closed_days)
 
 
 def _store_metrics(run: Run, days: Period, *feeds: Callable[[SourceTables, Period], DataFrame]) -> DataFrame:

@@ -70,12 +70,14 @@ def daily_volumes(sources: SourceTables, days: Period) -> DataFrame:
             "file_notices": is_noticed() & (channel == FILE_HOST),
         },
     }
+    found = matches.where(days.holds_time(F.col("created_at"))).withColumn("report_day", business_day("created_at"))
+    per_file_set = found.groupBy("report_day", "file_id").count().join(file_sets(sources.file_items), "file_id")
     match_keys = matches.select(F.col("id").alias("match_id"), "company_id")
     peers = {"created_at": {"p2p_ips": F.lit(1)}, "first_notice_send_time": {"p2p_notices": F.lit(1)}}
     parts = [
         calendar(matches.sparkSession, days),
         tally(with_site(matches, sources.sites, "is_focus", channel=site_channel()), by_site_kind),
-        tally(matches.join(file_sets(sources.file_items), "file_id"), {"created_at": {"file_matches": F.col("files")}}),
+        per_file_set.select("report_day", (F.col("count") * F.col("files")).alias("file_matches")),
         found_and_noticed(sources.link_urls.join(match_keys, ["match_id", "company_id"], "left_semi"), "link"),
         found_and_noticed(sources.search_hits, "search"),
         tally(sources.p2p_sightings, peers),

@@ -4,38 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from noticemart.operators.reshape import no_rows
-from noticemart.periods import ALL_TIME, Period
+from noticemart.periods import ALL_TIME
 from noticemart.plans.dashboard import marts as dashboard
-from noticemart.plans.quality import integrity, volumes
+from noticemart.plans.quality import integrity, published, volumes
 from noticemart.plans.scope import tenants
-from noticemart.runs import Mart, Run, daily
+from noticemart.runs import Mart, Run, daily, monthly
 from noticemart.session import materialize
 from noticemart.settings import DEFAULTS, Settings
-from noticemart.sources.tables import SourceTables
+from noticemart.sources.tables import Sources, SourceTables
 
 # The daily marts that are watched by default, each with the measure that is its volume.
 WATCHED_MARTS = {"match_daily": "infringing", "noticed_cube": "infringing", "p2p_cube": "ips"}
 
 
 def daily_report_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The nightly check of each tenant's matches, peers and views: present, not all zero and not collapsed."""
     run = Run.start(spark, data_dir, output_dir, settings)
     mart = daily("daily_report_monitor")
     health = run.publish(mart, volumes.source_feed_health(run.sources, settings))
-    run.alert(mart, volumes.failed_daily_checks(health), F.format_string("feed %s fails %s", "feed", "check_name"))
+    run.alert(mart, volumes.failed_checks(health), F.format_string("feed %s fails %s", "feed", "check_name"))
     return health
 
 
 def mart_health_monitor(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str,
     settings: Settings = DEFAULTS,
     measures: Mapping[str, str] = WATCHED_MARTS,
@@ -54,39 +54,53 @@ def mart_health_monitor(
         for name, measure in measures.items()
     }
     health = run.publish(results, volumes.daily_health(feeds, tenants(run.sources.titles, settings), days))
-    run.alert(results, volumes.failed_daily_checks(health), F.format_string("mart %s fails %s", "feed", "check_name"))
+    run.alert(results, volumes.failed_checks(health), F.format_string("mart %s fails %s", "feed", "check_name"))
+    return health
+
+
+def published_report_monitor(
+    spark: SparkSession, data_dir: Sources, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Check the published monthly tables for missing months, all-zero figures and collapsed volumes.
+
+    Nothing is recomputed, so a month or a table that no close has published fails.
+    """
+    run, results = Run.start(spark, data_dir, output_dir, settings), monthly("published_report_monitor")
+    health = run.publish(results, published.published_health(run))
+    message = F.format_string("%s (%s) fails %s in %s", "report", "segment", "check_name", "ym")
+    run.alert(results, volumes.failed_checks(health, [*published.SERIES, "ym"]), message)
     return health
 
 
 def periodic_report_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Weekly and monthly checks that notices, and notices per removal, keep up with the periods before."""
     run = Run.start(spark, data_dir, output_dir, settings)
     levels = materialize(volumes.periodic_levels(run.sources, settings))
     message = F.format_string("%s fails %s at %d%%", "channel", "check_name", "level_percent")
-    _alert_for_run_date(run, "periodic_report_monitor", levels.where(~F.col("passed")), message)
+    run.alert_on_run_date("periodic_report_monitor", levels.where(~F.col("passed")), message)
     return levels
 
 
-def ytd_volume_monitor(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def ytd_volume_monitor(spark: SparkSession, data_dir: Sources, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the newest month of each year-to-date snapshot against the three before it, across the new year too."""
-    return volumes.year_to_date_levels(SourceTables.from_folder(spark, data_dir), settings)
+    return volumes.year_to_date_levels(SourceTables.of(spark, data_dir), settings)
 
 
 def feed_freshness(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Whether every source table reaches yesterday for every tenant, to be asked before the morning reports."""
     run = Run.start(spark, data_dir, output_dir, settings.during(ALL_TIME))
     tables = materialize(integrity.freshness(run.sources, settings))
     message = F.format_string("%s is stale", "table_name")
-    _alert_for_run_date(run, "feed_freshness", tables.where(~F.col("fresh")), message)
+    run.alert_on_run_date("feed_freshness", tables.where(~F.col("fresh")), message)
     return tables
 
 
 def job_run_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each job's last run of each day according to the delivered run logs, and whether it reported errors."""
     run = Run.start(spark, data_dir, output_dir, settings.for_all_tenants())
@@ -97,23 +111,17 @@ def job_run_monitor(
 
 
 def removal_rate_violations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The dashboard cells that would show more removals than infringements. No rows means healthy."""
     return dashboard.check_removal_rates(Run.start(spark, data_dir, output_dir, settings))
 
 
-def orphan_reference_audit(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def orphan_reference_audit(spark: SparkSession, data_dir: Sources, *, settings: Settings = DEFAULTS) -> DataFrame:
     """How many rows the reports' joins lose unseen because their match, site, title or file set is gone."""
-    return integrity.orphans(SourceTables.from_folder(spark, data_dir), settings)
+    return integrity.orphans(SourceTables.of(spark, data_dir), settings)
 
 
-def unsighted_torrents_monthly(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def unsighted_torrents_monthly(spark: SparkSession, data_dir: Sources, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Matched torrents on which no peer was seen, and how many of them no unnamed sighting could belong to."""
-    return integrity.unsighted_torrents(SourceTables.from_folder(spark, data_dir), settings)
-
-
-def _alert_for_run_date(run: Run, name: str, failures: DataFrame, message: Column) -> None:
-    run_date = run.settings.as_of
-    dated = failures.withColumn("run_date", F.lit(run_date))
-    run.during(Period.days(run_date)).alert(Mart(name, "run_date"), dated, message)
+    return integrity.unsighted_torrents(SourceTables.of(spark, data_dir), settings)

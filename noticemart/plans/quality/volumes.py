@@ -28,7 +28,7 @@ BASELINE_WEEKS, WEEKLY_FLOOR = 2, 5
 BASELINE_MONTHS, MONTHLY_FLOOR = 3, 40
 
 FEED_DAY = ("company_id", "feed", "report_day")
-DAILY_CHECKS = ("has_rows", "not_zero", "no_drop")
+HEALTH_CHECKS = ("has_rows", "not_zero", "no_drop")
 
 
 def checked_days(settings: Settings) -> Period:
@@ -75,13 +75,9 @@ def source_feed_health(sources: SourceTables, settings: Settings) -> DataFrame:
     return daily_health(feeds, tenants(sources.titles, settings), days)
 
 
-def failed_daily_checks(health: DataFrame) -> DataFrame:
-    """One row per failed `check_name` of `daily_health`."""
-    return (
-        health.unpivot(list(FEED_DAY), list(DAILY_CHECKS), "check_name", "passed")
-        .where(~F.col("passed"))
-        .drop("passed")
-    )
+def failed_checks(health: DataFrame, key: Sequence[str] = FEED_DAY) -> DataFrame:
+    """One row per `key` and failed `check_name` of `HEALTH_CHECKS`."""
+    return health.unpivot(list(key), list(HEALTH_CHECKS), "check_name", "passed").where(~F.col("passed")).drop("passed")
 
 
 def periodic_levels(sources: SourceTables, settings: Settings) -> DataFrame:

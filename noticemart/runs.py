@@ -11,6 +11,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticemart.functions import holds
+from noticemart.operators.joins import exclude
 from noticemart.periods import ALL_TIME, Period
 from noticemart.plans.scope import of_tenants, tenant_filter
 from noticemart.session import scratch_folder
@@ -18,7 +20,7 @@ from noticemart.settings import Settings
 from noticemart.sources.exports import Export
 from noticemart.sources.folders import Journal
 from noticemart.sources.marts import BY_DAY, BY_MONTH, StoredTable
-from noticemart.sources.tables import SourceTables
+from noticemart.sources.tables import Sources, SourceTables
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +28,10 @@ logger = logging.getLogger(__name__)
 # refreshing a day, or merging a late row, then rewrites that day alone.
 PARTITION_BY_DAY = "spark.noticemart.partitionByDay"
 
+# The note in which a table keeps the tenants that each of its parts was built for, or null for all tenants.
+_BUILT = "built"
+_HISTORY = "history"
+
 RUN_LOG_SCHEMA = "job string, stage string, state string, row_count bigint, message string, logged_at timestamp"
 
 
@@ -63,10 +69,10 @@ class Run:
     settings: Settings
 
     @classmethod
-    def start(cls, spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings) -> Run:
-        """A run over the Parquet tables in `data_dir`. Without `output_dir` it writes to a new scratch folder."""
+    def start(cls, spark: SparkSession, data_dir: Sources, output_dir: str | None, settings: Settings) -> Run:
+        """A run over the tables of `data_dir`. Without `output_dir` it writes to a new scratch folder."""
         output_dir = str(output_dir or scratch_folder(spark)).rstrip("/")
-        return cls(spark, SourceTables.from_folder(spark, data_dir), output_dir, settings)
+        return cls(spark, SourceTables.of(spark, data_dir), output_dir, settings)
 
     def during(self, period: Period) -> Run:
         return replace(self, settings=self.settings.during(period))
@@ -84,14 +90,37 @@ class Run:
         rows = self.table(mart).read(self._period_of(mart))
         return of_tenants(rows, self.settings) if "company_id" in rows.columns else rows
 
-    def publish(self, mart: Mart, rows: DataFrame, where: Column | None = None) -> DataFrame:
+    def publish(self, mart: Mart, rows: DataFrame, where: Column | None = None, parts: Sequence[str] = ()) -> DataFrame:
         """Replace the stored rows of the run's period and tenants, and return the new ones as read back.
 
-        `where` narrows this further, for a table that several reports share.
+        `where` narrows this further, for a table that several reports share. `parts` names what the table then holds
+        in full for those tenants, such as months; see `has_built`.
         """
-        self._replace(self.table(mart), mart, rows, where)
+        table, notes = self.table(mart), None
+        if parts:
+            built, tenants = table.current().notes.get(_BUILT, {}), self.settings.tenants
+            for part in parts:
+                known = built.get(part, [])
+                built[part] = None if known is None or tenants is None else sorted({*known, *tenants})
+            notes = {_BUILT: built}
+        self._replace(table, mart, rows, where, notes)
         return self.read(mart) if where is None else self.read(mart).where(where)
 
+    def has_built(self, mart: Mart, part: str) -> bool:
+        """Whether that part of the mart has been published for all the run's tenants."""
+        known, tenants = self._built_for(mart, part), self.settings.tenants
+        return known is None or (tenants is not None and set(tenants) <= set(known))
+
+    def build_history(self, mart: Mart, history: DataFrame) -> None:
+        """Store all days of `history` for those of the run's tenants whose history the mart has never held in full.
+
+        A mart that is only carried forward needs this once per tenant: that the table exists does not show it.
+        """
+        if not self.has_built(mart, _HISTORY):
+            known = self._built_for(mart, _HISTORY)
+            others = ~holds(F.col("company_id").isin(known)) if known else None
+            self.during(ALL_TIME).publish(mart, history, others, [_HISTORY])
+
     def export_per_tenant(self, name: str, rows: DataFrame, order_by: Sequence[str]) -> None:
         """Replace the delimited export of each of the run's tenants, one folder each."""
         chosen = self.settings.tenants
@@ -102,6 +131,16 @@ class Run:
         """Record the failures of a check with an `alert` text each, in place of those an earlier run found."""
         self._replace(self.table(mart, "alerts"), mart, failures.withColumn("alert", message), None)
 
+    def alert_on_run_date(self, name: str, failures: DataFrame, message: Column) -> None:
+        """Like `alert`, for a check of the present state: each run date keeps its own failures."""
+        dated = failures.withColumn("run_date", F.lit(self.settings.as_of))
+        self.during(Period.days(self.settings.as_of)).alert(Mart(name, "run_date"), dated, message)
+
+    def alert_about(self, mart: Mart, checked: DataFrame, failures: DataFrame, message: Column) -> None:
+        """Like `alert`, for a check of only the things whose keys are the rows of `checked`. Other alerts stay."""
+        table, alerts = self.table(mart, "alerts"), failures.withColumn("alert", message)
+        table.overwrite(exclude(table.read_or_empty(alerts.schema), checked, checked.columns).unionByName(alerts))
+
     def alerts(self, mart: Mart) -> DataFrame:
         return self.table(mart, "alerts").read()
 
@@ -121,15 +160,15 @@ class Run:
     def execute(self, job: str, stages: Mapping[str, Callable[[Run], DataFrame]]) -> None:
         """Run the stages in order, logging each one's state and row count. The first failure ends the run.
 
-        If the last run with the same settings did not finish, its finished stages are skipped. After one that did
-        finish, everything is computed afresh.
+        If the last run with the same input, settings and stages did not log that it was completed, its finished stages
+        are skipped. Otherwise everything is computed afresh.
         """
-        run_name = f"{self.settings.as_of}-{_fingerprint(self.settings)}"
+        run_name = f"{self.settings.as_of}-{_fingerprint((self.sources.origin, self.settings, list(stages)))}"
         journal = Journal(self.spark, f"{self.output_dir}/run_log/{job}/{run_name}")
         number, last = journal.latest()
-        finished = last["finished"] if last and set(stages) - set(last["finished"]) else []
+        finished = last["finished"] if last and last["state"] != "completed" else []
 
-        def log(stage: str, state: str, **details) -> None:
+        def log(stage: str | None, state: str, **details) -> None:
             nonlocal number
             number += 1
             logger.info("%s: %s %s %s", job, stage, state, details or "")
@@ -145,6 +184,7 @@ class Run:
                 raise
             finished.append(stage)
             log(stage, "finished", row_count=row_count)
+        log(None, "completed")
 
     def run_log(self) -> DataFrame:
         """Every entry that jobs have logged in this output folder."""
@@ -153,10 +193,15 @@ class Run:
     def _period_of(self, mart: Mart) -> Period:
         return self.settings.period if mart.dated_by else ALL_TIME
 
-    def _replace(self, table: StoredTable, mart: Mart, rows: DataFrame, where: Column | None) -> None:
+    def _built_for(self, mart: Mart, part: str) -> list[int] | None:
+        return self.table(mart).current().notes.get(_BUILT, {}).get(part, [])
+
+    def _replace(
+        self, table: StoredTable, mart: Mart, rows: DataFrame, where: Column | None, notes: dict | None = None
+    ) -> None:
         if self.settings.tenants is not None and "company_id" in rows.columns:
             where = tenant_filter(self.settings) & (F.lit(True) if where is None else where)
-        table.replace(rows, self._period_of(mart), where)
+        table.replace(rows, self._period_of(mart), where, notes)
 
 
 def _fingerprint(value: object) -> str:

@@ -74,6 +74,12 @@ class Settings:
             raise ValueError("this job always covers all tenants")
         return self
 
+    def for_all_time(self) -> Settings:
+        """These settings, for a job about the present state, which cannot be narrowed to a period."""
+        if self.period != ALL_TIME:
+            raise ValueError("this job always covers all time")
+        return self
+
     def during(self, period: Period) -> Settings:
         return replace(self, period=period)
 

@@ -18,9 +18,6 @@ NULL_TEXT = "NULL"
 
 # The key under which a JSON line keeps the fields that its header has no name for.
 SURPLUS_KEY = "null"
-# The keys under which a JSON line says where it came from.
-SOURCE_FILE_KEY = "_source_file"
-SOURCE_LINE_KEY = "_source_line"
 
 # The type names of a name:type list, with their Spark type and how text is read as one.
 _FIELD_TYPES = {
@@ -50,10 +47,10 @@ def field_list_of(rows: DataFrame) -> str:
     return ",".join(f"{name}:{names.get(spark_type, 'string')}" for name, spark_type in rows.dtypes)
 
 
-def parse_extracts(files: DataFrame, field_list: str, required: Sequence[str] = ()) -> DataFrame:
-    """Type the data lines of tab-separated files. Quotes and backslashes are ordinary, and nothing is trimmed.
+def parse_extracts(lines: DataFrame, field_list: str, required: Sequence[str] = ()) -> DataFrame:
+    """Type the numbered lines of tab-separated files. Quotes and backslashes are ordinary, and nothing is trimmed.
 
-    Returns every line with its `file_path`, `file_day`, `line_no`, the typed fields and a `reject_reason`, which is
+    Returns each data line with its `file_path`, `file_day`, `line_no`, the typed fields and a `reject_reason`, which is
     null for a line that fits. A rejected line keeps its `raw_line`.
     """
     kinds = parse_field_list(field_list)
@@ -69,7 +66,7 @@ def parse_extracts(files: DataFrame, field_list: str, required: Sequence[str] =
         {f"_text_{name}": text_unless_null(position, kinds[name]) for position, name in enumerate(kinds)},
         {name: _FIELD_TYPES[kind][1](texts[name]) for name, kind in kinds.items()},
     ]
-    typed = reduce(computed_once, steps, data_lines(files.select("file_path", "file_day", "body")))
+    typed = reduce(computed_once, steps, data_lines(lines))
     field_count = F.size("_fields")
     reason = F.when(field_count != len(kinds), F.concat(field_count, F.lit(f" fields instead of {len(kinds)}")))
     for name, kind in kinds.items():
@@ -88,33 +85,32 @@ def split_rejects(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed.where(fits).drop("raw_line", "reject_reason"), rejected
 
 
-def extracts_as_json(files: DataFrame) -> DataFrame:
-    """One JSON object per data line, from the names in its own file's header to the untouched text of its fields.
+def extracts_as_json(lines: DataFrame) -> DataFrame:
+    """Each data line's `file_path`, `line_no` and `json`: an object from its file's header to the untouched fields.
 
-    A name without a field gets JSON null, and surplus fields are listed under `SURPLUS_KEY`. Two more keys name the
-    source file and line. A name that one of these keys or a later column also has is followed by a tab and its
-    position, which no other name can contain.
+    A name without a field gets JSON null, and surplus fields are listed under `SURPLUS_KEY`. A name that this key or a
+    later column also has is followed by a tab and its position, which no other name can contain.
     """
     header = F.col("header")
 
     def unique(name: Column, position: Column) -> Column:
-        repeats = F.array_contains(F.slice(header, position + 2, F.size(header)), name)
-        is_taken = repeats | name.isin(SOURCE_FILE_KEY, SOURCE_LINE_KEY, SURPLUS_KEY)
+        is_taken = F.array_contains(F.slice(header, position + 2, F.size(header)), name) | (name == SURPLUS_KEY)
         return F.when(is_taken, F.concat_ws("\t", name, position + 1)).otherwise(name)
 
-    headed = files.withColumn("header", F.split(F.substring_index("body", "\n", 1), "\t"))
-    named = headed.select("file_path", F.transform(header, unique).alias("names"), "body")
-    split = computed_once(data_lines(named), {"fields": F.split("line", "\t")})
-    width, fields = F.size("names"), F.col("fields")
-    padded = F.slice(F.concat(fields, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
-    keys = F.concat("names", F.lit([SOURCE_FILE_KEY, SOURCE_LINE_KEY]))
-    values = F.concat(padded, F.array("file_path", F.col("line_no").cast("string")))
+    headers = lines.where(F.col("line_no") == 1).withColumn("header", F.split("line", "\t"))
+    named = lines.where(F.col("line_no") > 1).join(
+        headers.select("file_path", F.transform(header, unique).alias("names")), "file_path", "left"
+    )
+    names, fields = F.coalesce("names", F.lit([""])), F.col("fields")
+    width = F.size(names)
+    values = F.slice(F.concat(fields, F.array_repeat(F.lit(None).cast("string"), width)), 1, width)
     surplus = F.slice(fields, width + 1, F.size(fields)).cast("variant")
     with_surplus = F.map_from_arrays(
-        F.array_append(keys, SURPLUS_KEY), F.concat(values.cast("array<variant>"), F.array(surplus))
+        F.array_append(names, SURPLUS_KEY), F.concat(values.cast("array<variant>"), F.array(surplus))
     )
-    json = F.when(F.size(fields) > width, F.to_json(with_surplus)).otherwise(F.to_json(F.map_from_arrays(keys, values)))
-    return split.select(json.alias("json"))
+    plain = F.map_from_arrays(names, values)
+    json = F.when(F.size(fields) > width, F.to_json(with_surplus)).otherwise(F.to_json(plain))
+    return computed_once(named, {"fields": F.split("line", "\t")}).select("file_path", "line_no", json.alias("json"))
 
 
 def as_extract_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegralType, NumericType, StructField, StructType, VariantType
 
 from noticemart.functions import ColumnOrName
+from noticemart.functions.numbers import parse_number, parse_whole_number
 from noticemart.operators.reshape import computed_once
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -14,13 +19,29 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def with_document(rows: DataFrame, text: ColumnOrName, schema: str) -> DataFrame:
     """Add `document`: the text as a value of the given type, or null unless all of the text is valid JSON.
 
-    `from_json` alone ignores whatever follows the first value and keeps the start of a cut-off one. So the text is
-    parsed inside an envelope whose last field is reached only if the text is complete and nothing trails it.
+    A value that is not of its declared type becomes null.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"document {schema}, complete boolean", _STRICT_JSON)
+    enveloped = _with_envelope(rows, text, DataType.fromDDL(schema))
     document = F.when(F.col("_envelope.complete"), F.col("_envelope.document"))
-    return computed_once(rows, {"_envelope": parsed}).withColumn("document", document).drop("_envelope")
+    return enveloped.withColumn("document", document).drop("_envelope")
+
+
+def with_checked_document(rows: DataFrame, text: ColumnOrName, schema: str) -> DataFrame:
+    """Add `document`, or else a `reject_reason`: unlike in `with_document`, one value of a wrong type rejects it all.
+
+    The schema may nest structs and arrays to any depth. Numbers may be quoted, but no other value passes for a text.
+    Fields and elements may be null or missing, and unknown fields are ignored.
+    """
+    declared = DataType.fromDDL(schema)
+    envelope = F.col("_envelope")
+    reason = (
+        F.when(envelope.complete.isNull(), "not one complete JSON value")
+        .when(envelope.unfit.isNotNull() | envelope.document.isNull(), "not of the declared structure")
+        .when(~_fits(envelope.document, declared), "a value is not of its declared type")
+    )
+    checked = computed_once(_with_envelope(rows, text, _with_open_leaves(declared)), {"reject_reason": reason})
+    document = F.when(F.col("reject_reason").isNull(), _typed(envelope.document, declared))
+    return checked.withColumn("document", document).drop("_envelope")
 
 
 def json_text(value: Column) -> Column:
@@ -38,3 +59,45 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> tuple[DataFr
     parsed = text.select(F.inline(F.array(F.from_json("value", f"{schema}, raw_line string", options))))
     fits = F.col("raw_line").isNull()
     return parsed.where(fits).drop("raw_line"), parsed.where(~fits).select("raw_line")
+
+
+def _with_envelope(rows: DataFrame, text: ColumnOrName, kind: DataType) -> DataFrame:
+    """`from_json` alone ignores whatever follows the first value, and keeps the start of a cut-off one.
+
+    So the text is parsed inside an envelope whose last field is reached only if the text is complete. It must also pass
+    as the only element of an array, since members that trail it would otherwise pass for the envelope's own.
+    """
+    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
+    fields = StructType().add("document", kind).add("complete", "boolean").add("unfit", "string")
+    parsed = F.from_json(envelope, fields, {**_STRICT_JSON, "columnNameOfCorruptRecord": "unfit"})
+    stands_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return computed_once(rows, {"_envelope": F.when(stands_alone, parsed)})
+
+
+def _with_open_leaves(kind: DataType) -> DataType:
+    if isinstance(kind, ArrayType):
+        return ArrayType(_with_open_leaves(kind.elementType))
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _with_open_leaves(field.dataType)) for field in kind])
+    return VariantType()
+
+
+def _typed(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _typed(element, kind.elementType))
+    if isinstance(kind, StructType):
+        fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, IntegralType):
+        return parse_whole_number(value.cast("string")).try_cast(kind)
+    if isinstance(kind, NumericType):
+        return parse_number(value.cast("string"), kind.simpleString())
+    return (F.to_json(value) if kind.simpleString() == "boolean" else json_text(value)).try_cast(kind)
+
+
+def _fits(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        return value.isNull() | F.forall(value, lambda element: _fits(element, kind.elementType))
+    if isinstance(kind, StructType):
+        return reduce(and_, (_fits(value[field.name], field.dataType) for field in kind))
+    return value.cast("string").isNull() | _typed(value, kind).isNotNull()

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from noticemart.functions.dates import time_text
 from noticemart.functions.text import single_line
 from noticemart.operators.reshape import no_rows
-from noticemart.sources.versions import VersionedFolder
+from noticemart.sources.folders import Folder
 
 # Plain tab-separated UTF-8 with a header in each file: nothing is quoted, escaped or trimmed.
 _PLAIN_TEXT = {
@@ -31,8 +33,20 @@ _PLAIN_TEXT = {
 FolderFilter = Callable[[Mapping[str, str]], bool]
 
 
-class Export(VersionedFolder):
-    """Text files that are replaced whole or folder by folder. `locations()` lists the current folders."""
+class Export:
+    """Text files under a stable path, for readers that know nothing of this library.
+
+    New files are written aside, and then renamed into place, the whole export or a folder at a time. A reader therefore
+    never sees a row twice or half a file. What they replace is kept under `_history` beside the export.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def locations(self, only: FolderFilter | None = None) -> list[str]:
+        """The folders that hold the files: all of them, or those whose values pass `only`."""
+        return [f"{self.path}/{folder}".rstrip("/") for folder in self._folders(only)]
 
     def write_delimited(
         self,
@@ -58,7 +72,7 @@ class Export(VersionedFolder):
         lines = rows.select(*split_by, *(as_text.get(types[name], F.col)(name).alias(name) for name in shown))
         self._replace(lines.write.format("csv").options(**_PLAIN_TEXT), split_by, replacing)
 
-    def write_extracts(self, fields: DataFrame, split_by: Sequence[str], replacing: FolderFilter) -> None:
+    def write_extracts(self, fields: DataFrame, split_by: Sequence[str], replacing: FolderFilter | None) -> None:
         """Like `write_delimited`, in no order, for bulk text that is already free of tabs and line breaks."""
         balanced = fields.hint("rebalance", *split_by)
         self._replace(balanced.write.format("csv").options(**_PLAIN_TEXT), split_by, replacing)
@@ -67,26 +81,42 @@ class Export(VersionedFolder):
         """Replace the export by the values of a single text column, one per line."""
         self._replace(lines.write.format("text").option("lineSep", "\n"), (), None)
 
-    def write_pages(self, lines: DataFrame, page: str, position: str, text: str) -> None:
-        """Write short documents, each as one file of its lines in order. Pages that are not among them stay."""
+    def write_pages(self, lines: DataFrame, page: str, position: str, text: str, keep_others: bool = True) -> None:
+        """Write documents of bounded length, each as one file of its lines in order, in a folder of its own."""
         ordered = lines.repartition(page).sortWithinPartitions(page, position).select(page, text)
-        self._replace(ordered.write.format("text").option("lineSep", "\n"), [page], lambda _: False)
+        replacing = (lambda _: False) if keep_others else None
+        self._replace(ordered.write.format("text").option("lineSep", "\n"), [page], replacing)
 
     def read_lines(self, only: FolderFilter | None = None) -> DataFrame:
         """Every exported `line`, headers included, with the `file` it is in."""
-        folders = self.locations(self._matching(self.current().partitions, only))
+        folders = self.locations(only) if only else [self.path]
         if not folders:
             return no_rows(self.spark, StructType.fromDDL("line string, file string"))
         text = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
         return text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
 
     def _replace(self, writer: DataFrameWriter, split_by: Sequence[str], replacing: FolderFilter | None) -> None:
-        base = self.current()
-        self._publish(writer, split_by, base, self._matching(base.partitions, replacing), keep_beside=False)
-
-    @staticmethod
-    def _matching(partitions: Mapping[str, list[str]], keep: FolderFilter | None) -> list[str]:
-        def values(partition: str) -> dict[str, str]:
-            return dict(level.split("=", 1) for level in partition.split("/") if level)
-
-        return [name for name in partitions if keep is None or keep(values(name))]
+        outer, _, name = Folder(self.spark, self.path).address.rpartition("/")
+        parent, aside = Folder(self.spark, f"{outer}/"), f"_history/{name}/{uuid.uuid4().hex}"
+        writer.partitionBy(*split_by).save(f"{outer}/{aside}/new")
+        folders = {""}
+        if replacing and parent.has(name):
+            folders = {*self._folders(replacing), *Folder(self.spark, f"{outer}/{aside}/new").subfolders(len(split_by))}
+        for folder in sorted(folders):
+            for source, target in ((name, f"{aside}/replaced"), (f"{aside}/new", name)):
+                if parent.has(f"{source}/{folder}"):
+                    parent.move(f"{source}/{folder}", f"{target}/{folder}")
+
+    def _folders(self, only: FolderFilter | None) -> list[str]:
+        """The innermost folders. They all lie at one depth, so the first folder with files tells which that is."""
+        root = Folder(self.spark, self.path)
+        for depth in count():
+            folders = root.subfolders(depth)
+            entries = (name for folder in folders for name in Folder(self.spark, f"{self.path}/{folder}").names())
+            entry = next(entries, "")
+            if "=" not in entry:
+                return [folder for folder in folders if entry and (only is None or only(_values(folder)))]
+
+
+def _values(folder: str) -> dict[str, str]:
+    return dict(level.split("=", 1) for level in folder.split("/"))

@@ -20,8 +20,8 @@ class Folder:
     """A folder reached through Hadoop's file system API, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -56,22 +56,34 @@ class Folder:
 
     def create_file(self, name: str, content: bytes) -> None:
         """Add a file that appears complete or not at all. An existing file is never replaced."""
-        draft, final = self._new_path(self._root, f".{uuid.uuid4().hex}"), self._new_path(self._root, name)
-        stream = self._files.create(draft, False)
+        draft = f".{uuid.uuid4().hex}"
+        stream = self._files.create(self._new_path(self._root, draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise ConcurrentWriteError(f"{final.toString()} was written by another job")
-
-    def empty_files(self) -> Iterator[tuple[str, int]]:
-        """The address and time of last change, in seconds since 1970, of each visible zero-byte file at any depth."""
-        files = self._files.listFiles(self._root, True)
-        while files.hasNext():
-            status = files.next()
-            if status.getLen() == 0 and not status.getPath().getName().startswith(_HIDDEN):
-                yield status.getPath().toString(), status.getModificationTime() // 1000
+        self.move(draft, name)
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._root, name))
+
+    def subfolders(self, depth: int) -> list[str]:
+        """The relative paths of the entries that many levels down; the empty path for 0."""
+        found, address = [""], self.address
+        for _ in range(depth):
+            found = [
+                f"{parent}/{name}".lstrip("/")
+                for parent in found
+                for name in Folder(self._spark, f"{address}/{parent}").names()
+            ]
+        return found
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry to a path that is not taken yet."""
+        source, target = self._new_path(self._root, name), self._new_path(self._root, new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise ConcurrentWriteError(f"{target.toString()} was written by another job")
 
     def read_json(self, name: str) -> dict:
         stream = self._files.open(self._new_path(self._root, name))
@@ -85,18 +97,29 @@ class Folder:
 
 
 class Journal:
-    """Numbered JSON records in a folder. Records are only ever added."""
+    """JSON records in a folder, numbered from 1 without gaps. Records are only ever added."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._known = 0
 
     def latest(self) -> tuple[int, dict | None]:
-        """The newest record and its number; (0, None) for an empty journal."""
-        names = self._folder.names()
-        if not names:
-            return 0, None
-        return int(names[-1].removesuffix(".json")), self._folder.read_json(names[-1])
+        """The newest record and its number; (0, None) for an empty journal.
+
+        The folder is not listed. Strides from the last known record double until they overshoot, and then halve.
+        """
+        stride = 1
+        while self._folder.has(_record_name(self._known + stride)):
+            self._known, stride = self._known + stride, 2 * stride
+        while stride := stride // 2:
+            if self._folder.has(_record_name(self._known + stride)):
+                self._known += stride
+        return self._known, self._folder.read_json(_record_name(self._known)) if self._known else None
 
     def add(self, number: int, record: dict) -> None:
         """Add a record; raises ConcurrentWriteError if that number is taken."""
-        self._folder.create_json(f"{number:010d}.json", record)
+        self._folder.create_json(_record_name(number), record)
+
+
+def _record_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -1,32 +1,91 @@
-"""Text files as they land, from the inbox table or from a folder."""
+"""Text files as they land, from the inbox table or from a folder.
+
+Both kinds of landing give the same three views: a `listing` of the files that reads no content, the files `whole`, and
+their numbered `lines`. The last two can be narrowed to some rows of the listing.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticemart.functions.dates import day_from_epoch, parse_date
-from noticemart.sources.folders import Folder
+from noticemart.operators.joins import broadcast_if_small
+from noticemart.session import materialize
+
+
+class InboxFiles:
+    """The files of one kind in the inbox table."""
+
+    def __init__(self, inbox: DataFrame, kind: str):
+        self._files = of_kind(inbox, kind).select("file_path", "file_day", "body")
+
+    def listing(self) -> DataFrame:
+        return self._files.select("file_path")
+
+    def whole(self, only: DataFrame | None = None) -> DataFrame:
+        return _among(self._files, only)
 
+    def lines(self, only: DataFrame | None = None) -> DataFrame:
+        return lines(self.whole(only))
 
-def read_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """The files under a folder in the shape of the inbox table.
 
-    `file_day` is the last yyyy-MM-dd in a file's path, or else the UTC day on which the file was last changed.
+class FolderFiles:
+    """The files under a folder, at any depth.
+
+    `file_day` is the last yyyy-MM-dd in a file's path, or else the UTC day of its last change. Spark reports no such
+    time for a file of zero bytes, which is then undated.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        "_metadata.file_path", F.unix_seconds("_metadata.file_modification_time").alias("changed_at"), "value"
-    )
-    # Spark's readers pass over files of zero bytes, but an empty delivery is something to report.
-    if empty := list(Folder(spark, folder).empty_files()):
-        files = files.union(spark.createDataFrame([(*file, "") for file in empty], files.schema))
-    named_day = parse_date(F.regexp_extract("file_path", r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
-    return files.select(
-        "file_path",
-        F.lit(kind).alias("file_kind"),
-        F.coalesce(named_day, day_from_epoch("changed_at")).alias("file_day"),
-        F.col("value").alias("body"),
-    )
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def listing(self) -> DataFrame:
+        """An empty delivery is something to report. Spark's readers pass over it, but its file index has it."""
+        spark, found = self._spark, self._spark.read.load(self._folder, "binaryFile", recursiveFileLookup=True)
+        indexed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
+        paths = spark._jsparkSession.createDataset(indexed, spark._jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+        every = DataFrame(paths, spark).select(F.regexp_replace("value", r"\A(\w+):///", "$1:/").alias("file_path"))
+        return every.join(found.select("_metadata.file_path", _changed_at().alias("changed_at")), "file_path", "left")
+
+    def whole(self, only: DataFrame | None = None) -> DataFrame:
+        """One row per file, for kinds of file that are a single small document."""
+        empty = (self.listing() if only is None else only).where(F.col("changed_at").isNull())
+        filled = self._text(only, wholetext=True).select("_metadata.file_path", _changed_at(), "value")
+        files = empty.withColumn("body", F.lit("")).union(_among(filled, only))
+        return files.select("file_path", _file_day(), "body")
+
+    def lines(self, only: DataFrame | None = None) -> DataFrame:
+        """Like the function `lines`, for files of any size: each split is read by a task of its own, and only once.
+
+        A line's number is its place in its split plus the lines of the splits before.
+        """
+        split = ["file_path", "file_block_start"]
+        text = self._text(only, lineSep="\n").select(
+            *(f"_metadata.{name}" for name in split),
+            _changed_at().alias("changed_at"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.col("value").alias("line"),
+        )
+        text = materialize(_among(text, only))
+        splits = text.groupBy(*split, "changed_at").agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
+        before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("lines")
+        shifts = materialize(splits.select(*split, _file_day(), (before + 1 - F.col("first")).alias("shift")))
+        numbered = text.where(F.col("line") != "").join(broadcast_if_small(shifts), split)
+        line_no = (F.col("serial") + F.col("shift")).cast("int").alias("line_no")
+        return numbered.select("file_path", "file_day", line_no, "line")
+
+    def _text(self, only: DataFrame | None, **options) -> DataFrame:
+        """Files that are older than all the wanted ones are not opened."""
+        text = self._spark.read.text(self._folder, recursiveFileLookup=True, **options)
+        if only is None:
+            return text
+        (oldest,) = only.agg(F.min("changed_at")).first()
+        since = F.timestamp_seconds(F.lit(oldest).cast("bigint"))
+        return text.where(F.col("_metadata.file_modification_time") >= since)
+
+
+Landing = InboxFiles | FolderFiles
 
 
 def of_kind(inbox: DataFrame, kind: str) -> DataFrame:
@@ -40,9 +99,9 @@ def lines(files: DataFrame) -> DataFrame:
     return numbered.withColumn("line_no", F.col("line_no") + 1).where(F.col("line") != "")
 
 
-def data_lines(files: DataFrame) -> DataFrame:
+def data_lines(numbered: DataFrame) -> DataFrame:
     """The lines after each file's header, spread evenly over tasks so that one large file is parsed by many."""
-    return lines(files).where(F.col("line_no") > 1).hint("rebalance")
+    return numbered.where(F.col("line_no") > 1).hint("rebalance")
 
 
 def tab_records(files: DataFrame, *names: str) -> DataFrame:
@@ -50,3 +109,18 @@ def tab_records(files: DataFrame, *names: str) -> DataFrame:
     split = lines(files).withColumn("_fields", F.split("line", "\t")).where(F.size("_fields") == len(names))
     fields = {name: F.get("_fields", position) for position, name in enumerate(names)}
     return split.withColumns(fields).drop("_fields", "line")
+
+
+def _among(rows: DataFrame, listed: DataFrame | None) -> DataFrame:
+    if listed is None:
+        return rows
+    return rows.join(broadcast_if_small(listed.select("file_path")), "file_path", "left_semi")
+
+
+def _changed_at() -> Column:
+    return F.unix_seconds("_metadata.file_modification_time")
+
+
+def _file_day() -> Column:
+    named_day = parse_date(F.regexp_extract("file_path", r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
+    return F.coalesce(named_day, day_from_epoch("changed_at")).alias("file_day")

@@ -21,6 +21,13 @@ from noticemart.sources.versions import Version, VersionedFolder
 BY_MONTH = len("yyyy-MM")
 BY_DAY = len("yyyy-MM-dd")
 
+# Divides a table by ranges of an id instead. The ranges wrap around, so that even scattered ids make few partitions.
+BY_ID_RANGE = 0
+_IDS_PER_RANGE, _ID_RANGES = 10_000_000, 4096
+
+# A partition that appends have spread over more folders than this is rewritten as one.
+MAX_FOLDERS = 16
+
 _PARTITION = "part"
 _UNDATED = "undated"
 
@@ -49,13 +56,19 @@ class StoredTable(VersionedFolder):
         rows = self._read(version, self._overlapping(version, period))
         return rows if period == ALL_TIME else rows.where(self._in_period(rows, period))
 
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The current rows, or none of that schema if nothing has been stored yet."""
+        return self.read() if self.exists() else no_rows(self.spark, schema)
+
     def overwrite(self, rows: DataFrame) -> None:
         self.replace(rows)
 
     def append(self, rows: DataFrame, notes: dict | None = None) -> None:
         self._write(rows, self.current(), (), notes)
 
-    def replace(self, rows: DataFrame, period: Period = ALL_TIME, where: Column | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, period: Period = ALL_TIME, where: Column | None = None, notes: dict | None = None
+    ) -> None:
         """Swap the stored rows of a period, or those of them that meet `where`, for the like rows of `rows`.
 
         A part of the period for which there are no new rows is emptied.
@@ -67,7 +80,7 @@ class StoredTable(VersionedFolder):
             shared = [name for name in touched if where is not None or self._is_cut(name, period)]
             kept = [self._read(base, shared).where(~holds(in_scope))] if shared else []
             rows = stack([rows.where(in_scope), *kept])
-        self._write(rows, base, touched)
+        self._write(rows, base, touched, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], defaults: Mapping[str, object] | None = None) -> None:
         """Insert new keys, and on stored keys overwrite the columns that `rows` has. Repeated keys are refused."""
@@ -105,6 +118,13 @@ class StoredTable(VersionedFolder):
         stored = self._read(base, touched) if base.number else no_rows(self.spark, rows.schema)
         self._write(combine(stored, rows), base, touched, notes)
 
+    def rewrite(self, located: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that the dates of `located` fall in as `change(their stored rows)`."""
+        base = self.current()
+        touched = self._partitions_of(located) if self.dated_by else set(base.partitions)
+        if touched:
+            self._write(change(self._read(base, touched)), base, touched)
+
     def _read(self, version: Version, partitions: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(version.notes["schema"])
         folders = self.locations(partitions, version)
@@ -123,10 +143,17 @@ class StoredTable(VersionedFolder):
             rows = rows.withColumn(_PARTITION, self._partition_value()).hint("rebalance", _PARTITION)
             rows = rows.sortWithinPartitions(_PARTITION, self.dated_by)
         notes = {**(notes or {}), "schema": schema.toNullable().jsonValue(), "layout": (self.dated_by, self.grain)}
-        self._publish(rows.write.format("parquet"), partition_by, base, replaced, notes)
+        version = self._publish(rows.write.format("parquet"), partition_by, base, replaced, notes)
+        if scattered := [name for name, writes in version.partitions.items() if len(writes) > MAX_FOLDERS]:
+            self._write(self._read(version, scattered), version, scattered)
 
     def _partition_value(self) -> Column:
-        return F.coalesce(F.substring(F.col(self.dated_by).cast("string"), 1, self.grain), F.lit(_UNDATED))
+        value = F.col(self.dated_by)
+        if self.grain == BY_ID_RANGE:
+            label = F.pmod(F.call_function("div", value, F.lit(_IDS_PER_RANGE)), F.lit(_ID_RANGES)).cast("string")
+        else:
+            label = F.substring(value.cast("string"), 1, self.grain)
+        return F.coalesce(label, F.lit(_UNDATED))
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         return {f"{_PARTITION}={value}" for (value,) in rows.select(self._partition_value()).distinct().collect()}

@@ -12,6 +12,10 @@ SCHEMAS = {
         start_at timestamp_ntz, stop_at timestamp_ntz, created_at timestamp_ntz, tracking_lists array<string>,
         instances array<struct<instance_duration: bigint, created_at: timestamp_ntz>>
     """,
+    "title_history": """
+        id bigint, title_id bigint, changed_at timestamp_ntz, priority_type string, tracking_setting_id bigint,
+        is_valid string, start_at timestamp_ntz, stop_at timestamp_ntz
+    """,
     "matched_videos": """
         id bigint, company_id bigint, title_id bigint, site_id bigint, file_id bigint, key_id string, poster string,
         content_type string, hide_flag bigint, view_count bigint, count_send_notice bigint, clip_duration bigint,

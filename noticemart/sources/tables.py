@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from noticemart.sources.marts import StoredTable
 from noticemart.sources.schemas import SCHEMAS
 
 
@@ -19,16 +20,35 @@ class SchemaError(ValueError):
 class SourceTables:
     """The tables of `SCHEMAS` as attributes, each loaded on first use.
 
-    `load` maps a table's name to its rows, so `SourceTables(spark.table)` reads from a catalogue.
+    `load` maps a table's name to its rows, so `SourceTables(spark.table)` reads from a catalogue. `files` has the path
+    of each table that is plain Parquet. `origin` names the input, so that a stopped run is not resumed on another.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame]):
+    def __init__(self, load: Callable[[str], DataFrame], origin: str = "", files: Mapping[str, str] | None = None):
         self._load = cache(load)
+        self.origin, self.files = origin, dict(files or {})
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> SourceTables:
-        """Tables stored as `<data_dir>/<name>.parquet`, each a file or a folder."""
-        return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    def of(cls, spark: SparkSession, data_dir: Sources) -> SourceTables:
+        """The given tables, or those stored as `<data_dir>/<name>.parquet`, each a file or a folder."""
+        if isinstance(data_dir, SourceTables):
+            return data_dir
+        files = {name: table_path(data_dir, name) for name in SCHEMAS}
+        return cls(lambda name: _read_parquet(spark, name, files[name]), str(data_dir).rstrip("/"), files)
+
+    def with_tables(self, **tables: DataFrame) -> SourceTables:
+        """These sources, with other rows standing in for some tables."""
+        if unknown := tables.keys() - SCHEMAS.keys():
+            raise ValueError(f"no source table is named {min(unknown)}")
+        files = {name: path for name, path in self.files.items() if name not in tables}
+        return SourceTables(lambda name: tables[name] if name in tables else self._load(name), self.origin, files)
+
+    def relocated(self, spark: SparkSession, paths: Mapping[str, str]) -> SourceTables:
+        """These sources, with some tables taken from other paths: Parquet folders, or tables that a job stored."""
+        stored = {name: table.read() for name, path in paths.items() if (table := StoredTable(spark, path)).exists()}
+        plain = {name: path for name, path in paths.items() if name not in stored}
+        moved = self.with_tables(**stored, **{name: _read_parquet(spark, name, path) for name, path in plain.items()})
+        return SourceTables(moved._load, f"{self.origin} {sorted(paths.items())}", moved.files | plain)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -36,16 +56,21 @@ class SourceTables:
         return self._load(name)
 
 
+# What every job takes as its `data_dir`: the folder of the source tables, or the tables themselves.
+Sources = str | SourceTables
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
+def check_schemas(spark: SparkSession, data_dir: Sources, *names: str) -> None:
     """Raise a SchemaError that lists every missing table, missing column and wrong type. Extra columns are fine."""
-    problems = []
+    sources, problems = SourceTables.of(spark, data_dir), []
     for name in names:
+        path = sources.files.get(name)
         try:
-            found = dict(spark.read.parquet(table_path(data_dir, name)).dtypes)
+            found = dict((spark.read.parquet(path) if path else getattr(sources, name)).dtypes)
         except AnalysisException as error:
             problems.append(f"{name} cannot be read ({error.getCondition()})")
             continue
@@ -57,6 +82,10 @@ def check_schemas(spark: SparkSession, data_dir: str, *names: str) -> None:
         raise SchemaError("; ".join(problems))
 
 
+def _read_parquet(spark: SparkSession, name: str, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def _reads_as(found: str, expected: str) -> bool:
     """A time that is stored with a zone reads as its UTC value, and a 32-bit number as a 64-bit one."""
     return found.replace("_ntz", "") == expected.replace("_ntz", "") or (found, expected) == ("int", "bigint")

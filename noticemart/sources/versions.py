@@ -62,26 +62,18 @@ class VersionedFolder:
         base: Version,
         replaced: Iterable[str],
         notes: dict | None = None,
-        keep_beside: bool = True,
-    ) -> None:
+    ) -> Version:
         """Write, then make `base` less its `replaced` partitions, plus the new files, the next version.
 
-        With `keep_beside`, new files join those their partition already has; without it they take their place.
         Fails with ConcurrentWriteError if another job has published since `base` was read.
         """
         write = uuid.uuid4().hex
         folder = f"{self.path}/data/{write}"
         writer.partitionBy(*partition_by).save(folder)
-        written = [""]
-        for _ in partition_by:
-            written = [
-                f"{parent}/{name}".lstrip("/")
-                for parent in written
-                for name in Folder(self.spark, f"{folder}/{parent}").names()
-            ]
         gone = set(replaced)
         partitions = {name: writes for name, writes in base.partitions.items() if name not in gone}
-        for name in written:
-            partitions[name] = [*(partitions.get(name, []) if keep_beside else []), write]
+        for name in Folder(self.spark, folder).subfolders(len(partition_by)):
+            partitions[name] = [*partitions.get(name, []), write]
         version = Version(base.number + 1, partitions, {**base.notes, **(notes or {})})
         self._journal.add(version.number, asdict(version))
+        return version

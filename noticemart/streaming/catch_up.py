@@ -4,24 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from noticemart.runs import Run
 from noticemart.sources.marts import StoredTable
 from noticemart.sources.schemas import SCHEMAS
-from noticemart.sources.tables import table_path
 
 _LAST_BATCH = "last_batch"
 
 
-def arrivals(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def arrivals(run: Run, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of a source table as a stream, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    if table not in run.sources.files:
+        raise ValueError(f"{table} can only be streamed from Parquet files")
+    folder, _, name = run.sources.files[table].rstrip("/").rpartition("/")
+    reader = run.spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored if it is dated over a week before the newest; copies that keep their dates are not.
     reader = reader.option("maxFileAge", "36500d")
     # As a pattern the path may name a single file as well as a folder.
-    return reader.parquet(table_path(data_dir, f"{{{table}}}"))
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def catch_up(

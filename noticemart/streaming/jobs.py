@@ -1,4 +1,5 @@
 """Entry points of the streams. Each takes in what has arrived since its last run, stops, and returns its table.
+While nothing has arrived at all, that table is empty.
 
 None uses a watermark, which would drop late rows depending on how they fall into batches. Without one, Spark's own
 state could never be evicted, so what must be remembered is kept in stored tables, of which a batch opens only a part.
@@ -6,25 +7,33 @@ state could never be evicted, so what must be remembered is kept in stored table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from noticemart.functions.text import fold_or_unknown
-from noticemart.operators.reshape import align_measures
+from noticemart.operators.joins import broadcast_if_small
+from noticemart.operators.reshape import align_measures, no_rows
 from noticemart.operators.windows import latest_per_key
 from noticemart.periods import Period
 from noticemart.plans.dashboard.hosted import view_totals
 from noticemart.plans.loads.extracts import EXTRACT_KIND, parse_match_extracts
-from noticemart.plans.loads.mirror import MIRROR_FIELDS, STATE_ORDER
+from noticemart.plans.loads.mirror import STATE_FIELDS, STATE_ORDER
 from noticemart.plans.scope import dated
 from noticemart.runs import Mart, Run, daily
 from noticemart.session import materialize
 from noticemart.settings import DEFAULTS
 from noticemart.sources.delimited import split_rejects
-from noticemart.sources.inbox import of_kind
+from noticemart.sources.inbox import InboxFiles
+from noticemart.sources.marts import BY_ID_RANGE, StoredTable
+from noticemart.sources.schemas import SCHEMAS
+from noticemart.sources.tables import Sources
 from noticemart.streaming.catch_up import arrivals, catch_up, once_per_batch
 
-MATCH_STATES = Mart("match_states", "created_at")
+# Divided by id, so that the keys of a batch name the partitions it has to open.
+MATCH_STATES = Mart("match_states", "id", BY_ID_RANGE)
 REJECTED_STATES = Mart("match_states_rejected")
 LATEST_VIEWS = Mart("latest_daily_views", "report_at")
 SITE_VIEWS = daily("site_views_daily")
@@ -38,7 +47,7 @@ MAX_DAYS_LATE = 10
 
 
 def stream_match_mirror(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """The newest extracted state of every match, the file it came from and how many states were delivered.
 
@@ -47,41 +56,51 @@ def stream_match_mirror(
     run = Run.start(spark, data_dir, output_dir, DEFAULTS)
     states, quarantine = run.table(MATCH_STATES), run.table(REJECTED_STATES)
 
-    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(new), ["id"], STATE_ORDER, versions=F.sum("versions"))
+    def parse(files: DataFrame) -> DataFrame:
+        return parse_match_extracts(InboxFiles(files, EXTRACT_KIND).lines())
+
+    def as_states(accepted: DataFrame) -> DataFrame:
+        return accepted.select("id", *STATE_FIELDS, "file_path", "line_no", F.lit(1).cast("bigint").alias("versions"))
 
     def store(files: DataFrame, batch_id: int) -> None:
-        accepted, rejected = split_rejects(materialize(parse_match_extracts(files)))
-        new = accepted.select("id", *MIRROR_FIELDS, "file_path", "line_no", F.lit(1).cast("bigint").alias("versions"))
+        accepted, rejected = split_rejects(materialize(parse(files)))
+        newest = _contest(["id"], STATE_ORDER, versions=F.sum("versions"))
         once_per_batch(quarantine, batch_id, lambda notes: quarantine.append(rejected, notes))
-        once_per_batch(states, batch_id, lambda notes: states.merge(new, ["id"], newest, notes))
+        once_per_batch(states, batch_id, lambda notes: states.merge(as_states(accepted), ["id"], newest, notes))
 
-    files = of_kind(arrivals(spark, data_dir, "inbox_files", files_per_batch), EXTRACT_KIND)
+    files = arrivals(run, "inbox_files", files_per_batch)
     catch_up(files, _progress_dir(run, MATCH_STATES), store)
-    return states.read().drop("title_id", "site_id", "created_at", "line_no")
+    stored = states.read_or_empty(as_states(parse(no_rows(spark, files.schema))).schema)
+    return stored.drop("title_id", "site_id", "created_at", "line_no")
 
 
 def stream_view_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """The last delivered view count of every match and day, however late it was delivered again."""
-    run = Run.start(spark, data_dir, output_dir, DEFAULTS)
+    return ingest_views(Run.start(spark, data_dir, output_dir, DEFAULTS), files_per_batch)
+
+
+def ingest_views(run: Run, files_per_batch: int | None = None) -> DataFrame:
+    """Merge the run's view deliveries into `LATEST_VIEWS`: as a stream if they are files, and otherwise all at once."""
     table, key = run.table(LATEST_VIEWS), ["match_id", "report_at"]
 
-    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(new), key, DELIVERY_ORDER)
+    def of_matches(deliveries: DataFrame) -> DataFrame:
+        columns = [*key, "company_id", "title_id", "site_id", "hide_flag", "view_count", "loaded_at"]
+        return deliveries.where(F.col("match_id").isNotNull()).select(*columns)
 
-    deliveries = (
-        arrivals(spark, data_dir, "daily_views", files_per_batch)
-        .where(F.col("match_id").isNotNull())
-        .select(*key, "company_id", "title_id", "site_id", "hide_flag", "view_count", "loaded_at")
-    )
-    catch_up(deliveries, _progress_dir(run, LATEST_VIEWS), lambda batch, _: table.merge(batch, key, newest))
-    return table.read()
+    def store(deliveries: DataFrame, _: int = 0) -> None:
+        table.merge(of_matches(deliveries), key, _contest(key, DELIVERY_ORDER))
+
+    if "daily_views" in run.sources.files:
+        catch_up(arrivals(run, "daily_views", files_per_batch), _progress_dir(run, LATEST_VIEWS), store)
+    else:
+        store(run.sources.daily_views)
+    return table.read_or_empty(of_matches(no_rows(run.spark, StructType.fromDDL(SCHEMAS["daily_views"]))).schema)
 
 
 def stream_views_daily(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: Sources, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Running view totals per site and day, over the deliveries that were loaded at most ten days late.
 
@@ -90,52 +109,48 @@ def stream_views_daily(
     run = Run.start(spark, data_dir, output_dir, DEFAULTS)
     table, key = run.table(SITE_VIEWS), ["company_id", "site_id", "report_day"]
 
-    def added(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return align_measures([stored, new], key)
-
-    def store(deliveries: DataFrame, batch_id: int) -> None:
-        sums = deliveries.groupBy(*key).agg(F.count("*").alias("deliveries"), *view_totals())
-        once_per_batch(table, batch_id, lambda notes: table.merge(sums, key, added, notes))
+    def summed(deliveries: DataFrame) -> DataFrame:
+        return deliveries.groupBy(*key).agg(F.count("*").alias("deliveries"), *view_totals())
 
     in_time = (
-        arrivals(spark, data_dir, "daily_views", files_per_batch)
+        arrivals(run, "daily_views", files_per_batch)
         .where(F.col("match_id").isNotNull() & F.col("site_id").isNotNull())
         .where(F.datediff(F.col("loaded_at").cast("date"), "report_at") <= MAX_DAYS_LATE)
         .select("company_id", "site_id", F.col("report_at").alias("report_day"), "hide_flag", "view_count")
     )
-    catch_up(in_time, _progress_dir(run, SITE_VIEWS), store)
-    return table.read()
+    catch_up(in_time, _progress_dir(run, SITE_VIEWS), lambda batch, number: _add(table, summed(batch), key, number))
+    return table.read_or_empty(summed(in_time).schema)
 
 
 def stream_peer_counts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Sources,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     hour_offset: int = DEFAULTS.hour_offset,
 ) -> DataFrame:
     """Distinct and noticed peer sightings per day and country. A sighting that is delivered again counts once.
 
-    Each batch adds its unseen sightings to a stored ledger, and upserts its days as recounted from there. Copies of a
-    sighting share its day, so only those days of the ledger are searched.
+    Each batch adds the counts of its unseen sightings to the mart, exactly once, and then enters those sightings in a
+    stored ledger. Copies of a sighting share its day, so only the batch's days of the ledger are searched.
     """
     run = Run.start(spark, data_dir, output_dir, DEFAULTS.at_offset(hour_offset))
     ledger, counts = run.table(SEEN_SIGHTINGS), run.table(PEER_COUNTS)
     key = ["company_id", "report_day", "country"]
 
-    def store(sightings: DataFrame, _: int) -> None:
-        days = [day for (day,) in sightings.select("report_day").distinct().collect()]
-        span = Period.days(min(days), max(days)) if days else Period(run.settings.as_of, run.settings.as_of)
-        on_those_days = F.col("report_day").isin(days)
+    def counted(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy(*key).agg(F.count("*").alias("sightings"), F.count_if("noticed").alias("noticed"))
+
+    def store(sightings: DataFrame, batch_id: int) -> None:
         unseen = sightings.distinct()
-        if ledger.exists():
-            unseen = unseen.join(ledger.read(span).where(on_those_days), sightings.columns, "left_anti")
-        ledger.append(unseen)
-        seen = ledger.read(span).where(on_those_days)
-        recounted = seen.groupBy(*key).agg(F.count("*").alias("sightings"), F.count_if("noticed").alias("noticed"))
-        counts.replace(recounted, span, on_those_days)
-
-    sightings = dated(arrivals(spark, data_dir, "p2p_sightings", files_per_batch), "created_at", run.settings).select(
+        if ledger.exists() and (days := [day for (day,) in sightings.select("report_day").distinct().collect()]):
+            seen = ledger.read(Period.days(min(days), max(days))).where(F.col("report_day").isin(days))
+            unseen = unseen.join(seen, ["id", "report_day"], "left_anti")
+        unseen = materialize(unseen)
+        _add(counts, counted(unseen), key, batch_id)
+        ledger.append(unseen.select("id", "report_day"))
+
+    sightings = dated(arrivals(run, "p2p_sightings", files_per_batch), "created_at", run.settings).select(
         "id",
         "company_id",
         "report_day",
@@ -143,7 +158,27 @@ def stream_peer_counts(
         F.col("first_notice_send_time").isNotNull().alias("noticed"),
     )
     catch_up(sightings, _progress_dir(run, PEER_COUNTS), store)
-    return counts.read()
+    return counts.read_or_empty(counted(sightings).schema)
+
+
+def _contest(keys: list[str], order: Sequence[str], **totals: Column) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge in which new rows compete with the stored rows of their keys. All other stored rows pass through."""
+
+    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+        challenged = broadcast_if_small(new.select(*keys))
+        winners = latest_per_key(stored.join(challenged, keys, "left_semi").unionByName(new), keys, order, **totals)
+        return stored.join(challenged, keys, "left_anti").unionByName(winners)
+
+    return merged
+
+
+def _add(table: StoredTable, sums: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Add a batch's sums to the stored ones, exactly once."""
+
+    def added(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return align_measures([stored, new], keys)
+
+    once_per_batch(table, batch_id, lambda notes: table.merge(sums, keys, added, notes))
 
 
 def _progress_dir(run: Run, mart: Mart) -> str:
