@@ -49,6 +49,7 @@ class HostileTables:
             "daily_views": (self.delivery, CHILDREN),
             "query_tasks": (self.task, 500),
             "inbox_files": (self.file, 270),
+            "title_history": (self.title_save, 4 * TITLES),
         }
         tables = {name: [{"id": n, **make(n)} for n in range(count)] for name, (make, count) in makers.items()}
         for name in ("notice_items", "p2p_sightings", "view_history", "daily_views"):
@@ -136,6 +137,10 @@ class HostileTables:
             ),
         }
 
+    def title_save(self, _: int) -> dict:
+        title_id = self.random.randrange(TITLES)
+        return {**self.title(title_id), "title_id": title_id, "changed_at": self.maybe(self.moment())}
+
     def match(self, n: int) -> dict:
         found = self.moment()
         noticed = self.after(found)

@@ -11,7 +11,7 @@ from tests.hostile_tables import HostileTables
 from tests.tables import TableFolder
 
 STATED_JOBS = [name for name in JOBS if name in statement_files()]
-TABLE_SETS = ["sample", *(pytest.param(name, marks=pytest.mark.thorough) for name in ("hostile", "empty"))]
+TABLE_SETS = ["sample", "hostile", pytest.param("empty", marks=pytest.mark.thorough)]
 
 
 @pytest.fixture(scope="module")

@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from noticemart import Period, Settings
-from noticemart.plans.dashboard import jobs, marts, peers
+from noticemart.plans.dashboard import hosted, jobs, marts, peers
+from noticemart.plans.statements import statement
 from noticemart.runs import PARTITION_BY_DAY, Mart
-from noticemart.sources.tables import SchemaError
-from tests.tables import FILE_HOST_SITE, HYBRID_SITE, SITES, TITLES, frame, rows_of
+from noticemart.sources.tables import SchemaError, SourceTables
+from tests.comparison import assert_matches_sql, connect
+from tests.tables import FILE_HOST_SITE, HYBRID_SITE, SITES, TITLES, extract, frame, landed, rows_of
 
 FOUND = {"created_at": "2016-03-01 12:00", "clip_duration": 100}
 NOTICED = {**FOUND, "first_send_notice_date": "2016-03-01 13:00"}
@@ -172,3 +174,61 @@ def test_a_stopped_refresh_resumes_at_the_failed_stage(spark, tables, output_dir
         ("finished", 1, None),
     ]
     assert rows_of(run.alerts(marts.VIOLATIONS), "alert") == [("2 removed but only 1 infringing",)]
+
+
+def test_changed_sites_show_in_every_stored_mart_without_new_figures(spark, tables, output_dir, run):
+    removed = {**NOTICED, "takeoff_time": "2016-05-01"}
+    matches = [{**removed, "site_id": HYBRID_SITE}, {**removed, "created_at": "2016-02-09"}]
+    tables.set_with_dimensions(matched_videos=matches)
+    for refresh in (marts.refresh_matches, marts.refresh_removals, marts.refresh_titles, marts.refresh_sites):
+        refresh(run)
+    figures, february = run.read(marts.SITES).drop(*hosted.SITE_LABELS), run.table(marts.SITES).locations()[0]
+    changed = {**SITES[1], "map_name": "", "display_name": "New Name ", "website_type": "UGC", "country_name": "MU"}
+
+    with pytest.raises(Exception, match="is repeated"):
+        jobs.dashboard_label_refresh(spark, tables.set(sites=[changed, changed]), output_dir)
+    for _ in range(2):
+        mart = jobs.dashboard_label_refresh(spark, tables.set(sites=[changed], matched_videos=[]), output_dir)
+    labels = [("new name", "ugc", "mu"), ("ugc.test", "ugc", "atlantis")]
+    assert rows_of(mart, *hosted.SITE_LABELS) == rows_of(run.read(marts.SITE_REMOVALS), *hosted.SITE_LABELS) == labels
+    assert rows_of(mart, *figures.columns) == rows_of(figures) and run.table(marts.SITES).locations()[0] == february
+    assert "site" not in run.read(marts.REMOVALS).columns and run.table(marts.REMOVALS).current().number == 2
+
+    tables.set(titles=[{**TITLES[0], "priority_type": "TIER 3"}])
+    assert rows_of(jobs.mart_dimension_refresh(spark, tables.path, output_dir, "match_daily"), "channel", "tier") == [
+        ("ugc", "tier3")
+    ] * 2
+
+
+def test_the_chain_builds_the_marts_from_what_the_loads_stored(spark, tables, output_dir, run, monkeypatch):
+    stale = {"created_at": "2016-03-01", "updated_at": "2016-03-02", "clip_duration": 999}
+    matches = [{"id": 1, **stale}, {"id": 3, **stale}, {"id": 4, **FOUND}]
+    views = [{"match_id": 4, "report_at": "2016-03-01", "view_count": n, "loaded_at": f"2016-03-0{n}"} for n in (2, 3)]
+    tables.set_with_dimensions(
+        inbox_files=landed("match_extract", a=extract((1, "2016-03-02"), (2, "2016-03-02"))),
+        matched_videos=matches,
+        daily_views=[*views, *[{"report_at": "2016-03-01", "cms_count": 5}] * 2],
+    )
+    stored_sites = run.table(Mart("curated_sites"))
+    stored_sites.overwrite(run.sources.sites.replace("ugc.test", "curated"))
+    sources = {"sites": stored_sites.path}
+
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(hosted, "all_feeds_merged")
+        jobs.load_to_dashboard_run(spark, tables.path, output_dir, sources=sources)
+    mart = jobs.load_to_dashboard_run(spark, SourceTables.of(spark, tables.path), output_dir, sources=sources)
+    assert rows_of(mart, "report_day", "site", "matched", "size_sum", "reported_views", "cms_count") == [
+        ("2016-02-29", "curated", 1, 60.0, 0, 0),
+        ("2016-03-01", "curated", 1, 100.0, 3, 10),
+    ]
+    assert run.table(marts.MATCHES).current().number == 1
+
+
+def test_the_chain_agrees_with_the_site_dashboard_over_the_loaded_tables(spark, sample_dir, tables):
+    loaded = {"matched_videos": statement("synced_mirror"), "daily_views": statement("ingested_views")}
+    for name in (*loaded, "file_items", "sites", "titles"):
+        with connect(sample_dir) as connection:
+            rows = connection.sql(loaded.get(name, f"FROM {name}"))
+            rows.write_parquet(f"{tables.path}/{name}.parquet/part-0.parquet")
+    mart = jobs.load_to_dashboard_run(spark, sample_dir)
+    assert assert_matches_sql(mart, statement("site_dashboard_daily"), tables.path) > 0

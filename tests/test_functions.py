@@ -26,7 +26,7 @@ def test_folding_cuts_only_trailing_spaces(check):
 
 def test_title_case_starts_a_word_after_any_non_letter(check):
     cases = [("côte d'OR-été", "Côte D'Or-Été"), ("a1b  c", "A1B  C"), ("星a 😀b", "星a 😀B"), ("", ""), (None, None)]
-    check("x string", text.title_case("x"), *cases)
+    check("x string", text.title_case("x"), *cases, ("𠮷abc 𐐨bc", "𠮷abc 𐐀bc"))
 
 
 def test_display_case_has_exceptions(check):

@@ -1,6 +1,7 @@
 """The analyses without a SQL statement, against brute force or held-out data."""
 
 import math
+import os
 import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
@@ -11,7 +12,7 @@ from pyspark.ml import PipelineModel
 
 from noticemart import Period, Settings
 from noticemart.plans.insights import jobs
-from noticemart.runs import Run
+from noticemart.runs import Mart, Run
 from noticemart.settings import DEFAULTS
 from tests.comparison import connect
 from tests.hostile_tables import HostileTables
@@ -198,10 +199,13 @@ def test_later_outcomes_and_odd_rows_do_not_disturb_removal_chances(spark, table
     assert first[0] > 0.7 and first[1] < 0.3 and all(0 < first[n] < 1 for n in (2, 3))
 
 
-def test_models_without_history_predict_zero(spark, tables):
+def test_without_history_no_model_is_saved_and_the_fallback_raises_an_alert(spark, tables, output_dir, run):
     tables.set(
         matched_videos=[{"id": 1, "first_send_notice_date": "2016-03-01"}],
         daily_views=[{"match_id": 1, "report_at": "2016-03-01"}],
     )
-    assert rows_of(jobs.view_estimate_model(spark, tables.path), "predicted") == [(0.0,)]
-    assert rows_of(jobs.removal_likelihood_model(spark, tables.path), "probability") == [(0.0,)]
+    assert rows_of(jobs.view_estimate_model(spark, tables.path, output_dir), "predicted") == [(0.0,)]
+    assert rows_of(jobs.removal_likelihood_model(spark, tables.path, output_dir), "probability") == [(0.0,)]
+    for name in ("view_estimate_model", "removal_likelihood_model"):
+        assert os.listdir(f"{output_dir}/models/{name}") == ["reports"] and run.alerts(Mart(name)).count() == 1
+        assert jobs.model_reports(run, name).latest()[1].items() >= {"model": None, "fallback": 0.0}.items()

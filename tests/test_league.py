@@ -4,8 +4,8 @@ import pytest
 
 from noticemart import Period, Settings
 from noticemart.plans.league import jobs, marts, providers, sites
-from noticemart.runs import monthly
-from tests.tables import ENGINE_SITE, TORRENT_SITE, frame, rows_of
+from noticemart.runs import PARTITION_BY_DAY, monthly
+from tests.tables import ENGINE_SITE, HYBRID_SITE, TORRENT_SITE, frame, landed, rows_of
 
 APRIL = {"first_send_notice_date": "2016-04-10"}
 MAY = {"first_send_notice_date": "2016-05-10"}
@@ -103,7 +103,7 @@ def test_a_month_without_a_year_of_history_closes_without_yearly_reports(spark,
     assert rows_of(summary, "report", "total") == [("site_league_monthly", 2.0), ("title_league_monthly", 2.0)]
 
 
-def test_the_close_resumes_after_a_stop_and_archives_a_published_month(spark, tables, output_dir, run, monkeypatch):
+def test_the_close_resumes_archives_and_next_month_reuses_what_it_built(spark, tables, output_dir, run, monkeypatch):
     jobs.site_league_monthly(spark, tables.set_with_dimensions(matched_videos=[APRIL, MAY]), output_dir)
     claim = {"report_at": "2016-05-03", "cms_count": 1}
     tables.set(matched_videos=[APRIL, APRIL, MAY, REMOVED_IN_MAY, TORRENT], p2p_sightings=[PEER], daily_views=[claim])
@@ -128,3 +128,40 @@ def test_the_close_resumes_after_a_stop_and_archives_a_published_month(spark, ta
     assert rows_of(
         run.read(marts.TITLE_YEARS).where("segment = 'ugc'"), "place", "infringing"
     ) == [(1, 5), (6, -1), (7, 4)]
+
+    cubes = (marts.HOSTED_CUBE, marts.PEER_CUBE)
+    stored = {mart: run.table(mart).current().partitions["part=2016-04"] for mart in cubes}
+    tables.set(inbox_files=landed("corrections", rules="ugc.test\tMU"))
+    jobs.monthly_close_run(spark, tables.path, output_dir, Settings(as_of=date(2016, 7, 3)), correct_countries=True)
+    assert stored == {mart: run.table(mart).current().partitions["part=2016-04"] for mart in stored}
+    june = run.read(marts.SITE_YEARS).where("ym = '2016-06' AND place = 1")
+    assert rows_of(june, "infringing", "host_country") == [(5, "Mu")]
+
+
+def test_the_title_year_takes_its_totals_from_whichever_league_is_published(spark, tables, output_dir):
+    jobs.site_league_monthly(spark, tables.set_with_dimensions(matched_videos=[APRIL]), output_dir)
+    tables.set(matched_videos=[APRIL] * 3, p2p_sightings=[PEER] * 2)
+    yearly = jobs.title_league_yearly(spark, tables.path, output_dir)
+    assert rows_of(yearly.where("ym = '2016-05' AND place = 7"), "segment", "infringing") == [
+        ("p2p_abroad", 2), ("p2p_all", 2), ("ugc", 1)
+    ]
+
+
+def test_the_cubes_are_divided_by_month_whatever_the_session_says(spark, configure, tables, output_dir, run):
+    configure({PARTITION_BY_DAY: "true"})
+    jobs.p2p_cube(spark, tables.set(p2p_sightings=[PEER]), output_dir)
+    assert list(run.table(marts.PEER_CUBE).current().partitions) == ["part=2016-04"]
+
+
+def test_published_host_countries_follow_the_last_rule_and_the_house_spelling(spark, tables, output_dir, run):
+    rules = landed("corrections", a="ugc.test\twrong\nTotal\twrong", b="UGC.test \tÉL NORD-VESK \nugc.test\t")
+    tables.set_with_dimensions(matched_videos=[MAY, {**MAY, "site_id": HYBRID_SITE}], inbox_files=rules)
+    jobs.site_league_yearly(spark, tables.path, output_dir)
+    before = run.read(marts.SITE_LEAGUE).drop("host_country")
+    for spellings, atlantis in ((["ATLANTis"], "ATLANTis"), ([], "Atlantis")):
+        corrected = jobs.league_country_corrections(spark, tables.path, output_dir, spellings=spellings)
+        expected = [("hybrid", 1, atlantis, False), ("hybrid", 12, "-", False), ("ugc", 1, "Él nord-vesk ", True)]
+        assert rows_of(corrected.where("place <> 11"), "league", "channel", "place", "host_country", "corrected") == [
+            (league, *row) for league in ("monthly", "yearly") for row in [*expected, ("ugc", 12, "-", False)]
+        ]
+    assert rows_of(run.read(marts.SITE_LEAGUE), *before.columns) == rows_of(before)

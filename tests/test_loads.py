@@ -1,13 +1,15 @@
 """What the loads store across runs. The malformed files are made up for the tests."""
 
+import gzip
 import json
+import os
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from noticemart import Period, Settings
-from noticemart.plans.loads import extracts, history, jobs, mirror
+from noticemart.plans.loads import extracts, history, jobs, mirror, payloads
 from noticemart.runs import Mart, daily, monthly
 from noticemart.sources.marts import StoredTable
 from tests.exported import exported_files, exported_records
@@ -22,18 +24,75 @@ def test_an_extract_file_is_loaded_once_unless_the_table_is_replaced(spark, tabl
     assert rows_of(loaded, "file_path", "line_no", "id") == [
         ("a", 2, 1), ("a", 3, None), ("b", 2, 2), ("only_bad", 2, None)
     ]
-    assert rows_of(run.read(extracts.QUARANTINE), "raw_line", "reject_reason") == [
+    assert rows_of(run.read(extracts.EXTRACTS.quarantine), "raw_line", "reject_reason") == [
         ("cut off", "1 fields instead of 14")
     ] * 2
     replaced = jobs.match_extract_load(spark, tables.set(inbox_files=second), output_dir, replace=True)
     assert rows_of(replaced, "file_path") == [("b",)]
 
 
-def test_extracts_load_from_a_folder(spark, tables, tmp_path):
-    (tmp_path / "landing").mkdir()
-    (tmp_path / "landing" / "a.tsv").write_text(extract((1, "2016-03-01")))
-    loaded = jobs.match_extract_load(spark, tables.path, folder=str(tmp_path / "landing"))
-    assert rows_of(loaded, "accepted", "id") == [(True, 1)]
+def test_extracts_load_from_a_folder_without_reopening_old_files(spark, tables, tmp_path, output_dir):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    old = landing / "a.tsv.gz"
+    packed = gzip.compress(extract((1, "2016-03-01")).encode())
+    for content, new_ids in ((packed, []), (b"unreadable", [2]), (b"?", [])):
+        old.write_bytes(content)
+        os.utime(old, (0, 1_456_790_400))
+        for match_id in new_ids:
+            (landing / f"{match_id}.tsv").write_text(extract((match_id, "2016-03-01")))
+        loaded = jobs.match_extract_load(spark, tables.path, output_dir, folder=str(landing))
+    assert rows_of(loaded, "accepted", "line_no", "id") == [(True, 2, 1), (True, 2, 2)]
+
+
+def test_converted_objects_hold_only_the_names_of_their_header(spark, tables, output_dir, run):
+    tables.set(inbox_files=landed("match_extract", a="id\tclip_title\n\n1\té\n2", b="id\n3\tx\ty", c="id"))
+    converted = jobs.extract_to_json(spark, tables.path, output_dir)
+    assert rows_of(converted, "file_path", "line_no", "id", "missing_fields", "extra_fields") == [
+        ("a", 3, "1", 0, 0), ("a", 4, "2", 1, 0), ("b", 2, "3", 0, 2)
+    ]
+    assert sorted(exported_files(run.export(extracts.JSON_EXPORT))) == [
+        ['{"id":"1","clip_title":"é"}', '{"id":"2","clip_title":null}'], ['{"id":"3","null":["x","y"]}']
+    ]
+
+
+class TestPayloads:
+    GOOD = """[
+        {"endpoint": "h", "counter": "c", "extra": [1],
+         "Values": [{"timestamp": "5", "value": "1.5"}, null, {"value": 2}]},
+        null, {"endpoint": null, "Values": []}
+    ]"""
+    UNFIT = [
+        *("", "null", "{}", "[1]", "[{}", "[{}] x", '[],"x":1'),
+        *('[{"endpoint": 1}]', '[{"Values": {}}]', '[{"Values": ""}]'),
+        *(f'[{{"Values": [{sample}]}}]' for sample in ("3", '{"value": "x"}', '{"value": true}', '{"timestamp": 1.5}')),
+        '[{"Values": [{"timestamp": 9223372036854775808}]}]',
+    ]
+
+    def test_a_file_is_stored_nested_or_rejected_whole_and_only_once(self, spark, tables, output_dir, run):
+        unfit = {f"bad{number:02d}": body for number, body in enumerate(self.UNFIT)}
+        tables.set(inbox_files=landed("cpu_payload", good=self.GOOD, none="[]", **unfit))
+        for _ in range(2):
+            samples = jobs.nested_payload_load(spark, tables.path, output_dir)
+        assert rows_of(samples) == [
+            *((name, 0, 0, False, None, None, None, None, None) for name in unfit),
+            ("good", 1, 1, True, "h", "c", 3, 5, 1.5),
+            ("good", 1, 2, True, "h", "c", 3, None, None),
+            ("good", 1, 3, True, "h", "c", 3, None, 2.0),
+            ("good", 2, 0, True, None, None, None, None, None),
+            ("good", 3, 0, True, None, None, 0, None, None),
+            ("none", 0, 0, True, None, None, None, None, None),
+        ]
+        assert ("samples", "array<struct<timestamp:bigint,value:double>>") in run.read(payloads.PAYLOADS.loaded).dtypes
+        assert rows_of(run.read(payloads.PAYLOADS.quarantine), "raw_text") == sorted(zip(self.UNFIT))
+
+    def test_a_folder_can_replace_the_table(self, spark, tables, tmp_path, output_dir):
+        jobs.nested_payload_load(spark, tables.set(inbox_files=landed("cpu_payload", a=self.GOOD, b="?")), output_dir)
+        (tmp_path / "landing").mkdir()
+        (tmp_path / "landing" / "a.json").write_text('[\n{"endpoint": "new"}\n]')
+        (tmp_path / "landing" / "empty.json").touch()
+        samples = jobs.nested_payload_load(spark, tables.path, output_dir, str(tmp_path / "landing"), replace=True)
+        assert rows_of(samples, "accepted", "endpoint") == [(False, None), (True, "new")]
 
 
 def test_the_mirror_follows_the_match_table(spark, tables, output_dir, run):
@@ -54,6 +113,16 @@ def test_the_mirror_follows_the_match_table(spark, tables, output_dir, run):
     assert rows_of(again, "id", "action") == [(match_id, "kept") for match_id in (1, 2, 3, 5)]
 
 
+def test_a_sync_rewrites_only_the_months_that_changed(spark, tables, output_dir, run):
+    matches = [{"id": month, "created_at": f"2016-0{month}-01", "updated_at": "2016-05-01"} for month in (1, 2, 3)]
+    jobs.match_mirror_sync(spark, tables.set(matched_videos=matches), output_dir)
+    before = run.table(mirror.MIRROR).current().partitions
+    tables.set(matched_videos=[matches[0], {**matches[1], "updated_at": "2016-05-02"}])
+    jobs.match_mirror_sync(spark, tables.path, output_dir)
+    after = run.table(mirror.MIRROR).current().partitions
+    assert {name: after[name] == before[name] for name in after} == {"part=2016-01": True, "part=2016-02": False}
+
+
 def test_estimates_replace_only_their_period(spark, tables, output_dir, run):
     def document(day: str) -> str:
         ids = {"match_id": 1, "title_id": "1", "site_id": 1}
@@ -86,8 +155,11 @@ def test_exporting_a_day_again_replaces_only_that_day(spark, tables, output_dir,
     [kept] = exported_records(export, "basis=created/export_day=2016-03-01")
     assert (kept["notes"], kept["poster"], kept["updated_at"]) == ('it"s a  note', "NULL", "0000-00-00 00:00:00")
     assert [record["id"] for record in exported_records(export, "export_day=2016-03-02")] == ["3"]
-    assert len(export.locations()) == 3
-    [[field_list]] = exported_files(run.export("matches_daily/schema"))
+    plainly_read = spark.read.csv(f"{output_dir}/exports/matches_daily", sep="\t", header=True)
+    assert rows_of(plainly_read, "basis", "id") == [
+        ("created", "1"), ("created", "3"), ("updated", "1"), ("updated", "2")
+    ]
+    [[field_list]] = exported_files(run.export("matches_daily_schema"))
     assert [field.split(":")[0] for field in field_list.split(",")] == list(kept)
 
 
@@ -119,7 +191,7 @@ class TestHistoryBackfill:
 
         with monkeypatch.context() as patch, pytest.raises(ConnectionError):
             patch.setattr(StoredTable, "upsert", stop_after_first_step)
-            jobs.p2p_history_backfill(spark, tables.set(p2p_sightings=self.SIGHTINGS), output_dir, rows_per_step=2)
+            jobs.p2p_history_backfill(spark, tables.set(p2p_sightings=self.SIGHTINGS), output_dir)
         assert rows_of(run.read(history.MANIFEST), "range_start") == [(-1_000_000,)]
 
         tables.set(p2p_sightings=[{"id": -2}, *self.SIGHTINGS[1:]])
@@ -170,3 +242,6 @@ def test_only_well_formed_ticket_files_are_stored(spark, tables, output_dir, run
         jobs.ticket_stats_load(spark, tables.set(inbox_files=files), output_dir)
     assert rows_of(run.read(Mart("ticket_stats")), "file_path", "v01", "v04") == [("good", 7, "7")]
     assert rows_of(run.alerts(Mart("ticket_stats")), "alert") == [("bad is invalid",), ("short is short",)]
+    tables.set(inbox_files=landed("ticket_stats", later="", short="caption\n" + "1\n" * 12))
+    jobs.ticket_stats_load(spark, tables.path, output_dir)
+    assert rows_of(run.alerts(Mart("ticket_stats")), "alert") == [("bad is invalid",), ("later is empty",)]

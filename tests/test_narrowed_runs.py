@@ -1,5 +1,6 @@
 """A run for some tenants and days must give the same rows for them as a run for everything."""
 
+import inspect
 from datetime import date
 
 import pytest
@@ -27,7 +28,7 @@ JOBS_BY_CONDITION = {
     f"report_day {DAYS}": """
         estimate_documents_load site_rank_backfill ops_daily_volumes low_compliance_sites_daily
         rolling_compliance_daily task_sla_daily system_throughput_daily fleet_capacity_daily cpu_utilisation_daily
-        alert_counts_daily
+        alert_counts_daily executive_dashboard_run
     """,
     f"{TENANT} AND {MONTHS}": """
         hosting_sites_monthly linking_sites_monthly search_engines_monthly site_league_monthly site_league_yearly
@@ -40,7 +41,8 @@ JOBS_BY_CONDITION = {
         notice_scorecard_monthly ytd_volume_monitor unsighted_torrents_monthly
     """,
     MONTHS: "filtering_monthly",
-    f"{TENANT} AND week_start {WEEKS}": "open_torrent_links_weekly",
+    f"{TENANT} AND week_start {WEEKS}": "open_torrent_links_weekly weekly_audit_report",
+    f"{TENANT} AND audit_date {DAYS}": "takedown_backlog_weekly",
     f"{TENANT} AND as_of {DAYS}": "tracked_title_snapshots",
     f"{TENANT} AND if(check_name LIKE 'week%', period_start {WEEKS}, period_start {FIRSTS})": "periodic_report_monitor",
     f"run_day {DAYS}": "job_run_monitor",
@@ -51,22 +53,47 @@ JOBS_BY_CONDITION = {
     """,
 }
 CONDITIONS = {name: condition for condition, names in JOBS_BY_CONDITION.items() for name in names.split()}
+STORING_JOBS = [name for name in CONDITIONS if "output_dir" in inspect.signature(JOBS[name]).parameters]
+PRESENT_STATE_LISTINGS = ("hosted_match_listing", "file_host_listing", "p2p_match_listing", "notice_history")
 
+# The jobs that only carry their mart forward.
+CARRIED_FORWARD = ("removal_daily", "title_views_daily")
 # The jobs that look furthest outside their period.
 ALWAYS_CHECKED = ("isp_league_yearly", "title_compliance_ytd", "ugc_summary_monthly", "rolling_compliance_daily")
 
 
-@pytest.mark.parametrize(
-    "name", [name if name in ALWAYS_CHECKED else pytest.param(name, marks=pytest.mark.thorough) for name in CONDITIONS]
-)
+def by_default(names, chosen) -> list:
+    return [name if name in chosen else pytest.param(name, marks=pytest.mark.thorough) for name in names]
+
+
+def narrowing(name: str, sample_dir: str) -> tuple[Period, tuple[int] | None]:
+    [largest_tenant] = connect(sample_dir).sql("SELECT mode(company_id) FROM matched_videos").fetchall()
+    period = Period() if name in PRESENT_STATE_LISTINGS else PERIOD
+    return period, largest_tenant if TENANT in CONDITIONS[name] else None
+
+
+@pytest.mark.parametrize("name", by_default(CONDITIONS, ALWAYS_CHECKED))
 def test_narrowed_run_gives_its_part_of_the_full_result(spark, sample_dir, name):
-    [(tenant,)] = connect(sample_dir).sql("SELECT mode(company_id) FROM matched_videos").fetchall()
-    tenants = (tenant,) if TENANT in CONDITIONS[name] else None
-    result = JOBS[name](spark, sample_dir, settings=Settings(period=PERIOD, tenants=tenants))
-    expected = f"SELECT * FROM ({statement(name)}) WHERE {CONDITIONS[name].format(tenant=tenant)}"
+    period, tenants = narrowing(name, sample_dir)
+    result = JOBS[name](spark, sample_dir, settings=Settings(period=period, tenants=tenants))
+    expected = f"SELECT * FROM ({statement(name)}) WHERE {CONDITIONS[name].format(tenant=tenants and tenants[0])}"
     assert_matches_sql(result, expected, sample_dir)
 
 
+@pytest.mark.parametrize("name", by_default(STORING_JOBS, CARRIED_FORWARD))
+def test_a_full_run_after_narrowed_ones_in_the_same_folder_is_complete(spark, sample_dir, output_dir, name):
+    period, tenants = narrowing(name, sample_dir)
+    for settings in (Settings(period=period, tenants=tenants), Settings(period=period), Settings(tenants=tenants)):
+        JOBS[name](spark, sample_dir, output_dir, settings=settings)
+    assert_matches_sql(JOBS[name](spark, sample_dir, output_dir), statement(name), sample_dir)
+
+
+@pytest.mark.parametrize("name", [*PRESENT_STATE_LISTINGS, "clip_catalogue_listing"])
+def test_a_listing_of_the_present_state_refuses_a_period(spark, sample_dir, name):
+    with pytest.raises(ValueError, match="all time"):
+        JOBS[name](spark, sample_dir, settings=Settings(period=PERIOD))
+
+
 @pytest.mark.parametrize("name", [name for name, condition in CONDITIONS.items() if TENANT not in condition])
 def test_a_job_over_all_tenants_refuses_a_choice_of_them(spark, sample_dir, name):
     with pytest.raises(ValueError, match="all tenants"):

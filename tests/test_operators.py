@@ -87,7 +87,7 @@ class TestMerging:
                 frame(spark, "k int, a int", (1, 1)), frame(spark, "k int, a int", (2, 1), (2, 1)), ["k"]
             ).collect()
 
-    @pytest.mark.parametrize("tenants", [2, merge.MAX_LITERAL_MARKS + 1])
+    @pytest.mark.parametrize("tenants", [2, 64, 65])
     def test_rows_past_either_mark_are_pulled(self, spark, tenants):
         early, mark, late = "2016-01-01", "2016-01-02 03:04:05", "2016-01-03"
         ddl = "t int, made timestamp_ntz, changed timestamp_ntz"
@@ -102,8 +102,9 @@ class TestMerging:
                 ("changed", 1, early, late),
             ),
             *(("no mark", 0, early, early), ("new tenant", -1, early, None), ("undated", -1, None, None)),
+            ("no tenant", None, early, None),
         )
-        pulled = [("changed",), ("new",), ("new tenant",), ("no mark",)]
+        pulled = [("changed",), ("new",), ("new tenant",), ("no mark",), ("no tenant",)]
         assert rows_of(merge.past_marks(source, marks, "t"), "id") == pulled
         assert rows_of(merge.past_marks(source, marks, "t", inclusive=True), "id") == [("at mark",), *pulled]
 

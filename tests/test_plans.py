@@ -9,10 +9,12 @@ from noticemart import Period, Settings
 from noticemart.operators import joins, merge, reshape
 from noticemart.plans.compliance import cohorts
 from noticemart.plans.dashboard import hosted
-from noticemart.plans.league import cubes, sites
+from noticemart.plans.league import sites
+from noticemart.plans.listings import titles
 from noticemart.plans.notices import log
 from noticemart.plans.operations import funnel, metrics
 from noticemart.plans.quality import volumes
+from noticemart.session import materialize
 from noticemart.settings import DEFAULTS
 from noticemart.sources.tables import SourceTables
 from tests.tables import frame, rows_of
@@ -27,6 +29,11 @@ AS_IF_LARGE = {
 }
 
 
+def scans_of(table: str, plan: str) -> list[str]:
+    """The pushed filters of each scan of a source table."""
+    return re.findall(rf"{table}\.parquet\]\n(?:PushedFilters: (.*)\n)?ReadSchema", plan)
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explained(rows) -> str:
@@ -38,7 +45,7 @@ def plan_of(capsys):
 
 @pytest.fixture
 def sources(spark, sample_dir) -> SourceTables:
-    return SourceTables.from_folder(spark, sample_dir)
+    return SourceTables.of(spark, sample_dir)
 
 
 def test_tenant_period_and_columns_reach_the_scan(sources, plan_of):
@@ -50,20 +57,40 @@ def test_tenant_period_and_columns_reach_the_scan(sources, plan_of):
         assert "notes" not in schema and "clip_url" not in schema
 
 
-def test_high_water_marks_reach_the_scan(spark, sources, plan_of):
-    marks = frame(spark, "company_id bigint, updated_at timestamp_ntz", (7, "2016-03-01"))
-    [filters] = re.findall(
-        r"PushedFilters: (.*)", plan_of(merge.past_marks(sources.matched_videos, marks, "company_id"))
-    )
-    assert "And(EqualTo(company_id,7),GreaterThan(updated_at,2016-03-01T00:00))" in filters
+@pytest.mark.parametrize("tenants", [64, 65])
+def test_the_lowest_high_water_mark_reaches_the_scan(spark, tables, plan_of, tenants):
+    tables.set(matched_videos=[{"company_id": tenant} for tenant in range(tenants)])
+    times = ((tenant, f"2016-03-{tenant % 9 + 1:02d}") for tenant in range(tenants))
+    marks = frame(spark, "company_id bigint, updated_at timestamp_ntz", *times)
+    plan = plan_of(merge.past_marks(SourceTables.of(spark, tables.path).matched_videos, marks, "company_id"))
+    assert scans_of("matched_videos", plan) == ["[Or(IsNull(company_id),GreaterThan(updated_at,2016-03-01T00:00))]"]
+
+
+def test_the_site_league_scans_the_matches_twice_and_the_title_mart_the_views_once(sources, plan_of, monkeypatch):
+    plans = []
+
+    def explained_and_stored(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(sites, "materialize", explained_and_stored)
+    plans.append(plan_of(sites.monthly_league(sites.site_detail(sources, DEFAULTS), sources.sites)))
+    assert len(scans_of("matched_videos", "".join(plans))) == 2
+
+    plan = plan_of(hosted.all_feeds_merged(hosted.match_counts(sources, DEFAULTS), sources, DEFAULTS))
+    assert len(scans_of("daily_views", plan)) == 1 and not re.search("FullOuter|Window", plan)
+
+
+def test_an_audit_of_one_week_bounds_the_scan_of_matches(sources, plan_of):
+    one_week = Settings(period=Period.last_week(DEFAULTS.as_of))
+    [filters] = scans_of("matched_videos", plan_of(titles.series_audit(sources, one_week)))
+    assert all(f"GreaterThanOrEqual({time},2016-05-30T00:00)" in filters for time in ("created_at", "takeoff_time"))
 
 
 @pytest.mark.parametrize(
     "report",
     [
-        lambda sources: sites.monthly_league(
-            sites.site_detail(cubes.hosted_cube(sources, DEFAULTS), sources, DEFAULTS), sources.sites
-        ),
+        lambda sources: sites.monthly_league(sites.site_detail(sources, DEFAULTS), sources.sites),
         lambda sources: log.daily_log(sources, DEFAULTS),
         lambda sources: cohorts.title_sheet(sources, DEFAULTS),
         lambda sources: metrics.rolling_compliance(sources, DEFAULTS.closed_days),
@@ -111,7 +138,7 @@ def test_a_file_set_that_is_hot_on_both_sides_is_never_expanded_into_pairs(spark
     tables.set_with_dimensions(
         matched_videos=[match] * many, file_items=[{"file_id": 5, "takeoff_time": "2016-03-01 01:00"}] * many
     )
-    sources = SourceTables.from_folder(spark, tables.path)
+    sources = SourceTables.of(spark, tables.path)
     files = funnel.channel_funnel(sources, DEFAULTS).where("channel = 'cyberlocker'")
     assert rows_of(files, "discovered", "matched", "removed") == [(many * many, many, many)]
     rates = metrics.compliance_rates(metrics.rolling_compliance(sources, Period.months("2016-03")))

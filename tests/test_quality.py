@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from noticemart import Period, Settings
 from noticemart.plans.quality import jobs
-from noticemart.runs import Mart, daily
+from noticemart.runs import Mart, daily, monthly
 from tests.tables import TORRENT_SITE, frame, landed, rows_of
 
 
@@ -89,3 +89,20 @@ def test_a_mart_that_missed_a_day_or_was_never_stored_is_named(spark, tables, ou
     )
     alerts = run.alerts(Mart("mart_health_monitor")).where("check_name = 'has_rows'")
     assert rows_of(alerts, "alert") == [("mart absent fails has_rows",), ("mart behind fails has_rows",)]
+
+
+def test_published_months_that_collapsed_or_never_closed_are_named(spark, tables, output_dir, run):
+    volumes = {"2015-12": "100", "2016-01": "100", "2016-02": "100", "2016-03": "39.5", "2016-04": "0.49999999"}
+    rows = ((7, ym, volume) for ym, volume in volumes.items())
+    summary = frame(spark, "company_id bigint, ym string, estimated decimal(28,8)", *rows)
+    run.publish(monthly("estimated_summary_monthly"), summary)
+    spring = Settings(period=Period.months("2016-03", "2016-06"))
+    health = jobs.published_report_monitor(spark, tables.set_with_dimensions(), output_dir, spring)
+    shown = ("ym", "level_percent", "has_rows", "not_zero", "no_drop", "healthy")
+    assert rows_of(health.where("report = 'estimated_summary_monthly'"), *shown) == [
+        ("2016-03", 40, True, True, True, False),
+        ("2016-04", 1, True, False, False, False),
+        ("2016-05", 0, False, False, False, False),
+    ]
+    alerts = [alert for (alert,) in rows_of(run.alerts(monthly("published_report_monitor")), "alert")]
+    assert len(alerts) == 12 * 3 * 3 + 5 and "site_league_monthly (ugc) fails has_rows in 2016-05" in alerts

@@ -88,16 +88,20 @@ class TestListings:
         records = exported_records(run.export("open_torrent_links_weekly"), "company_id=7")
         assert [(row["line_no"], row["link_url"]) for row in records] == [("1", ""), ("2", "B"), ("3", "b"), ("1", "a")]
 
-    def test_the_audit_sees_a_change_of_tier_from_the_second_week_on(self, spark, tables, output_dir):
-        for as_of, title in (
-            (date(2016, 3, 7), {}), (date(2016, 3, 14), {"priority_type": "tier 3", "stop_at": "2016-03-08"})
-        ):
-            tables.set_with_dimensions(titles=[{**TITLES[0], **title}], matched_videos=[{"created_at": "2016-03-09"}])
-            audit = listings.weekly_audit_report(
-                spark, tables.path, output_dir, Settings(as_of, period=Period.last_week(as_of))
-            )
+    def test_the_audit_follows_the_saved_states_and_claims_nothing_before_the_first(self, spark, tables):
+        saves = [
+            {"changed_at": "2016-03-06 23:59:59", "priority_type": "Tier 2"},
+            {"changed_at": "2016-03-07", "priority_type": "undone at once"},
+            {"changed_at": "2016-03-07", "priority_type": "tier 3", "stop_at": "2016-03-08"},
+            {"priority_type": "undated"},
+        ]
+        tables.set_with_dimensions(title_history=saves, matched_videos=[{"created_at": "2016-03-09"}])
+        four_weeks = Settings(period=Period.days(date(2016, 2, 22), date(2016, 3, 20)))
+        audit = listings.weekly_audit_report(spark, tables.path, settings=four_weeks)
         assert rows_of(audit.drop("company_id", "title_id", "title")) == [
-            ("2016-03-07", "Active", "Inactive", "tier 1", "tier 3", False, True, True, 1, 0, 0)
+            ("2016-02-22", "Active", "Active", None, None, False, False, None, 0, 0, 0),
+            ("2016-02-29", "Active", "Active", None, "tier 2", False, False, None, 0, 0, 0),
+            ("2016-03-07", "Active", "Inactive", "tier 2", "tier 3", False, True, True, 1, 0, 0),
         ]
 
 

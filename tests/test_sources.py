@@ -19,7 +19,7 @@ from tests.tables import frame, rows_of
 
 
 def one_file(spark, body: str):
-    return frame(spark, "file_path string, file_day date, body string", ("f", "2016-03-01", body))
+    return inbox.lines(frame(spark, "file_path string, file_day date, body string", ("f", "2016-03-01", body)))
 
 
 def test_schema_check_lists_every_problem(spark, tmp_path):
@@ -38,7 +38,7 @@ def test_narrower_numbers_and_zoned_times_pass_the_schema_check_and_read_right(s
     zoned = pa.array([datetime.fromisoformat("2016-03-01 09:00+09:00")])
     pq.write_table(pa.table({**numbers, "created_at": zoned}), tmp_path / "view_history.parquet")
     check_schemas(spark, str(tmp_path), "view_history")
-    assert rows_of(SourceTables.from_folder(spark, str(tmp_path)).view_history) == [(1, 1, "2016-03-01 00:00:00", 1)]
+    assert rows_of(SourceTables.of(spark, str(tmp_path)).view_history) == [(1, 1, "2016-03-01 00:00:00", 1)]
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
@@ -55,12 +55,19 @@ def test_a_folder_reads_like_the_inbox(spark, tmp_path):
     (tmp_path / "2016-02-29").mkdir()
     (tmp_path / "2016-02-29" / "a.txt").write_bytes("é\r\n\nlast".encode())
     (tmp_path / "2016-03-01.txt").touch()
-    files = inbox.read_folder(spark, str(tmp_path), "note")
-    assert rows_of(files.where("body = ''"), "file_day") == [("2016-03-01",)]
-    assert rows_of(inbox.lines(files), "file_kind", "file_day", "line_no", "line") == [
-        ("note", "2016-02-29", 1, "é\r"),
-        ("note", "2016-02-29", 3, "last"),
-    ]
+    files = inbox.FolderFiles(spark, str(tmp_path))
+    assert rows_of(files.whole(), "file_day", "body") == [("2016-02-29", "é\r\n\nlast"), ("2016-03-01", "")]
+    assert rows_of(files.lines().drop("file_path")) == [("2016-02-29", 1, "é\r"), ("2016-02-29", 3, "last")]
+
+
+def test_a_large_file_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, configure, tmp_path):
+    lines = [f"line {number}" if number % 7 else "" for number in range(1, 3001)]
+    for name in ("a.txt", "with space.txt"):
+        (tmp_path / name).write_text("\n".join(lines))
+    configure({"spark.sql.files.maxPartitionBytes": "5000", "spark.sql.files.openCostInBytes": "1"})
+    numbered = inbox.FolderFiles(spark, str(tmp_path)).lines()
+    assert len(numbered.inputFiles()) > 10
+    assert rows_of(numbered, "line_no", "line") == sorted([row for row in enumerate(lines, 1) if row[1]] * 2)
 
 
 def test_lines_that_do_not_fit_keep_their_text_and_get_a_reason(spark):
@@ -100,26 +107,22 @@ def test_an_exported_extract_loads_again(spark, output_dir):
     export = Export(spark, output_dir)
     export.write_delimited(delimited.as_extract_text(rows, rows.columns))
     [folder] = export.locations()
-    loaded = delimited.parse_extracts(inbox.read_folder(spark, folder, "any"), delimited.field_list_of(rows))
+    loaded = delimited.parse_extracts(inbox.FolderFiles(spark, folder).lines(), delimited.field_list_of(rows))
     assert rows_of(loaded, *rows.columns) == rows_of(rows)
 
 
 def test_json_lines_keep_missing_and_surplus_fields(spark):
     converted = delimited.extracts_as_json(one_file(spark, 'a\tb\ta\n1\tNULL\t"é😀\n\n2\n3\t\tz\tx\t'))
-    objects = sorted((json.loads(line) for (line,) in converted.collect()), key=lambda item: item["_source_line"])
-    assert objects == [
-        {"a\t1": "1", "a": '"é😀', "b": "NULL", "_source_file": "f", "_source_line": "2"},
-        {"a\t1": "2", "a": None, "b": None, "_source_file": "f", "_source_line": "4"},
-        {"a\t1": "3", "a": "z", "b": "", "null": ["x", ""], "_source_file": "f", "_source_line": "5"},
+    assert [(line_no, json.loads(text)) for line_no, text in rows_of(converted, "line_no", "json")] == [
+        (2, {"a\t1": "1", "a": '"é😀', "b": "NULL"}),
+        (4, {"a\t1": "2", "a": None, "b": None}),
+        (5, {"a\t1": "3", "a": "z", "b": "", "null": ["x", ""]}),
     ]
 
 
 def test_only_complete_json_is_a_document(spark):
-    texts = frame(
-        spark,
-        "text string",
-        *((text,) for text in ['{"a":1} ', '{"a":1', '{"a":1}}', '{"a":1} x', "{'a':1}", "[]", ""]),
-    )
+    broken = ['{"a":1', '{"a":1}}', '{"a":1} x', "{'a':1}", "[]", "", '{"a":1},"extra":{"a":1}', '{"a":1}],"x":[1']
+    texts = frame(spark, "text string", *((text,) for text in ['{"a":1} ', *broken, '{"a":1},"complete":true}']))
     parsed = documents.with_document(texts, "text", "struct<a: int>")
     assert rows_of(parsed.where("document IS NOT NULL"), "text", "document.a") == [('{"a":1} ', 1)]
 

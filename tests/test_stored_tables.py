@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from noticemart import Period
-from noticemart.sources.folders import ConcurrentWriteError
-from noticemart.sources.marts import BY_DAY, MissingTableError, StoredTable
+from noticemart.sources.folders import ConcurrentWriteError, Folder, Journal
+from noticemart.sources.marts import BY_DAY, BY_ID_RANGE, MAX_FOLDERS, MissingTableError, StoredTable
 from tests.tables import frame, rows_of
 
 DDL = "day date, k int, v string"
@@ -102,3 +102,30 @@ def test_the_second_of_two_concurrent_writers_fails(spark, table):
     with pytest.raises(ConcurrentWriteError):
         table.merge(frame(spark, DDL, ("2016-02-01", 8, "second")), ["day", "k"], overtaken)
     assert rows_of(table.read().where("k > 3"), "v") == [("first",)]
+
+
+def test_many_appends_leave_few_folders(spark, table):
+    more = frame(spark, DDL, ("2016-02-01", 9, "new"))
+    for _ in range(MAX_FOLDERS + 2):
+        table.append(more)
+    assert len(table.locations(["part=2016-02"])) == 3 and table.read().count() == len(STORED) + MAX_FOLDERS + 2
+
+
+def test_the_latest_record_is_found_without_listing(spark, output_dir, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    for number in range(1, 20):
+        Journal(spark, output_dir).add(number, {"n": number})
+        assert Journal(spark, output_dir).latest() == (number, {"n": number})
+
+
+def test_a_merge_by_id_opens_only_the_ranges_of_its_keys(spark, output_dir):
+    table, opened = StoredTable(spark, output_dir, "k", BY_ID_RANGE), []
+    table.overwrite(frame(spark, DDL, (None, 1, "old"), (None, 20_000_001, "old"), (None, 20_000_002, "old")))
+
+    def combine(stored, new):
+        opened.extend(stored.inputFiles())
+        return stored.join(new, "k", "left_anti").unionByName(new)
+
+    table.merge(frame(spark, DDL, (None, 20_000_001, "new")), ["k"], combine)
+    assert opened and all("part=2/" in path for path in opened)
+    assert rows_of(table.read(), "k", "v") == [(1, "old"), (20_000_001, "new"), (20_000_002, "old")]

@@ -21,7 +21,7 @@ STREAMS = {
     "stream_match_mirror": ("inbox_files", [jobs.REJECTED_STATES, jobs.MATCH_STATES]),
     "stream_view_ingest": ("daily_views", [jobs.LATEST_VIEWS]),
     "stream_views_daily": ("daily_views", [jobs.SITE_VIEWS]),
-    "stream_peer_counts": ("p2p_sightings", [jobs.SEEN_SIGHTINGS, jobs.PEER_COUNTS]),
+    "stream_peer_counts": ("p2p_sightings", [jobs.PEER_COUNTS, jobs.SEEN_SIGHTINGS]),
 }
 
 
@@ -58,6 +58,12 @@ def test_shuffled_batches_and_crashes_change_nothing(spark, tables, tmp_path, ou
     assert_matches_sql(job(spark, str(landing), output_dir, files_per_batch=1), statement(name), tables.path)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_first_run_before_anything_has_arrived_gives_an_empty_table(spark, tables, tmp_path, name):
+    (tmp_path / "landing").mkdir()
+    assert assert_matches_sql(getattr(jobs, name)(spark, str(tmp_path / "landing")), statement(name), tables.path) == 0
+
+
 def test_a_run_without_new_files_stores_nothing(spark, tables, output_dir):
     run = Run.start(spark, tables.path, output_dir, DEFAULTS)
     jobs.stream_match_mirror(
