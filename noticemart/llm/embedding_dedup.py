@@ -125,7 +125,8 @@ def embedding_duplicates(
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", F.col("embedding").alias("vector"))
     with temporary_tables(embeddings.sparkSession) as store:
         usable = rows.where(F.col("label").isNotNull() & _is_direction(F.col("vector")))
-        distinct = usable.groupBy("label", "vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+        equal = usable.groupBy("label", "vector")
+        distinct = equal.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         decode = F.arrow_udf((code or ProductCode.fitted(rows.count(), min_cosine)).decode, "array<long>")
         identity = {"node": F.monotonically_increasing_id(), "space": F.xxhash64("label", F.size("vector"))}
         nodes = store(distinct.withColumn("filters", decode("vector")).withColumns(identity))

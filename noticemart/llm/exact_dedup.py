@@ -11,7 +11,7 @@ an owner of its own, and only one copy from each page is compared with those fro
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticemart.llm.documents import text_or_empty
@@ -80,7 +80,7 @@ class HashIndex:
         return self._distinct_entries().select(F.col("keep_id").alias("doc_id"), "text", "group_size")
 
     def lookup(self, docs: DataFrame) -> DataFrame:
-        """For every row of `docs`: `doc_id`, and the `keep_id` and `group_size` of its text here (null and 0 if new)."""
+        """For each row of `docs`: `doc_id`, and the `keep_id` and `group_size` of its text here; null and 0 if new."""
         probes = _routed(_hashed(docs, self._hash_bits), self.directory, self._hash_bits - self.depth)
         entries = self._distinct_entries().join(F.broadcast(probes.select("bucket").distinct()), "bucket", "left_semi")
         found = probes.join(entries, ["bucket", "hash", "text"], "left")

@@ -90,7 +90,8 @@ def embedding_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, repeats counted."""
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return plan_training_mix(_documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", taken, "source")
+    plan = plan_training_mix(_documents(spark, data_dir))
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source")
 
 
 def pack_for_training(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -57,9 +57,9 @@ def deduplicate_lines(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """`doc_id`, `text` without the later copies of `repeated_runs`, and its non-blank `n_lines` and `n_removed`.
 
     The first occurrence of a line always stays, and repeats inside one document count. Blank lines go only from the
-    inside of a deleted run. A null text stays null and an empty one empty; a text of any length is handled whole. A null
-    id is the earliest, and texts that share an id are ordered by their hash. Rows equal in id and text are one document,
-    and each gets its result. Other columns are ignored, and an empty table gives an empty one.
+    inside of a deleted run. A null text stays null and an empty one empty; a text of any length is handled whole.
+    A null id is the earliest, and texts that share an id are ordered by their hash. Rows equal in id and text are one
+    document, and each gets its result. Other columns are ignored, and an empty table gives an empty one.
     """
     cleaned = _cleaned(docs.select("doc_id", "text"), rule)
     return cleaned.select("row.doc_id", "text", "n_lines", "n_removed")

@@ -47,7 +47,7 @@ def plan_mix(measured: DataFrame, weights: DataFrame, share: float, max_copies:
     `max_copies` times its source; the excess goes to the other sources, again by weight. Each source then gives the sum
     of whole documents nearest to its target; see `fit_budget`.
 
-    Returns `key`, `doc_id`, `source`, `size`, `source_size`, `target` and `copies` for every row, also if its id is null
+    Returns `key`, `doc_id`, `source`, `size`, `source_size`, `target` and `copies` for each row, also if its id is null
     or repeated. Null is a source like any other. A source without a positive weight gives nothing, and a document of
     size 0 is never taken. Among documents of one size, a hash of `seed`, id and text decides, so that reruns agree
     however the rows are partitioned. An empty table gives an empty plan.

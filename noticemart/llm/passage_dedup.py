@@ -220,7 +220,7 @@ def _repeats_among(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 
 def _enhanced_suffix_array(pieces: list[bytes], copies: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """The suffixes of at least `window` bytes in order: piece, start, weight, byte before, and prefix shared with the last.
+    """The suffixes of at least `window` bytes in order: piece, start, weight, byte before and common prefix length.
 
     A piece that has copies lists each suffix twice, the second time with the weight of all the copies.
     """

@@ -85,7 +85,8 @@ def write_gzip_streams(pages: DataFrame, folder: str, captured_at: datetime = UN
         F.sha2(payload, 256).alias("digest"),
     ).withColumn("record_id", _record_id(F.to_json(F.struct("page_id", "url", "digest"))))
     earliest = F.min(F.struct(F.col("page_id").isNull(), "page_id", "record_id", "url")).alias("original")
-    payloads = per_key(described.where(F.col("size") >= MIN_REVISIT_BYTES), ["digest"], earliest, F.count("*").alias("n"))
+    large = described.where(F.col("size") >= MIN_REVISIT_BYTES)
+    payloads = per_key(large, ["digest"], earliest, F.count("*").alias("n"))
     records = described.join(materialize(payloads.where("n > 1")), "digest", "left").select(_record(captured_at))
     with freeing_shuffle_files(pages.sparkSession):
         records.write.text(folder, compression="gzip", lineSep=_RECORD_END.decode())
@@ -94,7 +95,7 @@ def write_gzip_streams(pages: DataFrame, folder: str, captured_at: datetime = UN
 def normalise_archives(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Rewrite each gzipped archive under `source` into `folder`, one member per record, with its index beside it.
 
-    Returns one row per file that is not empty: `source`, `archive`, `n_records`, and the `damage` at which it broke off,
+    Returns one row per non-empty file: `source`, `archive`, `n_records`, and the `damage` at which it broke off,
     if any. The whole records before a damage are kept. A file is streamed by one task, which holds one compressed
     record at a time. Files appear whole, the index last, and are never replaced, so a task or a run may be repeated.
     """
@@ -150,7 +151,8 @@ def _record_id(name: Column) -> Column:
 def _record(captured_at: datetime) -> Column:
     original = F.col("original")
     revisits = original.isNotNull() & ~original.page_id.eqNullSafe(F.col("page_id"))
-    http = _head("HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")})
+    entity = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")}
+    http = _head("HTTP/1.1 200 OK", entity)
     body = F.when(revisits, "").otherwise(F.col("payload"))
     fields = {
         "WARC-Type": F.when(revisits, "revisit").otherwise("response"),

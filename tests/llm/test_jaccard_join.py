@@ -65,7 +65,8 @@ def test_the_threshold_short_texts_and_texts_without_words(spark):
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c = prose(1, 80), prose(2, 80), prose(3, 80)
     stay = [(4, a), (4, b), (None, c), (7, None), (8, "")]
-    docs = table(spark, [*stay, (4, a), (None, a), (5, f"{a} more"), (5, f"{a} more"), (9, b.replace("a", "A")), (7, None)])
+    go = [(4, a), (None, a), (5, f"{a} more"), (5, f"{a} more"), (9, b.replace("a", "A")), (7, None)]
+    docs = table(spark, stay + go)
     assert tally(drop_near_duplicates(docs)) == tally(table(spark, stay))
 
 

@@ -9,7 +9,8 @@ from noticemart.llm.language_id import LanguageProfiles, identify_languages, kee
 from tests.llm.corpus import prose, table, tally
 
 LABELLED = "doc_id long, text string, lang string"
-ENGLISH, RUSSIAN = "The weather there is rather thin, and then the other.", "Погода там довольно тонкая, а потом другая."
+ENGLISH = "The weather there is rather thin, and then the other."
+RUSSIAN = "Погода там довольно тонкая, а потом другая."
 
 
 def plain_profile(texts: list[str], size: int) -> list[str]:

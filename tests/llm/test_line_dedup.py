@@ -26,7 +26,7 @@ def brute_force(rows, rule: RunRule):
 def test_random_lines_with_nested_and_overlapping_repeats(spark, rule):
     chance, pool = random.Random(rule.min_lines), [*"abcdefghijklmnop"[: 32 // rule.min_lines], "a long line"]
     texts = [chance.choices(pool, k=chance.randint(1, 14)) for _ in range(40)]
-    texts += [[*chance.choice(texts)[chance.randint(0, 3) :], f"only {n}", *chance.choice(texts)[:7]] for n in range(30)]
+    texts += [[*chance.choice(texts)[n % 4 :], f"only {n}", *chance.choice(texts)[:7]] for n in range(30)]
     rows = [(doc_id, "\n".join(lines)) for doc_id, lines in enumerate(chance.sample(texts, len(texts)))]
     rows += [(100, "\n".join("z" * 13)), (101, "\n".join("xy" * 6))]
     assert tally(deduplicate_lines(table(spark, rows), rule)) == tally(brute_force(rows, rule))

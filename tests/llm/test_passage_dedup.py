@@ -45,7 +45,8 @@ def test_boundaries_overlaps_and_odd_rows(spark):
     texts = [
         *[None, "", "tiny", "tiny", f"<{exact[:200]}>", f"[{exact[:200]}]", f"<{short[:199]}>", f"[{short[:199]}]"],
         *[halves[:150], halves[150:300], halves[:300], "a" * 200, "b" * 201, f"({'xyz' * 3000})"],
-        *[f"é{exact[500:800]}é", f"©{exact[500:800]}è", long_text + long_text[65_000:66_000], long_text[130_600:130_900]],
+        *[f"é{exact[500:800]}é", f"©{exact[500:800]}è"],
+        *[long_text + long_text[65_000:66_000], long_text[130_600:130_900]],
     ]
     rows = [*enumerate(texts), (None, short[1000:1300]), (None, f"{short[1000:1300]}!"), *[(50, short[2000:2300])] * 2]
     rows.append((50, short[3000:3300]))

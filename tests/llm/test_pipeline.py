@@ -21,12 +21,14 @@ def test_the_decisions_of_every_stage_take_effect(spark):
         **{6: f"{prose(6, 80)}\n{footer}", 7: f"{original} and more", None: prose(0, 90), 8: prose(8, 5000)},
     }
     rows = [(doc_id, text, "xx", ("web", "books", None)[(doc_id or 0) % 3], None) for doc_id, text in texts.items()]
-    results = stage_by_stage(spark, table(spark, [*rows, rows[0], (9, "Совсем другой язык", None, "web", 1)], DOCUMENTS))
+    foreign = (9, "Совсем другой язык", None, "web", 1)
+    results = stage_by_stage(spark, table(spark, [*rows, rows[0], foreign], DOCUMENTS))
 
     ids = {name: Counter(row.doc_id for row in found) for name, found in results.items()}
     assert ids["language_id"].keys() == texts.keys() - {1, 2, 3} and ids["language_id"][10] == 2
     assert ids["language_id"] - ids["line_dedup"] == {5: 1}
-    assert [(row.text, row.n_chars) for row in results["line_dedup"] if row.doc_id == 6] == [(prose(6, 80), len(prose(6, 80)))]
+    [shortened] = [row for row in results["line_dedup"] if row.doc_id == 6]
+    assert (shortened.text, shortened.n_chars) == (prose(6, 80), len(prose(6, 80)))
     assert ids["line_dedup"] - ids["jaccard_join"] == {7: 1, 10: 1}
     assert ids["mixing"].keys() <= ids["jaccard_join"].keys() and max(ids["mixing"].values()) == 2
     assert Counter(row.doc_id for row in results["packing"] if row.start == 0) == ids["mixing"]

@@ -12,7 +12,8 @@ PAGES = "page_id long, url string, html string"
 
 def expected_listing(rows):
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
-    first = {payload: page_id for page_id, payload in sorted((row for row in payloads if row[0] is not None), reverse=True)}
+    identified = [row for row in payloads if row[0] is not None]
+    first = {payload: page_id for page_id, payload in sorted(identified, reverse=True)}
     for page_id, payload in payloads:
         original = first.get(payload) if len(payload) >= 100 else page_id
         kind = ("response", None) if original == page_id else ("revisit", original)
@@ -20,15 +21,17 @@ def expected_listing(rows):
 
 
 def record(number: int, block: bytes) -> bytes:
-    head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID:\r\n <urn:x:{number}>\r\ncontent-length: {len(block)}\r\n\r\n"
+    fields = f"WARC-Type: resource\r\nWARC-Record-ID:\r\n <urn:x:{number}>\r\ncontent-length: {len(block)}"
+    head = f"WARC/1.0\r\n{fields}\r\n\r\n"
     return head.encode() + block + b"\r\n\r\n"
 
 
 def test_pages_survive_the_round_trip(spark, tmp_path):
     # Made-up pages, one of which looks like a record and one whose address tries to add a header.
-    htmls = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, "é" * 50, record(1, b"\0\r\n\r\n").decode(), prose(1, 900_000)]
+    htmls = [None, "", *["x" * 99] * 2, *["é" * 50] * 3, record(1, b"\0\r\n\r\n").decode(), prose(1, 900_000)]
     rows = [(page_id, f"http://example.com/{page_id}", html) for page_id, html in enumerate(htmls)]
-    rows += [rows[4], rows[5], (None, None, "é" * 50), (None, "", "z" * 200), (20, "http://a/\r\nContent-Length: 1", "ü")]
+    rows += [rows[4], rows[5], (None, None, "é" * 50), (None, "", "z" * 200)]
+    rows.append((20, "http://a/\r\nContent-Length: 1", "ü"))
     folder = str(tmp_path / "my archives")
     warc.archive_pages(table(spark, rows, PAGES), folder)
     listed = warc.list_pages(spark, folder).collect()
@@ -50,7 +53,8 @@ def test_each_record_becomes_a_member_that_the_index_points_at(spark, tmp_path):
     assert [zlib.decompress(data[entry["offset"] :][: entry["length"]], 31) for entry in entries] == records
     assert gzip.decompress(data) == b"".join(records)
     wanted = warc.read_index(spark, str(folder)).where("record_id = '<urn:x:7>'")
-    assert [row.payload for row in warc.read_records(wanted, str(folder)).collect()] == [random.Random(7).randbytes(6993)]
+    [fetched] = warc.read_records(wanted, str(folder)).collect()
+    assert fetched.payload == random.Random(7).randbytes(7 * 999)
 
 
 def test_the_whole_records_before_a_damage_are_kept(spark, tmp_path):
