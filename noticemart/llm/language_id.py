@@ -100,9 +100,10 @@ def keep_identified(
     """
     if not profiles.ranked:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    verdict = profiles.verdict(text_or_empty())
+    verdict = F.inline(F.array(profiles.verdict(text_or_empty())))
+    judged = for_python_tasks(docs).select(F.struct("*").alias("row"), verdict)
     languages = [name for name in (profiles.ranked if wanted is None else wanted) if name != UNDETERMINED]
-    return for_python_tasks(docs).where(verdict["lang_pred"].isin(languages) & (verdict["score"] >= min_score))
+    return judged.where(F.col("lang_pred").isin(languages) & (F.col("score") >= min_score)).select("row.*")
 
 
 def _count_per_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
