@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from noticemart.llm import jobs
+from noticemart.llm.__main__ import main
 from noticemart.llm.token_counts import count_batch, count_tokens
 from tests.llm.corpus import prose, table, tally, tokenizer_file
 
@@ -43,7 +43,8 @@ def test_another_kind_of_tokenizer_is_refused(spark):
         count_tokens(table(spark, []), tokenizer_file("word_bpe_49k.json"))
 
 
-def test_the_sample_corpus(spark, sample_dir, library_count):
+def test_the_sample_corpus_from_the_command_line(spark, sample_dir, output_dir, library_count):
+    main(["document_token_counts", "--data-dir", sample_dir, "--output", output_dir])
     documents = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
     counted = [(row.doc_id, len(row.text.encode()), library_count(row.text)) for row in documents]
-    assert tally(jobs.document_token_counts(spark, sample_dir)) == tally((*row, row[2] > 1024) for row in counted)
+    assert tally(spark.read.parquet(output_dir)) == tally((*row, row[2] > 1024) for row in counted)
