@@ -8,6 +8,8 @@ No stage fails on null or repeated rows, further columns or an empty table; each
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,11 @@ from noticemart.llm.jobs import pack_for_training, plan_training_mix
 from noticemart.llm.language_id import keep_identified, learn_profiles
 from noticemart.llm.line_dedup import without_repeated_lines
 from noticemart.llm.mixing import apply_mix
-from noticemart.session import materialize, temporary_tables
+from noticemart.session import build_session, materialize, temporary_tables
 from noticemart.sources.tables import table_path
 
-# Below this, nine in ten of a text's commonest n-grams are missing from, or far out of place in, every language.
-MIN_LANGUAGE_SCORE = 0.1
+# Below this, three in four of a text's commonest n-grams are missing from, or far out of place in, every language.
+MIN_LANGUAGE_SCORE = 0.25
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
