@@ -210,7 +210,7 @@ def test_the_chain_builds_the_marts_from_what_the_loads_stored(spark, tables, ou
         daily_views=[*views, *[{"report_at": "2016-03-01", "cms_count": 5}] * 2],
     )
     stored_sites = run.table(Mart("curated_sites"))
-    stored_sites.overwrite(run.sources.sites.replace("ugc.test", "curated"))
+    stored_sites.overwrite(run.sources.sites.replace("UGC.test", "curated"))
     sources = {"sites": stored_sites.path}
 
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
