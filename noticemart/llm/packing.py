@@ -7,37 +7,33 @@ first", 2001). The windows that are still open when the partitions end are merge
 
 from __future__ import annotations
 
-import os
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cache, partial
-from itertools import batched, count, pairwise
+from functools import partial
+from itertools import batched, count
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from noticemart.llm.batches import for_python_tasks, ragged_bytes, slices
+from noticemart.llm.batches import for_python_tasks, slices
 from noticemart.llm.documents import text_or_empty
+from noticemart.llm.token_ids import ID_TYPE, load_encoder
 from noticemart.session import materialize
 
-ID_TYPE = np.dtype("<u4")
 PARTITIONS_PER_MERGE = 64
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 32
-_MARKER = "^"
+_BYTES_AT_ONCE = 1 << 18
 _WINDOWS_PER_BATCH = 256
+# The pieces of a window that is left open have their ids in a column of their own, which is all that the merge reads.
 _PIECES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
-    + [("ids", pa.binary()), ("left_open", pa.bool_())]
+    + [("ids", pa.binary()), ("open_ids", pa.binary())]
 )
 
 
@@ -67,23 +63,23 @@ def pack_documents(
     (unique, not consecutive), `offset` (in the sequence, gapless from 0) and `ids` (little-endian unsigned 32-bit).
 
     `tokenizer_file` is a file of the `tokenizers` library that every executor can open. Set `word_by_word` if that
-    tokenizer drops white space and never looks across it: each distinct word is then encoded only once.
+    tokenizer ignores case, drops white space and parts letters from punctuation: a word is then encoded only once.
 
     A null or empty text is the end id alone. A text longer than a sequence fills whole sequences first. Every row is
     packed, also one whose id is null or repeated. Of equally good windows, the one that has waited longest is taken.
     Other columns are ignored, and no documents give no pieces.
     """
     texts = for_python_tasks(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
-    encoder = _Encoder(tokenizer_file, end_id, word_by_word)
+    tokenize = partial(_documents, tokenizer_file, word_by_word, end_id)
     schema = from_arrow_schema(_PIECES)
-    placed = materialize(texts.mapInArrow(partial(_pack_partition, encoder, packing), schema))
+    placed = materialize(texts.mapInArrow(partial(_pack_partition, tokenize, packing), schema))
 
     def merge(key, leftovers):
         return _merge_leftovers(packing, key[0].as_py(), leftovers)
 
     group = F.floor(F.shiftright("sequence_id", 33) / PARTITIONS_PER_MERGE).alias("group")
-    merged = placed.where("left_open").groupBy(group).applyInArrow(merge, schema)
-    return placed.where(~F.col("left_open")).unionByName(merged).drop("left_open")
+    merged = placed.drop("ids").where(F.col("open_ids").isNotNull()).groupBy(group).applyInArrow(merge, schema)
+    return placed.where(F.col("ids").isNotNull()).unionByName(merged).drop("open_ids")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = Packing.capacity) -> DataFrame:
@@ -168,10 +164,10 @@ class OpenWindows:
             yield window
 
 
-def _pack_partition(encoder: _Encoder, packing: Packing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_partition(tokenize: Callable, packing: Packing, batches: Iterator) -> Iterator[pa.RecordBatch]:
     """The upper half of a sequence id names its task: even numbers the partitions, odd ones the merges."""
     sequence_ids, packer = count(2 * TaskContext.get().partitionId() << 32), OpenWindows(packing)
-    yield from _as_batches(packer.place(encoder.documents(batches)), sequence_ids, left_open=False)
+    yield from _as_batches(packer.place(tokenize(batches)), sequence_ids, left_open=False)
     yield from _as_batches(packer.windows, sequence_ids, left_open=True)
 
 
@@ -179,7 +175,7 @@ def _merge_leftovers(packing: Packing, group: int, leftovers: pa.Table) -> pa.Ta
     """Repack the open windows of up to `PARTITIONS_PER_MERGE` partitions, longest piece first."""
     order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
     pieces = [
-        Piece(row["doc_id"], row["start"], row["doc_tokens"], np.frombuffer(row["ids"], ID_TYPE))
+        Piece(row["doc_id"], row["start"], row["doc_tokens"], np.frombuffer(row["open_ids"], ID_TYPE))
         for row in leftovers.sort_by(order).to_pylist()
     ]
     packer = OpenWindows(Packing(packing.capacity, len(pieces), packing.max_padding))
@@ -193,71 +189,15 @@ def _as_batches(windows: Iterable[SequenceWindow], ids: Iterator[int], left_open
         for window, sequence_id in zip(some, ids):
             offset = 0
             for doc_id, start, doc_tokens, tokens in window.pieces:
-                rows.append((doc_id, start, len(tokens), doc_tokens, sequence_id, offset, tokens.tobytes(), left_open))
+                content = (None, tokens.tobytes()) if left_open else (tokens.tobytes(), None)
+                rows.append((doc_id, start, len(tokens), doc_tokens, sequence_id, offset, *content))
                 offset += len(tokens)
         yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
 
-@dataclass(frozen=True)
-class _Encoder:
-    tokenizer_file: str
-    end_id: int
-    word_by_word: bool
-
-    def documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        end = np.array([self.end_id], ID_TYPE)
-        encode = self._encode_words if self.word_by_word else self._encode_texts
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encode(batch["text"][rows])):
-                    yield Piece(doc_id, 0, len(ids) + 1, np.concatenate([ids, end]))
-
-    def _encode_texts(self, texts: pa.Array) -> Iterable[np.ndarray]:
-        tokenizer, _ = _load_tokenizer(self.tokenizer_file)
-        return (_encode(tokenizer, text) for text in texts.to_pylist())
-
-    def _encode_words(self, texts: pa.Array) -> Iterable[np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        data, offsets = ragged_bytes(self._ids_of(distinct).take(words.indices))
-        return np.split(data.view(ID_TYPE), offsets[split.offsets.to_numpy()[1:-1]] // ID_TYPE.itemsize)
-
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        """The ids of each of the distinct `words`, as bytes."""
-        tokenizer, known = _load_tokenizer(self.tokenizer_file)
-        if len(known) > _CACHED_WORDS:
-            # Common words are met early, so it is the latest that make room.
-            for _ in range(len(known) // 4):
-                known.popitem()
-        found = list(map(known.get, words))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], 256):
-            for place, ids in zip(places, _encode_each(tokenizer, [words[place] for place in places])):
-                found[place] = ids
-                if len(words[place]) <= _LONGEST_CACHED_WORD:
-                    known[words[place]] = ids
-        return pa.array(found, pa.large_binary())
-
-
-def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-
-def _encode_each(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """Encode many words in one call, with a marker around each; or one by one, if the marker's id is ambiguous."""
-    ids = _encode(tokenizer, f" {_MARKER} ".join(["", *words, ""]))
-    markers = (np.flatnonzero(ids == ids[:1]) * ID_TYPE.itemsize).tolist()
-    if len(markers) != len(words) + 1 or ids[0] != ids[-1]:
-        return [_encode(tokenizer, word).tobytes() for word in words]
-    data = ids.tobytes()
-    return [data[before + ID_TYPE.itemsize : after] for before, after in pairwise(markers)]
-
-
-@cache
-def _load_tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """A worker's tokenizer and its memory of encoded words. A task has one core, so the library starts no threads."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer, {}
+def _documents(tokenizer_file: str, word_by_word: bool, end_id: int, batches: Iterator) -> Iterator[Piece]:
+    encoder, end = load_encoder(tokenizer_file, word_by_word), np.array([end_id], ID_TYPE)
+    for batch in batches:
+        for rows in slices(batch["text"], _BYTES_AT_ONCE):
+            for doc_id, ids in zip(batch["doc_id"][rows].to_pylist(), encoder.encode(batch["text"][rows])):
+                yield Piece(doc_id, 0, len(ids) + 1, np.concatenate([ids, end]))

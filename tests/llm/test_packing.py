@@ -3,6 +3,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,9 +11,11 @@ from tokenizers import Tokenizer
 
 from noticemart.llm import jobs
 from noticemart.llm.packing import OpenWindows, Packing, Piece, assemble_sequences, pack_documents
+from noticemart.llm.token_ids import load_encoder
 from tests.llm.corpus import prose, table, tokenizer_file
 
 WORD_BPE = "word_bpe_49k.json"
+FRAGMENTS = [*"aS'é1.,!   \n\0\x1c\xa0\u0301中", "responsibilities", "zqxj", "<|endoftext|>", "<|ENDOFTEXT|>"]
 ODD_TEXTS = [None, "", " \t\n", "It's ^ a^b <|endoftext|>x ΟΔΟΣ e ́e z\x1cy", "日本語　🙂 12,5", prose(0, 9000)]
 
 
@@ -55,6 +58,13 @@ def test_every_id_of_every_row_lies_in_exactly_one_piece(spark, name, word_by_wo
     assert 125 <= min(all_but_shortest) and max(all_but_shortest) == 128
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1))
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(texts):
+    by_word, whole = (load_encoder(tokenizer_file(WORD_BPE), word_by_word) for word_by_word in (True, False))
+    assert list(map(list, by_word.encode(pa.array(texts)))) == list(map(list, whole.encode(pa.array(texts))))
+
+
 def test_the_best_fit_is_taken_and_the_fullest_window_makes_room():
     emitted, packer = placed(Packing(10, open_windows=2, max_padding=10), [5, 7, 2, 6])
     assert contents(emitted) == [[7, 2]] and contents(packer.windows) == [[6], [5]]
