@@ -27,7 +27,7 @@ from noticemart.llm.documents import text_or_empty
 from noticemart.llm.token_ids import ID_TYPE, load_encoder
 from noticemart.session import materialize
 
-PARTITIONS_PER_MERGE = 64
+PARTITIONS_PER_MERGE = 4
 _BYTES_AT_ONCE = 1 << 18
 _WINDOWS_PER_BATCH = 256
 # The pieces of a window that is left open have their ids in a column of their own, which is all that the merge reads.
