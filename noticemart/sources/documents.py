@@ -55,10 +55,8 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> tuple[DataFr
     Returns the documents that fit the schema, and the `raw_line` of those that are broken or do not.
     """
     text = spark.read.text(path, recursiveFileLookup=True).where(F.trim("value") != "")
-    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "raw_line"}
-    parsed = text.select(F.inline(F.array(F.from_json("value", f"{schema}, raw_line string", options))))
-    fits = F.col("raw_line").isNull()
-    return parsed.where(fits).drop("raw_line"), parsed.where(~fits).select("raw_line")
+    parsed, fits = with_checked_document(text, "value", schema), F.col("reject_reason").isNull()
+    return parsed.where(fits).select("document.*"), parsed.where(~fits).select(F.col("value").alias("raw_line"))
 
 
 def _with_envelope(rows: DataFrame, text: ColumnOrName, kind: DataType) -> DataFrame:
