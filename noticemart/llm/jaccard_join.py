@@ -119,7 +119,9 @@ class _VerticalJoin:
         screened = store(self._shingled(texts, "key", share=1.5 * (100 - similarity.percent) / 100 + 0.02))
         self.documents = screened.drop("shingles")
         self.nodes = store(self._contenders(screened).withColumn("node", F.monotonically_increasing_id()))
-        sets = store(self._shingled(texts.join(self.nodes.select("key", "node", "twins"), "key"), "node", "twins"))
+        # Nodes and runs grow with the corpus, so they are never broadcast. Hashing them spares sorting the larger side.
+        wanted = self.nodes.select("key", "node", "twins").hint("shuffle_hash")
+        sets = store(self._shingled(texts.join(wanted, "key"), "node", "twins"))
         single = sets.where("twins = 1").unionByName(sets.where("twins > 1").dropDuplicates(["node"]))
         runs = store(_runs(single.select("node", "size", F.explode("shingles").alias("shingle"))))
         self.prefixes = runs.where(similarity.within_reach(F.col("remains"), F.col("size")))
@@ -203,7 +205,8 @@ def _runs(holdings: DataFrame) -> DataFrame:
     runs = shared.groupBy("n_holders", "first", "all").agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
     remains = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("n_holders"), F.desc("shingle")))
     fragment = F.floor(F.log2("n_holders")).alias("fragment")
-    return holdings.join(runs, "shingle").select("node", "size", "shingle", "weight", fragment, remains.alias("remains"))
+    held = holdings.join(runs.hint("shuffle_hash"), "shingle")
+    return held.select("node", "size", "shingle", "weight", fragment, remains.alias("remains"))
 
 
 def _shared_weight(runs: Column, other_runs: Column) -> Column:
