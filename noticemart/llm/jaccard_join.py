@@ -60,7 +60,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     and a hash of the text settles a shared one. Rows equal in id and text each get the same result. Other columns are
     ignored, and an empty table gives an empty one.
 
-    Sets already known to be connected are not compared, so a large group of near copies costs in proportion to its size.
+    Sets already known to be connected are not compared, so a large group of near copies takes linear work.
     """
     with temporary_tables(docs.sparkSession) as store:
         join = _VerticalJoin(docs, similarity, store)
@@ -179,7 +179,7 @@ class _VerticalJoin:
         return texts.select(*carried, sets.alias("set")).select(*carried, "set.*")
 
     def _contenders(self, screened: DataFrame) -> DataFrame:
-        """The distinct sets that their private shingles do not rule out, each with the `key` of one of its documents."""
+        """The distinct sets that their private shingles do not rule out, each with the `key` of one document."""
         holdings = screened.select("digest", F.explode("shingles").alias("shingle"))
         holders = holdings.groupBy("shingle").agg(F.min("digest").alias("digest"), F.max("digest").alias("other"))
         private = holders.where("digest = other").groupBy("digest").count()
@@ -196,13 +196,14 @@ def _member(*more: str) -> Column:
 
 
 def _runs(holdings: DataFrame) -> DataFrame:
-    """Each node's runs of shared shingles: the first `shingle`, the `weight`, the `fragment`, and what `remains` from it on.
+    """Each node's runs of shared shingles: first `shingle`, `weight`, `fragment`, and what `remains` from it on.
 
     The order is cut wherever the number of holders doubles.
     """
-    holders = [F.count("*").alias("n_holders"), F.min("node").alias("first"), F.bit_xor(F.xxhash64("node")).alias("all")]
-    shared = holdings.groupBy("shingle").agg(*holders).where("n_holders > 1")
-    runs = shared.groupBy("n_holders", "first", "all").agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+    holders = {"n_holders": F.count("*"), "first": F.min("node"), "signature": F.bit_xor(F.xxhash64("node"))}
+    shingles = holdings.groupBy("shingle").agg(*(value.alias(name) for name, value in holders.items()))
+    shared = shingles.where("n_holders > 1")
+    runs = shared.groupBy(*holders).agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
     remains = F.sum("weight").over(Window.partitionBy("node").orderBy(F.desc("n_holders"), F.desc("shingle")))
     fragment = F.floor(F.log2("n_holders")).alias("fragment")
     held = holdings.join(runs.hint("shuffle_hash"), "shingle")

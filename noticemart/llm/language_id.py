@@ -25,7 +25,7 @@ MAX_LANGUAGES = 1000
 _CHARACTER_BITS = 21
 _CHARACTERS_AT_ONCE = 1 << 16
 _GAP = ord(" ")
-_VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+_PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
 class LanguageProfiles:
@@ -54,13 +54,13 @@ class LanguageProfiles:
         best = distances.argmin()
         return self._languages[best], 1 - float(distances[best]) / (self.size * len(profile))
 
-    def verdict(self, text: Column) -> Column:
+    def prediction(self, text: Column) -> Column:
         """`closest` for a column without nulls, as a struct of `lang_pred` and `score`."""
 
-        def judge(texts: pa.Array) -> pa.Array:
-            return pa.array([self.closest(text) for text in texts.to_pylist()], _VERDICT)
+        def predict(texts: pa.Array) -> pa.Array:
+            return pa.array([self.closest(text) for text in texts.to_pylist()], _PREDICTION)
 
-        return map_texts(text, judge, "lang_pred string, score double")
+        return map_texts(text, predict, "lang_pred string, score double")
 
 
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfiles:
@@ -88,7 +88,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     columns are ignored, and an empty table gives an empty one.
     """
     texts = for_python_tasks(docs.select("doc_id", "text"))
-    return texts.select("doc_id", profiles.verdict(text_or_empty()).alias("verdict")).select("doc_id", "verdict.*")
+    return texts.withColumn("prediction", profiles.prediction(text_or_empty())).select("doc_id", "prediction.*")
 
 
 def keep_identified(
@@ -100,10 +100,10 @@ def keep_identified(
     """
     if not profiles.ranked:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    verdict = F.inline(F.array(profiles.verdict(text_or_empty())))
-    judged = for_python_tasks(docs).select(F.struct("*").alias("row"), verdict)
+    prediction = F.inline(F.array(profiles.prediction(text_or_empty())))
+    predicted = for_python_tasks(docs).select(F.struct("*").alias("row"), prediction)
     languages = [name for name in (profiles.ranked if wanted is None else wanted) if name != UNDETERMINED]
-    return judged.where(F.col("lang_pred").isin(languages) & (F.col("score") >= min_score)).select("row.*")
+    return predicted.where(F.col("lang_pred").isin(languages) & (F.col("score") >= min_score)).select("row.*")
 
 
 def _count_per_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
