@@ -8,6 +8,7 @@ number of symbols that survive in its pre-tokens; no list of ids is ever built f
 from __future__ import annotations
 
 import json
+import re
 from functools import cache, partial
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from noticemart.llm.batches import (
+    SLICE_BYTES,
     CharacterTable,
     binary_array,
     code_points,
@@ -26,11 +28,13 @@ from noticemart.llm.batches import (
     map_texts,
     offsets_of,
     ragged_bytes,
+    slices,
 )
 from noticemart.llm.documents import text_or_empty
 
 # The English endings that the byte-level pre-tokenizer keeps with their apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_WORD_END = re.compile(rb"(?<=[!-~])[ \n]")
 _LETTER, _NUMBER, _OTHER, _SPACE = 1, 2, 3, 4
 _NO_MERGE = np.iinfo(np.int32).max
 # Symbols 0 to 255 are bytes, this one ends a pre-token, and the later ones are made by merges.
@@ -117,12 +121,24 @@ def load_merges(tokenizer_file: str) -> Merges:
 
 
 def _count_around(special_strings: list[str], texts: pa.Array, merges: Merges) -> np.ndarray:
-    """Each special string is one token, and the parts between them are counted on their own."""
+    """Each special string is one token, and the parts between them are counted on their own.
+
+    So are the parts of a very long text, which is cut at the end of a word every few megabytes.
+    """
     if special_strings:
         parts = pc.split_pattern(texts, special_strings[0])
         totals = offsets_of(_count_around(special_strings[1:], parts.flatten(), merges) + 1)
         return np.diff(totals[parts.offsets.to_numpy()]) - 1
     data, offsets = ragged_bytes(texts)
+    breaks = (_WORD_END.search(data, place, place + SLICE_BYTES) for place in range(0, len(data), SLICE_BYTES))
+    cuts = np.union1d(offsets, [0, *(found.start() for found in breaks if found)])
+    parts = binary_array(data, cuts)
+    totals = offsets_of(np.concatenate([_count_plain(parts[rows], merges) for rows in slices(parts)]))
+    return np.diff(totals[np.searchsorted(cuts, offsets)])
+
+
+def _count_plain(texts: pa.Array, merges: Merges) -> np.ndarray:
+    data, offsets = ragged_bytes(texts)
     bounds = _pre_token_bounds(data, offsets)
     pre_tokens = binary_array(data, bounds).dictionary_encode()
     counts = merges.surviving_symbols(*ragged_bytes(pre_tokens.dictionary))

@@ -34,6 +34,12 @@ def test_odd_rows_are_counted_whole(spark, library_count):
     assert tally(count_tokens(table(spark, rows), tokenizer_file(BYTE_BPE))) == tally(expected)
 
 
+def test_a_text_of_many_megabytes_is_counted_in_parts(library_count):
+    sentence = " It's  déjà vu,\n\n 12 times."
+    texts = pa.array(["short", sentence * 400_000, ""])
+    assert count_batch(tokenizer_file(BYTE_BPE), texts).to_pylist() == [1, 400_000 * library_count(sentence), 0]
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert count_tokens(table(spark, []), tokenizer_file(BYTE_BPE)).collect() == []
 
