@@ -89,7 +89,8 @@ def write_gzip_streams(pages: DataFrame, folder: str, captured_at: datetime = UN
     payloads = per_key(large, ["digest"], earliest, F.count("*").alias("n"))
     records = described.join(materialize(payloads.where("n > 1")), "digest", "left").select(_record(captured_at))
     with freeing_shuffle_files(pages.sparkSession):
-        records.write.text(folder, compression="gzip", lineSep=_RECORD_END.decode())
+        quickly = records.write.option("zlib.compress.level", "BEST_SPEED")
+        quickly.text(folder, compression="gzip", lineSep=_RECORD_END.decode())
 
 
 def normalise_archives(spark: SparkSession, source: str, folder: str) -> DataFrame:
