@@ -19,6 +19,7 @@ from noticemart.operators.reshape import stack
 from noticemart.session import Materializer, materialize, temporary_tables
 
 _NOTHING = -1
+_LEVELS_PER_LOOK = 4
 
 
 @dataclass(frozen=True)
@@ -176,13 +177,19 @@ def _intervals(openings: DataFrame) -> DataFrame:
 
 
 def _with_common_prefix(intervals: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Add the `length` that `first` and `last` have in common, found bit by bit from the widest level down."""
+    """Add the `length` that `first` and `last` have in common.
+
+    From the widest blocks down, their ranks show the first block that differs, and only that one is looked into.
+    """
     runs, length = intervals.withColumn("length", F.lit(0)), F.col("length")
-    for step, level in reversed(list(enumerate(levels))):
+    shorter = F.least("first.remaining", "last.remaining")
+    for step in reversed(range(0, len(levels), _LEVELS_PER_LOOK)):
+        blocks = F.sequence(length, F.least(length + (1 << step + _LEVELS_PER_LOOK), shorter), F.lit(1 << step))
+        probes = runs.withColumn("offset", F.explode(blocks))
         for side in ("first", "last"):
-            ranks = level.select("key", "start", F.col("rank").alias(f"{side}_rank"))
-            reached = runs.withColumns({"key": F.col(f"{side}.key"), "start": F.col(f"{side}.start") + length})
-            runs = reached.join(ranks, ["key", "start"], "left").drop("key", "start")
-        further = F.when(F.col("first_rank") == F.col("last_rank"), F.least(length + (1 << step), "first.remaining"))
-        runs = runs.select(*intervals.columns, further.otherwise(length).alias("length"))
+            ranks = levels[step].select("key", "start", F.col("rank").alias(f"{side}_rank"))
+            place = {"key": F.col(f"{side}.key"), "start": F.col(f"{side}.start") + F.col("offset")}
+            probes = probes.withColumns(place).join(ranks, list(place), "left")
+        agreed = F.when(F.col("first_rank") == F.col("last_rank"), shorter).otherwise(F.col("offset"))
+        runs = probes.groupBy(*intervals.columns).agg(F.min(agreed).alias("length"))
     return runs

@@ -38,6 +38,15 @@ def test_runs_are_maximal_and_list_every_copy(spark):
     assert tally(runs) == tally([(1, 1, 6, 3, 1), (2, 0, 5, 3, 1), (3, 2, 7, 3, 1)])
 
 
+def test_long_runs_end_exactly_where_their_copies_part(spark):
+    rows, lengths = [], (15, 16, 17, 32, 255, 256, 257)
+    for length in lengths:
+        run = [f"{length}.{number}" for number in range(length)]
+        rows += [(2 * length + copy, "\n".join([*run, "ab"[copy]])) for copy in (0, 1)]
+    runs = repeated_runs(table(spark, rows)).select("key.doc_id", "start", "end")
+    assert tally(runs) == tally((doc_id, 0, doc_id // 2) for doc_id, _ in rows)
+
+
 def test_odd_rows(spark):
     long_text = "\n".join(f"line {number}" for number in range(30_000))
     rows = [(1, None), (2, ""), (3, "\n \n\n"), (4, "\n \n\n"), (5, "x\n\na\n \nb\n\ny"), (None, "a\nb")]
