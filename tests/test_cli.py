@@ -26,6 +26,8 @@ def test_options_become_settings():
         "output_dir": "out",
         "settings": Settings(tenants=(7, 9), period=Period.months("2016-01", "2016-03")),
         "adjust_takedowns": False,
+        "correct_countries": False,
+        "rebuild_year": False,
     }
     relative = arguments_of("daily_dashboard_run --as-of 2016-01-01 --period yesterday --hour-offset 0")["settings"]
     assert relative == Settings(as_of=date(2016, 1, 1), period=Period.days(date(2015, 12, 31)), hour_offset=0)
