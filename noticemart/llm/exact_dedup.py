@@ -57,7 +57,9 @@ class HashIndex:
         capacity = bucket_capacity or max(16, docs.count() // (tasks * _BUCKETS_PER_TASK))
         depth, directory = _grow_directory(rows, hash_bits, capacity, f"{path}/directory")
         routed = _routed(rows, directory, hash_bits - depth)
-        write_and_reread(_chained(routed.withColumn("page", F.pmod(F.xxhash64("doc_id"), "n_pages"))), f"{path}/pages")
+        # The number of the input partition parts even copies whose ids are equal or null, and a retry leaves it alone.
+        page = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), "n_pages")
+        write_and_reread(_chained(routed.withColumn("page", page)), f"{path}/pages")
         Folder(spark, path).create_json(_HEADER, {"depth": depth, "hash_bits": hash_bits})
         return cls(spark, path)
 
@@ -68,11 +70,11 @@ class HashIndex:
         kept: that with the largest id, a null id being the smallest. Repeated rows each count and each get a row, of
         which at most one is kept. Other columns are ignored, and an empty table gives an empty index.
         """
-        settled = self.pages.where("n_pages = 1")
+        settled = self.pages.where("n_pages = 1").withColumn("keep_page", F.col("page"))
         overflowing = self.pages.where("n_pages > 1")
-        across_pages = self._entries(overflowing).select(*_LINK, "keep_id", "group_size")
+        across_pages = self._entries(overflowing).select(*_LINK, "keep_id", "keep_page", "group_size")
         rows = settled.unionByName(overflowing.drop("keep_id", "group_size").join(across_pages, _LINK))
-        kept = F.col("is_head") & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+        kept = F.col("is_head") & (F.col("page") == F.col("keep_page"))
         return rows.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
     def distinct_texts(self) -> DataFrame:
@@ -87,14 +89,18 @@ class HashIndex:
         return found.select("doc_id", "keep_id", F.coalesce("group_size", F.lit(0)).alias("group_size"))
 
     def _distinct_entries(self) -> DataFrame:
-        across_pages = self._entries(self.pages.where("n_pages > 1")).where("doc_id <=> keep_id")
+        across_pages = self._entries(self.pages.where("n_pages > 1")).where("page = keep_page").drop("keep_page")
         return self.pages.where("n_pages = 1 AND is_head").unionByName(across_pages).drop("doc_id")
 
     @staticmethod
     def _entries(pages: DataFrame) -> DataFrame:
-        """The head of every link, with the totals of its text over all pages."""
+        """The head of every link, with the totals of its text over all pages and the page of the row that stays."""
         same_text = Window.partitionBy("hash", "text")
-        totals = {"keep_id": F.max("keep_id").over(same_text), "group_size": F.sum("group_size").over(same_text)}
+        totals = {
+            "keep_id": F.max("doc_id").over(same_text),
+            "keep_page": F.max(F.struct("doc_id", "page")).over(same_text)["page"],
+            "group_size": F.sum("group_size").over(same_text),
+        }
         return pages.where("is_head").withColumns(totals)
 
 

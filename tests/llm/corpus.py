@@ -25,6 +25,13 @@ def table(spark: SparkSession, rows: Sequence[tuple], schema: str = "doc_id long
     return frame.select("*", *(F.lit("theirs").alias(name) for name in CLASHING))
 
 
+def one_row_in_three(spark: SparkSession, n_rows: int) -> DataFrame:
+    """Documents of three words from one source in 16 partitions. A third of them are one row, with a null id."""
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id"))
+    text = F.concat(F.lit("text number "), F.coalesce(doc_id, F.lit(0)))
+    return spark.range(0, n_rows, 1, 16).select(doc_id.alias("doc_id"), text.alias("text"), F.lit("s").alias("source"))
+
+
 def tally(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 

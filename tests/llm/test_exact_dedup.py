@@ -5,7 +5,7 @@ import pytest
 
 from noticemart.llm import jobs
 from noticemart.llm.exact_dedup import HashIndex, exact_duplicates
-from tests.llm.corpus import prose, table, tally
+from tests.llm.corpus import one_row_in_three, prose, table, tally
 
 LONG = prose(0, 100_000)
 ROWS = [
@@ -55,6 +55,14 @@ def test_the_directory_splits_overfull_buckets_and_pages_hot_ones(spark, index_p
     assert all(len(hashes[bucket] | hashes[bucket ^ 1]) > 16 for bucket in list(hashes) if bucket ^ 1 in hashes)
 
 
+def test_copies_without_an_id_are_spread_over_pages_and_one_of_them_stays(spark, tmp_path):
+    docs = one_row_in_three(spark, 3000).drop("source")
+    index = HashIndex.build(docs, str(tmp_path / "index"), bucket_capacity=100)
+    assert max(tally(index.pages.select("bucket", "page")).values()) < 400
+    assert tally(index.classes()) == tally(brute_force(docs.collect()))
+    assert tally(index.distinct_texts().where("group_size > 1")) == tally([(None, "text number 0", 1000)])
+
+
 def test_a_stored_index_answers_lookups_and_lists_each_text_once(spark, index_path):
     index, probes = HashIndex(spark, index_path), [(1, "a third of all rows"), (2, "new"), (3, None), (4, "twice")]
     assert tally(index.lookup(table(spark, probes))) == tally([(1, 1109, 110), (2, None, 0), (3, 1, 2), (4, 5000, 2)])
