@@ -29,6 +29,11 @@ def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(document_key(*more), F.struct("*").alias("row"))
 
 
+def twin_order() -> Column:
+    """A repeatable order for `keyed_rows` that share a key: by their other columns, whatever the types of those."""
+    return F.to_json(F.col("row").dropFields("text"))
+
+
 def merged_spans(spans: DataFrame) -> DataFrame:
     """Per `key`, the union of its half-open ranges (`start`, `end`) as an ascending array `spans` of maximal ones."""
     in_order = Window.partitionBy("key").orderBy("start", "end")

@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from noticemart.llm.batches import ship_package
-from noticemart.llm.documents import WORD, document_key, keyed_rows, text_or_empty
+from noticemart.llm.documents import WORD, document_key, keyed_rows, text_or_empty, twin_order
 from noticemart.operators.joins import broadcast_if_small
 from noticemart.operators.ranking import number_rows
 from noticemart.operators.reshape import stack
 from noticemart.session import materialize
 
 KNAPSACK_BUDGET = 1 << 16
+_TWINS_PER_BLOCK = 1 << 12
 
 
 def measure_documents(docs: DataFrame, size: Column | None = None) -> DataFrame:
@@ -59,7 +60,7 @@ def plan_mix(measured: DataFrame, weights: DataFrame, share: float, max_copies:
     histogram = materialize(rows.groupBy("source", "size").agg(F.count("*").alias("available")))
     targets = _targets(histogram, weights, share, max_copies)
     quotas = materialize(_quotas(histogram.join(broadcast_if_small(targets), "source"), seed))
-    drawn = _draw(rows.join(broadcast_if_small(quotas), ["source", "size"]), seed)
+    drawn = _draw(_in_blocks(rows).join(broadcast_if_small(quotas), ["source", "size"]), seed)
     copies = F.when(F.col("size") > 0, F.col("passes") + F.col("drawn").cast("long")).otherwise(0)
     return drawn.select("key", "key.doc_id", "source.source", "size", "source_size", "target", copies.alias("copies"))
 
@@ -72,12 +73,20 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     totals = materialize(
         plan.groupBy("key").agg(F.sum("copies").alias("total"), F.count("*").alias("twins")).where("total > 0")
     )
-    most = totals.agg(F.max(F.ceil(F.col("total") / F.col("twins")))).first()[0] or 1
-    # Repeated rows share a key, and take turns at giving the copies planned for it.
-    turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    rows = keyed_rows(docs, "source").withColumn("turn", turn).join(totals, "key")
-    passes = [rows.where(F.col("turn") + done * F.col("twins") <= F.col("total")) for done in range(most)]
-    return stack(passes).select("row.*")
+    total, twins = F.col("total"), F.col("twins")
+    uneven = total % twins > 0
+    most, any_uneven = totals.agg(F.max(F.ceil(total / twins)), F.bool_or(uneven)).first()
+
+    def planned(wanted: Column) -> DataFrame:
+        # The totals grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+        return keyed_rows(docs, "source").join(totals.where(wanted).hint("shuffle_hash"), "key")
+
+    rows = planned(~uneven).withColumn("turn", F.lit(1))
+    if any_uneven:
+        # Repeated rows share a key. Where they cannot all give as many of its copies, they take turns.
+        sharing = materialize(planned(uneven).withColumn("serial", F.monotonically_increasing_id()))
+        rows = rows.unionByName(number_rows(sharing, ["key"], [twin_order(), "serial"], "turn").drop("serial"))
+    return stack(rows.where(F.col("turn") + done * twins <= total) for done in range(most or 1)).select("row.*")
 
 
 def fit_budget(sizes: np.ndarray, available: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
@@ -175,14 +184,24 @@ def _quotas(histogram: DataFrame, seed: int) -> DataFrame:
     return fitted.withColumn("source", _joinable_source())
 
 
-def _draw(rows: DataFrame, seed: int) -> DataFrame:
-    """Mark as `drawn` the first `quota` rows of each source and size, in a seeded order.
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Equal rows as blocks of a bounded number of `twins`. No hash can part equal rows, but it can part the blocks."""
+    count, width = F.col("count"), F.lit(_TWINS_PER_BLOCK)
+    counted = rows.groupBy("key", "source", "size").count()
+    blocks = counted.withColumn("block", F.explode(F.sequence(F.lit(0), count - 1, width)))
+    return blocks.withColumn("twins", F.least(count - F.col("block"), width)).drop("count")
+
+
+def _draw(blocks: DataFrame, seed: int) -> DataFrame:
+    """The rows of the blocks, with the first `quota` of each source and size, in a seeded order, marked as `drawn`.
 
     The n rows of one size are ranked in sqrt(n) shards, so that neither a shard nor the list of shards grows large.
     """
-    lot, shard = F.xxhash64(F.lit(seed), "key"), ["source", "size", "shard"]
-    sharded = materialize(rows.withColumn("shard", F.pmod(lot, F.ceil(F.sqrt("available")))))
+    lot, shard = F.xxhash64(F.lit(seed), "key", "block"), ["source", "size", "shard"]
+    sharded = materialize(blocks.withColumn("shard", F.pmod(lot, F.ceil(F.sqrt("available")))))
     earlier = F.sum("count").over(Window.partitionBy("source", "size").orderBy("shard")) - F.col("count")
-    starts = sharded.groupBy(*shard).count().select(*shard, earlier.alias("earlier"))
-    place = F.col("earlier") + F.row_number().over(Window.partitionBy(*shard).orderBy(lot, "key"))
-    return sharded.join(starts, shard).withColumn("drawn", place <= F.col("quota"))
+    starts = sharded.groupBy(*shard).agg(F.sum("twins").alias("count")).select(*shard, earlier.alias("earlier"))
+    last = F.col("earlier") + F.sum("twins").over(Window.partitionBy(*shard).orderBy(lot, "key", "block"))
+    place = F.explode(F.sequence(F.col("last") - F.col("twins") + 1, "last"))
+    rows = sharded.join(starts, shard).withColumn("last", last).withColumn("place", place)
+    return rows.withColumn("drawn", F.col("place") <= F.col("quota"))

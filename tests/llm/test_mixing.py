@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from noticemart.llm import jobs
 from noticemart.llm.mixing import apply_mix, fit_budget, measure_documents, plan_mix
-from tests.llm.corpus import prose, table, tally
+from tests.llm.corpus import one_row_in_three, prose, table, tally
 
 SOURCED = "doc_id long, text string, source string"
 
@@ -75,6 +75,18 @@ def test_repeated_rows_share_their_copies_and_a_long_text_is_one_document(spark)
     assert apply_mix(docs, plan_mix(measured, weights, share=10 / 50_008, max_copies=2)).count() == 5
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_drawn_and_copied_in_many_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs, weights = one_row_in_three(spark, 150_000), table(spark, [("s", 1.0)], "source string, weight double")
+    plan = plan_mix(measure_documents(docs), weights, share=1.5, max_copies=2)
+    mixed = apply_mix(docs, plan)
+    assert tuple(plan.agg(F.count("*"), F.sum("copies"), F.max("copies")).first()) == (150_000, 225_000, 2)
+    assert mixed.count() == 225_000
+    for rows in (plan, mixed):
+        per_task = tally(rows.withColumn("task", F.spark_partition_id()).where("doc_id IS NULL").select("task"))
+        assert max(per_task.values()) < per_task.total() / 2
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = table(spark, [], SOURCED)
     assert apply_mix(docs, jobs.plan_training_mix(docs)).collect() == []
