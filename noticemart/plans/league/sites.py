@@ -97,21 +97,22 @@ def search_results(sources: SourceTables, settings: Settings) -> DataFrame:
     """Each noticed search hit with the `address` it shows and the `title_id` of its match.
 
     A hit shows a linking page, else a file, else the match itself; one whose link or file is gone drops out.
-    Each kind is looked up separately, so the many hits with a link or file id of 0 never meet in a join.
+    Links and files are looked up in one join, so the hits are read once. A hit with neither passes through it under
+    the id of its match, so the many with a link and file id of 0 never meet in one task.
     """
     hits = with_site(dated(sources.search_hits, "first_send_notice_date", settings), sources.sites)
-    links = sources.link_urls.select(
-        F.col("id").alias("link_id"), "match_id", "company_id", F.col("link_url").alias("address")
-    )
-    files = sources.file_items.select(F.col("id").alias("item_id"), F.col("clip_url").alias("address"))
+    # The three kinds of key differ in length, so that one never finds an address of another.
+    links = of_tenants(sources.link_urls, settings).select(F.array("id", "match_id", "company_id"), "link_url")
+    files = sources.file_items.select(F.array("id"), "clip_url")
+    addresses = links.union(files).toDF("shown", "address").withColumn("found", F.lit(True))
     no_link, no_file = F.col("link_id") == 0, F.col("item_id") == 0
-    shown = stack(
-        [
-            hits.where(~no_link).join(links, ["link_id", "match_id", "company_id"]),
-            hits.where(no_link & ~no_file).join(files, "item_id"),
-            hits.where(no_link & no_file),
-        ]
+    wanted = (
+        F.when(~no_link, F.array("link_id", "match_id", "company_id"))
+        .when(no_link & ~no_file, F.array("item_id"))
+        .when(no_link & no_file, F.array("match_id", "company_id"))
     )
+    looked_up = hits.withColumn("shown", wanted).dropna(subset="shown").join(addresses, "shown", "left")
+    shown = looked_up.where(F.col("found") | (no_link & no_file)).drop("shown", "found")
     matches = of_tenants(sources.matched_videos, settings).select(
         F.col("id").alias("match_id"), "company_id", "title_id", "clip_url"
     )

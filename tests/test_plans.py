@@ -76,6 +76,7 @@ def test_the_site_league_scans_the_matches_twice_and_the_title_mart_the_views_on
     monkeypatch.setattr(sites, "materialize", explained_and_stored)
     plans.append(plan_of(sites.monthly_league(sites.site_detail(sources, DEFAULTS), sources.sites)))
     assert len(scans_of("matched_videos", "".join(plans))) == 2
+    assert len(scans_of("search_hits", "".join(plans))) == 1
 
     plan = plan_of(hosted.all_feeds_merged(hosted.match_counts(sources, DEFAULTS), sources, DEFAULTS))
     assert len(scans_of("daily_views", plan)) == 1 and not re.search("FullOuter|Window", plan)
