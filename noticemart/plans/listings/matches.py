@@ -26,10 +26,11 @@ from noticemart.functions.domain import (
 from noticemart.functions.formats import clock_time, zero_as_blank
 from noticemart.functions.numbers import BYTES_PER_MIB, rounded_ratio, wide
 from noticemart.functions.text import first_filled
-from noticemart.operators.joins import fan_out, per_key, regrouped
+from noticemart.operators.joins import broadcast_if_small, fan_out, per_key, regrouped
 from noticemart.operators.ranking import number_rows
 from noticemart.plans.dimensions import on_channels, on_tracking_list, with_site, with_title
 from noticemart.plans.scope import dated, of_tenants
+from noticemart.session import materialize
 from noticemart.settings import Settings
 from noticemart.sources.tables import SourceTables
 
@@ -176,10 +177,13 @@ def _listed(sources: SourceTables, settings: Settings, tracking_list: str, chann
 
 
 def _per_link(matches: DataFrame, link_urls: DataFrame) -> DataFrame:
-    """Each match once per distinct `link_url` that its own tenant recorded, or once with `NO_URL`."""
-    links = (
-        link_urls.select("match_id", "company_id", F.coalesce("link_url", F.lit(NO_URL)).alias("link_url"))
-        .distinct()
-    )
-    linked = fan_out(matches, links, ["match_id", "company_id"]).fillna({"link_url": NO_URL})
+    """Each match once per distinct `link_url` that its own tenant recorded, or once with `NO_URL`.
+
+    The listed matches are stored first. Their size is then known, and only their own links need to be made distinct.
+    """
+    match, matches = ["match_id", "company_id"], materialize(matches)
+    own = link_urls.join(broadcast_if_small(matches.select(*match)), match, "left_semi")
+    links = own.select(regrouped(*match).alias("match"), F.coalesce("link_url", F.lit(NO_URL)).alias("link_url"))
+    distinct = materialize(links.distinct().select("match.*", "link_url"))
+    linked = fan_out(matches, distinct, match).fillna({"link_url": NO_URL})
     return linked.select("match_id", "link_url", *matches.drop("match_id").columns)
