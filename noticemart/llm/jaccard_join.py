@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from noticemart.llm.batches import for_python_tasks, list_array, map_texts, offsets_of, scrambled, struct_array
-from noticemart.llm.documents import document_key, keyed_rows, text_or_empty
+from noticemart.llm.documents import document_key, keyed_rows, text_or_empty, twin_order
 from noticemart.operators.graphs import connected_components
 from noticemart.operators.joins import per_key
+from noticemart.operators.ranking import top_k
 from noticemart.session import Materializer, materialize, temporary_tables
 
 _SET = ["digest", "size"]
@@ -81,11 +82,14 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, with all their columns, that `near_duplicates` keeps. Of rows equal in id and text, one stays."""
-    dropped = near_duplicates(docs, similarity).where(~F.col("kept"))
-    survivors = keyed_rows(docs).join(dropped, "key", "left_anti")
-    turn = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json(F.col("row").dropFields("text"))))
-    return survivors.withColumn("turn", turn).where("turn = 1").select("row.*")
+    """The rows, with all their columns, that `near_duplicates` keeps. Of rows equal in id and text, one stays.
+
+    Such rows are reduced to one per task before the texts are shuffled, and the join reuses that shuffle.
+    """
+    kept = near_duplicates(docs, similarity).where("kept").select("key").distinct()
+    # The fields of a stored key are nullable. Left to the join, this cast would cost a second shuffle.
+    rows = keyed_rows(docs).withColumn("key", F.col("key").cast(kept.schema["key"].dataType))
+    return top_k(rows, ["key"], [twin_order()], 1).join(kept, "key").select("row.*")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:

@@ -1,11 +1,12 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
 
 from noticemart.llm import jobs
 from noticemart.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicates, similar_pairs
-from tests.llm.corpus import least_reachable, prose, table, tally, words
+from tests.llm.corpus import least_reachable, one_row_in_three, prose, table, tally, words
 
 
 def shingles(text: str | None, n: int) -> frozenset:
@@ -70,6 +71,15 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert tally(drop_near_duplicates(docs)) == tally(table(spark, stay))
 
 
+def test_repeated_rows_are_reduced_before_the_texts_are_shuffled(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = one_row_in_three(spark, 900)
+    survivors = drop_near_duplicates(docs)
+    survivors.explain()
+    steps = re.findall("Exchange|Partial|Range", capsys.readouterr().out)
+    assert steps[:3] == ["Exchange", "Partial", "Range"] and tally(survivors) == tally(docs.distinct())
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert near_duplicates(table(spark, [])).collect() == []
 
