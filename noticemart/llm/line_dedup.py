@@ -24,10 +24,14 @@ _LEVELS_PER_LOOK = 4
 
 @dataclass(frozen=True)
 class RunRule:
-    """A repeat counts if it has `min_lines` lines in a row, or a line of `long_line` characters. Less may be chance."""
+    """A repeat counts if it has `min_lines` lines in a row, or a line of `long_line` characters or `min_words` words.
+
+    White space separates words. By default only a short word alone on its line, such as "And.", is put down to chance.
+    """
 
     min_lines: int = 2
     long_line: int = 32
+    min_words: int = 2
 
     def __post_init__(self):
         if self.min_lines < 1:
@@ -108,7 +112,8 @@ def _stretches(docs: DataFrame, rule: RunRule, store: Materializer) -> DataFrame
 
     def described(line: Column) -> Column:
         digest = F.unhex(F.left(F.sha2(line, 256), F.lit(32)))
-        return F.struct(digest.alias("digest"), (F.length(line) >= rule.long_line).alias("is_long"))
+        counts_alone = (F.length(line) >= rule.long_line) | (F.regexp_count(line, F.lit(WORD)) >= rule.min_words)
+        return F.struct(digest.alias("digest"), counts_alone.alias("counts_alone"))
 
     digests = F.transform(F.filter(_lines(F.col("text")), _is_filled), described)
     documents = docs.select(document_key(), digests.alias("lines")).distinct()
@@ -120,7 +125,7 @@ def _stretches(docs: DataFrame, rule: RunRule, store: Materializer) -> DataFrame
     numbered = identified.withColumn("stretch", start - F.row_number().over(Window.partitionBy("key").orderBy(start)))
     stretch = Window.partitionBy("key", "stretch")
     ahead = [F.lead("rank", distance).over(stretch.orderBy(start)) for distance in range(rule.min_lines)]
-    openings = F.array(F.when(ahead[-1].isNotNull(), F.array(*ahead)), F.when(F.col("is_long"), F.array("rank")))
+    openings = F.array(F.when(ahead[-1].isNotNull(), F.array(*ahead)), F.when(F.col("counts_alone"), F.array("rank")))
     return numbered.select(
         "key",
         "start",

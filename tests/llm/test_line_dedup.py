@@ -13,7 +13,8 @@ def brute_force(rows, rule: RunRule):
     for doc_id, text in sorted(rows):
         lines, deleted = text.split("\n"), set()
         for start, line in enumerate(lines):
-            for length in {rule.min_lines, *[1] * (len(line) >= rule.long_line)}:
+            counts_alone = len(line) >= rule.long_line or len(line.encode().split()) >= rule.min_words
+            for length in {rule.min_lines, *[1] * counts_alone}:
                 run = tuple(lines[start : start + length])
                 if len(run) == length:
                     deleted.update(range(start, start + length) if run in seen else ())
@@ -22,7 +23,7 @@ def brute_force(rows, rule: RunRule):
         yield doc_id, "\n".join(kept), len(lines), len(deleted)
 
 
-@pytest.mark.parametrize("rule", [RunRule(2, 6), RunRule(5, 99)])
+@pytest.mark.parametrize("rule", [RunRule(2, 6), RunRule(5, 99), RunRule(2, 6, 99), RunRule(5, 99, 99)])
 def test_random_lines_with_nested_and_overlapping_repeats(spark, rule):
     chance, pool = random.Random(rule.min_lines), [*"abcdefghijklmnop"[: 32 // rule.min_lines], "a long line"]
     texts = [chance.choices(pool, k=chance.randint(1, 14)) for _ in range(40)]
@@ -32,6 +33,17 @@ def test_random_lines_with_nested_and_overlapping_repeats(spark, rule):
     assert tally(deduplicate_lines(table(spark, rows), rule)) == tally(brute_force(rows, rule))
 
 
+def test_short_footers_go_between_differing_neighbours_and_single_words_stay(spark):
+    # The pages and their footers are made up for the test.
+    def page(n, *footers):
+        return "\n".join([f"first {n}", "And.", f"second {n}", " To.\t\r", f"third {n}", *footers, f"last {n}"])
+
+    footers = ["All rights reserved.", "Privacy policy"]
+    rows = [(n, page(n, footers[n % 2])) for n in range(60)]
+    expected = [(*row, 7, 0) for row in rows[:2]] + [(n, page(n), 7, 1) for n in range(2, 60)]
+    assert tally(deduplicate_lines(table(spark, rows))) == tally(expected)
+
+
 def test_runs_are_maximal_and_list_every_copy(spark):
     rows = [(1, "p\na\nb\nc\nd\ne\nq"), (2, "a\nb\nc\nd\ne"), (3, "r\ns\n\na\nb\nc\nd\ne\nt"), (4, "a\nu\nb")]
     runs = repeated_runs(table(spark, rows)).select("key.doc_id", "start", "end", "n_copies", "original.key.doc_id")
