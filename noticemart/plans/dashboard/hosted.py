@@ -180,13 +180,15 @@ def site_labels() -> dict[str, Column]:
 
 def on_located_sites(cells: DataFrame, sites: DataFrame) -> DataFrame:
     """The cells whose site has a host country, with `site`, `channel` and `host_country`."""
-    return with_site(cells.drop("channel"), sites.where(F.col("country_name").isNotNull()), **site_labels())
+    return with_site(cells.drop("channel"), _located(sites), **site_labels())
 
 
 def site_cells(title_cells: DataFrame, removals: DataFrame, sites: DataFrame) -> DataFrame:
     """The title mart's cells with their site's labels and their removals on any day."""
     removed = removals.groupBy(*CELL).agg(*totals(*REMOVAL_MEASURES))
-    cells = zero_fill(on_located_sites(title_cells, sites), removed, CELL)
+    # Cells are filtered before they are shuffled to meet their removals, but get their site's texts only afterwards.
+    wanted = with_site(title_cells, _located(sites), how="left_semi")
+    cells = on_located_sites(zero_fill(wanted, removed, CELL), sites)
     return cells.select(*CELL, *SITE_LABELS, *TITLE_MEASURES, *REMOVAL_MEASURES)
 
 
@@ -241,6 +243,10 @@ def duration_histogram(matches: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _located(sites: DataFrame) -> DataFrame:
+    return sites.where(F.col("country_name").isNotNull())
+
+
 def _found_units(matches: DataFrame, sources: SourceTables, settings: Settings) -> DataFrame:
     found = on_channels(dated(matches, "created_at", settings), sources.sites, HOSTING_CHANNELS)
     return with_units(found, sources.file_items, is_one_clip())

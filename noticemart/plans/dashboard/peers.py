@@ -14,6 +14,7 @@ from noticemart.operators.reshape import align_measures
 from noticemart.operators.spines import each_value
 from noticemart.plans.dimensions import title_columns, with_title
 from noticemart.plans.scope import of_tenants
+from noticemart.session import materialize
 from noticemart.settings import Settings
 from noticemart.sources.tables import SourceTables
 
@@ -23,14 +24,11 @@ def provider_counts(sources: SourceTables, settings: Settings) -> DataFrame:
 
     `ips` counts sightings with an address, so a peer that returns counts again.
     """
-    # Tiers are numbered per title because the greatest of a text would force a sort of all sightings.
-    tier_number = F.dense_rank().over(Window.partitionBy("title").orderBy("tier"))
-    named = title_columns(sources.titles, title=canonical_title(), tier=F.lower("priority_type"))
-    titles = named.withColumn("tier_number", tier_number)
-    cell = ["company_id", "report_day", "title", "isp", "country", "is_home", "noticed"]
+    titles = _numbered(title_columns(sources.titles, title=canonical_title(), tier=F.lower("priority_type")))
+    cell = ["report_day", "company_id", "title_number", "is_home", "isp", "country", "noticed"]
     counted = (
         _peer_events(sources.p2p_sightings, settings)
-        .join(broadcast_if_small(titles.drop("tier")), "title_id")
+        .join(broadcast_if_small(titles.drop("title", "tier")), "title_id")
         .withColumn("is_home", is_home_peer(settings))
         .groupBy(*cell)
         .agg(
@@ -38,9 +36,10 @@ def provider_counts(sources: SourceTables, settings: Settings) -> DataFrame:
             F.count("peer_ip_address").alias("ips"),
             F.count_distinct("torrent").alias("hashes"),
         )
-        .join(broadcast_if_small(titles.drop("title_id").distinct()), ["title", "tier_number"])
+        .join(broadcast_if_small(titles.drop("title_id").distinct()), ["title_number", "tier_number"])
     )
-    return counted.select(*cell, _is_cas(settings).alias("is_cas"), "tier", "ips", "hashes")
+    key = ["company_id", "report_day", "title", "isp", "country", "is_home", "noticed"]
+    return counted.select(*key, _is_cas(settings).alias("is_cas"), "tier", "ips", "hashes")
 
 
 def single_peers(sources: SourceTables, settings: Settings) -> DataFrame:
@@ -104,6 +103,21 @@ def _is_cas(settings: Settings) -> Column:
     return alert_scheme_brand("isp", settings).isNotNull()
 
 
+def _numbered(titles: DataFrame) -> DataFrame:
+    """Add a `title_number` for each `title`, and a `tier_number` that orders the tiers of that title.
+
+    Sightings are counted by these numbers: a title's text would widen every shuffled row, and the greatest of a tier's
+    text would force a sort. Title numbers are arbitrary, so they are stored, and every join sees the same ones.
+    """
+    same_title = Window.partitionBy("title")
+    return materialize(
+        titles.withColumn("tier_number", F.dense_rank().over(same_title.orderBy("tier")))
+        .withColumn("serial", F.monotonically_increasing_id())
+        .withColumn("title_number", F.min("serial").over(same_title))
+        .drop("serial")
+    )
+
+
 def _peer_events(sightings: DataFrame, settings: Settings) -> DataFrame:
     """Each sighting of a known provider once on the day it was seen, and again, as `noticed`, on its notice day."""
     seen_at, noticed_at = F.col("created_at"), F.col("first_notice_send_time")

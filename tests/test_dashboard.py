@@ -15,6 +15,8 @@ from tests.tables import FILE_HOST_SITE, HYBRID_SITE, SITES, TITLES, extract, fr
 
 FOUND = {"created_at": "2016-03-01 12:00", "clip_duration": 100}
 NOTICED = {**FOUND, "first_send_notice_date": "2016-03-01 13:00"}
+# The peer and its torrent are made up for the tests.
+SIGHTED = {**FOUND, "isp_name": "Net", "country_name": "MU", "peer_ip_address": "192.0.2.1", "protocol_hash": "aa"}
 MIB = 1024 * 1024
 
 
@@ -142,6 +144,40 @@ def test_a_mart_refreshed_by_name_keeps_its_partitions(spark, tables, output_dir
     assert list(run.table(Mart("labelled")).current().partitions) == ["part=2016-03"]
 
 
+def test_provider_rows_keep_their_title_when_ids_repeat_or_names_are_missing(spark, tables):
+    titles = [
+        {"id": 1, "meta_title": "Moon", "priority_type": "Tier 1"},
+        {"id": 1, "meta_title": "Sun"},
+        {"id": 2, "map_title": "MOON ", "priority_type": "Tier 2"},
+        *[{"id": 3}] * 2,
+        {"id": 4, "meta_title": "", "priority_type": ""},
+        {"id": None, "meta_title": "Moon", "priority_type": "Tier 9"},
+    ]
+    sightings = [{**SIGHTED, "title_id": title_id} for title_id in (1, 2, 3, 4, 404, None)]
+    mart = jobs.isp_daily(spark, tables.set(titles=titles, p2p_sightings=sightings))
+    assert rows_of(mart, "title", "tier", "ips", "hashes") == [
+        ("", "", 1, 1),
+        ("moon", "tier 2", 2, 1),
+        ("sun", None, 1, 1),
+        ("unknown", None, 2, 1),
+    ]
+    assert jobs.isp_daily(spark, tables.set(titles=[])).isEmpty()
+
+
+def test_a_site_cell_appears_once_per_located_row_of_its_site(spark, tables):
+    located = {"website_name": "a", "country_name": "MU"}
+    sites = [{**located, "id": 1}, {**located, "id": 1, "website_name": "b"}, {"id": 2}, {**located, "id": None}]
+    keys = [(7, 1, "moon"), (7, 1, "sun"), (7, 1, None), (None, 1, "moon"), (7, 2, "moon"), (7, None, "moon")]
+    keys = [(company_id, "2016-03-01", site_id, title) for company_id, site_id, title in keys]
+    cells = frame(spark, hosted.TITLE_MART_SCHEMA, *((*key, "tier1", *[1] * 10) for key in keys))
+    columns = "company_id bigint, report_day date, site_id bigint, title string, removed bigint, removal_minutes bigint"
+    removals = frame(spark, columns, *((*key, 1, 30) for key in keys * 2 if "sun" not in key))
+    mart = hosted.site_cells(cells, removals, SourceTables.of(spark, tables.set(sites=sites)).sites)
+    assert rows_of(mart, "site", "company_id", "title", "removed") == [
+        (site, *cell) for site in "ab" for cell in [(None, "moon", 0), (7, None, 0), (7, "moon", 2), (7, "sun", 0)]
+    ]
+
+
 def test_the_refresh_checks_schemas_before_it_writes(spark, tables, output_dir):
     pq.write_table(pa.table({"id": ["not a number"]}), f"{tables.path}/p2p_sightings.parquet/part-0.parquet")
     with pytest.raises(SchemaError):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from noticemart import Period, Settings
 from noticemart.operators import joins, merge, reshape
 from noticemart.plans.compliance import cohorts
-from noticemart.plans.dashboard import hosted
+from noticemart.plans.dashboard import hosted, peers
 from noticemart.plans.league import sites
 from noticemart.plans.listings import titles
 from noticemart.plans.notices import log
@@ -34,6 +34,12 @@ def scans_of(table: str, plan: str) -> list[str]:
     return re.findall(rf"{table}\.parquet\]\n(?:PushedFilters: (.*)\n)?ReadSchema", plan)
 
 
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The names of the columns that each shuffle moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explained(rows) -> str:
@@ -82,6 +88,20 @@ def test_the_site_league_scans_the_matches_twice_and_the_title_mart_the_views_on
     assert len(scans_of("daily_views", plan)) == 1 and not re.search("FullOuter|Window", plan)
 
 
+def test_sightings_are_shuffled_without_the_texts_of_their_title(sources, plan_of):
+    plan = plan_of(peers.provider_counts(sources, DEFAULTS))
+    shuffles = [names for names in shuffled_columns(plan) if "isp" in names]
+    assert shuffles and not any(names & {"title", "tier"} for names in shuffles)
+
+
+def test_stored_cells_are_shuffled_without_the_labels_of_their_site(configure, sources, plan_of):
+    cells = materialize(hosted.all_feeds_merged(hosted.match_counts(sources, DEFAULTS), sources, DEFAULTS))
+    removals = materialize(hosted.removal_counts(sources.matched_videos, sources, DEFAULTS))
+    configure(AS_IF_LARGE)
+    shuffles = shuffled_columns(plan_of(hosted.site_cells(cells, removals, sources.sites)))
+    assert len(shuffles) == 2 and not any(names & set(hosted.SITE_LABELS) for names in shuffles)
+
+
 def test_an_audit_of_one_week_bounds_the_scan_of_matches(sources, plan_of):
     one_week = Settings(period=Period.last_week(DEFAULTS.as_of))
     [filters] = scans_of("matched_videos", plan_of(titles.series_audit(sources, one_week)))
