Count seen and noticed peers in one row

Symptom: isp_daily shuffled 355 MB for 0.03 GB of input, and its stage of the dashboard run still 295 MB once titles were numbered.
Evidence: A swarm with seen and noticed peers on one day crossed both shuffles of the distinct count twice, with its provider, country and torrent each time: 1,918,191 rows and 126 MB in the first, 64 MB in the second.
Fix: Count both sides as columns of one row and split them after the last aggregate. Rows are still summed before each shuffle and spread by torrent, so a hot cell is shared among tasks and no set of torrents is held in memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 379 -> 346 s, shuffle 3.37 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 1534 -> 1083 s, shuffle 17.53 -> 12.18 GB, spill 3.68 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 377 -> 330 s, shuffle 3.38 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,19 +27,14 @@ def provider_counts(sources: SourceTables, settings: Settings) -> DataFrame:
     `ips` counts sightings with an address, so a peer that returns counts again.
     """
     titles = _numbered(title_columns(sources.titles, title=canonical_title(), tier=F.lower("priority_type")))
-    cell = ["report_day", "company_id", "title_number", "is_home", "isp", "country", "noticed"]
-    counted = (
+    events = (
         _peer_events(sources.p2p_sightings, settings)
         .join(broadcast_if_small(titles.drop("title", "tier")), "title_id")
         .withColumn("is_home", is_home_peer(settings))
-        .groupBy(*cell)
-        .agg(
-            F.max("tier_number").alias("tier_number"),
-            F.count("peer_ip_address").alias("ips"),
-            F.count_distinct("torrent").alias("hashes"),
-        )
-        .join(broadcast_if_small(titles.drop("title_id").distinct()), ["title_number", "tier_number"])
     )
+    cell = ["report_day", "company_id", "title_number", "is_home", "isp", "country"]
+    labels = broadcast_if_small(titles.drop("title_id").distinct())
+    counted = _seen_and_noticed(events, cell).join(labels, ["title_number", "tier_number"])
     key = ["company_id", "report_day", "title", "isp", "country", "is_home", "noticed"]
     return counted.select(*key, _is_cas(settings).alias("is_cas"), "tier", "ips", "hashes")
 
@@ -118,6 +115,31 @@ def _numbered(titles: DataFrame) -> DataFrame:
     )
 
 
+def _seen_and_noticed(events: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """The greatest `tier_number`, the `ips` and the distinct `hashes` per cell and `noticed`.
+
+    A swarm often has both seen and noticed peers on one day, so the two sides share a row while they are shuffled.
+    Every event has a tier number, so a side without one has no events.
+    """
+    noticed, tier, address = F.col("noticed"), F.col("tier_number"), F.col("peer_ip_address")
+    per_swarm, per_cell = [], []
+    for side, on_side in (("seen", ~noticed), ("noticed", noticed)):
+        side_tier, side_ips = f"{side}_tier_number", f"{side}_ips"
+        per_swarm += [F.max(F.when(on_side, tier)).alias(side_tier), F.count(F.when(on_side, address)).alias(side_ips)]
+        per_cell += [
+            F.max(side_tier).alias(side_tier),
+            F.sum(side_ips).alias(side_ips),
+            F.count(F.when(F.col(side_tier).isNotNull(), F.col("torrent"))).alias(f"{side}_hashes"),
+        ]
+    swarms = events.groupBy(*cell, "torrent").agg(*per_swarm)
+    sides = each_value(swarms.groupBy(*cell).agg(*per_cell), "noticed", [False, True])
+    measures = [
+        F.when(noticed, F.col(f"noticed_{name}")).otherwise(F.col(f"seen_{name}")).alias(name)
+        for name in ("tier_number", "ips", "hashes")
+    ]
+    return sides.select(*cell, "noticed", *measures).where(tier.isNotNull())
+
+
 def _peer_events(sightings: DataFrame, settings: Settings) -> DataFrame:
     """Each sighting of a known provider once on the day it was seen, and again, as `noticed`, on its notice day."""
     seen_at, noticed_at = F.col("created_at"), F.col("first_notice_send_time")

@@ -164,6 +164,29 @@ def test_provider_rows_keep_their_title_when_ids_repeat_or_names_are_missing(spa
     assert jobs.isp_daily(spark, tables.set(titles=[])).isEmpty()
 
 
+def test_seen_and_noticed_peers_of_one_day_keep_their_own_figures(spark, tables):
+    titles = [{"id": number, "meta_title": "Moon", "priority_type": f"Tier {number}"} for number in (1, 2)]
+    same_day = {**SIGHTED, "id": 1, "first_notice_send_time": "2016-03-01 13:00"}
+    sightings = [
+        *[same_day] * 2,
+        {**SIGHTED, "protocol_hash": "AA"},
+        {**SIGHTED, "protocol_hash": None},
+        {**SIGHTED, "protocol_hash": "", "peer_ip_address": None},
+        {**SIGHTED, "protocol_hash": "bb", "title_id": 2, "first_notice_send_time": "2016-03-02 13:00"},
+        {**same_day, "company_id": None, "created_at": None, "protocol_hash": None, "peer_ip_address": None},
+        {**same_day, "isp_name": None},
+        {**SIGHTED, "created_at": None},
+    ]
+    mart = jobs.isp_daily(spark, tables.set(titles=titles, p2p_sightings=sightings))
+    assert rows_of(mart, "company_id", "report_day", "noticed", "tier", "ips", "hashes") == [
+        (None, "2016-03-01", True, "tier 1", 0, 0),
+        (7, "2016-03-01", False, "tier 2", 5, 3),
+        (7, "2016-03-01", True, "tier 1", 2, 1),
+        (7, "2016-03-02", True, "tier 2", 1, 1),
+    ]
+    assert jobs.isp_daily(spark, tables.set(p2p_sightings=[])).isEmpty()
+
+
 def test_a_site_cell_appears_once_per_located_row_of_its_site(spark, tables):
     located = {"website_name": "a", "country_name": "MU"}
     sites = [{**located, "id": 1}, {**located, "id": 1, "website_name": "b"}, {"id": 2}, {**located, "id": None}]

@@ -94,6 +94,12 @@ def test_sightings_are_shuffled_without_the_texts_of_their_title(sources, plan_o
     assert shuffles and not any(names & {"title", "tier"} for names in shuffles)
 
 
+def test_seen_and_noticed_peers_share_their_shuffled_rows_and_are_summed_first(sources, plan_of):
+    plan = plan_of(peers.provider_counts(sources, DEFAULTS))
+    shuffles = [names for names in shuffled_columns(plan) if "isp" in names]
+    assert len(shuffles) == 2 and not any(names & {"noticed", "peer_ip_address"} for names in shuffles)
+
+
 def test_stored_cells_are_shuffled_without_the_labels_of_their_site(configure, sources, plan_of):
     cells = materialize(hosted.all_feeds_merged(hosted.match_counts(sources, DEFAULTS), sources, DEFAULTS))
     removals = materialize(hosted.removal_counts(sources.matched_videos, sources, DEFAULTS))
