@@ -97,9 +97,9 @@ def export_days(export: Export, matches: DataFrame, period: Period) -> DataFrame
         return label != UNDATED and period.covers(Period.days(date.fromisoformat(label)))
 
     covered = None if period == ALL_TIME else in_period
-    export.write_extracts(dated, ["basis", "export_day"], replacing=covered)
-    lines = export.read_lines(covered).where(F.col("line") != "\t".join(names))
+    split_by = ["basis", "export_day"]
+    export.write_extracts(dated, split_by, replacing=covered)
+    lines = export.read_lines(covered, split_by).where(F.col("line") != "\t".join(names))
     return lines.withColumn("fields", F.split("line", "\t")).select(
-        *(F.regexp_extract("file", rf".*/{level}=([^/]+)/", 1).alias(level) for level in ("basis", "export_day")),
-        *(F.col("fields")[position].alias(name) for position, name in enumerate(names)),
+        *split_by, *(F.col("fields")[position].alias(name) for position, name in enumerate(names))
     )

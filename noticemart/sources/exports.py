@@ -8,7 +8,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from noticemart.functions.dates import time_text
 from noticemart.functions.text import single_line
@@ -87,13 +87,17 @@ class Export:
         replacing = (lambda _: False) if keep_others else None
         self._replace(ordered.write.format("text").option("lineSep", "\n"), [page], replacing)
 
-    def read_lines(self, only: FolderFilter | None = None) -> DataFrame:
-        """Every exported `line`, headers included, with the `file` it is in."""
-        folders = self.locations(only) if only else [self.path]
+    def read_lines(self, only: FolderFilter | None = None, split_by: Sequence[str] = ()) -> DataFrame:
+        """Every exported `line`, headers included, with the `split_by` values of its folder as text.
+
+        Spark lists the innermost folders in one pass, and takes the values from their names once per folder.
+        """
+        schema = StructType([StructField(name, StringType()) for name in ("line", *split_by)])
+        folders = self.locations(only)
         if not folders:
-            return no_rows(self.spark, StructType.fromDDL("line string, file string"))
-        text = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
-        return text.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+            return no_rows(self.spark, schema)
+        text = self.spark.read.schema(schema).option("basePath", self.path).text(folders, lineSep="\n")
+        return text.select(*schema.names)
 
     def _replace(self, writer: DataFrameWriter, split_by: Sequence[str], replacing: FolderFilter | None) -> None:
         outer, _, name = Folder(self.spark, self.path).address.rpartition("/")

@@ -163,6 +163,24 @@ def test_exporting_a_day_again_replaces_only_that_day(spark, tables, output_dir,
     assert [field.split(":")[0] for field in field_list.split(",")] == list(kept)
 
 
+def test_repeated_undated_and_no_matches_are_read_back_as_exported(spark, tables, output_dir):
+    def exported(matches: list[dict], **settings) -> list[tuple]:
+        folder = f"{output_dir}/run 1/basis=other"
+        lines = jobs.warehouse_daily_export(spark, tables.set(matched_videos=matches), folder, Settings(**settings))
+        assert lines.dtypes[:3] == [("basis", "string"), ("id", "bigint"), ("export_day", "string")]
+        return rows_of(lines, "id", "basis", "export_day", "notes")
+
+    repeated = [{"id": 1, "created_at": "2016-03-01", "updated_at": "2016-03-02", "notes": ""}] * 2
+    created, updated = [(1, "created", "2016-03-01", "")] * 2, [(1, "updated", "2016-03-02", "")] * 2
+    undated = [(2, basis, "undated", "NULL") for basis in ("created", "updated")]
+    assert exported([]) == []
+    assert exported(repeated) == created + updated
+    assert exported([*repeated, {"id": 2}]) == created + updated + undated
+    assert exported(repeated, period=Period.days(date(2016, 3, 2))) == updated
+    assert exported(repeated, period=Period.days(date(2016, 3, 9))) == []
+    assert exported([]) == []
+
+
 def test_dimensions_keep_entries_that_left_the_source(spark, tables, output_dir, run):
     sites = [{"id": site_id, "website_name": "a", "display_name": "Old"} for site_id in (1, 2)]
     jobs.dimension_sync(spark, tables.set(sites=sites), output_dir, Settings(as_of=date(2016, 1, 1)))

@@ -11,6 +11,7 @@ from noticemart.plans.compliance import cohorts
 from noticemart.plans.dashboard import hosted, peers
 from noticemart.plans.league import sites
 from noticemart.plans.listings import titles
+from noticemart.plans.loads import jobs as loads
 from noticemart.plans.notices import log
 from noticemart.plans.operations import funnel, metrics
 from noticemart.plans.quality import volumes
@@ -108,6 +109,24 @@ def test_stored_cells_are_shuffled_without_the_labels_of_their_site(configure, s
     assert len(shuffles) == 2 and not any(names & set(hosted.SITE_LABELS) for names in shuffles)
 
 
+def test_an_export_is_read_back_without_parsing_a_path_for_each_line(spark, tables, plan_of):
+    plan = plan_of(loads.warehouse_daily_export(spark, tables.set(matched_videos=[{"created_at": "2016-03-01"}])))
+    assert plan.count(") Scan text") == 1 and not re.search("regexp_extract|file_path", plan)
+
+
+def test_the_folders_of_an_export_are_listed_by_one_job(spark, run, configure):
+    export, split_by, context = run.export("days"), ["basis", "day"], spark.sparkContext
+    export.write_extracts(spark.range(6).selectExpr("id % 2 AS basis", "id % 3 AS day", "id"), split_by, None)
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": "2"})
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        export.read_lines()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup("listing")) == 1
+
+
 def test_an_audit_of_one_week_bounds_the_scan_of_matches(sources, plan_of):
     one_week = Settings(period=Period.last_week(DEFAULTS.as_of))
     [filters] = scans_of("matched_videos", plan_of(titles.series_audit(sources, one_week)))
